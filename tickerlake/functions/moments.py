@@ -36,6 +36,31 @@ def moments(x: str, y: str, where: str | None = None) -> Column:
     )
 
 
+def single_point(x: str, y: str) -> Column:
+    """The summary of one pair of values."""
+    return F.expr(f"cast(struct(1, {x}, {y}, 0, 0, 0) AS {MOMENTS})")
+
+
+def combined(parts: list[str]) -> Column:
+    """The summary of all values behind a few summary columns.
+
+    Means are taken relative to the first part's, which keeps the sums of a constant exactly zero.
+    """
+    n = " + ".join(f"{part}.n" for part in parts)
+
+    def moment(axes: str) -> str:
+        shifts = " * ".join(f"({{0}}.mean_{axis} - {parts[0]}.mean_{axis})" for axis in axes)
+        return " + ".join(f"{part}.n * {shifts.format(part)}" for part in parts[1:]) or "0"
+
+    fields = [f"{n} AS n"]
+    fields += [f"{parts[0]}.mean_{a} + ({moment(a)}) / ({n}) AS mean_{a}" for a in "xy"]
+    for a, b in ("xx", "yy", "xy"):
+        within = " + ".join(f"{part}.{a}{b}" for part in parts)
+        between = f"{moment(a + b)} - ({moment(a)}) * ({moment(b)}) / ({n})"
+        fields.append(f"{within} + {between} AS {a}{b}")
+    return F.expr(f"struct({', '.join(fields)})")
+
+
 def pooled(parts: str) -> Column:
     """The summary of all values behind an array of non-empty summaries (Chan et al., 1979)."""
     weight = "(b.n / (a.n + b.n))"

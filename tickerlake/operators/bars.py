@@ -1,9 +1,9 @@
 """From the appended history, with its repeats and restatements, to one bar per ticker and day.
 
-One ticker can own a large share of the stored rows, because the index is stored again with every
-load. So rows are always reduced per ticker and day first, a key that spreads evenly and combines
-before the shuffle. After that a ticker has at most one row per calendar day, and this bound is
-what makes windows over a ticker, and a broadcast of the index, safe at any table size.
+One ticker can own a large share of the stored rows: the index is stored again with every load.
+Its rows are reduced per day, a key that spreads evenly and combines before the shuffle, before they
+meet in one task. After that a ticker has at most one row per calendar day, and this bound is what
+makes windows over a ticker, and a broadcast of the index, safe at any table size.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from tickerlake.functions.values import finite
 from tickerlake.schemas import BAR_KEY
 
+# A ticker with more rows than this, some 80 years of trading days, consists largely of repeats.
+HEAVY_ROWS = 20_000
+# Up to this many such tickers are singled out by name.
+MAX_HEAVY_TICKERS = 1_000
+
 
 def by_date() -> WindowSpec:
     """Each ticker's bars in date order. Steps that share it share one shuffle and one sort."""
@@ -38,15 +43,42 @@ def current_bars(history: DataFrame) -> DataFrame:
     return null_non_finite(newest(history, BAR_KEY, "load_id"))
 
 
-def current_closes(history: DataFrame) -> DataFrame:
+def _without_heavy_repeats(history: DataFrame) -> DataFrame:
+    """The history with the heavy tickers, or all if they are too many, cut to one row a day."""
+    counts = history.groupBy("ticker").count().where(f"count > {HEAVY_ROWS}")
+    heavy = [row.ticker for row in counts.orderBy("ticker").limit(MAX_HEAVY_TICKERS + 1).collect()]
+    if len(heavy) > MAX_HEAVY_TICKERS:
+        return newest(history, BAR_KEY, "load_id")
+    is_heavy = F.col("ticker").isin(heavy)
+    return history.where(~is_heavy).unionByName(newest(history.where(is_heavy), BAR_KEY, "load_id"))
+
+
+def ordered_bars(history: DataFrame) -> DataFrame:
+    """The same bars as `current_bars`, partitioned by ticker and sorted by date.
+
+    Windows, joins and aggregates by ticker then need no further shuffle, so a whole job moves its
+    rows once. To find the heavy tickers, the `ticker` column is counted right away. Filter by date
+    before this step, not after, for the filter to reach the scan.
+    """
+    by_load = Window.partitionBy("ticker").orderBy("bar_date", "load_id")
+    rows = _without_heavy_repeats(history).withColumn("next_date", F.lead("bar_date").over(by_load))
+    return null_non_finite(rows.where("NOT next_date <=> bar_date").drop("next_date", "load_id"))
+
+
+def known_closes(bars: DataFrame) -> DataFrame:
     """The close of every bar that has one."""
-    bars = current_bars(history.select(*BAR_KEY, "close_price", "load_id"))
-    return bars.where("close_price IS NOT NULL").drop("load_id")
+    return bars.select(*BAR_KEY, "close_price").where("close_price IS NOT NULL")
 
 
-def positive_closes(history: DataFrame) -> DataFrame:
+def positive_closes(bars: DataFrame) -> DataFrame:
     """The closes from which returns can be taken."""
-    return current_closes(history).where("close_price > 0")
+    return bars.select(*BAR_KEY, "close_price").where("close_price > 0")
+
+
+def with_returns(closes: DataFrame) -> DataFrame:
+    """Add `previous_close` and `daily_return` to positive closes; null on a ticker's first bar."""
+    lagged = closes.withColumn("previous_close", F.lag("close_price").over(by_date()))
+    return lagged.withColumn("daily_return", F.expr("close_price / previous_close - 1"))
 
 
 def last_rows(rows: DataFrame, *versions: str, count: int = 1) -> DataFrame:
@@ -80,9 +112,3 @@ def daily_mean_closes(history: DataFrame, *keys: str) -> DataFrame:
     return history.groupBy(*BAR_KEY, *keys).agg(
         F.count("*").alias("row_count"), F.avg(finite("close_price")).alias("mean_close")
     )
-
-
-def with_returns(closes: DataFrame) -> DataFrame:
-    """Add `previous_close` and `daily_return` to positive closes; null on a ticker's first bar."""
-    lagged = closes.withColumn("previous_close", F.lag("close_price").over(by_date()))
-    return lagged.withColumn("daily_return", F.expr("close_price / previous_close - 1"))

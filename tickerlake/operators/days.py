@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 _BIT = "shiftleft(1L, unix_date(bar_date) & 63)"
 
 
-def day_block() -> Column:
-    """The number of the block that holds `bar_date`."""
-    return F.expr("shiftright(unix_date(bar_date), 6)")
+def day_block(day: str = "bar_date") -> Column:
+    """The number of the block that holds the date."""
+    return F.expr(f"shiftright(unix_date({day}), 6)")
 
 
 def day_masks(rows: DataFrame, *keys: str, counted: str = "true") -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.signals import rose
 from tickerlake.operators.bars import by_date
+from tickerlake.operators.trailing import with_trailing_sums
 from tickerlake.schemas import PRICES
 from tickerlake.settings import ROLLING_PERIODS
 
@@ -14,8 +15,6 @@ CALENDAR_PARTS = ["bar_day", "bar_month", "bar_year"]
 
 # The stem of each rolling column's name, and the column it is taken from.
 _SERIES = {"close": "close_price", "volume": "volume"}
-# Each level of partial sums spans this many of the level below.
-_FAN_IN = 5
 
 
 def with_labels(bars: DataFrame) -> DataFrame:
@@ -30,46 +29,9 @@ def with_calendar_parts(bars: DataFrame) -> DataFrame:
     return bars.withColumns(dict(zip(CALENDAR_PARTS, parts)))
 
 
-def _sum_of_spans(column: str, length: int, span: int) -> Column:
-    """Cover the last `length` bars with partial sums of `span` bars or fewer, and add them."""
-    terms, covered = [], 0
-    while covered < length:
-        while covered + span > length:
-            span //= _FAN_IN
-        part = f"{column}_sum_{span}"
-        lagged = f"lag({part}, {covered}) OVER (PARTITION BY ticker ORDER BY bar_date)"
-        terms.append(lagged if covered else part)
-        covered += span
-    return F.expr(" + ".join(terms))
-
-
-def _with_trailing_sums(bars: DataFrame, lengths: dict[str, Sequence[int]]) -> DataFrame:
-    """Add `<column>_sum_<length>` over the last bars; null unless all those values exist.
-
-    A sliding frame would add up all its rows again for every bar, and differences of a running
-    total would let one absurd price blur every later sum. Sums of 5, 25 and 125 bars, each built
-    from the level below, need a handful of additions and see no bar outside the frame.
-    """
-    bars = bars.withColumns({f"{name}_sum_1": F.expr(f"double({name})") for name in lengths})
-    longest = max(max(wanted) for wanted in lengths.values())
-    span = 1
-    while (wider := span * _FAN_IN) <= longest:
-        bars = bars.withColumns(
-            {f"{name}_sum_{wider}": _sum_of_spans(name, wider, span) for name in lengths}
-        )
-        span = wider
-    return bars.withColumns(
-        {
-            f"{name}_sum_{length}": _sum_of_spans(name, length, span)
-            for name, wanted in lengths.items()
-            for length in wanted
-        }
-    )
-
-
 def with_rolling_means(bars: DataFrame, periods: Sequence[int] = ROLLING_PERIODS) -> DataFrame:
     """Add `close_mean_<p>` and `volume_mean_<p>` over the last p bars, this one included."""
-    summed = _with_trailing_sums(bars, dict.fromkeys(_SERIES.values(), periods))
+    summed = with_trailing_sums(bars, dict.fromkeys(_SERIES.values(), periods))
     means = [
         f"{column}_sum_{p} / {p} AS {stem}_mean_{p}"
         for p in periods
@@ -103,7 +65,7 @@ def with_predictors(
     since it isn't known until the next close.
     """
     lengths = {"close_price": periods, "target": [p + 1 for p in periods]}
-    summed = _with_trailing_sums(labeled, lengths | ({"volume": periods} if volume else {}))
+    summed = with_trailing_sums(labeled, lengths | ({"volume": periods} if volume else {}))
     added = [f"{formula} AS {name}" for name, formula in _predictors(periods, volume).items()]
     return summed.selectExpr(*labeled.columns, *added)
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.values import finite, trading_day
@@ -90,11 +90,30 @@ def date_changes(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def after_last_date(bars: DataFrame, marks: DataFrame) -> DataFrame:
-    """The bars after their ticker's `last_date`, and all bars of tickers that have none."""
-    marked = bars.join(marks.select("ticker", "last_date"), "ticker", "left")
+    """The bars after the `last_date` that `marks` gives them, and all bars that get none."""
+    marked = bars.join(marks, marks.drop("last_date").columns, "left")
     return marked.where("last_date IS NULL OR bar_date > last_date").drop("last_date")
 
 
+def new_bars_by_fetch(feed: DataFrame, marks: DataFrame) -> DataFrame:
+    """What a series of delta loads would append, one for each `batch_date` of fetching.
+
+    After a load, a ticker's latest date is the latest that any load so far has seen. So all loads
+    can be worked out in one pass over the feed.
+    """
+    bars = feed_bars(feed.withColumn("batch_date", F.expr("date(fetched_at)")), "batch_date")
+    batch = ["ticker", "batch_date"]
+    earlier = Window.partitionBy("ticker").orderBy("batch_date")
+    seen = F.max("batch_last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    marks_by_batch = (
+        bars.groupBy(*batch)
+        .agg(F.max("bar_date").alias("batch_last"))
+        .join(marks, "ticker", "left")
+        .select(*batch, F.greatest("last_date", seen).alias("last_date"))
+    )
+    return after_last_date(bars, marks_by_batch)
+
+
 def changed_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """The bars that would change a table of bars, with `change_type` inserted or updated."""
     values = f"struct({', '.join(BAR_VALUES)})"
@@ -112,10 +131,12 @@ def label_updates(labeled: DataFrame, bars: DataFrame) -> DataFrame:
     A label looks one bar ahead, so of the stored ones only each ticker's last can change.
     """
     columns = [*BAR_KEY, "close_price"]
-    last = last_rows(labeled.select(*columns))
-    new = after_last_date(bars, last.withColumnRenamed("bar_date", "last_date"))
-    tail = last.selectExpr(*columns, "false AS is_new").union(
-        new.selectExpr(*columns, "true AS is_new")
+    last = last_rows(labeled.select(*columns)).withColumn("is_new", F.lit(False))
+    last_date = F.expr("max(if(is_new, NULL, bar_date)) OVER (PARTITION BY ticker)")
+    tail = (
+        last.union(bars.select(*columns, F.lit(True)))
+        .withColumn("last_date", last_date)
+        .where("NOT is_new OR last_date IS NULL OR bar_date > last_date")
+        .withColumn("gained", F.expr("bool_or(is_new) OVER (PARTITION BY ticker)"))
     )
-    gained = F.expr("bool_or(is_new) OVER (PARTITION BY ticker)")
-    return with_labels(tail).withColumn("gained", gained).where("gained").drop("gained")
+    return with_labels(tail.where("gained").drop("last_date", "gained"))

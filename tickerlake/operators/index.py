@@ -1,10 +1,12 @@
 """How each ticker moves with the market index. All inputs have one close per ticker and day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.moments import TIE_DECIMALS, beta, correlation, moments, significant
 from tickerlake.operators.bars import by_date
+from tickerlake.operators.ranking import top_tickers
+from tickerlake.operators.trailing import with_trailing_moments
 from tickerlake.schemas import BAR_KEY
 from tickerlake.settings import INDEX_TICKER
 
@@ -59,10 +61,7 @@ def most_sustained(yearly: DataFrame, count: int = 10, min_pairs: int = 20) -> D
             F.expr("min(correlation) AS worst_correlation"),
         )
     )
-    best_first = [F.round("worst_correlation", TIE_DECIMALS).desc(), "ticker"]
-    # The unpartitioned window sees only the rows that are left after the limit.
-    rank = F.row_number().over(Window.orderBy(*best_first)).alias("ticker_rank")
-    return worst.orderBy(*best_first).limit(count).select("ticker", rank, *worst.columns[1:])
+    return top_tickers(worst, count, f"-round(worst_correlation, {TIE_DECIMALS})")
 
 
 def betas(returns: DataFrame) -> DataFrame:
@@ -79,15 +78,9 @@ def betas(returns: DataFrame) -> DataFrame:
 
 def rolling_betas(returns: DataFrame, period: int = 60) -> DataFrame:
     """Correlation and beta over each ticker's last `period` returns, once it has that many."""
-    frame = by_date().rowsBetween(1 - period, 0)
-    # Both statistics are ratios, so variances serve in place of sums of squares.
-    summary = F.struct(
-        F.var_pop("index_return").over(frame).alias("xx"),
-        F.var_pop("stock_return").over(frame).alias("yy"),
-        F.covar_pop("index_return", "stock_return").over(frame).alias("xy"),
-    )
+    numbered = returns.withColumn("pairs_so_far", F.row_number().over(by_date()))
     return (
-        returns.withColumns({"m": summary, "pairs_so_far": F.row_number().over(by_date())})
+        with_trailing_moments(numbered, "index_return", "stock_return", period)
         .where(f"pairs_so_far > {period}")
-        .select(*BAR_KEY, correlation("m").alias("correlation"), beta("m").alias("beta"))
+        .select(*BAR_KEY, correlation("moments").alias("correlation"), beta("moments").alias("beta"))
     )

@@ -1,20 +1,26 @@
 """Ways to bring provider rows into a stored table. Each may be repeated without harm.
 
-The appending loads work on any `Table`, in Parquet or in a database.
+The delta load and the backfill work on any `Table`, in Parquet or in a database.
 """
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.operators.bars import last_dates
 from tickerlake.operators.days import on_unstored_days
-from tickerlake.operators.feed import after_last_date, changed_bars, feed_bars, label_updates
+from tickerlake.operators.feed import (
+    after_last_date,
+    changed_bars,
+    feed_bars,
+    label_updates,
+    new_bars_by_fetch,
+)
 from tickerlake.reporting import log
 from tickerlake.schemas import BAR_KEY
-from tickerlake.session import materialize
+from tickerlake.session import materialize, scratch_folder
 from tickerlake.sources.table import Table
 from tickerlake.sources.warehouse import ParquetTable, years_of
 
@@ -24,16 +30,16 @@ def next_id(rows: DataFrame, column: str) -> int:
     return rows.selectExpr(f"coalesce(max({column}), 0)").first()[0] + 1
 
 
-def _append_load(table: Table, bars: DataFrame, load_id: int | None = None) -> int:
-    """Append the bars as one load and count them. Without bars, an existing table is untouched."""
-    bars = bars.hint("rebalance").persist()
-    try:
-        count = bars.count()
-        if count or not table.exists():
-            load_id = next_id(table.read(), "load_id") if load_id is None else load_id
-            table.append(bars.withColumn("load_id", F.lit(load_id)))
-    finally:
-        bars.unpersist()
+def _append_load(table: Table, bars: DataFrame) -> int:
+    """Append the bars as one load and count them. Without bars, an existing table is untouched.
+
+    The bars are fixed before the write begins, since they depend on what the table holds. Each
+    ticker's bars go in one task, so a database that commits by task never holds only some.
+    """
+    bars = materialize(bars.repartition("ticker"))
+    count = bars.count()
+    if count or not table.exists():
+        table.append(bars.withColumn("load_id", F.lit(next_id(table.read(), "load_id"))))
     log.info("bars appended: %d", count)
     return count
 
@@ -61,26 +67,22 @@ def fetch_dates(feed: DataFrame) -> list[date]:
     return sorted(row[0] for row in feed.selectExpr("date(fetched_at)").distinct().collect())
 
 
-def load_by_fetch(table: Table, feed: DataFrame, days: list[date]) -> None:
-    """Run one delta load for each day of fetching, in order, skipping days that are stored.
+def load_by_fetch(table: ParquetTable, feed: DataFrame, stop_at: date | None = None) -> None:
+    """Run one delta load for each day of fetching, oldest first, up to the day before `stop_at`.
 
-    The rows carry their day as `batch_date` and a batch is stored whole or not at all, so the
-    table itself tells a restarted run where to go on. The history is scanned once per run.
+    A batch is stored whole or not at all, and a stored batch has nothing left to add. So a run
+    that was stopped, or failed halfway through a batch, is simply started again.
     """
-    marks = materialize(
-        table.read()
-        .groupBy("ticker")
-        .agg(*(F.max(name).alias(name) for name in ("bar_date", "load_id", "batch_date")))
-    )
-    last_load, done = marks.selectExpr("coalesce(max(load_id), 0)", "max(batch_date)").first()
-    pending = [day for day in sorted(days) if done is None or day > done]
-    for load_id, day in enumerate(pending, start=last_load + 1):
-        start, end = (f"TIMESTAMP_NTZ '{bound}'" for bound in (day, day + timedelta(days=1)))
-        batch = feed_bars(feed.where(f"fetched_at >= {start} AND fetched_at < {end}"))
-        added = table.read().where(f"load_id > {last_load}")
-        known = last_dates(marks.select(*BAR_KEY).union(added.select(*BAR_KEY)))
-        new = after_last_date(batch, known).withColumn("batch_date", F.lit(day))
-        _append_load(table, new, load_id)
+    if stop_at:
+        feed = feed.where(f"fetched_at < TIMESTAMP_NTZ '{stop_at}'")
+    spark, stored = feed.sparkSession, table.read()
+    new, staging = new_bars_by_fetch(feed, last_dates(stored)), scratch_folder(spark)
+    new.hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(staging)
+    staged = spark.read.schema(new.schema).parquet(staging)
+    days = sorted(row[0] for row in staged.select("batch_date").distinct().collect())
+    for load_id, day in enumerate(days, start=next_id(stored, "load_id")):
+        table.append(staged.where(F.col("batch_date") == day).withColumn("load_id", F.lit(load_id)))
+        log.info("appended the batch of %s", day)
 
 
 def upsert_bars(table: ParquetTable, feed: DataFrame) -> DataFrame:

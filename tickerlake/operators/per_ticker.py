@@ -22,7 +22,7 @@ from tickerlake.settings import WalkForward
 
 TickerModel = Callable[[pd.DataFrame], pd.DataFrame]
 
-_TASKS_PER_CORE = 2
+_TASKS_PER_CORE = 4
 
 
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
@@ -38,6 +38,11 @@ def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
+def matrix_of(rows: pa.Table, columns: list[str]) -> np.ndarray:
+    """The columns as a matrix of floats, one row for each row."""
+    return np.column_stack([rows[name].to_numpy() for name in columns]).astype(float)
+
+
 def apply_per_ticker(
     bars: DataFrame, model: TickerModel, schema: str, tickers: DataFrame | None = None
 ) -> DataFrame:
@@ -45,11 +50,11 @@ def apply_per_ticker(
 
     The result has `ticker`, `status`, `input_bars`, the columns of `schema` and `error_text`. If
     the model raises or returns something else, its ticker gets one row with status 'error' and the
-    others go on. Given distinct `tickers`, the model runs on exactly those, with bars or without.
+    others go on. A ticker that occurs only in `tickers` is handed a table without rows.
     """
     outputs = to_arrow_schema(StructType.fromDDL(schema))
     if tickers is not None:
-        bars = tickers.select("ticker").join(bars, "ticker", "left")
+        bars = bars.unionByName(tickers.select("ticker").distinct(), allowMissingColumns=True)
 
     def run(group: pa.Table) -> pa.Table:
         series = group.filter(group["bar_date"].is_valid()).sort_by("bar_date")
@@ -114,7 +119,7 @@ def classify_direction(
         rows = group.sort_by("bar_date")
         training = pc.equal(rows["split_name"], "train").to_numpy()
         testing = ~training & training.any()
-        features = np.column_stack([rows[name].to_numpy() for name in predictors]).astype(float)
+        features = matrix_of(rows, predictors)
         targets = rows["target"].to_numpy()[training]
         if testing.any() and targets.min() < targets.max():
             fitted = copy.deepcopy(model)

@@ -1,60 +1,93 @@
-"""One direction model for all tickers together, trained across the cluster by MLlib."""
+"""One direction model for all tickers together, trained across the cluster."""
 
+from dataclasses import replace
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.models.forest import RandomForest
+from tickerlake.operators.per_ticker import matrix_of, spread_groups
 from tickerlake.schemas import BAR_KEY
 from tickerlake.session import materialize
 
-_MIN_TASKS = 8
-_ROWS_PER_TASK = 250_000
+# Small inputs are still cut into a few shards, to use several cores, but not into tiny ones.
+_FEW_SHARDS = 8
+_MIN_SHARD_ROWS = 5_000
 
 
-def distributed_forest(forest: RandomForest, max_depth: int = 8) -> RandomForestClassifier:
-    """MLlib's nearest match to a per-ticker forest.
-
-    MLlib bounds a node's children instead of the node, hence half of `min_split`. It also needs a
-    depth limit, which keeps the model's size independent of the number of rows.
-    """
-    return RandomForestClassifier(
-        numTrees=forest.trees,
-        minInstancesPerNode=max(1, forest.min_split // 2),
-        featureSubsetStrategy="sqrt" if forest.sample_features else "all",
-        maxDepth=max_depth,
-        seed=forest.seed,
-    )
+def _train_and_test(split: DataFrame, predictors: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a split, with their predictors computed only once."""
+    rows = materialize(split.select(*BAR_KEY, "target", "split_name", *predictors))
+    return rows.where("split_name = 'train'"), rows.where("split_name = 'test'")
 
 
-def logistic_regression() -> LogisticRegression:
-    """An unpenalized logistic model with intercept, run until the likelihood stops improving."""
-    return LogisticRegression(regParam=0.0, tol=1e-13, maxIter=200)
+def _unscored(test: DataFrame) -> DataFrame:
+    return test.selectExpr(*BAR_KEY, "target", "double(NULL) AS prob_up").limit(0)
 
 
 def classify_pooled(split: DataFrame, estimator: Estimator, predictors: list[str]) -> DataFrame:
-    """Fit one MLlib classifier to the training rows of all tickers and score the test rows.
+    """Fit an MLlib classifier to the training rows of all tickers and score the test rows."""
+    train, test = _train_and_test(split, predictors)
+    if train.isEmpty():
+        return _unscored(test)
+    features = array_to_vector(F.array(*predictors).cast("array<double>")).alias("features")
+    model = estimator.fit(train.select(features, F.expr("double(target) AS label")))
+    scored = model.transform(test.select(*BAR_KEY, "target", features))
+    return scored.select(*BAR_KEY, "target", vector_to_array("probability")[1].alias("prob_up"))
+
+
+def classify_by_sharded_forest(
+    split: DataFrame, forest: RandomForest, predictors: list[str], shard_rows: int = 50_000
+) -> DataFrame:
+    """Grow one forest on the training rows of all tickers and score the test rows.
 
-    MLlib samples rows by their position. They are therefore laid out by their keys and number
-    alone, which gives the same model on any cluster and after any retried task.
+    The rows are dealt into random shards of about `shard_rows`, and each shard grows its share of
+    the trees (Chawla et al., 2004). Unlike MLlib's forest this takes one pass, not one per tree
+    level, and needs no depth limit. Where there would be more shards than trees, all trees first
+    branch on a hash of the bar's key, and each branch is grown in the same way. So every row is
+    trained on, every bar gets a vote from every tree, and no task grows with the table.
     """
-    values = f"cast(array({', '.join(predictors)}) AS array<double>) AS predictors"
-    rows = materialize(split.selectExpr(*BAR_KEY, "target", "split_name", values))
-    train, test = (rows.where(F.col("split_name") == name) for name in ("train", "test"))
-    size = train.count()
-    if not size:
-        return train.selectExpr(*BAR_KEY, "target", "double(NULL) AS prob_up")
-
-    features = array_to_vector("predictors")
-    laid_out = train.repartition(max(_MIN_TASKS, ceil(size / _ROWS_PER_TASK)), *BAR_KEY)
-    model = estimator.fit(
-        laid_out.sortWithinPartitions(*BAR_KEY).select(
-            features.alias("features"), F.expr("double(target) AS label")
-        )
+    train, test = _train_and_test(split, predictors)
+    sizes = dict(train.union(test).groupBy("split_name").count().collect())
+    if len(sizes) < 2:
+        return _unscored(test)
+    branches = ceil(sizes["train"] / (forest.trees * shard_rows))
+    few = min(_FEW_SHARDS, forest.trees, sizes["train"] // _MIN_SHARD_ROWS)
+    shards = max(few, ceil(sizes["train"] / (branches * shard_rows)))
+    chunks = max(few, ceil(sizes["test"] / (branches * shard_rows)))
+
+    def dealt(rows: DataFrame, name: str, piles: int) -> DataFrame:
+        branch = F.pmod(F.hash(*BAR_KEY), F.lit(branches))
+        pile = F.pmod(F.xxhash64(*BAR_KEY), F.lit(piles))
+        return rows.withColumns({"branch": branch, name: pile})
+
+    def grow(group: pa.Table) -> pa.Table:
+        rows = group.sort_by([(name, "ascending") for name in BAR_KEY])
+        shard = rows["shard"][0].as_py()
+        trees = len(range(shard, forest.trees, shards))
+        part = replace(forest, trees=trees, seed=forest.seed * forest.trees + shard)
+        part.fit(matrix_of(rows, predictors), rows["target"].to_numpy())
+        return rows.select(["branch", "shard"])[:1].append_column("part", [[cloudpickle.dumps(part)]])
+
+    def vote(rows: pa.Table, grown: pa.Table) -> pa.Table:
+        parts = [cloudpickle.loads(part) for part in grown.sort_by("shard")["part"].to_pylist()]
+        features = matrix_of(rows, predictors)
+        votes = [part.predict(features) for part in parts]
+        prob_up = np.average(votes, axis=0, weights=[part.trees for part in parts])
+        return rows.select([*BAR_KEY, "target"]).append_column("prob_up", [prob_up])
+
+    grown = spread_groups(dealt(train, "shard", shards), "branch", "shard").applyInArrow(
+        grow, "branch int, shard long, part binary"
+    )
+    per_chunk = grown.withColumn("chunk", F.expr(f"explode(sequence(0L, {chunks - 1}))"))
+    return (
+        spread_groups(dealt(test, "chunk", chunks), "branch", "chunk")
+        .cogroup(spread_groups(per_chunk, "branch", "chunk"))
+        .applyInArrow(vote, "ticker string, bar_date date, target int, prob_up double")
     )
-    scored = model.transform(test.withColumn("features", features))
-    return scored.select(*BAR_KEY, "target", vector_to_array("probability")[1].alias("prob_up"))

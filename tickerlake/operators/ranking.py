@@ -45,3 +45,15 @@ def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     rows = materialize(rows)
     ranks = _positions(rows, [value]).selectExpr(value, f"int(rows_before + 1) AS {name}")
     return rows.join(ranks, value).select(*rows.columns, name)
+
+
+def top_tickers(rows: DataFrame, count: int, *order: str) -> DataFrame:
+    """The first `count` rows by the `order` expressions and ticker, with `ticker_rank` from 1."""
+    ranked = f"sort_array(collect_list(struct({', '.join([*order, 'ticker'])}, struct(*) AS row)))"
+    others = [f"top.row.{name}" for name in rows.columns if name != "ticker"]
+    return (
+        rows.orderBy(*map(F.expr, order), "ticker")
+        .limit(count)
+        .selectExpr(f"posexplode({ranked}) AS (place, top)")
+        .selectExpr("top.ticker", "place + 1 AS ticker_rank", *others)
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.signals import buy_signal, share
 from tickerlake.operators.bars import newest, null_non_finite
+from tickerlake.operators.days import day_block
 from tickerlake.operators.features import with_predictors
 from tickerlake.schemas import BAR_KEY
 from tickerlake.settings import SIGNAL_CUTOFF
@@ -35,8 +36,11 @@ def scores_beside_bars(scores: DataFrame, labeled: DataFrame) -> DataFrame:
     spans = scores.groupBy("ticker", "model_version").agg(
         F.min("bar_date").alias("first_date"), F.max("bar_date").alias("last_date")
     )
+    # Matching on blocks of days too, a bar meets only the spans near it, not all of its ticker's.
+    blocks = F.explode(F.sequence(day_block("first_date"), day_block("last_date")))
     return (
-        labeled.join(spans, "ticker")
+        labeled.withColumn("block", day_block())
+        .join(spans.withColumn("block", blocks), ["ticker", "block"])
         .where("bar_date BETWEEN first_date AND last_date")
         .join(scores, [*BAR_KEY, "model_version"], "left")
         .select(*BAR_KEY, "model_version", "target", "prob_up", "prediction")

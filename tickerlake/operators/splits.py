@@ -13,7 +13,7 @@ def _split_name(is_training: Column) -> Column:
 
 def split_by_date(bars: DataFrame, training: Period = TRAINING) -> DataFrame:
     """Train on the period and test on everything after it. Earlier bars are dropped."""
-    kept = bars.where(Period(training.start).condition)
+    kept = bars.where(training.onward.condition)
     return kept.withColumn("split_name", _split_name(F.expr(training.condition)))
 
 

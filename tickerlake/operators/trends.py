@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.moments import line_at, line_mse, line_slope, moments, pooled, r_squared
-from tickerlake.schemas import BAR_KEY
 from tickerlake.settings import LINEAR_MODEL, TESTING, TRAINING, Period
 
 
@@ -12,10 +11,6 @@ def _trend(period: Period | None = None) -> Column:
     return moments("unix_date(bar_date)", "close_price", period.condition if period else None)
 
 
-def _within(closes: DataFrame, *periods: Period) -> DataFrame:
-    return closes.where(" OR ".join(period.condition for period in periods))
-
-
 def trend_on(day: str) -> Column:
     """The value that the line of a `fit_trends` row has on a date."""
     return line_at("fit", f"unix_date({day})")
@@ -28,8 +23,7 @@ def fit_trends(closes: DataFrame, versions: dict[str, Period]) -> DataFrame:
         for version, period in versions.items()
     ]
     return (
-        _within(closes, *versions.values())
-        .groupBy("ticker")
+        closes.groupBy("ticker")
         .agg(F.array(*fits).alias("fits"))
         .selectExpr("ticker", "inline(fits)")
         .where("fit.n > 0")
@@ -37,9 +31,9 @@ def fit_trends(closes: DataFrame, versions: dict[str, Period]) -> DataFrame:
 
 
 def forecast_trends(fits: DataFrame, bars: DataFrame) -> DataFrame:
-    """The price that each of a ticker's fits predicts for each of its bars."""
+    """Each bar beside the price that each of its ticker's fits predicts for it."""
     return bars.join(fits, "ticker").select(
-        *BAR_KEY,
+        *bars.columns,
         trend_on("bar_date").alias("predicted_price"),
         "model_version",
         F.lit(LINEAR_MODEL).alias("model_name"),
@@ -51,8 +45,7 @@ def evaluate_trends(
 ) -> DataFrame:
     """Each ticker's line, from its first training bar, and its errors on the test bars."""
     return (
-        _within(closes, training, testing)
-        .groupBy("ticker")
+        closes.groupBy("ticker")
         .agg(
             _trend(training).alias("fit"),
             _trend(testing).alias("test"),
@@ -76,8 +69,7 @@ def compare_trends(closes: DataFrame, long: Period, short: Period, testing: Peri
     """The test error of a line from a long and from a short training period, per ticker."""
     periods = {"long_fit": long, "short_fit": short, "test": testing}
     return (
-        _within(closes, *periods.values())
-        .groupBy("ticker")
+        closes.groupBy("ticker")
         .agg(*(_trend(period).alias(name) for name, period in periods.items()))
         .where("long_fit.n > 0 AND short_fit.n > 0 AND test.n > 0")
         .select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.bars import current_bars
+from tickerlake.operators.bars import current_bars, ordered_bars
 from tickerlake.operators.days import count_days
 from tickerlake.settings import INDEX_TICKER, MODELING, Eligibility, Period
 
@@ -29,15 +29,19 @@ def eligible_tickers(history: DataFrame, rule: Eligibility = Eligibility()) -> D
 
 
 def keep_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The rows whose ticker is listed. Spark broadcasts the list only if it proves small."""
-    return rows.join(tickers.select("ticker"), "ticker", "left_semi")
+    """The rows whose ticker is listed. Spark broadcasts the list only if it proves small.
+
+    This is an inner join because the optimizer would move a semi join ahead of the step that
+    partitioned `rows` by ticker, and so shuffle them twice.
+    """
+    return rows.join(tickers.select("ticker").distinct(), "ticker")
 
 
 def modeling_set(
     history: DataFrame, period: Period = MODELING, rule: Eligibility = Eligibility()
 ) -> DataFrame:
     """The bars that eligible tickers have in the period."""
-    bars = current_bars(history.where(period.condition)).drop("load_id")
+    bars = ordered_bars(history.where(period.condition))
     return keep_tickers(bars, eligible_tickers(history, rule))
 
 
@@ -49,16 +53,6 @@ def index_bars(
     return current_bars(rows).drop("load_id")
 
 
-def first_tickers(tickers: DataFrame, count: int) -> DataFrame:
-    """The `count` smallest of distinct tickers, with `ticker_rank` from 1."""
-    return (
-        tickers.orderBy("ticker")
-        .limit(count)
-        .selectExpr("posexplode(sort_array(collect_list(ticker))) AS (place, ticker)")
-        .selectExpr("ticker", "place + 1 AS ticker_rank")
-    )
-
-
 def date_bounds(history: DataFrame, period: Period = MODELING) -> DataFrame:
     """One row: the first and last date in the period, and the years from its start to the last."""
     return history.where(period.condition).selectExpr(

@@ -16,9 +16,11 @@ def symbol_directory_load(
 ) -> DataFrame:
     """Save the newest directory download as text, and replace the stored symbols from it."""
     warehouse = Warehouse(spark, out_dir)
-    download = warehouse.new_folder("downloads")
-    write_lines(directory.newest_download(read_input(spark, data_dir, "symbol_file_lines")), download)
-    return warehouse.copy_of(data_dir, "symbols").replace(read_directory(spark, download))
+    table = warehouse.copy_of(data_dir, "symbols")
+    lines = directory.newest_download(read_input(spark, data_dir, "symbol_file_lines"))
+    download, line_end = warehouse.new_folder("downloads"), "\r\n"
+    write_lines(lines, download, line_end)
+    return table.replace(read_directory(spark, download, line_end))
 
 
 def symbol_directory_changes(spark: SparkSession, data_dir: str) -> DataFrame:

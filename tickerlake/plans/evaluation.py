@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import forecasts, signals
-from tickerlake.operators.bars import current_bars, current_closes, from_first_date_of, within_dates_of
+from tickerlake.operators.bars import (
+    current_bars,
+    from_first_date_of,
+    known_closes,
+    ordered_bars,
+    within_dates_of,
+)
 from tickerlake.operators.features import with_labels
 from tickerlake.schemas import BAR_KEY, MODEL_KEY
 from tickerlake.settings import ACCURACY_GOAL
@@ -16,15 +22,14 @@ def _forecasts_and_closes(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     """The current forecasts and the closes of the months that they cover."""
     stored = read_input(spark, data_dir, "past_forecasts")
     history = within_dates_of(read_history(spark, data_dir), stored)
-    return forecasts.current_forecasts(stored), current_closes(history)
+    return forecasts.current_forecasts(stored), known_closes(current_bars(history))
 
 
 def _scores_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The current scores and the labeled bars from the first scored day on."""
     stored = read_input(spark, data_dir, "direction_scores")
     history = from_first_date_of(read_history(spark, data_dir), stored)
-    closes = current_bars(history.select(*BAR_KEY, "close_price", "load_id"))
-    return signals.current_scores(stored), with_labels(closes)
+    return signals.current_scores(stored), with_labels(ordered_bars(history))
 
 
 def _judged_signals(spark: SparkSession, data_dir: str) -> DataFrame:

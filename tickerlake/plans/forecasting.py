@@ -5,19 +5,30 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake import settings
 from tickerlake.models.arima import Arima
 from tickerlake.models.base import Regressor
 from tickerlake.models.forest import RandomForest
-from tickerlake.operators import features, trends
-from tickerlake.operators.bars import current_bars, current_closes
+from tickerlake.operators import features, forecasts, trends
+from tickerlake.operators.bars import current_bars, known_closes, ordered_bars
 from tickerlake.operators.per_ticker import TickerModel, apply_per_ticker, forecast_closes
 from tickerlake.operators.splits import split_by_date
-from tickerlake.operators.universe import eligible_tickers, index_bars, keep_tickers
+from tickerlake.operators.universe import index_bars, modeling_set
 from tickerlake.reporting import log
-from tickerlake.schemas import BAR_KEY, PRICES_AND_VOLUME
+from tickerlake.schemas import BAR_KEY, MODEL_KEY, PRICES_AND_VOLUME
 from tickerlake.session import materialize
-from tickerlake.settings import FIRST_VERSION, FORECAST_YEAR, SECOND_VERSION, TRAINING, Period
+from tickerlake.settings import (
+    ARIMA_MODEL,
+    FIRST_VERSION,
+    FORECAST_YEAR,
+    FOREST_MODEL,
+    MODELING,
+    SECOND_VERSION,
+    SHORT_PERIODS,
+    TESTING,
+    TRAINING,
+    TREND_VERSIONS,
+    Period,
+)
 from tickerlake.sources.inputs import read_history
 from tickerlake.sources.warehouse import Warehouse
 
@@ -25,72 +36,72 @@ PRICE_FOREST = RandomForest(trees=200, seed=1)
 PRICE_FEATURES = ["open_price", "high_price", "low_price", "volume", *features.CALENDAR_PARTS]
 
 
-def _store_trend_forecasts(
-    history: DataFrame, versions: dict[str, Period], horizon: Period, warehouse: Warehouse
-) -> DataFrame:
-    closes = current_closes(history)
-    fits = keep_tickers(trends.fit_trends(closes, versions), eligible_tickers(history))
-    forecasts = trends.forecast_trends(fits, closes.where(horizon.condition))
-    return warehouse.table("predicted_prices").append(forecasts)
+def _trend_forecasts(history: DataFrame, versions: dict[str, Period], horizon: Period) -> DataFrame:
+    span = Period(min(period.start for period in versions.values()), horizon.end)
+    closes = known_closes(modeling_set(history, span))
+    fits = trends.fit_trends(closes, versions)
+    return trends.forecast_trends(fits, closes.where(horizon.condition))
+
 
+def _tagged(outcomes: DataFrame, model_name: str) -> DataFrame:
+    return outcomes.withColumns(
+        {"model_version": F.lit(SECOND_VERSION), "model_name": F.lit(model_name)}
+    )
 
-def _store_outcomes(outcomes: DataFrame, model_name: str, warehouse: Warehouse) -> DataFrame:
+
+def _forest_outcomes(history: DataFrame, model: Regressor) -> DataFrame:
+    bars = modeling_set(history, TRAINING.onward).dropna(subset=PRICES_AND_VOLUME)
+    split = features.with_calendar_parts(split_by_date(bars))
+    return _tagged(forecast_closes(split, model, PRICE_FEATURES), FOREST_MODEL)
+
+
+def _store_outcomes(outcomes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append a per-ticker model's forecasts and failures to their tables; return the forecasts."""
-    tags = {"model_version": F.lit(SECOND_VERSION), "model_name": F.lit(model_name)}
-    outcomes = materialize(outcomes).withColumns(tags)
+    outcomes = materialize(outcomes.hint("rebalance"))
     failures = outcomes.where("status = 'error'")
     if failed := failures.count():
         warehouse.table("failed_fits").append(failures)
-        log.warning("%s could not be fitted to %d tickers; see failed_fits", model_name, failed)
-    forecasts = outcomes.where("status = 'ok'").drop("status", "input_bars", "error_text")
-    warehouse.table("predicted_prices").append(forecasts.hint("rebalance"))
-    return forecasts
-
-
-def store_forest_forecasts(
-    history: DataFrame, tickers: DataFrame, warehouse: Warehouse, model: Regressor = PRICE_FOREST
-) -> DataFrame:
-    """Fit the model to each ticker's training period, and store and return its later closes."""
-    bars = keep_tickers(current_bars(history), tickers).dropna(subset=PRICES_AND_VOLUME)
-    split = features.with_calendar_parts(split_by_date(bars))
-    outcomes = forecast_closes(split, model, PRICE_FEATURES)
-    return _store_outcomes(outcomes, settings.FOREST_MODEL, warehouse)
+        log.warning("%d tickers could not be fitted; see the table failed_fits", failed)
+    fitted = outcomes.where("status = 'ok'").drop("status", "input_bars", "error_text")
+    warehouse.table("predicted_prices").append(fitted)
+    return fitted
 
 
 def linear_forecast_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Fit each eligible ticker's trend to nine months of 2023 and store it for the later bars."""
-    history, warehouse = read_history(spark, data_dir), Warehouse(spark, out_dir)
-    return _store_trend_forecasts(history, {SECOND_VERSION: TRAINING}, settings.TESTING, warehouse)
+    rows = _trend_forecasts(read_history(spark, data_dir), {SECOND_VERSION: TRAINING}, TESTING)
+    return Warehouse(spark, out_dir).table("predicted_prices").append(rows)
 
 
 def linear_forecast_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Forecast each eligible ticker's 2024 from a long and from a short past, and store both."""
-    history, warehouse = read_history(spark, data_dir), Warehouse(spark, out_dir)
-    stored = _store_trend_forecasts(history, settings.TREND_VERSIONS, FORECAST_YEAR, warehouse)
+    rows = _trend_forecasts(read_history(spark, data_dir), TREND_VERSIONS, FORECAST_YEAR)
+    stored = Warehouse(spark, out_dir).table("predicted_prices").append(rows)
     return stored.select(*BAR_KEY, "model_version", "predicted_price", "model_name")
 
 
 def linear_trend_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every ticker's fitted trend with its out-of-sample error and R squared."""
-    return trends.evaluate_trends(current_closes(read_history(spark, data_dir)))
+    history = read_history(spark, data_dir).where(TRAINING.onward.condition)
+    return trends.evaluate_trends(known_closes(ordered_bars(history)))
 
 
 def training_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each eligible ticker whether the long or the short past predicts 2024 better."""
-    history = read_history(spark, data_dir)
-    long, short = settings.TREND_VERSIONS[FIRST_VERSION], settings.TREND_VERSIONS[SECOND_VERSION]
-    errors = trends.compare_trends(current_closes(history), long, short, FORECAST_YEAR)
+    long, short = TREND_VERSIONS[FIRST_VERSION], TREND_VERSIONS[SECOND_VERSION]
+    bars = modeling_set(read_history(spark, data_dir), Period(long.start, FORECAST_YEAR.end))
+    errors = trends.compare_trends(known_closes(bars), long, short, FORECAST_YEAR)
     better = F.when(F.expr("mse_short < mse_long"), SECOND_VERSION).otherwise(FIRST_VERSION)
-    return keep_tickers(errors, eligible_tickers(history)).withColumn("better_version", better)
+    return errors.withColumn("better_version", better)
 
 
 def linear_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest every ticker's trend year by year, trained on one year and on all earlier years."""
-    return trends.backtest_trends(current_closes(read_history(spark, data_dir)))
+    return trends.backtest_trends(known_closes(ordered_bars(read_history(spark, data_dir))))
 
 
 def strict_slope(bars: pd.DataFrame) -> pd.DataFrame:
@@ -114,7 +125,7 @@ def per_ticker_fit_with_failures(
     """Run a caller's model on every ticker's training bars, with an error row for each failure."""
     history = read_history(spark, data_dir)
     bars = current_bars(history.where(TRAINING.condition)).select(*BAR_KEY, *PRICES_AND_VOLUME)
-    fits = apply_per_ticker(bars, model, schema, tickers=history.select("ticker").distinct())
+    fits = apply_per_ticker(bars, model, schema, tickers=history)
     return fits.withColumnRenamed("input_bars", "train_bars")
 
 
@@ -122,19 +133,31 @@ def forest_price_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Regressor = PRICE_FOREST
 ) -> DataFrame:
     """Fit a forest per eligible ticker to nine months of 2023 and store its later closes."""
-    history, warehouse = read_history(spark, data_dir), Warehouse(spark, out_dir)
-    return store_forest_forecasts(history, eligible_tickers(history), warehouse, model)
+    outcomes = _forest_outcomes(read_history(spark, data_dir), model)
+    return _store_outcomes(outcomes, Warehouse(spark, out_dir))
 
 
 def forest_index_rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the index's close with a forest that also sees the short rolling predictors."""
-    periods = settings.SHORT_PERIODS
-    examples = features.rolling_examples(index_bars(read_history(spark, data_dir)), periods)
+    examples = features.rolling_examples(index_bars(read_history(spark, data_dir)), SHORT_PERIODS)
     split = features.with_calendar_parts(split_by_date(examples))
-    outcomes = forecast_closes(split, PRICE_FOREST, PRICE_FEATURES + features.predictor_names(periods))
+    inputs = [*PRICE_FEATURES, *features.predictor_names(SHORT_PERIODS)]
     # There is no other ticker to go on with, so a failed fit fails the job.
-    predicted = "if(status = 'ok', predicted_price, raise_error(error_text)) AS predicted_price"
-    return outcomes.selectExpr("bar_date", "close_price", predicted)
+    price = "if(status = 'ok', predicted_price, raise_error(error_text)) AS predicted_price"
+    return forecast_closes(split, PRICE_FOREST, inputs).selectExpr("bar_date", "close_price", price)
+
+
+def price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the line and the forest to each eligible ticker's same months, and score both after.
+
+    The forest sees each day's open, high and low, and the line only its date. So the comparison
+    shows what knowing the day's range is worth, not which model looks further ahead.
+    """
+    history = read_history(spark, data_dir)
+    columns = [*BAR_KEY, *MODEL_KEY, "close_price", "predicted_price"]
+    lines = _trend_forecasts(history, {SECOND_VERSION: TRAINING}, TESTING)
+    forests = _forest_outcomes(history, PRICE_FOREST).where("status = 'ok'")
+    return forecasts.squared_errors(lines.select(*columns).union(forests.select(*columns)))
 
 
 def _arima_forecast(bars: pd.DataFrame) -> pd.DataFrame:
@@ -150,12 +173,10 @@ def arima_price_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Forecast each eligible ticker's 2024 from the end of 2023 with ARIMA, with 95% intervals."""
-    history = read_history(spark, data_dir)
-    period = Period(settings.MODELING.start, FORECAST_YEAR.end)
-    closes = keep_tickers(current_closes(history.where(period.condition)), eligible_tickers(history))
+    bars = modeling_set(read_history(spark, data_dir), Period(MODELING.start, FORECAST_YEAR.end))
     schema = (
         "bar_date date, close_price double, predicted_price double, "
         "lower_95 double, upper_95 double, arima_order string"
     )
-    outcomes = apply_per_ticker(closes, _arima_forecast, schema)
-    return _store_outcomes(outcomes, settings.ARIMA_MODEL, Warehouse(spark, out_dir))
+    outcomes = apply_per_ticker(known_closes(bars), _arima_forecast, schema)
+    return _store_outcomes(_tagged(outcomes, ARIMA_MODEL), Warehouse(spark, out_dir))

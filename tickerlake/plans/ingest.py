@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import feed, loading
-from tickerlake.operators.bars import current_bars
+from tickerlake.operators.bars import current_bars, ordered_bars
 from tickerlake.operators.days import count_days
 from tickerlake.operators.directory import listed_symbols
 from tickerlake.operators.features import with_labels
@@ -89,8 +89,9 @@ def price_history_load_restart(
     warehouse, rows = Warehouse(spark, out_dir), read_feed(spark, data_dir)
     table = warehouse.copy_of(data_dir, "price_history")
     before, days = table.folders(), loading.fetch_dates(rows)
-    loading.load_by_fetch(table, rows, days[: len(days) // 2])
-    loading.load_by_fetch(warehouse.table("price_history"), rows, days)
+    if days:
+        loading.load_by_fetch(table, rows, stop_at=days[len(days) // 2])
+        loading.load_by_fetch(warehouse.table("price_history"), rows)
     return table.added_since(before).select(*BAR_KEY, "close_price", "volume", "batch_date")
 
 
@@ -112,6 +113,6 @@ def label_refresh_after_load(
     """Label the feed's new bars, relabel the bars that were last, and merge both into the labels."""
     table = Warehouse(spark, out_dir).table("labels", by_year=True)
     if not table.exists():
-        table.replace(with_labels(current_bars(read_history(spark, data_dir))))
+        table.replace(with_labels(ordered_bars(read_history(spark, data_dir))))
     updates = loading.refresh_labels(table, read_feed(spark, data_dir))
     return updates.select(*table.schema.names, "is_new")

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import index, industries, peers
-from tickerlake.operators.bars import current_closes, positive_closes, with_returns
+from tickerlake.operators.bars import known_closes, ordered_bars, positive_closes, with_returns
 from tickerlake.operators.stability import stability
-from tickerlake.operators.universe import eligible_tickers, keep_tickers
+from tickerlake.operators.universe import eligible_tickers, keep_tickers, modeling_set
 from tickerlake.settings import MODELING, PEER_YEAR, UNKNOWN_INDUSTRY
 from tickerlake.sources.inputs import read_history, read_input
 from tickerlake.sources.warehouse import Warehouse
 
 
 def _modeling_pairs(history: DataFrame) -> DataFrame:
-    return index.pair_with_index(current_closes(history.where(MODELING.condition)))
+    return index.pair_with_index(known_closes(ordered_bars(history.where(MODELING.condition))))
 
 
 def _return_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     year = read_history(spark, data_dir).where(PEER_YEAR.condition)
-    return peers.return_vectors(positive_closes(year))
+    return peers.return_vectors(positive_closes(ordered_bars(year)))
 
 
 def index_coefficients(history: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def industry_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_correlation_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every ticker's correlation with the index by year, and flag the significant years."""
-    closes = current_closes(read_history(spark, data_dir))
+    closes = known_closes(ordered_bars(read_history(spark, data_dir)))
     return index.yearly_correlations(index.pair_with_index(closes))
 
 
@@ -59,7 +59,7 @@ def top_sustained_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_aligned_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every ticker's close and daily return beside the index's, on the dates they share."""
-    closes = positive_closes(read_history(spark, data_dir))
+    closes = positive_closes(ordered_bars(read_history(spark, data_dir)))
     return index.with_paired_returns(index.pair_with_index(closes))
 
 
@@ -75,20 +75,18 @@ def rolling_index_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the eligible tickers from the calmest to the most volatile."""
-    history = read_history(spark, data_dir)
-    closes = positive_closes(history.where(MODELING.condition))
-    return stability(keep_tickers(closes, eligible_tickers(history)))
+    return stability(positive_closes(modeling_set(read_history(spark, data_dir))))
 
 
 def industry_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each industry's equal-weighted daily return beside the index's."""
-    returns = with_returns(positive_closes(read_history(spark, data_dir)))
+    returns = with_returns(positive_closes(ordered_bars(read_history(spark, data_dir))))
     return industries.returns_by_industry(returns, read_input(spark, data_dir, "industries"))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the 1% tails of daily returns per industry and year."""
-    returns = with_returns(positive_closes(read_history(spark, data_dir)))
+    returns = with_returns(positive_closes(ordered_bars(read_history(spark, data_dir))))
     return industries.return_quantiles(returns, read_input(spark, data_dir, "industries"))
 
 

@@ -1,13 +1,15 @@
 """Jobs that select, label, enrich and split the bars that the models learn from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake.operators import features, splits, universe
-from tickerlake.operators.bars import current_bars, daily_mean_closes
+from tickerlake.operators.bars import daily_mean_closes, ordered_bars
 from tickerlake.operators.directory import with_security_name
+from tickerlake.operators.ranking import top_tickers
 from tickerlake.reporting import report
 from tickerlake.schemas import BAR_KEY, MODEL_SET_EXPORT, PRICES_AND_VOLUME
-from tickerlake.settings import MODELING
+from tickerlake.settings import MODELING, TRAINING
 from tickerlake.sources.delimited import read_csv, write_csv
 from tickerlake.sources.inputs import read_history, read_input
 from tickerlake.sources.warehouse import Warehouse
@@ -48,9 +50,9 @@ def model_set_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def first_tickers_close_series(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Preview the modeling set by the daily mean closes of its first tickers."""
     history = read_history(spark, data_dir)
-    first = universe.first_tickers(universe.eligible_tickers(history), count)
+    first = top_tickers(universe.eligible_tickers(history), count)
     # `first` has at most `count` rows, so it is broadcast and thins the history at the scan.
-    rows = history.where(MODELING.condition).join(first.hint("broadcast"), "ticker")
+    rows = history.where(MODELING.condition).join(F.broadcast(first), "ticker")
     return daily_mean_closes(rows, "ticker_rank").drop("row_count")
 
 
@@ -61,7 +63,7 @@ def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give moving averages of close and volume over 2, 5, 60 and 250 bars, for all tickers."""
-    bars = current_bars(read_history(spark, data_dir)).select(*BAR_KEY, "close_price", "volume")
+    bars = ordered_bars(read_history(spark, data_dir)).select(*BAR_KEY, "close_price", "volume")
     return features.with_rolling_means(bars).drop("close_price", "volume")
 
 
@@ -74,7 +76,8 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all tickers' bars at the end of the training period and add the date features."""
-    bars = current_bars(read_history(spark, data_dir)).select(*BAR_KEY, "close_price")
+    history = read_history(spark, data_dir).where(TRAINING.onward.condition)
+    bars = ordered_bars(history).select(*BAR_KEY, "close_price")
     return splits.with_days_since_start(features.with_calendar_parts(splits.split_by_date(bars)))
 
 

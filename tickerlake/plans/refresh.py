@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import trends
-from tickerlake.operators.bars import current_closes
+from tickerlake.operators.bars import known_closes, ordered_bars
 from tickerlake.operators.loading import load_new_bars
 from tickerlake.operators.universe import eligible_tickers, keep_tickers
 from tickerlake.plans.directory import industry_load, symbol_directory_load
-from tickerlake.plans.forecasting import store_forest_forecasts
+from tickerlake.plans.forecasting import forest_price_forecast
 from tickerlake.plans.market import index_coefficients
 from tickerlake.session import materialize
 from tickerlake.settings import INDEX_TICKER, SECOND_VERSION, TESTING, TRAINING
@@ -58,14 +58,14 @@ def refresh_and_analyze(
         stored = warehouse.table("coefficients").append(index_coefficients(history, eligible))
         summary, correlation = summary.join(stored, "ticker", "left"), F.col("correlation")
     if stages.forecast:
-        closes = current_closes(history)
+        closes = known_closes(ordered_bars(history.where(TRAINING.onward.condition)))
         fits = trends.fit_trends(closes, {SECOND_VERSION: TRAINING})
         fits = materialize(keep_tickers(fits, eligible))
         forecasts = trends.forecast_trends(fits, closes.where(TESTING.condition))
         warehouse.table("predicted_prices").append(forecasts)
         summary, last_forecast = summary.join(fits, "ticker", "left"), trends.trend_on("last_date")
     if stages.forest:
-        store_forest_forecasts(history, eligible, warehouse)
+        forest_price_forecast(spark, warehouse.root, warehouse.root)
 
     return summary.where(F.col("ticker") != INDEX_TICKER).select(
         "ticker",

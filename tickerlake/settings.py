@@ -16,6 +16,11 @@ class Period:
         """The calendar years `first` through `last`."""
         return cls(date(first, 1, 1), date(last + 1, 1, 1))
 
+    @property
+    def onward(self) -> "Period":
+        """This period and all days after it."""
+        return Period(self.start)
+
     @property
     def condition(self) -> str:
         """A predicate on `bar_date`, written as a range so that it reaches the scan."""

@@ -1,0 +1,16 @@
+"""Bars stored by ticker, for sessions that run many analyses on the same history."""
+
+from pyspark.sql import DataFrame
+
+from tickerlake.schemas import BAR_KEY
+
+
+def save_by_ticker(bars: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """Create the catalog table `name` from one row per ticker and day, and return it.
+
+    The shuffle by ticker is paid here once. Labels, rolling features, trends and index statistics
+    of the returned table need none. Choose `buckets` for about a gigabyte each.
+    """
+    writer = bars.repartition(buckets, "ticker").write.option("path", path)
+    writer.bucketBy(buckets, "ticker").sortBy(*BAR_KEY).saveAsTable(name, format="parquet")
+    return bars.sparkSession.table(name)

@@ -17,12 +17,12 @@ _CSV = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
+def write_lines(lines: DataFrame, folder: str, line_end: str) -> None:
     """Write one column of text as the lines of the files in a new folder."""
-    lines.dropna().write.text(folder, lineSep="\n")
+    lines.dropna().write.text(folder, lineSep=line_end)
 
 
-def read_directory(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_directory(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The entries of a pipe-delimited symbol directory, from a file or a folder of them."""
     return parse_directory(spark.read.schema("line_text string").text(path, lineSep=line_end))
 

@@ -1,18 +1,14 @@
-"""The input tables: one Parquet file or folder each, side by side in a data folder."""
+"""The input tables, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.schemas import INPUTS
-
-
-def input_path(data_dir: str, name: str) -> str:
-    """Where the input table `name` lies."""
-    return f"{data_dir}/{name}.parquet"
+from tickerlake.sources.warehouse import Warehouse
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema; columns that it lacks are null."""
-    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
+    return spark.read.schema(INPUTS[name]).parquet(*Warehouse(spark, data_dir).input_paths(name))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,21 +19,22 @@ from tickerlake.operators.bars import newest
 from tickerlake.schemas import STORED
 from tickerlake.session import scratch_folder
 from tickerlake.sources.files import Files
-from tickerlake.sources.inputs import input_path
 from tickerlake.sources.table import no_rows
 
-_YEAR_FOLDER = re.compile(r"/bar_year=(-?\d+)$")
-
 
 def years_of(rows: DataFrame) -> set[int]:
     """The calendar years in which the rows have a `bar_date`."""
     return {row[0] for row in rows.selectExpr("year(bar_date)").distinct().collect()}
 
 
+def _year(folder: str) -> int | None:
+    match = re.search(r"/bar_year=(-?\d+)$", folder)
+    return int(match[1]) if match else None
+
+
 def _holding(folders: list[str], years: Collection[int]) -> list[str]:
     """The folders that may hold rows of the years: theirs, and those not split by year."""
-    matches = ((folder, _YEAR_FOLDER.search(folder)) for folder in folders)
-    return [folder for folder, year in matches if year is None or int(year[1]) in years]
+    return [folder for folder in folders if _year(folder) in (None, *years)]
 
 
 class ParquetTable:
@@ -67,9 +68,9 @@ class ParquetTable:
         """The rows appended since `folders()` gave this list."""
         return self._read([folder for folder in self.folders() if folder not in folders])
 
-    def adopt(self, source: str) -> None:
+    def adopt(self, sources: list[str]) -> None:
         """Take existing Parquet data into the table where it lies. It is only ever read."""
-        self._publish([*self.folders(), self._files.absolute(source)])
+        self._publish([*self.folders(), *map(self._files.absolute, sources)])
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows, creating the table if it is absent, and return them as stored."""
@@ -84,22 +85,27 @@ class ParquetTable:
         return self._read(written)
 
     def merge(self, rows: DataFrame, keys: list[str], version: str | None = None) -> None:
-        """Insert rows with unique keys, in place of stored rows that have the same keys.
+        """Insert rows with unique, non-null keys, in place of stored rows with the same keys.
 
         With a `version` column, a stored row gives way only to a higher version. A table that is
         stored by year rewrites just the years in which a key occurs on both sides.
         """
-        current = stale = self.folders()
-        try:
-            if self.by_year and current:
-                candidates = self._read(_holding(current, years_of(rows.persist())))
-                stale = _holding(current, years_of(candidates.join(rows, keys, "left_semi")))
-            both = self._read(stale).withColumn("incoming", F.lit(False))
-            both = both.unionByName(rows.to(self.schema).withColumn("incoming", F.lit(True)))
-            written = self._write(newest(both, keys, version or "incoming") if stale else rows)
-            self._publish([folder for folder in current if folder not in stale] + written)
-        finally:
-            rows.unpersist()
+        stored, incoming = self.folders(), self._write(rows)
+        old, new = stored, incoming
+        if self.by_year and stored:
+            candidates = self._read(_holding(stored, set(map(_year, incoming))))
+            shared = years_of(candidates.join(self._read(incoming), keys, "left_semi"))
+            old, new = _holding(stored, shared), _holding(incoming, shared)
+        if not (old and new):
+            self._publish(stored + incoming)
+            return
+        old_rows, winners = self._read(old), self._read(new)
+        untouched = old_rows.join(winners, keys, "left_anti")
+        if version:
+            contested = old_rows.join(winners, keys, "left_semi")
+            winners = newest(contested.unionByName(winners), keys, version)
+        merged = self._write(untouched.unionByName(winners))
+        self._publish([folder for folder in stored + incoming if folder not in old + new] + merged)
 
     def _versions(self) -> list[str]:
         names = self._files.names(f"{self.path}/_versions")
@@ -120,7 +126,7 @@ class ParquetTable:
         dated = rows.withColumn("bar_year", F.year("bar_date")).hint("rebalance", "bar_year")
         dated.write.partitionBy("bar_year").parquet(folder)
         written = (f"{folder}/{name}" for name in self._files.names(folder))
-        return [path for path in written if _YEAR_FOLDER.search(path)]
+        return [path for path in written if _year(path) is not None]
 
     def _publish(self, folders: list[str]) -> None:
         number = max((int(name.removesuffix(".json")) for name in self._versions()), default=0)
@@ -148,6 +154,14 @@ class Warehouse:
         """One of the declared tables, whether or not it exists yet."""
         return ParquetTable(self.spark, self.folder(name), STORED[name], by_year)
 
+    def input_paths(self, name: str) -> list[str]:
+        """Where the input `name` lies: in the table, once a job has stored one, else as given.
+
+        So when one folder is both `data_dir` and `out_dir`, each job sees the loads before it.
+        """
+        stored = self.table(name).folders() if name in STORED else []
+        return stored or [self.folder(f"{name}.parquet")]
+
     def copy_of(self, data_dir: str, name: str, by_year: bool = False) -> ParquetTable:
         """The warehouse's own copy of an input table, to be changed freely.
 
@@ -155,5 +169,5 @@ class Warehouse:
         """
         table = self.table(name, by_year)
         if not table.exists():
-            table.adopt(input_path(data_dir, name))
+            table.adopt(Warehouse(self.spark, data_dir).input_paths(name))
         return table

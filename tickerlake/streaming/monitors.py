@@ -99,11 +99,12 @@ class LiveFetchFailures(LiveTable):
         drain(calls.groupBy(*calls.columns).count(), self.update, self.checkpoint, "update")
 
     def update(self, batch: DataFrame) -> None:
-        self.table.merge(batch, ["request_date", "request_hour", "failed_symbol"])
+        self.table.append(batch)
 
     def result(self) -> DataFrame:
+        # Counts only grow, so the highest of those appended is the current one.
         return (
-            self.table.read()
+            newest(self.table.read(), ["request_date", "request_hour", "failed_symbol"], "count")
             .groupBy("request_date", "request_hour")
             .agg(
                 F.expr("sum(count) AS request_count"),
