@@ -1,7 +1,8 @@
-"""ARIMA(p, 1, q) with drift for one ticker's log closes (Hannan and Rissanen, 1982).
+"""ARIMA(p, 1, q) for one ticker's log closes (Hannan and Rissanen, 1982).
 
 A long autoregression estimates the shocks. Each order is then an ordinary regression of the daily
 changes on earlier changes and shocks, and the Bayesian information criterion picks among them.
+It also decides whether the closes drift: a drift that is only noise would be carried on for months.
 """
 
 from dataclasses import dataclass
@@ -47,13 +48,13 @@ class Arima:
         if len(closes) < _MIN_CLOSES:
             raise ValueError(f"{len(closes)} closes are too few; {_MIN_CLOSES} are needed")
         levels = np.log(closes)
-        drift = np.diff(levels).mean()
-        changes = np.diff(levels) - drift
-        _, first_shocks = _regress(_lags(changes, _LONG_ORDER), changes)
-        past_changes, past_shocks = _lags(changes, _MAX_ORDER), _lags(first_shocks, _MAX_ORDER)
-        models = []
-        for p, q in product(range(_MAX_ORDER + 1), repeat=2):
-            regressors = np.hstack([past_changes[:, :p], past_shocks[:, :q]])
+        moves = np.diff(levels)
+        centered = moves - moves.mean()
+        _, first_shocks = _regress(_lags(centered, _LONG_ORDER), centered)
+        orders, models = range(_MAX_ORDER + 1), []
+        for drift, p, q in product([0.0, moves.mean()], orders, orders):
+            changes = moves - drift
+            regressors = np.hstack([_lags(changes, p), _lags(first_shocks, q)])
             weights, shocks = _regress(regressors, changes)
             if _dies_out(weights[:p]) and _dies_out(-weights[p:]):
                 models.append(cls(weights[:p], weights[p:], drift, levels[-1], changes, shocks))
@@ -75,8 +76,8 @@ class Arima:
 
     def _penalized_variance(self) -> float:
         """A rising function of the information criterion that is also defined for a flat series."""
-        n = len(self.shocks)
-        return np.mean(self.shocks**2) * n ** ((len(self.ar) + len(self.ma)) / n)
+        n, parameters = len(self.shocks), len(self.ar) + len(self.ma) + bool(self.drift)
+        return np.mean(self.shocks**2) * n ** (parameters / n)
 
     def _continue(self, changes: np.ndarray, shocks: np.ndarray, steps: int) -> np.ndarray:
         """The changes that follow from the given ones if no further shock comes."""

@@ -6,8 +6,8 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +31,21 @@ def _unscored(test: DataFrame) -> DataFrame:
     return test.selectExpr(*BAR_KEY, "target", "double(NULL) AS prob_up").limit(0)
 
 
-def classify_pooled(split: DataFrame, estimator: Estimator, predictors: list[str]) -> DataFrame:
-    """Fit an MLlib classifier to the training rows of all tickers and score the test rows."""
+def classify_by_logistic(split: DataFrame, predictors: list[str]) -> DataFrame:
+    """Fit an unpenalized logistic model to all tickers' training rows and score the test rows.
+
+    MLlib's generalized linear model takes Newton steps. They reach the optimum in about five
+    passes over the rows, where its `LogisticRegression` needs dozens and stops short.
+    """
     train, test = _train_and_test(split, predictors)
     if train.isEmpty():
         return _unscored(test)
     features = array_to_vector(F.array(*predictors).cast("array<double>")).alias("features")
-    model = estimator.fit(train.select(features, F.expr("double(target) AS label")))
-    scored = model.transform(test.select(*BAR_KEY, "target", features))
-    return scored.select(*BAR_KEY, "target", vector_to_array("probability")[1].alias("prob_up"))
+    estimator = GeneralizedLinearRegression(
+        family="binomial", labelCol="target", predictionCol="prob_up"
+    )
+    model = estimator.fit(train.select("target", features))
+    return model.transform(test.select(*BAR_KEY, "target", features)).drop("features")
 
 
 def classify_by_sharded_forest(

@@ -1,6 +1,6 @@
 """What the straight-line forecasting jobs return, in DuckDB SQL."""
 
-from tickerlake.plans.common_sql import CLOSES, ELIGIBLE, IN_TRAINING, line_value, trend_lines
+from tickerlake.plans.common_sql import BARS, CLOSES, ELIGIBLE, IN_TRAINING, line_value, trend_lines
 
 _NINE_MONTHS = trend_lines(f"{CLOSES} WHERE {IN_TRAINING}")
 _LONG = trend_lines(f"{CLOSES} WHERE year(bar_date) BETWEEN 2010 AND 2023")
@@ -57,3 +57,14 @@ USING (ticker, test_year)
 JOIN {trend_lines("earlier", "ticker, test_year")} l USING (ticker, test_year)
 GROUP BY ALL
 """
+
+STRICT_SLOPES = f"""
+WITH training AS (SELECT * FROM {BARS} WHERE {IN_TRAINING})
+SELECT ticker, CASE WHEN slope IS NULL THEN 'error' ELSE 'ok' END AS status,
+       (SELECT count(*) FROM training WHERE training.ticker = t.ticker) AS train_bars, slope
+FROM (SELECT DISTINCT ticker FROM price_history) t
+LEFT JOIN (
+    SELECT * FROM {trend_lines("training")}
+    WHERE ticker NOT IN (SELECT ticker FROM training WHERE close_price IS NULL)
+) USING (ticker)
+"""

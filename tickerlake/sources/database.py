@@ -1,13 +1,13 @@
 """Tables in a relational database, over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from math import ceil
 from urllib.parse import urlparse
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tickerlake.session import is_local
 from tickerlake.sources.table import no_rows
@@ -18,6 +18,14 @@ URL_SETTING = "spark.tickerlake.jdbc.url"
 _NO_SUCH_TABLE = ("42X05", "42S02", "42P01", "S0002", "42704")
 _TEXT_TYPE = "VARCHAR(4000)"
 
+# Bulk writers of the embedded database finish sooner taking turns than locking row by row.
+_EMBEDDED_SETTINGS = {
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.logBufferSize": "1048576",
+}
+
 
 def database_url(spark: SparkSession, folder: str) -> str:
     """The URL that the session names, or else that of an embedded database in `folder`.
@@ -32,7 +40,8 @@ def database_url(spark: SparkSession, folder: str) -> str:
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     path = urlparse(folder).path
     spark.sparkContext._jvm.java.io.File(path).mkdirs()
-    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{path}/database.log")
+    for name, value in (_EMBEDDED_SETTINGS | {"derby.stream.error.file": f"{path}/log"}).items():
+        spark.sparkContext.setSystemProperty(name, value)
     return f"jdbc:derby:{path}/prices;create=true"
 
 
@@ -41,6 +50,9 @@ class DatabaseTable:
 
     Each task writes in one transaction, so a task that is lost midway leaves nothing behind and
     can be retried. Tasks commit one by one, so readers can see part of a running write.
+
+    `text_keys` names text columns that are never null. They are declared as VARCHAR, which is much
+    faster than the large-object type that Spark picks for text in some databases.
     """
 
     def __init__(
@@ -49,6 +61,7 @@ class DatabaseTable:
         url: str,
         name: str,
         schema: str,
+        text_keys: Sequence[str] = (),
         connections: int = 8,
         options: Mapping[str, str] | None = None,
     ):
@@ -56,6 +69,7 @@ class DatabaseTable:
         self.url = url
         self.name = name
         self.schema = StructType.fromDDL(schema)
+        self.text_keys = text_keys
         self.connections = connections
         self.options = {"batchsize": "5000", "fetchsize": "5000", **(options or {})}
 
@@ -110,8 +124,7 @@ class DatabaseTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.to(self.schema).write.options(**self.options, numPartitions=self.connections)
-        texts = [f"{f.name} {_TEXT_TYPE}" for f in self.schema if f.dataType == StringType()]
-        if texts:
-            # Left alone, Spark would declare text as large objects, which are slow to read.
-            writer = writer.option("createTableColumnTypes", ", ".join(texts))
+        if self.text_keys:
+            types = ", ".join(f"{name} {_TEXT_TYPE}" for name in self.text_keys)
+            writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self.url, self.name, mode)
