@@ -53,6 +53,10 @@ def _walk(random: Random, moves: list[float], noise: float) -> list[float]:
     return closes
 
 
+def _price(random: Random, odd_share: float) -> float | None:
+    return random.choice(ODD_PRICES) if random.random() < odd_share else random.uniform(1, 99)
+
+
 def _history(random: Random) -> list[tuple]:
     market = [random.gauss(0.0005, 0.01) for _ in DAYS]
     index, twin = _walk(random, market, 0), _walk(random, market, 0.004)
@@ -100,10 +104,11 @@ def _feed(random: Random) -> tuple[list[tuple], list[tuple]]:
     for symbol in [*ODD_CODES, "QQQ", "TWIN1", "FLAT", "HALTED", "DAY_SHORT", "UNSEEN"] * 4:
         request_id = len(requests) + 1
         time = datetime(2024, 4, 2, 23) + timedelta(minutes=30 * random.randrange(150))
-        requests.append((request_id, symbol, time, random.choice([None, None, None, "", "timeout"])))
+        error_text = random.choice([None, None, None, "", "timeout"])
+        requests.append((request_id, symbol, time, error_text))
         texts = [f"{d} 00:00:00-04:00" for d in random.choices(days, k=random.choice([0, 9, 20]))]
         for text in texts + random.sample(ODD_DATES, 2):
-            close = random.choice(ODD_PRICES) if random.random() < 0.2 else random.uniform(40, 60)
+            close = _price(random, odd_share=0.2)
             rows.append([symbol, text, 0.1 if symbol == "FLAT" else close, time, request_id])
     random.shuffle(rows)
     feed = [fed(feed_id, *row) for feed_id, row in enumerate(rows)]
@@ -120,7 +125,7 @@ def _model_outputs(random: Random) -> tuple[list[tuple], list[tuple]]:
     for ticker in ["NA", "NA ", "FLAT", "QQQ", "ZERO_MEAN", "UNSEEN"]:
         for run_id, (version, name) in enumerate(models):
             for d in random.sample(days, 120):
-                price = random.choice(ODD_PRICES) if random.random() < 0.1 else random.uniform(1, 99)
+                price = _price(random, odd_share=0.1)
                 forecasts.append((ticker, d, price, version, name, run_id))
                 chance = random.choice([None, nan, 0.6, 0.35, random.randrange(201) / 200])
                 scores.append((ticker, d, chance, version, run_id))
@@ -162,7 +167,7 @@ def tables() -> dict[str, list[tuple]]:
         ("QQQ", {"industry": "Funds", "sector": "Finance"}, None),
     ]
     industries = [(code, "Chips", 1) for code in [*ODD_CODES, "TWIN1", "TWIN2", "DOUBLE", "FLAT"]]
-    industries += [("NA", None, 2), ("", "chips", 2), ("ONLY_HERE", "", 1), ("NO_FOLD", "N/A", 1)] * 2
+    industries += [("NA", None, 2), ("", "chips", 2), ("ONLY_HERE", "", 1), ("NO_FOLD", "N/A", 1)]
     return {
         "price_history": history,
         "price_feed": feed,
@@ -170,7 +175,7 @@ def tables() -> dict[str, list[tuple]]:
         "symbol_file_lines": lines,
         "symbols": symbols,
         "company_profiles": [(i, code, time, *rest) for i, (code, *rest) in enumerate(profiles)],
-        "industries": industries,
+        "industries": industries * 2,
         "past_forecasts": forecasts,
         "direction_scores": scores,
         "watchlist": [("NA",), ("NA",), (None,), ("twin1",), ("QQQ",), ("MISSING",)],

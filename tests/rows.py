@@ -46,6 +46,11 @@ def series(spark, **closes: list) -> DataFrame:
     return frame(spark, rows, CLOSES)
 
 
+def apart(closes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stocks' rows and the index's."""
+    return closes.where("ticker != 'QQQ'"), closes.where("ticker = 'QQQ'")
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, ordered by the given columns or by all."""
     columns = columns or rows.columns

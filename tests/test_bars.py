@@ -24,7 +24,8 @@ def test_latest_load_wins_whole(spark, reduce):
         stored("A", day(2), -inf),
         stored("a", day(0), 0.0),
     ]
-    assert values(reduce(frame(spark, rows * 2, "price_history")), "ticker", "close_price", "volume") == [
+    reduced = reduce(frame(spark, rows * 2, "price_history"))
+    assert values(reduced, "ticker", "close_price", "volume") == [
         ("A", None, None),
         ("A", None, 100),
         ("A", None, 100),
@@ -49,7 +50,6 @@ def test_both_reductions_agree_however_many_tickers_are_heavy(
 def test_day_sets_are_exact_across_blocks_and_before_1970(spark):
     dates = [date(1969, 12, 31), date(1901, 5, 5), date(9999, 12, 31), *map(day, range(0, 200, 3))]
     history = frame(spark, [stored("A", d, 1.0) for d in dates] * 3, "price_history")
-    assert values(days.distinct_days(history)) == [("A", d) for d in sorted(dates)]
     assert values(days.count_days(history)) == [("A", len(dates), date(9999, 12, 31))]
 
     asked = [(ticker, day(i)) for ticker in "AB" for i in range(130)]

@@ -15,7 +15,8 @@ from tickerlake.sources.inputs import read_history
 
 def test_predictors_of_a_hand_worked_series(spark):
     path = zip([10.0, 11.0, 11.0, 9.0, 12.0, 15.0], [100, 300, 0, 0, 200, 200])
-    bars = frame(spark, [("A", day(i), *bar) for i, bar in enumerate(path)], f"{CLOSES}, volume long")
+    rows = [("A", day(i), *bar) for i, bar in enumerate(path)]
+    bars = frame(spark, rows, f"{CLOSES}, volume long")
     result = features.with_predictors(features.with_labels(bars), [2]).orderBy("bar_date")
     columns = result.toArrow().to_pydict()
     assert columns["next_close"] == [11, 11, 9, 12, 15, None]

@@ -44,7 +44,8 @@ def files_in(folder: str) -> set[Path]:
 
 
 def test_delta_load_skips_holes_and_backfill_fills_them(spark, history, feed):
-    history.append(frame(spark, [stored("A", day(0), 1.0), stored("A", day(2), None)], "price_history"))
+    with_hole = [stored("A", day(0), 1.0), stored("A", day(2), None)]
+    history.append(frame(spark, with_hole, "price_history"))
     assert loading.load_new_bars(history, feed) == 2
     assert loading.load_missing_bars(history, feed) == 1
     assert values(history.read(), "ticker", "bar_date", "close_price", "load_id") == [
@@ -112,7 +113,8 @@ def test_a_batch_that_dies_half_written_is_neither_lost_nor_doubled(
 
 def test_an_earlier_batch_shuts_out_older_bars_of_a_later_one(spark, warehouse):
     monday, tuesday = datetime(2024, 4, 1, 23, 59), datetime(2024, 4, 2)
-    rows = [fed(1, "A", day(5), 1.0, monday), *(fed(i, "A", day(i), 2.0, tuesday) for i in (4, 5, 6))]
+    rows = [fed(1, "A", day(5), 1.0, monday)]
+    rows += [fed(i, "A", day(i), 2.0, tuesday) for i in (4, 5, 6)]
     table = warehouse.table("price_history")
     loading.load_by_fetch(table, frame(spark, rows, "price_feed"))
     assert values(table.read(), "bar_date", "close_price", "batch_date", "load_id") == [
@@ -136,7 +138,8 @@ def test_validation_puts_every_feed_row_in_exactly_one_table(spark, awkward_dir,
     accepted, rejected = (
         warehouse.table(name).read().select("feed_id") for name in ("accepted_feed", "quarantine")
     )
-    assert_same(accepted.union(rejected), read_feed(spark, awkward_dir).select("feed_id").distinct())
+    delivered = read_feed(spark, awkward_dir).select("feed_id").distinct()
+    assert_same(accepted.union(rejected), delivered)
 
 
 def test_capture_lands_the_rows_that_it_reports(spark, awkward_dir, warehouse):
@@ -159,7 +162,8 @@ def test_routine_without_its_load_analyzes_what_is_stored(spark, awkward_dir, wa
 def test_command_line_switches_stages_and_exports(spark, awkward_dir, warehouse):
     switches = ["--directory", "--industries", "--forest", "--no-correlate", "--no-forecast"]
     export = warehouse.folder("summary")
-    cli.main(["refresh_and_analyze", awkward_dir, "--out-dir", warehouse.root, "--csv", export, *switches])
+    folders = [awkward_dir, "--out-dir", warehouse.root, "--csv", export]
+    cli.main(["refresh_and_analyze", *folders, *switches])
     written = {name for name in STORED if warehouse.table(name).exists()}
     assert written == {"symbols", "industries", "price_history", "predicted_prices"}
     forecasts = warehouse.table("predicted_prices").read().where("bar_date > '2024-03-28'")

@@ -40,8 +40,8 @@ def assert_tracks_closes(forecasts: pd.DataFrame, bars: pd.DataFrame):
     rows = forecasts.join(seen, "ticker")
     assert rows["predicted_price"].between(rows["min"], rows["max"]).all()
     rows = rows[rows["close_price"].between(rows["min"], rows["max"])]
-    error, plain = (((rows["close_price"] - rows[c]) ** 2).sum() for c in ("predicted_price", "mean"))
-    assert error <= plain / 2
+    errors = (rows[["predicted_price", "mean"]].sub(rows["close_price"], axis=0) ** 2).sum()
+    assert errors["predicted_price"] <= errors["mean"] / 2
 
 
 def with_folds(examples: pd.DataFrame, start: int, step: int) -> pd.DataFrame:
@@ -62,7 +62,8 @@ def rolling_examples(sample_dir):
 def test_holdout_classifier(spark, sample_dir, price_examples, caplog):
     with caplog.at_level("INFO", "tickerlake"):
         signals = direction.direction_holdout_classifier(spark, sample_dir).toPandas()
-    assert_same_rows(signals, price_examples.query("ticker == 'QQQ'")[-200:], ["bar_date", "target"])
+    held_out = price_examples.query("ticker == 'QQQ'")[-200:]
+    assert_same_rows(signals, held_out, ["bar_date", "target"])
     assert_skill(signals, cutoff=None)
     assert f"up_precision={signals.query('prediction == 1')['target'].mean()}" in caplog.text
 
@@ -110,7 +111,8 @@ def test_next_day_signals_are_those_of_a_forest_fitted_by_hand(spark, sample_dir
     index = history.filter((pc.field("ticker") == "QQQ") & (pc.field("bar_date") <= last_day))
     pq.write_table(index, tmp_path / "price_history.parquet")
     examples = table(sample_dir, modeling_sql.ROLLING_FEATURES).query("ticker == 'QQQ'")
-    past, today = examples[examples["bar_date"] < last_day], examples[examples["bar_date"] == last_day]
+    past = examples[examples["bar_date"] < last_day]
+    today = examples[examples["bar_date"] == last_day]
     forest = replace(direction.FINE_FOREST).fit(past[direction.ROLLING_PREDICTORS], past["target"])
     [chance] = forest.predict(today[direction.ROLLING_PREDICTORS])
     assert values(direction.next_day_signals(spark, str(tmp_path))) == [
@@ -131,8 +133,8 @@ def test_pooled_forest_beats_the_base_rate(spark, sample_dir, rolling_examples):
 def test_pooled_logistic_reaches_the_optimum_of_newtons_method(spark, request, data):
     data_dir, sql = request.getfixturevalue(data), common_sql
     closes = f"(SELECT * FROM {sql.CLOSES} WHERE close_price > 0 AND {sql.IN_MODELING_SET})"
-    predictors = [f"{sql.rolling_ratio('close_price', p)} - 1, {sql.rolling_trend(p)}" for p in (2, 5)]
-    rows = table(data_dir, f"SELECT *, 1, {', '.join(predictors)} FROM {sql.labeled(closes)}").dropna()
+    terms = [f"{sql.rolling_ratio('close_price', p)} - 1, {sql.rolling_trend(p)}" for p in (2, 5)]
+    rows = table(data_dir, f"SELECT *, 1, {', '.join(terms)} FROM {sql.labeled(closes)}").dropna()
     x, later = rows.iloc[:, -5:].to_numpy(float), (rows["bar_date"] >= TEST_START).to_numpy()
     past, y, weights = x[~later], rows["target"].to_numpy()[~later], np.zeros(5)
     for _ in range(25):
@@ -141,7 +143,8 @@ def test_pooled_logistic_reaches_the_optimum_of_newtons_method(spark, request, d
 
     scores = direction.pooled_direction_logistic(spark, data_dir).orderBy(*KEY).toPandas()
     assert_same_rows(scores, rows[later], [*KEY, "target"])
-    np.testing.assert_allclose(scores["prob_up"], 1 / (1 + np.exp(-x[later] @ weights)), atol=1e-8, rtol=0)
+    expected = 1 / (1 + np.exp(-x[later] @ weights))
+    np.testing.assert_allclose(scores["prob_up"], expected, atol=1e-8, rtol=0)
 
 
 def test_price_forest(spark, sample_dir, tmp_path):
@@ -166,10 +169,10 @@ def test_a_ticker_that_cannot_be_fitted_is_recorded_and_skipped(spark, awkward_d
         def predict(self, features):
             return features[:, 0]
 
-    forecasts = forecasting.forest_price_forecast(spark, awkward_dir, str(tmp_path), NeedsMovement())
+    fitted = forecasting.forest_price_forecast(spark, awkward_dir, str(tmp_path), NeedsMovement())
     failures = Warehouse(spark, str(tmp_path)).table("failed_fits").read()
     assert values(failures, "ticker") == [("FLAT",)]
-    assert {"NA", "TWIN1", "FLAT"} - {ticker for ticker, in values(forecasts, "ticker")} == {"FLAT"}
+    assert {"NA", "TWIN1", "FLAT"} - {row.ticker for row in fitted.collect()} == {"FLAT"}
 
 
 def test_index_price_forest(spark, sample_dir, rolling_examples):
@@ -182,7 +185,8 @@ def test_index_price_forest(spark, sample_dir, rolling_examples):
 def test_model_comparison_scores_what_the_two_forecast_jobs_predict(spark, awkward_dir):
     scores = forecasting.price_model_comparison(spark, awkward_dir).cache()
     lines = f"""SELECT ticker, test_bars AS n, mse, r2
-                FROM ({forecasting_sql.LINEAR_TREND_EVALUATION}) WHERE ticker IN {common_sql.ELIGIBLE}"""
+                FROM ({forecasting_sql.LINEAR_TREND_EVALUATION})
+                WHERE ticker IN {common_sql.ELIGIBLE}"""
     linear = scores.where("model_name = 'Linear Regression'").select("ticker", "n", "mse", "r2")
     assert_same(linear, run_sql(awkward_dir, lines))
     errors = forecasting.forest_price_forecast(spark, awkward_dir).selectExpr(
@@ -202,8 +206,8 @@ def test_arima_is_about_as_good_as_a_random_walk_and_knows_its_error(spark, samp
     actual = forecasts["close_price"]
     assert actual.between(forecasts["lower_95"] - 1e-9, forecasts["upper_95"] + 1e-9).mean() > 0.85
     last_known = forecasts["ticker"].map(closes[~later].groupby("ticker")["close_price"].last())
-    error, walk = ((price - actual).abs() / last_known for price in (forecasts["predicted_price"], last_known))
-    assert error.mean() < 1.1 * walk.mean()
+    error = (forecasts["predicted_price"] - actual).abs() / last_known
+    assert error.mean() < 1.1 * ((last_known - actual).abs() / last_known).mean()
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])

@@ -48,7 +48,8 @@ def test_forest_finds_an_interaction_on_held_out_rows():
 def test_the_seed_alone_decides_the_forest():
     features, labels = np.random.default_rng(4).normal(size=(200, 3)), np.arange(200.0)
     first, again, other = (
-        RandomForest(trees=20, seed=seed).fit(features, labels).predict(features) for seed in (1, 1, 2)
+        RandomForest(trees=20, seed=seed).fit(features, labels).predict(features)
+        for seed in (1, 1, 2)
     )
     assert (first == again).all()
     assert (first != other).any()
@@ -84,7 +85,8 @@ def simulate(random, ar: float, ma: float, bars: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    ("ar", "ma", "order"), [(0, 0, "0,1,0"), (0.6, 0, "1,1,0"), (0, 0.6, "0,1,1"), (0.7, 0.6, "1,1,1")]
+    ("ar", "ma", "order"),
+    [(0, 0, "0,1,0"), (0.6, 0, "1,1,0"), (0, 0.6, "0,1,1"), (0.7, 0.6, "1,1,1")],
 )
 def test_arima_recovers_a_planted_process(ar, ma, order):
     model = Arima.fit(simulate(np.random.default_rng(5), ar, ma, 5000))

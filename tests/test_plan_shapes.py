@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from tests.compare import assert_same
+from tests.rows import apart
 from tickerlake.operators import features, index
 from tickerlake.operators.bars import current_bars, known_closes
 from tickerlake.plans import direction, evaluation, forecasting, market, modeling
@@ -61,7 +62,11 @@ def test_bars_are_shuffled_once_without_the_index_repeats_and_stay_in_the_jvm(
 
 @pytest.mark.parametrize(
     "job",
-    [market.top_sustained_correlation, forecasting.linear_trend_evaluation, evaluation.forecast_errors],
+    [
+        market.top_sustained_correlation,
+        forecasting.linear_trend_evaluation,
+        evaluation.forecast_errors,
+    ],
 )
 def test_scans_read_only_the_needed_dates_and_columns(spark, awkward_dir, job):
     scans = [scan.metadata() for scan in steps(job(spark, awkward_dir), "Scan parquet")]
@@ -77,7 +82,7 @@ def test_bucketed_bars_need_no_shuffle(spark, awkward_dir, tmp_path):
     stored = save_by_ticker(bars, f"bars_{uuid.uuid4().hex}", str(tmp_path / "bars"), buckets=4)
 
     def correlations(rows):
-        return index.close_correlations(index.pair_with_index(known_closes(rows)))
+        return index.close_correlations(index.pair_with_index(*apart(known_closes(rows))))
 
     assert not steps(features.rolling_examples(stored), "Exchange")
     assert not steps(correlations(stored), "Exchange")

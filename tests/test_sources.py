@@ -25,7 +25,7 @@ DATES = [date(1901, 1, 1), date(1969, 12, 31), date(2023, 12, 31), date(2024, 1,
 def test_csv_keeps_every_text_and_digit(spark, tmp_path):
     mixes = ["".join(chars) for chars in product('a ,"\\\r\n\t#', repeat=3)]
     texts = [text for text in [*ODD_CODES, *ODD_NAMES, *mixes, None] if text != ""]
-    rows = frame(spark, [(text, DATES[i % 5], *NUMBERS[i % 4]) for i, text in enumerate(texts)], SCHEMA)
+    rows = frame(spark, [(t, DATES[i % 5], *NUMBERS[i % 4]) for i, t in enumerate(texts)], SCHEMA)
     delimited.write_csv(rows, str(tmp_path / "export"))
     assert_same(delimited.read_csv(spark, str(tmp_path / "export"), SCHEMA), rows, tolerance=0)
     for path in (tmp_path / "export").glob("*.csv"):

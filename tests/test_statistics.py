@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.compare import run_sql
-from tests.rows import CLOSES, frame, series, values
+from tests.rows import CLOSES, apart, frame, series, values
 from tickerlake.operators import index, ranking, trends
 from tickerlake.plans.common_sql import CLOSES as CLOSES_SQL
 from tickerlake.plans.common_sql import INDUSTRIES
@@ -45,7 +45,7 @@ def test_trends_of_a_hand_worked_panel(panel):
 
 
 def test_index_statistics_of_a_hand_worked_panel(panel):
-    pairs = index.pair_with_index(panel)
+    pairs = index.pair_with_index(*apart(panel))
     assert values(index.close_correlations(pairs)) == approximately(
         [("AAA", 6, 0.987763), ("FLAT", 6, None), ("NEW", 1, None), ("ONE", 2, 1)]
     )
@@ -56,7 +56,7 @@ def test_index_statistics_of_a_hand_worked_panel(panel):
 
 def test_a_flat_series_stays_flat_when_its_sums_come_from_many_tasks(spark):
     closes = series(spark, QQQ=[float(i) for i in range(99)], FLAT=[0.1] * 99)
-    pairs = index.pair_with_index(closes).repartition(7)
+    pairs = index.pair_with_index(*apart(closes)).repartition(7)
     assert values(index.close_correlations(pairs)) == [("FLAT", 99, None)]
 
 
@@ -77,7 +77,8 @@ def test_numbering_runs_on_across_slices_and_through_a_hot_value(spark, many_sli
 
 def test_ties_share_a_rank_across_slices(spark, many_slices):
     scores = [float(i % 40) for i in range(100)] + [0.0] * 50
-    ranked = ranking.with_rank(frame(spark, list(enumerate(scores)), "id int, x double"), "x", "rank")
+    rows = frame(spark, list(enumerate(scores)), "id int, x double")
+    ranked = ranking.with_rank(rows, "x", "rank")
     assert values(ranked) == [(i, x, 1 + sum(y < x for y in scores)) for i, x in enumerate(scores)]
 
 

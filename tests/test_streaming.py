@@ -14,7 +14,11 @@ from tickerlake.operators.forecasts import current_forecasts
 from tickerlake.plans import streams_sql
 from tickerlake.sources.warehouse import Warehouse
 from tickerlake.streaming.features import LiveFeatures
-from tickerlake.streaming.monitors import LiveFetchFailures, LiveForecastErrors, LiveIndexCorrelation
+from tickerlake.streaming.monitors import (
+    LiveFetchFailures,
+    LiveForecastErrors,
+    LiveIndexCorrelation,
+)
 from tickerlake.streaming.prices import LiveLatestBars, LivePrices
 from tickerlake.streaming.runner import read_landed
 
@@ -31,7 +35,11 @@ LATE = [
     fed(5002, "DENSE", day(88), 77.0),
 ]
 FEED = [FIRST, INDEX, [fed(6000, "DENSE", "junk", 1.0)], LATE + FIRST[:1]]
-FORECASTS = [(t, day(i), 21.0, "1", None, 1) for t in ("DENSE", "GONE") for i in (-5, 30, 88, 89, 200)]
+FORECASTS = [
+    (ticker, day(i), 21.0, "1", None, 1)
+    for ticker in ("DENSE", "GONE")
+    for i in (-5, 30, 88, 89, 200)
+]
 REQUESTS = [
     [(1, "A", datetime(2024, 4, 2, 23, 59, 59), "timeout"), (2, "B", datetime(2024, 4, 3), None)],
     [(3, "A", datetime(2024, 4, 2, 23), ""), (4, "", datetime(2024, 4, 3), "timeout")],

@@ -59,9 +59,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--csv", metavar="FOLDER", help="export the result instead of showing it")
+        command.add_argument("--csv", metavar="FOLDER", help="export the result to a new folder")
         if "out_dir" in parameters:
-            command.add_argument("--out-dir", help="the folder of stored tables; by default a new one")
+            command.add_argument("--out-dir", help="where to store tables; by default a new folder")
         if "stages" in parameters:
             for stage in fields(refresh.Stages):
                 switch = argparse.BooleanOptionalAction

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.bars import by_date, null_non_finite
-from tickerlake.operators.days import distinct_days
+from tickerlake.operators.bars import null_non_finite
 from tickerlake.schemas import BAR_KEY, PRICES_AND_VOLUME
+from tickerlake.session import materialize
 from tickerlake.settings import INDEX_TICKER
 
 _FLAWS = {
@@ -34,42 +34,55 @@ def quality_counts(history: DataFrame) -> DataFrame:
     )
 
 
-def _trading_calendar(history: DataFrame, index: str) -> DataFrame:
-    """Every stored date, with the trading days up to it and the nearest one on each side.
+def _numbered_dates(history: DataFrame, index: str) -> DataFrame:
+    """Every stored date, whether the index `trades` on it, and the `number` of such days so far.
 
     It has at most one row per calendar day, so it may be ordered in one task and broadcast.
     """
     dates = history.groupBy("bar_date").agg(F.bool_or(F.col("ticker") == index).alias("trades"))
-    trading_date = "if(trades, bar_date, NULL)"
-    return dates.selectExpr(
-        "*",
-        "count_if(trades) OVER (ORDER BY bar_date) AS trading_days",
-        f"lag({trading_date}) IGNORE NULLS OVER (ORDER BY bar_date) AS previous_trading_date",
-        f"lead({trading_date}) IGNORE NULLS OVER (ORDER BY bar_date) AS next_trading_date",
-    )
+    return dates.withColumn("number", F.expr("int(count_if(trades) OVER (ORDER BY bar_date))"))
 
 
-def gaps(history: DataFrame, index: str = INDEX_TICKER) -> DataFrame:
-    """The runs of trading days that each ticker misses between its first and its last row.
+def _stretch_edges(numbered: DataFrame) -> DataFrame:
+    """The numbers at which a ticker's unbroken stretches of trading days start or stop.
 
-    Trading days are the index's dates. A gap lies between two neighboring anchors: the ticker's
-    rows on trading days, and its first and last row wherever they fall.
+    Trading days are packed 64 to a mask, so only masks are shuffled and only edges are sorted.
+    The trading day before a first row on a closed day counts as held: no gap starts earlier.
     """
-    order = by_date()
-    is_end = F.lag("bar_date").over(order).isNull() | F.lead("bar_date").over(order).isNull()
-    missing = F.expr("trading_days - int(trades)") - F.lag("trading_days").over(order)
+    masks = numbered.groupBy("ticker", F.expr("shiftright(number, 6) AS block")).agg(
+        F.expr("bit_or(shiftleft(bigint(trades), number & 63)) AS mask"),
+        F.expr("shiftleft(1L, min(number) & 63) AS first_bit"),
+        F.expr("max(number) AS last"),
+    )
     return (
-        distinct_days(history)
-        .join(F.broadcast(_trading_calendar(history, index)), "bar_date")
-        .withColumn("is_end", is_end)
-        .where("trades OR is_end")
-        .select(
+        masks.selectExpr(
             "ticker",
-            F.lag("next_trading_date").over(order).alias("gap_start"),
-            F.col("previous_trading_date").alias("gap_end"),
-            missing.alias("missing_days"),
+            "block",
+            "if(block = min(block) OVER (PARTITION BY ticker), mask | first_bit, mask) AS held",
+            "max(last) OVER (PARTITION BY ticker) AS last",
         )
-        .where("missing_days > 0")
+        .withColumn("starts", F.expr("held & ~shiftleft(held, 1)"))
+        .withColumn("stops", F.expr("held & ~shiftrightunsigned(held, 1)"))
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(starts | stops, bit) = 1")
+        .selectExpr("ticker", "last", "block * 64 + bit AS number", "getbit(stops, bit) AS stops")
+    )
+
+
+def gaps(history: DataFrame, index: str = INDEX_TICKER) -> DataFrame:
+    """The runs of trading days, the index's dates, that a ticker misses between its rows."""
+    dates = materialize(_numbered_dates(history, index))
+    trading = F.broadcast(dates.where("trades").select("number", "bar_date"))
+    resumes = "lead(number) OVER (PARTITION BY ticker ORDER BY number)"
+    return (
+        _stretch_edges(history.join(F.broadcast(dates), "bar_date"))
+        .withColumn("first_missed", F.expr("number + 1"))
+        .withColumn("last_missed", F.expr(f"coalesce({resumes} - 1, last)"))
+        .where("stops = 1 AND first_missed <= last_missed")
+        .join(trading.toDF("first_missed", "gap_start"), "first_missed")
+        .join(trading.toDF("last_missed", "gap_end"), "last_missed")
+        .withColumn("missing_days", F.expr("last_missed - first_missed + 1L"))
+        .select("ticker", "gap_start", "gap_end", "missing_days")
     )
 
 

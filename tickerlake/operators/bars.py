@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.values import finite
 from tickerlake.schemas import BAR_KEY
+from tickerlake.settings import INDEX_TICKER
 
 # A ticker with more rows than this, some 80 years of trading days, consists largely of repeats.
 HEAVY_ROWS = 20_000
@@ -65,6 +66,12 @@ def ordered_bars(history: DataFrame) -> DataFrame:
     return null_non_finite(rows.where("NOT next_date <=> bar_date").drop("next_date", "load_id"))
 
 
+def stocks_and_index(history: DataFrame, index: str = INDEX_TICKER) -> tuple[DataFrame, DataFrame]:
+    """The ordered bars of all tickers but the index, and the bars of the index."""
+    is_index = F.col("ticker") == index
+    return ordered_bars(history.where(~is_index)), current_bars(history.where(is_index))
+
+
 def known_closes(bars: DataFrame) -> DataFrame:
     """The close of every bar that has one."""
     return bars.select(*BAR_KEY, "close_price").where("close_price IS NOT NULL")

@@ -39,8 +39,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     The roots themselves have no row.
     """
-    ends = links.toDF("a", "b").where("a != b")
-    links = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct())
+    ends = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    links = materialize(ends.where("node != parent").distinct())
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)).distinct())
     return links.toDF("node", "root")

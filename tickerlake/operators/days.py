@@ -31,17 +31,6 @@ def count_days(rows: DataFrame, *keys: str, counted: str = "true") -> DataFrame:
     )
 
 
-def distinct_days(rows: DataFrame) -> DataFrame:
-    """The distinct pairs of ticker and date, partitioned by ticker."""
-    return (
-        day_masks(rows)
-        .repartition("ticker")
-        .selectExpr("ticker", "block", "mask", "explode(sequence(0, 63)) AS day")
-        .where("getbit(mask, day) = 1")
-        .selectExpr("ticker", "date_from_unix_date(block * 64 + day) AS bar_date")
-    )
-
-
 def on_unstored_days(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """The bars whose ticker has no stored row on their date."""
     masks = day_masks(stored).select("ticker", "block", "mask")

@@ -119,7 +119,7 @@ def changed_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
     values = f"struct({', '.join(BAR_VALUES)})"
     change_type = "if(stored IS NULL, 'inserted', 'updated') AS change_type"
     return (
-        bars.join(stored.selectExpr(*BAR_KEY, f"{values} AS stored"), BAR_KEY, "left")
+        bars.join(stored.selectExpr(*BAR_KEY, f"{values} AS stored").hint("merge"), BAR_KEY, "left")
         .where(f"stored IS DISTINCT FROM {values}")
         .selectExpr(*BAR_KEY, *BAR_VALUES, change_type)
     )

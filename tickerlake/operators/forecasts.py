@@ -1,4 +1,8 @@
-"""Price forecasts held against the closes that followed."""
+"""Price forecasts held against the closes that followed.
+
+Forecasts and closes both grow with the data and compress so well that Spark, going by file size,
+would broadcast millions of rows. Joins between them therefore ask for a merge join.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +13,25 @@ from tickerlake.schemas import BAR_KEY, MODEL_KEY
 from tickerlake.settings import ACCURACY_GOAL, LINEAR_MODEL
 
 
+def latest_run(outputs: DataFrame, model: list[str], value: str) -> DataFrame:
+    """The latest run's row per ticker, day and `model`, unless its `value` isn't finite."""
+    keys = [*BAR_KEY, *model]
+    # Keys are never null. Saying so keeps all uses of the result alike, so they share a shuffle.
+    keyed = outputs.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return null_non_finite(newest(keyed, keys, "run_id")).where(f"{value} IS NOT NULL")
+
+
 def current_forecasts(stored: DataFrame) -> DataFrame:
     """The latest run's forecast per ticker, day and model, if it is a finite number.
 
     Rows without a model name date from when the linear model was the only one.
     """
-    named = stored.fillna({"model_name": LINEAR_MODEL})
-    latest = null_non_finite(newest(named, [*BAR_KEY, *MODEL_KEY], "run_id"))
-    return latest.where("predicted_price IS NOT NULL")
+    return latest_run(stored.fillna({"model_name": LINEAR_MODEL}), MODEL_KEY, "predicted_price")
 
 
 def beside_actuals(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
     """The forecasts that have a close, with that close and the `residual` between them."""
-    return forecasts.join(closes, BAR_KEY).selectExpr(
+    return forecasts.join(closes.hint("merge"), BAR_KEY).selectExpr(
         *BAR_KEY,
         *MODEL_KEY,
         "close_price",
@@ -59,12 +69,13 @@ def best_models(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
     """Each ticker's model with the lowest error on the days that all its models predicted."""
     models = forecasts.groupBy("ticker").agg(F.count_distinct(*MODEL_KEY).alias("model_count"))
     days = forecasts.groupBy(*BAR_KEY).agg(F.count("*").alias("model_count"))
-    common = days.join(closes, BAR_KEY).join(models, ["ticker", "model_count"], "left_semi")
+    priced = days.join(closes.hint("merge"), BAR_KEY)
+    common = priced.join(models, ["ticker", "model_count"])
     # Adding the errors in sorted order makes models that forecast alike tie exactly. The list
     # has at most one error per calendar day.
     errors = "sort_array(collect_list(pow(close_price - predicted_price, 2)))"
     return (
-        forecasts.join(common, BAR_KEY)
+        forecasts.join(common.hint("merge"), BAR_KEY)
         .groupBy("ticker", *MODEL_KEY, "model_count")
         .agg(
             F.expr("count(*) AS n"),

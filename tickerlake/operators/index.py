@@ -8,24 +8,16 @@ from tickerlake.operators.bars import by_date
 from tickerlake.operators.ranking import top_tickers
 from tickerlake.operators.trailing import with_trailing_moments
 from tickerlake.schemas import BAR_KEY
-from tickerlake.settings import INDEX_TICKER
 
 
-def beside_index(bars: DataFrame, value: str, name: str, how: str, index: str) -> DataFrame:
-    """The other tickers' bars, joined by date to the index's `value`, which becomes `name`.
+def pair_with_index(closes: DataFrame, index_closes: DataFrame, how: str = "inner") -> DataFrame:
+    """Put the index's close of the same date beside each close, as `index_close`.
 
     The index has at most one bar per calendar day, however large the table: a century of it is
     half a megabyte. Broadcasting it spares the bars a shuffle by date.
     """
-    is_index = F.col("ticker") == index
-    series = bars.where(is_index).selectExpr("bar_date", f"{value} AS {name}")
-    joined = bars.where(~is_index).join(F.broadcast(series), "bar_date", how)
-    return joined.select(*bars.columns, name)
-
-
-def pair_with_index(closes: DataFrame, index: str = INDEX_TICKER) -> DataFrame:
-    """Every other ticker's closes beside `index_close`, on the dates that both have."""
-    return beside_index(closes, "close_price", "index_close", "inner", index)
+    series = F.broadcast(index_closes.selectExpr("bar_date", "close_price AS index_close"))
+    return closes.join(series, "bar_date", how).select(*closes.columns, "index_close")
 
 
 def with_paired_returns(pairs: DataFrame) -> DataFrame:
@@ -82,5 +74,6 @@ def rolling_betas(returns: DataFrame, period: int = 60) -> DataFrame:
     return (
         with_trailing_moments(numbered, "index_return", "stock_return", period)
         .where(f"pairs_so_far > {period}")
-        .select(*BAR_KEY, correlation("moments").alias("correlation"), beta("moments").alias("beta"))
+        .withColumns({"correlation": correlation("moments"), "beta": beta("moments")})
+        .select(*BAR_KEY, "correlation", "beta")
     )

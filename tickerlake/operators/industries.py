@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.moments import significant
 from tickerlake.functions.values import industry_of
 from tickerlake.operators.bars import newest
-from tickerlake.operators.index import beside_index
-from tickerlake.settings import INDEX_TICKER, UNKNOWN_INDUSTRY
+from tickerlake.settings import UNKNOWN_INDUSTRY
 
 _QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
@@ -49,20 +48,21 @@ def correlation_by_industry(correlations: DataFrame, industries: DataFrame) -> D
 
 
 def returns_by_industry(
-    returns: DataFrame, industries: DataFrame, index: str = INDEX_TICKER
+    returns: DataFrame, index_returns: DataFrame, industries: DataFrame
 ) -> DataFrame:
     """Each industry's equal-weighted return and breadth per day, beside the index's return."""
-    moves = returns.where("daily_return IS NOT NULL")
-    return (
-        with_industry(beside_index(moves, "daily_return", "index_return", "left", index), industries)
+    # At most one row per calendar day.
+    index = F.broadcast(index_returns.selectExpr("bar_date", "daily_return AS index_return"))
+    daily = (
+        with_industry(returns.where("daily_return IS NOT NULL"), industries)
         .groupBy("industry", "bar_date")
         .agg(
             F.expr("count(*) AS ticker_count"),
             F.expr("count_if(close_price > previous_close) AS rising_count"),
             F.expr("avg(daily_return) AS mean_return"),
-            F.expr("max(index_return) AS index_return"),
         )
     )
+    return daily.join(index, "bar_date", "left").select(*daily.columns, "index_return")
 
 
 def return_quantiles(returns: DataFrame, industries: DataFrame, accuracy: int = 5000) -> DataFrame:

@@ -85,13 +85,13 @@ def load_by_fetch(table: ParquetTable, feed: DataFrame, stop_at: date | None = N
         log.info("appended the batch of %s", day)
 
 
-def upsert_bars(table: ParquetTable, feed: DataFrame) -> DataFrame:
-    """Merge new and restated feed bars into a table of bars, and return the changes."""
-    bars = feed_bars(feed)
+def upsert_bars(table: ParquetTable, feed: DataFrame) -> int:
+    """Merge new and restated feed bars into a table of bars; return the `load_id` they carry."""
+    bars, load_id = feed_bars(feed), next_id(table.read(), "load_id")
     changes = materialize(changed_bars(bars, table.read(years_of(bars))))
     if not changes.isEmpty():
-        table.merge(changes, BAR_KEY)
-    return changes
+        table.merge(changes.withColumn("load_id", F.lit(load_id)), BAR_KEY)
+    return load_id
 
 
 def refresh_labels(table: ParquetTable, feed: DataFrame) -> DataFrame:

@@ -17,21 +17,20 @@ from tickerlake.operators.components import component_roots
 from tickerlake.operators.index import pair_with_index
 from tickerlake.operators.per_ticker import spread_groups
 from tickerlake.session import materialize
-from tickerlake.settings import INDEX_TICKER
 
 # Two blocks of this many tickers make a matrix of about 130 MB.
 BLOCK_SIZE = 2000
 
 
-def return_vectors(closes: DataFrame, index: str = INDEX_TICKER) -> DataFrame:
+def return_vectors(closes: DataFrame, index_closes: DataFrame) -> DataFrame:
     """The daily `returns` of tickers that have a positive close whenever the index has one.
 
     Tickers whose returns never change are left out: nothing correlates with them.
     """
-    trading_days = closes.where(F.col("ticker") == index).select(F.count("*")).scalar()
+    trading_days = index_closes.select(F.count("*")).scalar()
     returns = "transform(slice(path, 2, size(path)), (day, i) -> day.close / path[i].close - 1)"
     return (
-        pair_with_index(closes, index)
+        pair_with_index(closes, index_closes)
         .groupBy("ticker")
         .agg(F.expr("sort_array(collect_list(struct(bar_date, close_price AS close))) AS path"))
         .where(F.size("path") == trading_days)
@@ -95,8 +94,9 @@ def closest_peers(
     rank = "row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer_ticker)"
     return (
         _reduce_correlations(pooled, best, schema, block_size)
-        .selectExpr("ticker", "peer_ticker", f"pool AS {group}", f"{rank} AS peer_rank", "correlation")
+        .withColumn("peer_rank", F.expr(rank))
         .where(f"peer_rank <= {count}")
+        .selectExpr("ticker", "peer_ticker", f"pool AS {group}", "peer_rank", "correlation")
     )
 
 

@@ -95,9 +95,8 @@ def forecast_closes(split: DataFrame, model: Regressor, features: list[str]) ->
         return test.assign(predicted_price=fitted.predict(test[features].to_numpy(float)))
 
     columns = dict.fromkeys([*BAR_KEY, "split_name", "close_price", *features])
-    return apply_per_ticker(
-        split.select(*columns), forecast, "bar_date date, close_price double, predicted_price double"
-    )
+    schema = "bar_date date, close_price double, predicted_price double"
+    return apply_per_ticker(split.select(*columns), forecast, schema)
 
 
 def classify_direction(

@@ -1,29 +1,33 @@
 """One direction model for all tickers together, trained across the cluster."""
 
 from dataclasses import replace
+from itertools import product
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.models.forest import RandomForest
 from tickerlake.operators.per_ticker import matrix_of, spread_groups
+from tickerlake.reporting import log
 from tickerlake.schemas import BAR_KEY
-from tickerlake.session import materialize
+from tickerlake.session import stage
 
 # Small inputs are still cut into a few shards, to use several cores, but not into tiny ones.
 _FEW_SHARDS = 8
 _MIN_SHARD_ROWS = 5_000
 
+_MAX_NEWTON_STEPS = 50
+# In log likelihood per row.
+_NEGLIGIBLE_GAIN = 1e-12
+
 
 def _train_and_test(split: DataFrame, predictors: list[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides of a split, with their predictors computed only once."""
-    rows = materialize(split.select(*BAR_KEY, "target", "split_name", *predictors))
+    rows = stage(split.select(*BAR_KEY, "target", "split_name", *predictors))
     return rows.where("split_name = 'train'"), rows.where("split_name = 'test'")
 
 
@@ -31,21 +35,42 @@ def _unscored(test: DataFrame) -> DataFrame:
     return test.selectExpr(*BAR_KEY, "target", "double(NULL) AS prob_up").limit(0)
 
 
-def classify_by_logistic(split: DataFrame, predictors: list[str]) -> DataFrame:
-    """Fit an unpenalized logistic model to all tickers' training rows and score the test rows.
+def _logistic(terms: list[str], weights: np.ndarray) -> Column:
+    score = " + ".join(f"{weight:.17e}D * {term}" for weight, term in zip(weights, terms))
+    return F.expr(f"1 / (1 + exp(-({score})))")
+
+
+def _fit_logistic(train: DataFrame, terms: list[str]) -> np.ndarray:
+    """The maximum-likelihood weights of the terms, by Newton's method.
 
-    MLlib's generalized linear model takes Newton steps. They reach the optimum in about five
-    passes over the rows, where its `LogisticRegression` needs dozens and stops short.
+    Each step is one aggregation of a few sums, and about five reach the optimum. MLlib's solvers
+    convert every row to an object on every pass, which costs several times as much.
     """
+    pairs = [sorted(pair) for pair in product(terms, repeat=2)]
+    means = [f"avg((target - p) * {term})" for term in terms]
+    means += [f"avg(p * (1 - p) * {a} * {b})" for a, b in pairs]
+    weights = np.zeros(len(terms))
+    for _ in range(_MAX_NEWTON_STEPS):
+        sums = train.withColumn("p", _logistic(terms, weights)).selectExpr(*means).first()
+        gradient, *curvature = np.reshape(sums, (-1, len(terms)))
+        # Least squares leaves out directions in which the predictors don't vary.
+        step = np.linalg.lstsq(curvature, gradient, rcond=1e-13)[0]
+        weights += step
+        if gradient @ step < _NEGLIGIBLE_GAIN:
+            break
+    else:
+        log.warning("the logistic model has not converged in %d steps", _MAX_NEWTON_STEPS)
+    return weights
+
+
+def classify_by_logistic(split: DataFrame, predictors: list[str]) -> DataFrame:
+    """Fit an unpenalized logistic model to all tickers' training rows and score the test rows."""
     train, test = _train_and_test(split, predictors)
     if train.isEmpty():
         return _unscored(test)
-    features = array_to_vector(F.array(*predictors).cast("array<double>")).alias("features")
-    estimator = GeneralizedLinearRegression(
-        family="binomial", labelCol="target", predictionCol="prob_up"
-    )
-    model = estimator.fit(train.select("target", features))
-    return model.transform(test.select(*BAR_KEY, "target", features)).drop("features")
+    terms = ["1", *predictors]
+    prob_up = _logistic(terms, _fit_logistic(train, terms))
+    return test.select(*BAR_KEY, "target", prob_up.alias("prob_up"))
 
 
 def classify_by_sharded_forest(
@@ -79,7 +104,8 @@ def classify_by_sharded_forest(
         trees = len(range(shard, forest.trees, shards))
         part = replace(forest, trees=trees, seed=forest.seed * forest.trees + shard)
         part.fit(matrix_of(rows, predictors), rows["target"].to_numpy())
-        return rows.select(["branch", "shard"])[:1].append_column("part", [[cloudpickle.dumps(part)]])
+        key = rows.select(["branch", "shard"])[:1]
+        return key.append_column("part", [[cloudpickle.dumps(part)]])
 
     def vote(rows: pa.Table, grown: pa.Table) -> pa.Table:
         parts = [cloudpickle.loads(part) for part in grown.sort_by("shard")["part"].to_pylist()]

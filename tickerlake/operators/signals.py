@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.signals import buy_signal, share
-from tickerlake.operators.bars import newest, null_non_finite
 from tickerlake.operators.days import day_block
 from tickerlake.operators.features import with_predictors
+from tickerlake.operators.forecasts import latest_run
 from tickerlake.schemas import BAR_KEY
 from tickerlake.settings import SIGNAL_CUTOFF
 
@@ -22,13 +22,13 @@ def with_predictions(scores: DataFrame, cutoff: float | None) -> DataFrame:
 
 def current_scores(stored: DataFrame, cutoff: float = SIGNAL_CUTOFF) -> DataFrame:
     """The latest run's score per ticker, day and version, if finite, with its prediction."""
-    latest = null_non_finite(newest(stored, [*BAR_KEY, "model_version"], "run_id"))
-    return with_predictions(latest.where("prob_up IS NOT NULL").drop("run_id"), cutoff)
+    return with_predictions(latest_run(stored, ["model_version"], "prob_up").drop("run_id"), cutoff)
 
 
 def judged_signals(scores: DataFrame, labeled: DataFrame) -> DataFrame:
     """The scores whose outcome is known, with that outcome as `target`."""
-    return scores.join(labeled.where(_OUTCOME_KNOWN).select(*BAR_KEY, "target"), BAR_KEY)
+    outcomes = labeled.where(_OUTCOME_KNOWN).select(*BAR_KEY, "target")
+    return scores.join(outcomes.hint("merge"), BAR_KEY)
 
 
 def scores_beside_bars(scores: DataFrame, labeled: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def scores_beside_bars(scores: DataFrame, labeled: DataFrame) -> DataFrame:
         labeled.withColumn("block", day_block())
         .join(spans.withColumn("block", blocks), ["ticker", "block"])
         .where("bar_date BETWEEN first_date AND last_date")
-        .join(scores, [*BAR_KEY, "model_version"], "left")
+        .join(scores.hint("merge"), [*BAR_KEY, "model_version"], "left")
         .select(*BAR_KEY, "model_version", "target", "prob_up", "prediction")
     )
 

@@ -32,7 +32,7 @@ def fit_trends(closes: DataFrame, versions: dict[str, Period]) -> DataFrame:
 
 def forecast_trends(fits: DataFrame, bars: DataFrame) -> DataFrame:
     """Each bar beside the price that each of its ticker's fits predicts for it."""
-    return bars.join(fits, "ticker").select(
+    return bars.join(fits.hint("merge"), "ticker").select(
         *bars.columns,
         trend_on("bar_date").alias("predicted_price"),
         "model_version",

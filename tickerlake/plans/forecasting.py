@@ -37,10 +37,10 @@ PRICE_FEATURES = ["open_price", "high_price", "low_price", "volume", *features.C
 
 
 def _trend_forecasts(history: DataFrame, versions: dict[str, Period], horizon: Period) -> DataFrame:
-    span = Period(min(period.start for period in versions.values()), horizon.end)
-    closes = known_closes(modeling_set(history, span))
-    fits = trends.fit_trends(closes, versions)
-    return trends.forecast_trends(fits, closes.where(horizon.condition))
+    span = Period(min(period.start for period in versions.values()), horizon.start)
+    fits = trends.fit_trends(known_closes(modeling_set(history, span)), versions)
+    later = known_closes(current_bars(history.where(horizon.condition)))
+    return trends.forecast_trends(fits, later)
 
 
 def _tagged(outcomes: DataFrame, model_name: str) -> DataFrame:

@@ -102,15 +102,15 @@ def price_history_upsert(
     table = Warehouse(spark, out_dir).table("bars", by_year=True)
     if not table.exists():
         table.replace(current_bars(read_history(spark, data_dir)))
-    changes = loading.upsert_bars(table, read_feed(spark, data_dir))
-    marked = table.read().join(changes.select(*BAR_KEY, "change_type"), BAR_KEY, "left")
-    return marked.fillna({"change_type": "unchanged"})
+    load_id = loading.upsert_bars(table, read_feed(spark, data_dir))
+    change_type = f"if(load_id = {load_id}, change_type, 'unchanged') AS change_type"
+    return table.read().selectExpr(*BAR_KEY, *BAR_VALUES, change_type)
 
 
 def label_refresh_after_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Label the feed's new bars, relabel the bars that were last, and merge both into the labels."""
+    """Label the feed's new bars, relabel the bars that were last, and store both in the labels."""
     table = Warehouse(spark, out_dir).table("labels", by_year=True)
     if not table.exists():
         table.replace(with_labels(ordered_bars(read_history(spark, data_dir))))

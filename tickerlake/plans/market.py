@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import index, industries, peers
-from tickerlake.operators.bars import known_closes, ordered_bars, positive_closes, with_returns
+from tickerlake.operators.bars import (
+    known_closes,
+    ordered_bars,
+    positive_closes,
+    stocks_and_index,
+    with_returns,
+)
 from tickerlake.operators.stability import stability
 from tickerlake.operators.universe import eligible_tickers, keep_tickers, modeling_set
 from tickerlake.settings import MODELING, PEER_YEAR, UNKNOWN_INDUSTRY
@@ -12,18 +18,24 @@ from tickerlake.sources.inputs import read_history, read_input
 from tickerlake.sources.warehouse import Warehouse
 
 
-def _modeling_pairs(history: DataFrame) -> DataFrame:
-    return index.pair_with_index(known_closes(ordered_bars(history.where(MODELING.condition))))
+def _pairs(history: DataFrame) -> DataFrame:
+    return index.pair_with_index(*map(known_closes, stocks_and_index(history)))
+
+
+def _positive_closes(history: DataFrame) -> list[DataFrame]:
+    """The stocks' and the index's."""
+    return [positive_closes(bars) for bars in stocks_and_index(history)]
 
 
 def _return_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     year = read_history(spark, data_dir).where(PEER_YEAR.condition)
-    return peers.return_vectors(positive_closes(ordered_bars(year)))
+    return peers.return_vectors(*_positive_closes(year))
 
 
 def index_coefficients(history: DataFrame, tickers: DataFrame) -> DataFrame:
     """The tickers' correlation of closes with the index over the modeling period."""
-    return keep_tickers(index.close_correlations(_modeling_pairs(history)), tickers)
+    pairs = _pairs(history.where(MODELING.condition))
+    return keep_tickers(index.close_correlations(pairs), tickers)
 
 
 def index_correlation_job(
@@ -46,21 +58,20 @@ def industry_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_correlation_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every ticker's correlation with the index by year, and flag the significant years."""
-    closes = known_closes(ordered_bars(read_history(spark, data_dir)))
-    return index.yearly_correlations(index.pair_with_index(closes))
+    return index.yearly_correlations(_pairs(read_history(spark, data_dir)))
 
 
 def top_sustained_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten eligible tickers whose worst yearly correlation with the index is highest."""
     history = read_history(spark, data_dir)
-    yearly = index.yearly_correlations(_modeling_pairs(history))
+    yearly = index.yearly_correlations(_pairs(history.where(MODELING.condition)))
     return index.most_sustained(keep_tickers(yearly, eligible_tickers(history)))
 
 
 def index_aligned_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every ticker's close and daily return beside the index's, on the dates they share."""
-    closes = positive_closes(ordered_bars(read_history(spark, data_dir)))
-    return index.with_paired_returns(index.pair_with_index(closes))
+    pairs = index.pair_with_index(*_positive_closes(read_history(spark, data_dir)))
+    return index.with_paired_returns(pairs)
 
 
 def index_beta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +91,8 @@ def price_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each industry's equal-weighted daily return beside the index's."""
-    returns = with_returns(positive_closes(ordered_bars(read_history(spark, data_dir))))
-    return industries.returns_by_industry(returns, read_input(spark, data_dir, "industries"))
+    returns = map(with_returns, _positive_closes(read_history(spark, data_dir)))
+    return industries.returns_by_industry(*returns, read_input(spark, data_dir, "industries"))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +102,7 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def industry_peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each ticker the five of its industry whose returns were most like its own in 2023."""
+    """Find for each ticker the five of its industry whose 2023 returns were most like its own."""
     vectors = _return_vectors(spark, data_dir)
     classed = industries.with_industry(vectors, read_input(spark, data_dir, "industries"))
     return peers.closest_peers(classed.where(F.col("industry") != UNKNOWN_INDUSTRY), "industry")

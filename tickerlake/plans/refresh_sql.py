@@ -1,6 +1,13 @@
 """What the whole routine returns, in DuckDB SQL."""
 
-from tickerlake.plans.common_sql import BARS, IN_TRAINING, NEW_BARS, line_value, pearson, trend_lines
+from tickerlake.plans.common_sql import (
+    BARS,
+    IN_TRAINING,
+    NEW_BARS,
+    line_value,
+    pearson,
+    trend_lines,
+)
 
 REFRESH_AND_ANALYZE = f"""
 WITH extended AS (

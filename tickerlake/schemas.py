@@ -69,7 +69,8 @@ STORED = {
     "past_forecasts": INPUTS["past_forecasts"],
     # batch_date is set only on rows that a fetch-by-fetch load added.
     "price_history": f"{_BAR}, load_id long, batch_date date",
-    "bars": _BAR,
+    # change_type is set only on rows that a merge wrote.
+    "bars": f"{_BAR}, load_id long, change_type string",
     "labels": f"{_KEY}, close_price double, next_close double, target int",
     "landing": f"{_BAR}, feed_id long, request_id long, fetched_at timestamp_ntz",
     "fetch_report": (

@@ -103,7 +103,8 @@ class DatabaseTable:
         self._write(rows, "overwrite")
 
     def _query(self, source: str, predicates: list[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(self.url, source, predicates=predicates, properties=self.options)
+        reader = self.spark.read.options(**self.options)
+        return reader.jdbc(self.url, source, predicates=predicates)
 
     def _year_ranges(self) -> list[str]:
         """Conditions that cut the table at the turns of years and together cover every row."""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tickerlake.functions.moments import correlation, moments, pooled
 from tickerlake.operators.bars import newest
 from tickerlake.operators.feed import feed_closes
-from tickerlake.operators.index import beside_index
+from tickerlake.operators.index import pair_with_index
 from tickerlake.schemas import BAR_KEY, MODEL_KEY
-from tickerlake.session import materialize
+from tickerlake.session import stage
 from tickerlake.settings import INDEX_TICKER
 from tickerlake.sources.warehouse import Warehouse
 from tickerlake.streaming.runner import LiveTable, drain
@@ -31,14 +31,15 @@ class LiveIndexCorrelation(LiveTable):
         # A close of the index changes its year for every ticker; any other, only for its own.
         for_all = F.col("bar_year").isin([year for year, moved in index_moved.items() if moved])
         cell = ["ticker", "bar_year"]
+        logged = log.read(years=index_moved.keys()).withColumn("bar_year", F.year("bar_date"))
         touched = (
-            log.read(years=index_moved.keys())
-            .withColumn("bar_year", F.year("bar_date"))
+            logged.where(~is_index)
             .join(arrived.distinct().withColumn("arrived", F.lit(True)), cell, "left")
-            .where(F.col("arrived") | for_all | is_index)
+            .where(F.col("arrived") | for_all)
         )
-        closes = newest(touched, BAR_KEY, "feed_id")
-        pairs = beside_index(closes, "close_price", "index_close", "left", INDEX_TICKER)
+        index_closes = newest(logged.where(is_index), BAR_KEY, "feed_id")
+        closes = newest(touched, [*cell, "bar_date"], "feed_id")
+        pairs = pair_with_index(closes, index_closes, "left")
         both = "close_price IS NOT NULL AND index_close IS NOT NULL"
         summary = moments("index_close", "close_price", where=both).alias("moments")
         self.table.merge(pairs.groupBy(*cell).agg(summary), cell)
@@ -60,7 +61,7 @@ class LiveForecastErrors(LiveTable):
 
     def __init__(self, warehouse: Warehouse, forecasts: DataFrame):
         super().__init__(warehouse)
-        self.forecasts = materialize(forecasts.select(*BAR_KEY, *MODEL_KEY, "predicted_price"))
+        self.forecasts = stage(forecasts.select(*BAR_KEY, *MODEL_KEY, "predicted_price"))
 
     def update(self, batch: DataFrame) -> None:
         log = self.warehouse.table("live_forecast_pairs", by_year=True)
