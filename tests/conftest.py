@@ -7,14 +7,18 @@ import pytest
 from tests import awkward_market
 from tickerlake.session import build_session
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone 14 hours off UTC exposes any date that passes through a time zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone 14 hours off UTC exposes any date that passes through a time zone.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.driver.memory": "6g",
+        # Hundreds of tiny queries never earn back the work of the optimizing compiler.
+        "spark.driver.extraJavaOptions": _QUICK_JVM,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -10,19 +10,18 @@ from tests.rows import apart
 from tickerlake.operators import features, index
 from tickerlake.operators.bars import current_bars, known_closes
 from tickerlake.plans import direction, evaluation, forecasting, market, modeling
+from tickerlake.session import setting
 from tickerlake.sources.bucketed import save_by_ticker
 from tickerlake.sources.inputs import read_history
 
-_AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
-    for name, value in _AS_IF_LARGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in _AS_IF_LARGE:
-        spark.conf.unset(name)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        yield
 
 
 def steps(rows, name: str) -> list:

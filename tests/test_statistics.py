@@ -12,6 +12,7 @@ from tickerlake.plans.common_sql import CLOSES as CLOSES_SQL
 from tickerlake.plans.common_sql import INDUSTRIES
 from tickerlake.plans.history import approx_active_tickers
 from tickerlake.plans.market import approx_return_quantiles
+from tickerlake.session import setting
 
 PANEL_DAYS = [date(2023, 9, d) for d in (26, 27, 28, 29)] + [date(2023, 10, d) for d in (2, 3)]
 PANEL = {
@@ -63,9 +64,8 @@ def test_a_flat_series_stays_flat_when_its_sums_come_from_many_tasks(spark):
 @pytest.fixture
 def many_slices(spark):
     """Keep small tables in several partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
 
 
 def test_numbering_runs_on_across_slices_and_through_a_hot_value(spark, many_slices, monkeypatch):

@@ -15,6 +15,13 @@ def day_block(day: str = "bar_date") -> Column:
     return F.expr(f"shiftright(unix_date({day}), 6)")
 
 
+def block_years(blocks: DataFrame) -> set[int]:
+    """The calendar years that the blocks reach into."""
+    ends = blocks.selectExpr("explode(array(block * 64, block * 64 + 63)) AS day")
+    years = ends.selectExpr("year(date_from_unix_date(day))").distinct()
+    return {row[0] for row in years.collect()}
+
+
 def day_masks(rows: DataFrame, *keys: str, counted: str = "true") -> DataFrame:
     """Per ticker, `keys` and block: the mask of the days of `counted` rows, and the last date."""
     return rows.groupBy("ticker", *keys, day_block().alias("block")).agg(

@@ -57,7 +57,7 @@ def _forest_outcomes(history: DataFrame, model: Regressor) -> DataFrame:
 
 def _store_outcomes(outcomes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append a per-ticker model's forecasts and failures to their tables; return the forecasts."""
-    outcomes = materialize(outcomes.hint("rebalance"))
+    outcomes = materialize(outcomes.repartition("ticker"))
     failures = outcomes.where("status = 'error'")
     if failed := failures.count():
         warehouse.table("failed_fits").append(failures)

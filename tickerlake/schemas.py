@@ -88,6 +88,7 @@ STORED = {
     "live_prices": f"{_BAR}, feed_id long",
     "live_last_closes": f"{_KEY}, close_price double, feed_id long",
     "live_feature_closes": f"{_KEY}, close_price double, feed_id long",
+    "live_feature_days": "ticker string, block int, mask long, arrived boolean",
     "live_features": (
         f"{_KEY}, target int, close_ratio_2 double, trend_2 long, "
         "close_ratio_5 double, trend_5 long"

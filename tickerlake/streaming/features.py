@@ -1,13 +1,14 @@
 """Labels and short rolling predictors kept current from the feed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.bars import by_date
-from tickerlake.operators.days import day_block, day_masks
+from tickerlake.operators.days import block_years, day_block, day_masks
 from tickerlake.operators.features import with_labels, with_predictors
 from tickerlake.operators.feed import feed_closes
 from tickerlake.schemas import BAR_KEY
+from tickerlake.session import materialize
 from tickerlake.settings import SHORT_PERIODS
 from tickerlake.streaming.runner import LiveTable
 
@@ -15,43 +16,56 @@ from tickerlake.streaming.runner import LiveTable
 _REACH = max(SHORT_PERIODS)
 
 
-def _blocks_around(closes: DataFrame, bars: int) -> DataFrame:
+def _any_arrived() -> Column:
+    return F.bool_or("arrived").alias("arrived")
+
+
+def _near_arrivals(blocks: DataFrame, bars: int) -> DataFrame:
     """Each ticker's blocks of days that come within `bars` bars of a block that has `arrived`."""
     in_order = Window.partitionBy("ticker").orderBy("block")
-    blocks = (
-        day_masks(closes, "arrived")
-        .groupBy("ticker", "block")
-        .agg(F.expr("bit_count(bit_or(mask)) AS days"), F.expr("bool_or(arrived) AS arrived"))
-        .withColumn("last", F.sum("days").over(in_order))
-        .withColumn("first", F.expr("last - days + 1"))
-    )
+    numbered = blocks.withColumn("last", F.sum(F.bit_count("mask")).over(in_order))
+    numbered = numbered.withColumn("first", F.expr("last - bit_count(mask) + 1"))
     before = F.max(F.expr("if(arrived, last, NULL)")).over(in_order.rowsBetween(-bars, 0))
     after = F.min(F.expr("if(arrived, first, NULL)")).over(in_order.rowsBetween(0, bars))
-    distance = F.least(F.col("first") - before, after - F.col("last"))
-    return blocks.withColumn("distance", distance).where(f"distance <= {bars}")
+    distance = F.least(F.col("first") - before, after - F.col("last")).alias("distance")
+    return numbered.select("ticker", "block", distance).where(f"distance <= {bars}")
 
 
 class LiveFeatures(LiveTable):
     """Target, close ratios and trends per bar, corrected when late or restated bars arrive.
 
-    All closes are logged. For a batch, only the days around its bars are sorted and recomputed,
-    and only the rows that they can change are merged.
+    All closes are logged by year, and a small table of day masks says which days each ticker has.
+    It tells how far back a new bar's neighbors lie, even across a halt of years. Only those closes
+    are read, and only the rows that the batch can change are merged.
     """
 
     name = "live_features"
     by_year = True
 
     def update(self, batch: DataFrame) -> None:
-        log = self.warehouse.table("live_feature_closes")
-        earlier = log.read().withColumn("arrived", F.lit(False))
-        closes = earlier.union(log.append(feed_closes(batch)).withColumn("arrived", F.lit(True)))
-        nearby = closes.withColumn("block", day_block()).join(
-            _blocks_around(closes, _REACH + 1), ["ticker", "block"], "left_semi"
+        log = self.warehouse.table("live_feature_closes", by_year=True)
+        arrived = log.append(feed_closes(batch)).withColumn("arrived", F.lit(True))
+        needed = materialize(_near_arrivals(self._note_days(arrived), _REACH + 1))
+        nearby = (
+            log.read(years=block_years(needed))
+            .withColumn("block", day_block())
+            .join(needed, ["ticker", "block"], "left_semi")
         )
-        bars = nearby.groupBy(*BAR_KEY).agg(
-            F.expr("max_by(close_price, feed_id) AS close_price"),
-            F.expr("bool_or(arrived) AS arrived"),
+        bars = (
+            nearby.unionByName(arrived, allowMissingColumns=True)
+            .groupBy(*BAR_KEY)
+            .agg(F.expr("max_by(close_price, feed_id) AS close_price"), _any_arrived())
         )
         affected = F.bool_or("arrived").over(by_date().rowsBetween(-_REACH, 1))
-        features = with_predictors(with_labels(bars), SHORT_PERIODS, volume=False)
-        self.table.merge(features.withColumn("affected", affected).where("affected"), BAR_KEY)
+        labeled = with_labels(bars.withColumn("affected", affected))
+        features = with_predictors(labeled, SHORT_PERIODS, volume=False)
+        self.table.merge(features.where("affected"), BAR_KEY)
+
+    def _note_days(self, arrived: DataFrame) -> DataFrame:
+        """Add the bars' days to the stored masks, and mark their blocks as `arrived`."""
+        days = self.warehouse.table("live_feature_days")
+        known = days.read().drop("arrived")
+        masks = known.unionByName(day_masks(arrived, "arrived"), allowMissingColumns=True)
+        return days.replace(
+            masks.groupBy("ticker", "block").agg(F.bit_or("mask").alias("mask"), _any_arrived())
+        )

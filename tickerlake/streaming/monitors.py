@@ -12,7 +12,7 @@ from tickerlake.operators.bars import newest
 from tickerlake.operators.feed import feed_closes
 from tickerlake.operators.index import pair_with_index
 from tickerlake.schemas import BAR_KEY, MODEL_KEY
-from tickerlake.session import stage
+from tickerlake.session import setting, stage
 from tickerlake.settings import INDEX_TICKER
 from tickerlake.sources.warehouse import Warehouse
 from tickerlake.streaming.runner import LiveTable, drain
@@ -97,7 +97,10 @@ class LiveFetchFailures(LiveTable):
             "hour(requested_at) AS request_hour",
             "if(error_text IS NOT NULL, symbol, NULL) AS failed_symbol",
         )
-        drain(calls.groupBy(*calls.columns).count(), self.update, self.checkpoint, "update")
+        # Every partition of state writes files for every batch, so keep one per core.
+        spark = stream.sparkSession
+        with setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
+            drain(calls.groupBy(*calls.columns).count(), self.update, self.checkpoint, "update")
 
     def update(self, batch: DataFrame) -> None:
         self.table.append(batch)
