@@ -2,14 +2,11 @@
 
 from datetime import date, datetime, timedelta
 from math import inf, nan
-from pathlib import Path
 from random import Random
 
 import pandas as pd
-import pyarrow.parquet as pq
 
-from tests.rows import arrow_table, fed, stored
-from tickerlake.schemas import INPUTS
+from tests.rows import fed, stored
 
 DAYS = [stamp.date() for stamp in pd.bdate_range("2009-12-01", "2024-03-28")]
 LAST_ACTIVE = DAYS.index(date(2024, 1, 10))
@@ -180,10 +177,3 @@ def tables() -> dict[str, list[tuple]]:
         "direction_scores": scores,
         "watchlist": [("NA",), ("NA",), (None,), ("twin1",), ("QQQ",), ("MISSING",)],
     }
-
-
-def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
-    """Write a data folder in which the tables that aren't given are empty."""
-    for name in INPUTS:
-        pq.write_table(arrow_table(rows.get(name, []), name), folder / f"{name}.parquet")
-    return str(folder)

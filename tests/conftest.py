@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from tests import awkward_market
+from tests import awkward_market, planted_market
+from tests.rows import write_tables
 from tickerlake.session import build_session
 
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -34,10 +35,17 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     """Small tables full of edge cases."""
-    return awkward_market.write_tables(tmp_path_factory.mktemp("awkward"), awkward_market.tables())
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_market.tables())
+
+
+@pytest.fixture(scope="session")
+def planted_dir(spark, tmp_path_factory):
+    """A small, dirty history with strong patterns."""
+    tables = {"price_history": planted_market.history()}
+    return write_tables(tmp_path_factory.mktemp("planted"), tables)
 
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     """Every input table, without rows."""
-    return awkward_market.write_tables(tmp_path_factory.mktemp("empty"), {})
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -1,8 +1,10 @@
 """Shorthand for building small tables."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,3 +57,10 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, ordered by the given columns or by all."""
     columns = columns or rows.columns
     return [tuple(row) for row in rows.select(*columns).coalesce(1).orderBy(*columns).collect()]
+
+
+def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
+    """Write a data folder in which the tables that aren't given are empty."""
+    for name in INPUTS:
+        pq.write_table(arrow_table(rows.get(name, []), name), folder / f"{name}.parquet")
+    return str(folder)

@@ -49,41 +49,46 @@ def with_folds(examples: pd.DataFrame, start: int, step: int) -> pd.DataFrame:
     return examples.assign(fold=fold)[fold >= 0]
 
 
+@pytest.fixture(scope="module", params=["planted_dir", "sample_dir"])
+def market_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def price_examples(sample_dir):
-    return table(sample_dir, modeling_sql.DIRECTION_LABELS).dropna()
+def price_examples(market_dir):
+    return table(market_dir, modeling_sql.DIRECTION_LABELS).dropna()
 
 
 @pytest.fixture(scope="module")
-def rolling_examples(sample_dir):
-    return table(sample_dir, modeling_sql.ROLLING_FEATURES)
+def rolling_examples(market_dir):
+    return table(market_dir, modeling_sql.ROLLING_FEATURES)
 
 
-def test_holdout_classifier(spark, sample_dir, price_examples, caplog):
+def test_holdout_classifier(spark, market_dir, price_examples, caplog):
     with caplog.at_level("INFO", "tickerlake"):
-        signals = direction.direction_holdout_classifier(spark, sample_dir).toPandas()
+        signals = direction.direction_holdout_classifier(spark, market_dir).toPandas()
     held_out = price_examples.query("ticker == 'QQQ'")[-200:]
     assert_same_rows(signals, held_out, ["bar_date", "target"])
     assert_skill(signals, cutoff=None)
     assert f"up_precision={signals.query('prediction == 1')['target'].mean()}" in caplog.text
 
 
-def test_confident_classifier(spark, sample_dir, rolling_examples):
-    signals = direction.direction_confident_classifier(spark, sample_dir).toPandas()
+def test_confident_classifier(spark, market_dir, rolling_examples):
+    signals = direction.direction_confident_classifier(spark, market_dir).toPandas()
     held_out = rolling_examples.query("ticker == 'QQQ'")[-200:]
     assert_same_rows(signals, held_out, ["bar_date", "target"])
     assert_skill(signals, cutoff=0.6)
 
 
-def test_backtest_on_prices(spark, sample_dir, price_examples, tmp_path):
-    result = direction.direction_backtest(spark, sample_dir, str(tmp_path))
+def test_backtest_on_prices(spark, market_dir, price_examples, tmp_path):
+    result = direction.direction_backtest(spark, market_dir, str(tmp_path))
     signals = result.toPandas()
     expected = with_folds(price_examples, 2500, 250).assign(model_version="1.1.1")
     assert_same_rows(signals, expected, [*KEY, "fold", "target", "model_version"])
     assert_skill(signals, cutoff=None)
     assert_same(Warehouse(spark, str(tmp_path)).table("signals").read(), result)
 
-    history = pq.read_table(f"{sample_dir}/price_history.parquet")
+    history = pq.read_table(f"{market_dir}/price_history.parquet")
     shorter = history.filter(pc.field("bar_date") < date(2024, 1, 11)).sort_by("volume")
     pq.write_table(shorter, tmp_path / "price_history.parquet")
     earlier = direction.direction_backtest(spark, str(tmp_path))
@@ -91,26 +96,26 @@ def test_backtest_on_prices(spark, sample_dir, price_examples, tmp_path):
     assert earlier.exceptAll(result).isEmpty(), "later bars or row order changed a prediction"
 
 
-def test_backtest_on_rolling_predictors(spark, sample_dir, rolling_examples):
-    signals = direction.direction_backtest_rolling(spark, sample_dir).toPandas()
+def test_backtest_on_rolling_predictors(spark, market_dir, rolling_examples):
+    signals = direction.direction_backtest_rolling(spark, market_dir).toPandas()
     expected = with_folds(rolling_examples, 2500, 250).assign(model_version="1.1.2")
     assert_same_rows(signals, expected, [*KEY, "fold", "target", "model_version"])
     assert_skill(signals, cutoff=0.6)
 
 
-def test_index_backtest_in_short_steps(spark, sample_dir, rolling_examples):
-    signals = direction.direction_backtest_index_short_steps(spark, sample_dir).toPandas()
+def test_index_backtest_in_short_steps(spark, market_dir, rolling_examples):
+    signals = direction.direction_backtest_index_short_steps(spark, market_dir).toPandas()
     expected = with_folds(rolling_examples.query("ticker == 'QQQ'"), 250, 25)
     assert_same_rows(signals, expected, ["bar_date", "fold", "target"])
     assert_skill(signals, cutoff=0.6)
 
 
-def test_next_day_signals_are_those_of_a_forest_fitted_by_hand(spark, sample_dir, tmp_path):
+def test_next_day_signals_are_those_of_a_forest_fitted_by_hand(spark, market_dir, tmp_path):
     last_day = date(2024, 3, 15)
-    history = pq.read_table(f"{sample_dir}/price_history.parquet")
+    history = pq.read_table(f"{market_dir}/price_history.parquet")
     index = history.filter((pc.field("ticker") == "QQQ") & (pc.field("bar_date") <= last_day))
     pq.write_table(index, tmp_path / "price_history.parquet")
-    examples = table(sample_dir, modeling_sql.ROLLING_FEATURES).query("ticker == 'QQQ'")
+    examples = table(market_dir, modeling_sql.ROLLING_FEATURES).query("ticker == 'QQQ'")
     past = examples[examples["bar_date"] < last_day]
     today = examples[examples["bar_date"] == last_day]
     forest = replace(direction.FINE_FOREST).fit(past[direction.ROLLING_PREDICTORS], past["target"])
@@ -120,8 +125,8 @@ def test_next_day_signals_are_those_of_a_forest_fitted_by_hand(spark, sample_dir
     ]
 
 
-def test_pooled_forest_beats_the_base_rate(spark, sample_dir, rolling_examples):
-    signals = direction.pooled_direction_forest(spark, sample_dir).toPandas()
+def test_pooled_forest_beats_the_base_rate(spark, market_dir, rolling_examples):
+    signals = direction.pooled_direction_forest(spark, market_dir).toPandas()
     later = rolling_examples["bar_date"] >= TEST_START
     assert_same_rows(signals, rolling_examples[later], [*KEY, "target"])
     assert_skill(signals, cutoff=0.6)
@@ -147,10 +152,10 @@ def test_pooled_logistic_reaches_the_optimum_of_newtons_method(spark, request, d
     np.testing.assert_allclose(scores["prob_up"], expected, atol=1e-8, rtol=0)
 
 
-def test_price_forest(spark, sample_dir, tmp_path):
-    result = forecasting.forest_price_forecast(spark, sample_dir, str(tmp_path))
+def test_price_forest(spark, market_dir, tmp_path):
+    result = forecasting.forest_price_forecast(spark, market_dir, str(tmp_path))
     forecasts = result.toPandas()
-    bars = table(sample_dir, modeling_sql.DIRECTION_LABELS).drop(columns="next_close").dropna()
+    bars = table(market_dir, modeling_sql.DIRECTION_LABELS).drop(columns="next_close").dropna()
     trained = bars[bars["bar_date"].between(date(2023, 1, 1), date(2023, 9, 30))]["ticker"]
     expected = bars[(bars["bar_date"] >= TEST_START) & bars["ticker"].isin(trained)]
     assert_same_rows(forecasts, expected, [*KEY, "close_price"])
@@ -175,8 +180,8 @@ def test_a_ticker_that_cannot_be_fitted_is_recorded_and_skipped(spark, awkward_d
     assert {"NA", "TWIN1", "FLAT"} - {row.ticker for row in fitted.collect()} == {"FLAT"}
 
 
-def test_index_price_forest(spark, sample_dir, rolling_examples):
-    forecasts = forecasting.forest_index_rolling_forecast(spark, sample_dir).toPandas()
+def test_index_price_forest(spark, market_dir, rolling_examples):
+    forecasts = forecasting.forest_index_rolling_forecast(spark, market_dir).toPandas()
     index = rolling_examples.query("ticker == 'QQQ'")
     assert_same_rows(forecasts, index[index["bar_date"] >= TEST_START], ["bar_date", "close_price"])
     assert_tracks_closes(forecasts.assign(ticker="QQQ"), index)
@@ -198,9 +203,9 @@ def test_model_comparison_scores_what_the_two_forecast_jobs_predict(spark, awkwa
     )
 
 
-def test_arima_is_about_as_good_as_a_random_walk_and_knows_its_error(spark, sample_dir):
-    forecasts = forecasting.arima_price_forecast(spark, sample_dir).toPandas()
-    closes = table(sample_dir, modeling_sql.MODEL_SET_LOAD).dropna(subset="close_price")
+def test_arima_is_about_as_good_as_a_random_walk_and_knows_its_error(spark, market_dir):
+    forecasts = forecasting.arima_price_forecast(spark, market_dir).toPandas()
+    closes = table(market_dir, modeling_sql.MODEL_SET_LOAD).dropna(subset="close_price")
     later = closes["bar_date"] >= date(2024, 1, 1)
     assert_same_rows(forecasts, closes[later], [*KEY, "close_price"])
     actual = forecasts["close_price"]

@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward_market import write_tables
 from tests.compare import assert_same, run_sql
-from tests.rows import arrow_table, day, fed, frame, values
+from tests.rows import arrow_table, day, fed, frame, values, write_tables
 from tickerlake.operators.forecasts import current_forecasts
 from tickerlake.plans import streams_sql
-from tickerlake.sources.warehouse import Warehouse
+from tickerlake.sources.warehouse import ParquetTable, Warehouse
+from tickerlake.streaming import changelog
 from tickerlake.streaming.features import LiveFeatures
 from tickerlake.streaming.monitors import (
     LiveFetchFailures,
@@ -86,9 +86,20 @@ def test_stream_survives_a_crash_after_writing_a_batch(spark, tmp_path, start, d
     assert_same(job.result(), run_sql(write_tables(tmp_path, everything), sql))
 
 
-def test_a_late_bar_rewrites_only_the_features_that_it_can_change(spark, tmp_path, monkeypatch):
-    job, merged = LiveFeatures(Warehouse(spark, str(tmp_path))), []
+def test_a_late_bar_rewrites_only_the_features_that_it_can_change(spark, tmp_path):
+    job = LiveFeatures(Warehouse(spark, str(tmp_path)))
     job.update(frame(spark, FIRST, "price_feed"))
-    monkeypatch.setattr(job.table, "merge", lambda rows, keys: merged.extend(values(rows, *keys)))
+    before = job.features.table.folders()
     job.update(frame(spark, [fed(2, "DENSE", day(30), 5.0)], "price_feed"))
-    assert merged == [("DENSE", day(i)) for i in range(29, 36)]
+    written = job.features.table.added_since(before)
+    assert values(written, "ticker", "bar_date") == [("DENSE", day(i)) for i in range(29, 36)]
+
+
+def test_a_changelog_sheds_outdated_rows_and_keeps_current_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 3)
+    table = ParquetTable(spark, str(tmp_path), "key int, value int, revision long")
+    log = changelog.Changelog(table, ["key"])
+    for key, value in [(1, 9), (2, 8), (2, 7), (2, 6), (2, 5), (2, 4)]:
+        log.add(frame(spark, [(key, value)], "key int, value int"))
+    assert values(log.current()) == [(1, 9), (2, 4)]
+    assert values(table.read(), "key", "value") == [(1, 9), (2, 4), (2, 5)]

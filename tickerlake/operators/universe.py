@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.bars import current_bars, ordered_bars
 from tickerlake.operators.days import count_days
+from tickerlake.schemas import BAR_KEY
 from tickerlake.settings import INDEX_TICKER, MODELING, Eligibility, Period
 
 
+def _apply_rule(counts: DataFrame, rule: Eligibility) -> DataFrame:
+    """Apply the rule to a ticker's `stored_dates` and `last_date`."""
+    return counts.selectExpr(
+        "*",
+        f"stored_dates >= {rule.min_days} AS enough_history",
+        f"last_date >= DATE '{rule.active_on}' AS still_active",
+    ).withColumn("eligible", F.expr("enough_history AND still_active"))
+
+
 def eligibility(history: DataFrame, rule: Eligibility = Eligibility()) -> DataFrame:
     """For every ticker, whether it has enough history and still trades."""
-    return (
-        count_days(history, counted=Period(rule.since).condition)
-        .withColumns(
-            {
-                "enough_history": F.expr(f"stored_dates >= {rule.min_days}"),
-                "still_active": F.expr(f"last_date >= DATE '{rule.active_on}'"),
-            }
-        )
-        .withColumn("eligible", F.expr("enough_history AND still_active"))
-    )
+    return _apply_rule(count_days(history, counted=Period(rule.since).condition), rule)
 
 
 def eligible_tickers(history: DataFrame, rule: Eligibility = Eligibility()) -> DataFrame:
@@ -66,14 +67,28 @@ def modeling_bars_by_year(
     history: DataFrame, period: Period = MODELING, rule: Eligibility = Eligibility()
 ) -> DataFrame:
     """The size of the modeling set per year, years without bars included, and in total."""
-    dated = history.where(period.condition).withColumn("bar_year", F.year("bar_date"))
-    counts = keep_tickers(count_days(dated, "bar_year"), eligible_tickers(history, rule))
-    labeled = counts.selectExpr(
-        "explode(array(string(bar_year), 'total')) AS load_year", "stored_dates AS bar_count"
+    relevant = Period(min(period.start, rule.since, rule.active_on))
+    dated = history.where(relevant.condition).selectExpr(
+        *BAR_KEY,
+        f"if({period.condition}, year(bar_date), NULL) AS bar_year",
+        f"{Period(rule.since).condition} AS qualifies",
+    )
+    ticker_years = count_days(dated, "bar_year", "qualifies").selectExpr(
+        "bar_year",
+        "stored_dates AS bars",
+        "sum(if(qualifies, stored_dates, 0)) OVER (PARTITION BY ticker) AS stored_dates",
+        "max(last_date) OVER (PARTITION BY ticker) AS last_date",
+    )
+    years = (
+        _apply_rule(ticker_years, rule)
+        .where("bar_year IS NOT NULL")
+        .groupBy("bar_year")
+        .agg(F.expr("sum(if(eligible, bars, 0)) AS bars"))
     )
-    label = f"if(i < years_to_load, string({period.start.year} + i), 'total')"
-    zeros = date_bounds(history, period).selectExpr(
-        f"explode(transform(sequence(0, years_to_load), i -> {label})) AS load_year",
-        "0L AS bar_count",
+    # Each year counts for itself and the total, and adds 0 to earlier years, which may be empty.
+    labels = f"cast(sequence({period.start.year}, bar_year) AS array<string>) || array('total')"
+    shares = years.selectExpr("*", f"explode({labels}) AS load_year").selectExpr(
+        "load_year", "if(load_year IN (string(bar_year), 'total'), bars, 0) AS bars"
     )
-    return labeled.union(zeros).groupBy("load_year").agg(F.sum("bar_count").alias("bar_count"))
+    with_total = shares.union(history.sparkSession.sql("VALUES ('total', 0L)"))
+    return with_total.groupBy("load_year").agg(F.sum("bars").alias("bar_count"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import trends
-from tickerlake.operators.bars import known_closes, ordered_bars
+from tickerlake.operators.bars import current_bars, known_closes, ordered_bars
 from tickerlake.operators.loading import load_new_bars
 from tickerlake.operators.universe import eligible_tickers, keep_tickers
 from tickerlake.plans.directory import industry_load, symbol_directory_load
@@ -30,6 +30,15 @@ class Stages:
     forest: bool = False
 
 
+def _store_trend_forecasts(history: DataFrame, tickers: DataFrame, out: Warehouse) -> DataFrame:
+    """Append the tickers' straight-line forecasts, and return the lines."""
+    past = known_closes(ordered_bars(history.where(TRAINING.condition)))
+    fits = materialize(keep_tickers(trends.fit_trends(past, {SECOND_VERSION: TRAINING}), tickers))
+    later = known_closes(current_bars(history.where(TESTING.condition)))
+    out.table("predicted_prices").append(trends.forecast_trends(fits, later))
+    return fits
+
+
 def refresh_and_analyze(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = Stages()
 ) -> DataFrame:
@@ -58,11 +67,7 @@ def refresh_and_analyze(
         stored = warehouse.table("coefficients").append(index_coefficients(history, eligible))
         summary, correlation = summary.join(stored, "ticker", "left"), F.col("correlation")
     if stages.forecast:
-        closes = known_closes(ordered_bars(history.where(TRAINING.onward.condition)))
-        fits = trends.fit_trends(closes, {SECOND_VERSION: TRAINING})
-        fits = materialize(keep_tickers(fits, eligible))
-        forecasts = trends.forecast_trends(fits, closes.where(TESTING.condition))
-        warehouse.table("predicted_prices").append(forecasts)
+        fits = _store_trend_forecasts(history, eligible, warehouse)
         summary, last_forecast = summary.join(fits, "ticker", "left"), trends.trend_on("last_date")
     if stages.forest:
         forest_price_forecast(spark, warehouse.root, warehouse.root)

@@ -30,6 +30,7 @@ DIRECTORY_FIELDS = {
 }
 
 _KEY = "ticker string, bar_date date"
+_MODEL = "model_name string, model_version string"
 _QUOTES = "open_price double, high_price double, low_price double, close_price double, volume long"
 _BAR = f"{_KEY}, {_QUOTES}, dividends double, stock_splits double, capital_gains double"
 
@@ -91,15 +92,13 @@ STORED = {
     "live_feature_days": "ticker string, block int, mask long, arrived boolean",
     "live_features": (
         f"{_KEY}, target int, close_ratio_2 double, trend_2 long, "
-        "close_ratio_5 double, trend_5 long"
+        "close_ratio_5 double, trend_5 long, revision long"
     ),
     "live_index_closes": f"{_KEY}, close_price double, feed_id long",
-    "live_index_moments": f"ticker string, bar_year int, moments {MOMENTS}",
-    "live_forecast_pairs": (
-        f"{_KEY}, model_name string, model_version string, squared_error double, feed_id long"
+    "live_index_moments": f"ticker string, bar_year int, moments {MOMENTS}, revision long",
+    "live_forecast_pairs": f"{_KEY}, {_MODEL}, squared_error double, feed_id long",
+    "live_errors": f"{_MODEL}, month_start date, n long, mse double, revision long",
+    "live_calls": (
+        "request_date date, request_hour int, failed_symbol string, count long, revision long"
     ),
-    "live_forecast_errors": (
-        "model_name string, model_version string, month_start date, n long, mse double"
-    ),
-    "live_fetch_failures": "request_date date, request_hour int, failed_symbol string, count long",
 }

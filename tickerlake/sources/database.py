@@ -49,7 +49,8 @@ class DatabaseTable:
     """A database table with a declared schema, read and written over several connections.
 
     Each task writes in one transaction, so a task that is lost midway leaves nothing behind and
-    can be retried. Tasks commit one by one, so readers can see part of a running write.
+    can be retried. One that is lost just after its commit stores its rows twice, which readers of
+    bars don't notice. Tasks commit one by one, so readers can see part of a running write.
 
     `text_keys` names text columns that are never null. They are declared as VARCHAR, which is much
     faster than the large-object type that Spark picks for text in some databases.

@@ -6,7 +6,6 @@ table can be replaced by a query over itself, and a DataFrame keeps showing the
 when read. Superseded folders are never deleted here. Each table has one writer at a time.
 """
 
-import json
 import re
 import uuid
 from collections.abc import Collection
@@ -47,16 +46,20 @@ class ParquetTable:
         self.by_year = by_year
         self._files = Files(spark, path)
 
+    def version(self) -> int:
+        """The number of writes that have finished."""
+        names = self._files.names(f"{self.path}/_versions")
+        return max((int(name) for name in names if name.isdigit()), default=0)
+
     def exists(self) -> bool:
         """Whether any write has finished, even one without rows."""
-        return bool(self._versions())
+        return self.version() > 0
 
     def folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now."""
-        versions = self._versions()
-        if not versions:
-            return []
-        return json.loads(self._files.read_text(f"{self.path}/_versions/{versions[-1]}"))
+        version = self.version()
+        listing = self._files.read_text(f"{self.path}/_versions/{version}") if version else ""
+        return listing.splitlines()
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The current rows, or only those of some years. An absent table has no rows."""
@@ -107,10 +110,6 @@ class ParquetTable:
         merged = self._write(untouched.unionByName(winners))
         self._publish([folder for folder in stored + incoming if folder not in old + new] + merged)
 
-    def _versions(self) -> list[str]:
-        names = self._files.names(f"{self.path}/_versions")
-        return [name for name in names if name.endswith(".json")]
-
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -129,10 +128,9 @@ class ParquetTable:
         return [path for path in written if _year(path) is not None]
 
     def _publish(self, folders: list[str]) -> None:
-        number = max((int(name.removesuffix(".json")) for name in self._versions()), default=0)
-        draft = f"{self.path}/_versions/{uuid.uuid4().hex}.draft"
-        self._files.write_text(draft, json.dumps(folders, indent=1))
-        self._files.move(draft, f"{self.path}/_versions/{number + 1:010d}.json")
+        draft = f"{self.path}/_versions/draft-{uuid.uuid4().hex}"
+        self._files.write_text(draft, "\n".join(folders))
+        self._files.move(draft, f"{self.path}/_versions/{self.version() + 1}")
 
 
 class Warehouse:

@@ -10,7 +10,9 @@ from tickerlake.operators.feed import feed_closes
 from tickerlake.schemas import BAR_KEY
 from tickerlake.session import materialize
 from tickerlake.settings import SHORT_PERIODS
-from tickerlake.streaming.runner import LiveTable
+from tickerlake.sources.warehouse import Warehouse
+from tickerlake.streaming.changelog import Changelog
+from tickerlake.streaming.runner import StreamJob
 
 # A close changes the label of the bar before it and the predictors of this many bars after it.
 _REACH = max(SHORT_PERIODS)
@@ -31,23 +33,26 @@ def _near_arrivals(blocks: DataFrame, bars: int) -> DataFrame:
     return numbered.select("ticker", "block", distance).where(f"distance <= {bars}")
 
 
-class LiveFeatures(LiveTable):
+class LiveFeatures(StreamJob):
     """Target, close ratios and trends per bar, corrected when late or restated bars arrive.
 
     All closes are logged by year, and a small table of day masks says which days each ticker has.
     It tells how far back a new bar's neighbors lie, even across a halt of years. Only those closes
-    are read, and only the rows that the batch can change are merged.
+    are read, and only the rows that the batch can change are written.
     """
 
-    name = "live_features"
-    by_year = True
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "features")
+        closes = warehouse.table("live_feature_closes", by_year=True)
+        self.closes = Changelog(closes, BAR_KEY, "feed_id")
+        self.days = warehouse.table("live_feature_days")
+        self.features = Changelog(warehouse.table("live_features"), BAR_KEY)
 
     def update(self, batch: DataFrame) -> None:
-        log = self.warehouse.table("live_feature_closes", by_year=True)
-        arrived = log.append(feed_closes(batch)).withColumn("arrived", F.lit(True))
+        arrived = self.closes.add(feed_closes(batch)).withColumn("arrived", F.lit(True))
         needed = materialize(_near_arrivals(self._note_days(arrived), _REACH + 1))
         nearby = (
-            log.read(years=block_years(needed))
+            self.closes.table.read(years=block_years(needed))
             .withColumn("block", day_block())
             .join(needed, ["ticker", "block"], "left_semi")
         )
@@ -59,13 +64,15 @@ class LiveFeatures(LiveTable):
         affected = F.bool_or("arrived").over(by_date().rowsBetween(-_REACH, 1))
         labeled = with_labels(bars.withColumn("affected", affected))
         features = with_predictors(labeled, SHORT_PERIODS, volume=False)
-        self.table.merge(features.where("affected"), BAR_KEY)
+        self.features.add(features.where("affected"))
+
+    def result(self) -> DataFrame:
+        return self.features.current()
 
     def _note_days(self, arrived: DataFrame) -> DataFrame:
         """Add the bars' days to the stored masks, and mark their blocks as `arrived`."""
-        days = self.warehouse.table("live_feature_days")
-        known = days.read().drop("arrived")
+        known = self.days.read().drop("arrived")
         masks = known.unionByName(day_masks(arrived, "arrived"), allowMissingColumns=True)
-        return days.replace(
+        return self.days.replace(
             masks.groupBy("ticker", "block").agg(F.bit_or("mask").alias("mask"), _any_arrived())
         )

@@ -15,38 +15,45 @@ from tickerlake.schemas import BAR_KEY, MODEL_KEY
 from tickerlake.session import setting, stage
 from tickerlake.settings import INDEX_TICKER
 from tickerlake.sources.warehouse import Warehouse
-from tickerlake.streaming.runner import LiveTable, drain
+from tickerlake.streaming.changelog import Changelog
+from tickerlake.streaming.runner import StreamJob, drain
 
+_TICKER_YEAR = ["ticker", "bar_year"]
+_HOUR = ["request_date", "request_hour"]
 
-class LiveIndexCorrelation(LiveTable):
+
+class LiveIndexCorrelation(StreamJob):
     """Each ticker's correlation with the index, pooled from one summary per ticker and year."""
 
-    name = "live_index_moments"
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "index_correlation")
+        closes = warehouse.table("live_index_closes", by_year=True)
+        self.closes = Changelog(closes, BAR_KEY, "feed_id")
+        self.summaries = Changelog(warehouse.table("live_index_moments"), _TICKER_YEAR)
 
     def update(self, batch: DataFrame) -> None:
-        log = self.warehouse.table("live_index_closes", by_year=True)
-        arrived = log.append(feed_closes(batch)).selectExpr("ticker", "year(bar_date) AS bar_year")
-        is_index = F.col("ticker") == INDEX_TICKER
+        year, is_index = F.year("bar_date").alias("bar_year"), F.col("ticker") == INDEX_TICKER
+        arrived = self.closes.add(feed_closes(batch)).select("ticker", year)
         index_moved = dict(arrived.groupBy("bar_year").agg(F.bool_or(is_index)).collect())
+        years = list(index_moved)
         # A close of the index changes its year for every ticker; any other, only for its own.
-        for_all = F.col("bar_year").isin([year for year, moved in index_moved.items() if moved])
-        cell = ["ticker", "bar_year"]
-        logged = log.read(years=index_moved.keys()).withColumn("bar_year", F.year("bar_date"))
+        for_all = F.col("bar_year").isin([y for y in years if index_moved[y]])
         touched = (
-            logged.where(~is_index)
-            .join(arrived.distinct().withColumn("arrived", F.lit(True)), cell, "left")
-            .where(F.col("arrived") | for_all)
+            self.closes.table.read(years)
+            .select("*", year)
+            .join(arrived.distinct().withColumn("arrived", F.lit(True)), _TICKER_YEAR, "left")
+            .where(~is_index & (F.col("arrived") | for_all))
         )
-        index_closes = newest(logged.where(is_index), BAR_KEY, "feed_id")
-        closes = newest(touched, [*cell, "bar_date"], "feed_id")
-        pairs = pair_with_index(closes, index_closes, "left")
+        closes = newest(touched, BAR_KEY, "feed_id")
+        pairs = pair_with_index(closes, self.closes.current(years).where(is_index), "left")
+        # Years without a pair are kept, to outrank a summary whose last pair was just withdrawn.
         both = "close_price IS NOT NULL AND index_close IS NOT NULL"
         summary = moments("index_close", "close_price", where=both).alias("moments")
-        self.table.merge(pairs.groupBy(*cell).agg(summary), cell)
+        self.summaries.add(pairs.groupBy(*_TICKER_YEAR).agg(summary))
 
     def result(self) -> DataFrame:
         return (
-            self.table.read()
+            self.summaries.current()
             .where("moments.n > 0")
             .groupBy("ticker")
             .agg(pooled("sort_array(collect_list(moments))").alias("m"))
@@ -54,42 +61,42 @@ class LiveIndexCorrelation(LiveTable):
         )
 
 
-class LiveForecastErrors(LiveTable):
+class LiveForecastErrors(StreamJob):
     """The mean squared error of fixed forecasts per model and month, as the closes come in."""
 
-    name = "live_forecast_errors"
-
     def __init__(self, warehouse: Warehouse, forecasts: DataFrame):
-        super().__init__(warehouse)
+        super().__init__(warehouse, "forecast_errors")
         self.forecasts = stage(forecasts.select(*BAR_KEY, *MODEL_KEY, "predicted_price"))
+        pairs = warehouse.table("live_forecast_pairs", by_year=True)
+        self.pairs = Changelog(pairs, [*BAR_KEY, *MODEL_KEY], "feed_id")
+        self.errors = Changelog(warehouse.table("live_errors"), [*MODEL_KEY, "month_start"])
 
     def update(self, batch: DataFrame) -> None:
-        log = self.warehouse.table("live_forecast_pairs", by_year=True)
         error = F.expr("pow(close_price - predicted_price, 2)")
         pairs = feed_closes(batch).join(self.forecasts, BAR_KEY).withColumn("squared_error", error)
         month = F.trunc("bar_date", "month")
-        months = [row[0] for row in log.append(pairs).select(month).distinct().collect()]
-        touched = log.read(years={start.year for start in months}).where(month.isin(months))
-        errors = (
-            newest(touched, [*BAR_KEY, *MODEL_KEY], "feed_id")
+        months = [row[0] for row in self.pairs.add(pairs).select(month).distinct().collect()]
+        self.errors.add(
+            self.pairs.current(years={start.year for start in months})
+            .where(month.isin(months))
             .groupBy(*MODEL_KEY, month.alias("month_start"))
             .agg(F.count("squared_error").alias("n"), F.avg("squared_error").alias("mse"))
         )
-        self.table.merge(errors, [*MODEL_KEY, "month_start"])
 
     def result(self) -> DataFrame:
-        return self.table.read().where("n > 0")
+        return self.errors.current().where("n > 0")
 
 
-class LiveFetchFailures(LiveTable):
+class LiveFetchFailures(StreamJob):
     """Provider calls and their failures per clock hour.
 
     Nothing is ever restated here, so Spark's state store does the counting: per hour, one count
     for all successes and one for each symbol that failed.
     """
 
-    name = "live_fetch_failures"
-    source = "price_requests"
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "fetch_failures", source="price_requests")
+        self.counts = Changelog(warehouse.table("live_calls"), [*_HOUR, "failed_symbol"])
 
     def catch_up(self, stream: DataFrame) -> None:
         calls = stream.selectExpr(
@@ -103,13 +110,12 @@ class LiveFetchFailures(LiveTable):
             drain(calls.groupBy(*calls.columns).count(), self.update, self.checkpoint, "update")
 
     def update(self, batch: DataFrame) -> None:
-        self.table.append(batch)
+        self.counts.add(batch)
 
     def result(self) -> DataFrame:
-        # Counts only grow, so the highest of those appended is the current one.
         return (
-            newest(self.table.read(), ["request_date", "request_hour", "failed_symbol"], "count")
-            .groupBy("request_date", "request_hour")
+            self.counts.current()
+            .groupBy(*_HOUR)
             .agg(
                 F.expr("sum(count) AS request_count"),
                 F.expr("sum(if(failed_symbol IS NULL, 0, count)) AS failed_count"),

@@ -7,14 +7,16 @@ from tickerlake.functions.signals import rose
 from tickerlake.operators.bars import by_date, last_rows, newest
 from tickerlake.operators.feed import feed_bars, feed_closes
 from tickerlake.schemas import BAR_KEY
-from tickerlake.streaming.runner import LiveTable
+from tickerlake.sources.warehouse import Warehouse
+from tickerlake.streaming.runner import StreamJob
 
 
-class LivePrices(LiveTable):
+class LivePrices(StreamJob):
     """One bar per ticker and day. A restatement wins by its `feed_id`, not by arriving last."""
 
-    name = "live_prices"
-    by_year = True
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "prices")
+        self.table = warehouse.table("live_prices", by_year=True)
 
     def update(self, batch: DataFrame) -> None:
         self.table.merge(feed_bars(batch), BAR_KEY, version="feed_id")
@@ -23,14 +25,16 @@ class LivePrices(LiveTable):
         return self.table.read().drop("feed_id")
 
 
-class LiveLatestBars(LiveTable):
+class LiveLatestBars(StreamJob):
     """Each ticker's latest close and its move since the bar before.
 
     Days are only ever added, so a day that has dropped out of the latest two can't return, and
     two rows per ticker are all that has to be kept.
     """
 
-    name = "live_last_closes"
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "latest_bars")
+        self.table = warehouse.table("live_last_closes")
 
     def update(self, batch: DataFrame) -> None:
         known = self.table.read().unionByName(feed_closes(batch))
