@@ -9,8 +9,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickerlake.functions.moments import TIE_DECIMALS
 from tickerlake.operators.components import component_roots
@@ -19,7 +22,7 @@ from tickerlake.operators.per_ticker import spread_groups
 from tickerlake.session import materialize
 
 # Two blocks of this many tickers make a matrix of about 130 MB.
-BLOCK_SIZE = 2000
+BLOCK_SIZE = 4000
 
 
 def return_vectors(closes: DataFrame, index_closes: DataFrame) -> DataFrame:
@@ -39,29 +42,37 @@ def return_vectors(closes: DataFrame, index_closes: DataFrame) -> DataFrame:
     )
 
 
+def _unit_vectors(block: pa.Table) -> np.ndarray:
+    """The returns, centered and scaled so that their dot products are correlations."""
+    returns = block["returns"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+    centered = returns - returns.mean(axis=1, keepdims=True)
+    return centered / np.linalg.norm(centered, axis=1, keepdims=True)
+
+
 def _reduce_correlations(
     vectors: DataFrame,
-    reduce: Callable[[pa.Table, np.ndarray], pa.Table],
+    reduce: Callable[[pa.Table, pa.Table, np.ndarray], pa.Table],
     schema: str,
     block_size: int,
 ) -> DataFrame:
-    """Call `reduce` on each tile of the correlation matrix of each `pool` of tickers.
+    """Call `reduce` with every two blocks of a `pool`, in ticker order, and their correlations.
 
-    It gets the tile's rows in ticker order and their symmetric matrix. Pairs that belong to
-    another tile, and a ticker with itself, are minus infinity there.
+    A block also meets itself. It is then passed twice, and the diagonal is minus infinity.
     """
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(tile: pa.Table) -> pa.Table:
         rows = tile.sort_by("ticker")
-        returns = rows["returns"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        centered = returns - returns.mean(axis=1, keepdims=True)
-        unit = centered / np.linalg.norm(centered, axis=1, keepdims=True)
-        low, high = (rows["block"].to_numpy() == rows[side][0].as_py() for side in ("low", "high"))
-        products = (unit[low] @ unit[high].T).round(TIE_DECIMALS)
-        matrix = np.full((len(rows), len(rows)), -np.inf)
-        matrix[np.ix_(low, high)], matrix[np.ix_(high, low)] = products, products.T
+        low = rows.filter(pc.field("block") == pc.field("low"))
+        high = rows.filter(pc.field("block") == pc.field("high"))
+        if not (len(low) and len(high)):
+            return layout.empty_table()
+        matrix = _unit_vectors(low) @ _unit_vectors(high).T
+        matrix.round(TIE_DECIMALS, out=matrix)
+        if len(low) < len(rows):
+            return reduce(low, high, matrix)
         np.fill_diagonal(matrix, -np.inf)
-        return reduce(rows.select(["pool", "ticker"]), matrix)
+        return reduce(low, low, matrix)
 
     pools = vectors.groupBy("pool").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
     tiles = (
@@ -74,20 +85,27 @@ def _reduce_correlations(
     return spread_groups(tiles, "pool", "low", "high").applyInArrow(run, schema)
 
 
+def _best_per_row(rows: pa.Table, peers: pa.Table, matrix: np.ndarray, count: int) -> list:
+    """Tables of each row's best peer, second best and so on. They are struck from the matrix."""
+    everyone, picks = np.arange(len(rows)), []
+    for _ in range(count):
+        peer = matrix.argmax(axis=1)
+        value = matrix[everyone, peer]
+        matrix[everyone, peer] = -np.inf
+        columns = [rows["pool"], rows["ticker"], peers["ticker"].take(peer), value]
+        pick = pa.table(columns, ["pool", "ticker", "peer_ticker", "correlation"])
+        picks.append(pick.filter(np.isfinite(value)))
+    return picks
+
+
 def closest_peers(
     vectors: DataFrame, group: str, count: int = 5, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each ticker's `count` most correlated peers with the same text in the column `group`."""
 
-    def best(rows: pa.Table, matrix: np.ndarray) -> pa.Table:
-        everyone, picks = np.arange(len(rows)), []
-        for _ in range(count):
-            peer = matrix.argmax(axis=1)
-            value = matrix[everyone, peer]
-            matrix[everyone, peer] = -np.inf
-            pick = rows.append_column("peer_ticker", rows["ticker"].take(peer))
-            picks.append(pick.append_column("correlation", [value]).filter(np.isfinite(value)))
-        return pa.concat_tables(picks)
+    def best(low: pa.Table, high: pa.Table, matrix: np.ndarray) -> pa.Table:
+        picks = [] if low is high else _best_per_row(high, low, matrix.T.copy(), count)
+        return pa.concat_tables(picks + _best_per_row(low, high, matrix, count))
 
     pooled = materialize(vectors.selectExpr(f"{group} AS pool", "ticker", "returns"))
     schema = "pool string, ticker string, peer_ticker string, correlation double"
@@ -117,10 +135,15 @@ def linked_groups(
 ) -> DataFrame:
     """Group the tickers that reach each other through correlations of at least `threshold`."""
 
-    def stars(rows: pa.Table, matrix: np.ndarray) -> pa.Table:
-        linked = matrix >= threshold
-        links, hub = linked.sum(axis=1), rows["ticker"].take(_first_of_component(linked))
-        return pa.table({"ticker": rows["ticker"], "hub": hub, "links": links}).filter(links > 0)
+    def stars(low: pa.Table, high: pa.Table, matrix: np.ndarray) -> pa.Table:
+        """Each ticker's number of links, and one link that keeps it with all that it reaches."""
+        tickers, linked = low["ticker"], matrix >= threshold
+        if low is not high:
+            tickers = pa.concat_tables([low, high])["ticker"]
+            no_low, no_high = (np.zeros((size, size), bool) for size in linked.shape)
+            linked = np.block([[no_low, linked], [linked.T, no_high]])
+        links, hub = np.count_nonzero(linked, axis=1), tickers.take(_first_of_component(linked))
+        return pa.table({"ticker": tickers, "hub": hub, "links": links}).filter(links > 0)
 
     members = materialize(vectors.selectExpr("'market' AS pool", "ticker", "returns"))
     schema = "ticker string, hub string, links long"
