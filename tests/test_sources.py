@@ -9,13 +9,15 @@ from py4j.protocol import Py4JJavaError
 
 from tests.awkward_market import ODD_CODES, ODD_NAMES
 from tests.compare import assert_same
-from tests.rows import frame, values
+from tests.rows import frame, values, write_tables
 from tickerlake.operators import feed
 from tickerlake.operators.directory import listed_symbols
 from tickerlake.operators.industries import look_up_industries
+from tickerlake.plans.refresh import Stages, refresh_and_analyze
 from tickerlake.sources import delimited
 from tickerlake.sources.database import DatabaseTable, database_url
 from tickerlake.sources.provider import fetch_prices, fetch_profiles
+from tickerlake.sources.warehouse import Warehouse
 
 SCHEMA = "ticker string, bar_date date, price double, volume long"
 NUMBERS = [(0.1 + 0.2, 2**63 - 1), (1e-300, -1), (1.7976931348623157e308, 0), (None, None)]
@@ -110,3 +112,16 @@ def test_profile_lookups_give_industries(directory, provider):
         ("NA", "Banks"),
         ("QUIET", "N/A"),
     ]
+
+
+def test_routine_loads_from_a_live_provider(spark, tmp_path, provider):
+    symbols = [(symbol, "A company", "A", "N", 100, "N") for symbol in ("NA", "DOWN")]
+    folder = write_tables(tmp_path, {"symbols": symbols})
+    stages = Stages(industries=True, correlate=False, forecast=False)
+    refresh_and_analyze(spark, folder, folder, stages, provider)
+    warehouse = Warehouse(spark, folder)
+    assert values(warehouse.table("price_history").read(), "ticker", "close_price") == [
+        ("NA", 1.0),
+        ("NA", 2.0),
+    ]
+    assert values(warehouse.table("industries").read()) == [("DOWN", None, 1), ("NA", "Banks", 1)]

@@ -7,6 +7,7 @@ grows. Every link is kept pointing from its larger `node` to its smaller `parent
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import join_lookup
 from tickerlake.session import materialize
 
 
@@ -17,13 +18,13 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbors over to its smallest one."""
     grandparents = _smallest_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(grandparents, "parent", "left")
+    moved = join_lookup(links, grandparents, "parent", "left")
     return moved.selectExpr("node", "coalesce(smallest, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbors to the smallest of them."""
-    joined = links.join(_smallest_parents(links), "node")
+    joined = join_lookup(links, _smallest_parents(links), "node")
     return joined.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent")
 
 

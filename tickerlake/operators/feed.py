@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.values import finite, trading_day
 from tickerlake.operators.bars import last_dates, last_rows, newest, null_non_finite
 from tickerlake.operators.features import with_labels
+from tickerlake.operators.joins import join_lookup
 from tickerlake.schemas import BAR_KEY, BAR_VALUES, FEED_TO_STORED
 from tickerlake.settings import FETCH_START, Period
 
@@ -51,7 +52,7 @@ def last_requests(listed: DataFrame, requests: DataFrame) -> DataFrame:
 def answers(calls: DataFrame, feed: DataFrame, start: date = FETCH_START) -> DataFrame:
     """The rows that the successful calls returned, `kept` if they have a date from `start`."""
     succeeded = calls.where("error_text IS NULL").select("symbol", "request_id")
-    rows = in_stored_terms(feed.drop("symbol").distinct().join(succeeded, "request_id"))
+    rows = in_stored_terms(join_lookup(feed.drop("symbol").distinct(), succeeded, "request_id"))
     return rows.withColumn("kept", F.expr(f"coalesce({Period(start).condition}, false)"))
 
 

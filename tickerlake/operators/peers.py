@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tickerlake.functions.moments import TIE_DECIMALS
 from tickerlake.operators.components import component_roots
 from tickerlake.operators.index import pair_with_index
+from tickerlake.operators.joins import join_lookup
 from tickerlake.operators.per_ticker import spread_groups
 from tickerlake.session import materialize
 
@@ -76,7 +77,7 @@ def _reduce_correlations(
 
     pools = vectors.groupBy("pool").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
     tiles = (
-        vectors.join(pools, "pool")
+        join_lookup(vectors, pools, "pool")
         .withColumn("block", F.expr("pmod(xxhash64(ticker), blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -151,15 +152,14 @@ def linked_groups(
     link_counts = tiles.groupBy("ticker").agg(F.sum("links").alias("links"))
     roots = component_roots(tiles.select("ticker", "hub")).toDF("ticker", "group_ticker")
     followers = roots.groupBy("group_ticker").agg(F.count("*").alias("followers"))
-    return (
+    grouped = (
         members.join(link_counts, "ticker", "left")
         .join(roots, "ticker", "left")
         .withColumn("group_ticker", F.coalesce("group_ticker", "ticker"))
-        .join(followers, "group_ticker", "left")
-        .selectExpr(
-            "ticker",
-            "coalesce(links, 0) AS link_count",
-            "group_ticker",
-            "coalesce(followers, 0) + 1 AS group_size",
-        )
+    )
+    return join_lookup(grouped, followers, "group_ticker", "left").selectExpr(
+        "ticker",
+        "coalesce(links, 0) AS link_count",
+        "group_ticker",
+        "coalesce(followers, 0) + 1 AS group_size",
     )

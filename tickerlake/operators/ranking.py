@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import join_lookup
 from tickerlake.session import materialize
 
 # Copies of one row are numbered in runs of this many, which are spread over the tasks.
@@ -44,7 +45,7 @@ def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a lower `value`, which must not be null."""
     rows = materialize(rows)
     ranks = _positions(rows, [value]).selectExpr(value, f"int(rows_before + 1) AS {name}")
-    return rows.join(ranks, value).select(*rows.columns, name)
+    return join_lookup(rows, ranks, value).select(*rows.columns, name)
 
 
 def top_tickers(rows: DataFrame, count: int, *order: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that maintain the list of symbols and their industries."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tickerlake.operators.industries import look_up_industries
 from tickerlake.operators.loading import next_id
 from tickerlake.sources.delimited import read_directory, write_lines
 from tickerlake.sources.inputs import read_history, read_input
+from tickerlake.sources.provider import Provider, fetch_profiles
 from tickerlake.sources.warehouse import Warehouse
 
 
@@ -32,7 +35,7 @@ def symbol_directory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_list_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the stored directory in symbol order, as the work list of a fetch."""
-    return directory.number_symbols(read_input(spark, data_dir, "symbols"))
+    return directory.number_symbols(read_input(spark, data_dir, "symbols")).orderBy("record_id")
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +47,21 @@ def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def industry_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each listed symbol's industry to the stored industries, and count its rows there."""
+def industry_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, provider: Provider | None = None
+) -> DataFrame:
+    """Append each listed symbol's industry to the stored industries, and count its rows there.
+
+    The profiles come from the `provider` if there is one, and else from the landed lookups.
+    """
     warehouse = Warehouse(spark, out_dir)
     table = warehouse.copy_of(data_dir, "industries")
     listed = directory.listed_symbols(warehouse.copy_of(data_dir, "symbols").read())
-    found = look_up_industries(listed, read_input(spark, data_dir, "company_profiles"))
+    if provider:
+        profiles = fetch_profiles(listed, provider, datetime.now())
+    else:
+        profiles = read_input(spark, data_dir, "company_profiles")
+    found = look_up_industries(listed, profiles)
     added = table.append(found.withColumn("append_id", F.lit(next_id(table.read(), "append_id"))))
     stored = table.read().groupBy("symbol").agg(F.count("*").alias("rows_stored"))
     return added.drop("append_id").join(stored, "symbol")

@@ -1,6 +1,7 @@
 """The whole routine in one job: update the stored tables, then analyze what they hold."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from tickerlake.operators.universe import eligible_tickers, keep_tickers
 from tickerlake.plans.directory import industry_load, symbol_directory_load
 from tickerlake.plans.forecasting import forest_price_forecast
 from tickerlake.plans.market import index_coefficients
+from tickerlake.reporting import report
 from tickerlake.session import materialize
 from tickerlake.settings import INDEX_TICKER, SECOND_VERSION, TESTING, TRAINING
 from tickerlake.sources.inputs import read_feed
+from tickerlake.sources.provider import Provider, fetch_prices
 from tickerlake.sources.warehouse import Warehouse
 
 
@@ -30,6 +33,15 @@ class Stages:
     forest: bool = False
 
 
+def _feed(warehouse: Warehouse, data_dir: str, provider: Provider | None) -> DataFrame:
+    if provider is None:
+        return read_feed(warehouse.spark, data_dir)
+    symbols = warehouse.copy_of(data_dir, "symbols").read()
+    requests, feed = fetch_prices(symbols, provider, datetime.now())
+    report("provider calls", requests.selectExpr("count(*) AS made", "count(error_text) AS failed"))
+    return feed
+
+
 def _store_trend_forecasts(history: DataFrame, tickers: DataFrame, out: Warehouse) -> DataFrame:
     """Append the tickers' straight-line forecasts, and return the lines."""
     past = known_closes(ordered_bars(history.where(TRAINING.condition)))
@@ -40,23 +52,28 @@ def _store_trend_forecasts(history: DataFrame, tickers: DataFrame, out: Warehous
 
 
 def refresh_and_analyze(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stages: Stages = Stages()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stages: Stages = Stages(),
+    provider: Provider | None = None,
 ) -> DataFrame:
     """Load new bars, then correlate and forecast the eligible tickers, storing each result.
 
     Returns one row per eligible ticker other than the index. Later stages work on whatever is
     stored, so any stage can be switched off; its column is then null, or 0 for `bars_added`.
+    Bars and profiles come from the `provider` if there is one, and else from the landed tables.
     """
     warehouse = Warehouse(spark, out_dir)
     if stages.directory:
         symbol_directory_load(spark, data_dir, warehouse.root)
     if stages.industries:
-        industry_load(spark, data_dir, warehouse.root)
+        industry_load(spark, data_dir, warehouse.root, provider)
 
     table = warehouse.copy_of(data_dir, "price_history")
     before = table.folders()
     if stages.load:
-        load_new_bars(table, read_feed(spark, data_dir))
+        load_new_bars(table, _feed(warehouse, data_dir, provider))
     history = table.read()
     eligible = materialize(eligible_tickers(history))
     added = table.added_since(before).groupBy("ticker").agg(F.count("*").alias("bars_added"))
