@@ -1,4 +1,4 @@
-"""A made-up market in which every ticker, name and corrupted value stands for an edge case."""
+"""A market made up for the tests: every ticker, name and corrupted value is an edge case."""
 
 from datetime import date, datetime, timedelta
 from math import inf, nan

@@ -11,7 +11,7 @@ import pytest
 
 from tests.compare import assert_same, run_sql
 from tests.rows import values
-from tickerlake.plans import common_sql, direction, forecasting, forecasting_sql, modeling_sql
+from tickerlake.plans import direction, direction_sql, forecasting, forecasting_sql, modeling_sql
 from tickerlake.sources.warehouse import Warehouse
 
 KEY = ["ticker", "bar_date"]
@@ -136,11 +136,10 @@ def test_pooled_forest_beats_the_base_rate(spark, market_dir, rolling_examples):
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_pooled_logistic_reaches_the_optimum_of_newtons_method(spark, request, data):
-    data_dir, sql = request.getfixturevalue(data), common_sql
-    closes = f"(SELECT * FROM {sql.CLOSES} WHERE close_price > 0 AND {sql.IN_MODELING_SET})"
-    terms = [f"{sql.rolling_ratio('close_price', p)} - 1, {sql.rolling_trend(p)}" for p in (2, 5)]
-    rows = table(data_dir, f"SELECT *, 1, {', '.join(terms)} FROM {sql.labeled(closes)}").dropna()
-    x, later = rows.iloc[:, -5:].to_numpy(float), (rows["bar_date"] >= TEST_START).to_numpy()
+    data_dir = request.getfixturevalue(data)
+    rows = table(data_dir, direction_sql.SHORT_PREDICTOR_EXAMPLES)
+    x = rows.drop(columns=[*KEY, "target"]).assign(intercept=1).to_numpy(float)
+    later = (rows["bar_date"] >= TEST_START).to_numpy()
     past, y, weights = x[~later], rows["target"].to_numpy()[~later], np.zeros(5)
     for _ in range(25):
         p = 1 / (1 + np.exp(-past @ weights))
@@ -189,11 +188,8 @@ def test_index_price_forest(spark, market_dir, rolling_examples):
 
 def test_model_comparison_scores_what_the_two_forecast_jobs_predict(spark, awkward_dir):
     scores = forecasting.price_model_comparison(spark, awkward_dir).cache()
-    lines = f"""SELECT ticker, test_bars AS n, mse, r2
-                FROM ({forecasting_sql.LINEAR_TREND_EVALUATION})
-                WHERE ticker IN {common_sql.ELIGIBLE}"""
     linear = scores.where("model_name = 'Linear Regression'").select("ticker", "n", "mse", "r2")
-    assert_same(linear, run_sql(awkward_dir, lines))
+    assert_same(linear, run_sql(awkward_dir, forecasting_sql.ELIGIBLE_TREND_ERRORS))
     errors = forecasting.forest_price_forecast(spark, awkward_dir).selectExpr(
         "ticker", "pow(close_price - predicted_price, 2) AS error"
     )

@@ -36,6 +36,7 @@ def test_csv_keeps_every_text_and_digit(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_directory_file_keeps_na_and_drops_its_header_and_footer(spark, tmp_path, line_end):
+    # The entries, broken ones included, are made up for the test.
     lines = [
         "Symbol|Security Name|Tier|Test|Lot|Fund",
         'NA|"Half quoted |A|N|100|N',

@@ -8,10 +8,10 @@ import pytest
 from tests.compare import run_sql
 from tests.rows import CLOSES, apart, frame, series, values
 from tickerlake.operators import index, ranking, trends
-from tickerlake.plans.common_sql import CLOSES as CLOSES_SQL
-from tickerlake.plans.common_sql import INDUSTRIES
 from tickerlake.plans.history import approx_active_tickers
+from tickerlake.plans.history_sql import EXACT_SIZES_BY_YEAR
 from tickerlake.plans.market import approx_return_quantiles
+from tickerlake.plans.market_sql import RETURNS_BY_INDUSTRY_AND_YEAR
 from tickerlake.session import setting
 
 PANEL_DAYS = [date(2023, 9, d) for d in (26, 27, 28, 29)] + [date(2023, 10, d) for d in (2, 3)]
@@ -85,13 +85,7 @@ def test_ties_share_a_rank_across_slices(spark, many_slices):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_size_estimates_are_within_five_percent(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    exact = run_sql(
-        data_dir,
-        """SELECT coalesce(y::VARCHAR, 'total'), count(*), count(DISTINCT ticker),
-                  count(DISTINCT (ticker, bar_date))
-           FROM (SELECT *, year(bar_date) AS y FROM price_history)
-           GROUP BY ROLLUP (y) HAVING count(*) > 0 ORDER BY 1""",
-    )
+    exact = run_sql(data_dir, EXACT_SIZES_BY_YEAR)
     assert values(approx_active_tickers(spark, data_dir)) == [
         (year, rows, pytest.approx(tickers, rel=0.05), pytest.approx(bars, rel=0.05))
         for year, rows, tickers, bars in zip(*exact.to_pydict().values())
@@ -101,14 +95,7 @@ def test_size_estimates_are_within_five_percent(spark, request, data):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_return_quantiles_are_within_their_rank_error(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    exact = run_sql(
-        data_dir,
-        f"""SELECT coalesce(industry, 'N/A') AS industry, year(bar_date) AS y, list(move) AS moves
-            FROM (SELECT *, close_price / lag(close_price) OVER (
-                      PARTITION BY ticker ORDER BY bar_date) - 1 AS move
-                  FROM {CLOSES_SQL} WHERE close_price > 0)
-            LEFT JOIN {INDUSTRIES} USING (ticker) WHERE move IS NOT NULL GROUP BY 1, 2""",
-    )
+    exact = run_sql(data_dir, RETURNS_BY_INDUSTRY_AND_YEAR)
     moves = {(row["industry"], row["y"]): np.array(row["moves"]) for row in exact.to_pylist()}
     estimates = approx_return_quantiles(spark, data_dir).collect()
     assert sorted((row.industry, row.bar_year) for row in estimates) == sorted(moves)

@@ -1,6 +1,13 @@
-"""What the two direction baselines return, in DuckDB SQL."""
+"""What the direction baselines return and the logistic model learns from, in DuckDB SQL."""
 
-from tickerlake.plans.common_sql import BARS, labeled, rolling_trend
+from tickerlake.plans.common_sql import (
+    BARS,
+    CLOSES,
+    IN_MODELING_SET,
+    labeled,
+    rolling_ratio,
+    rolling_trend,
+)
 from tickerlake.plans.modeling_sql import HOLDOUT_SPLIT, WALK_FORWARD_FOLDS
 
 MAJORITY_BASELINE_BACKTEST = f"""
@@ -21,3 +28,11 @@ FROM (SELECT *, {rolling_trend(5)} AS trend FROM {labeled(BARS)})
 WHERE trend IS NOT NULL AND close_price IS NOT NULL AND next_close IS NOT NULL
 GROUP BY ticker
 """
+
+SHORT_PREDICTOR_EXAMPLES = f"""
+SELECT ticker, bar_date, target,
+       {rolling_ratio("close_price", 2)} AS close_ratio_2, {rolling_trend(2)} AS trend_2,
+       {rolling_ratio("close_price", 5)} AS close_ratio_5, {rolling_trend(5)} AS trend_5
+FROM {labeled(f"{CLOSES} WHERE close_price > 0 AND {IN_MODELING_SET}")}
+QUALIFY trend_5 IS NOT NULL AND next_close IS NOT NULL
+"""

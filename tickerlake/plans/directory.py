@@ -17,7 +17,11 @@ from tickerlake.sources.warehouse import Warehouse
 def symbol_directory_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Save the newest directory download as text, and replace the stored symbols from it."""
+    """Save the newest directory download as text, and replace the stored symbols from it.
+
+    Every well-formed line becomes a row, repeats included, and no old row survives. If the download
+    can't be read, the old table stays.
+    """
     warehouse = Warehouse(spark, out_dir)
     table = warehouse.copy_of(data_dir, "symbols")
     lines = directory.newest_download(read_input(spark, data_dir, "symbol_file_lines"))
@@ -27,19 +31,28 @@ def symbol_directory_load(
 
 
 def symbol_directory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview which symbols the newest download would add, remove or rename."""
+    """Preview which symbols the newest download would add, remove or rename.
+
+    A load replaces the whole directory, so this is the chance to notice a truncated download.
+    """
     lines = directory.newest_download(read_input(spark, data_dir, "symbol_file_lines"))
     stored = read_input(spark, data_dir, "symbols")
     return directory.directory_changes(stored, directory.parse_directory(lines))
 
 
 def symbol_list_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the stored directory in symbol order, as the work list of a fetch."""
+    """Number the stored directory in symbol order, as the work list of a fetch.
+
+    Repeated symbols stay, ordered by their other fields, so the numbers never depend on row order.
+    """
     return directory.number_symbols(read_input(spark, data_dir, "symbols")).orderBy("record_id")
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every known code whether it is listed, has prices and has an industry."""
+    """Show for every known code whether it is listed, has prices and has an industry.
+
+    The three tables are loaded separately, so any code may be missing from any of them.
+    """
     return directory.coverage(
         read_input(spark, data_dir, "symbols"),
         read_history(spark, data_dir),

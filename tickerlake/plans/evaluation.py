@@ -37,7 +37,10 @@ def _judged_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each stored forecast beside the actual close, for a chart."""
+    """Put each stored forecast beside the actual close, for a chart.
+
+    Only each model's latest run for a day counts, and forecasts for days without a close drop out.
+    """
     return forecasts.beside_actuals(*_forecasts_and_closes(spark, data_dir))
 
 
@@ -47,26 +50,40 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_accuracy_goal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per ticker and model whether the stored forecasts are 70% accurate."""
+    """Check per ticker and model whether the stored forecasts are 70% accurate.
+
+    Accuracy is one minus the mean absolute error relative to the close.
+    """
     return forecasts.accuracies(actual_vs_forecast(spark, data_dir))
 
 
 def best_model_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each ticker's best stored price model, judged on the days that all of them cover."""
+    """Pick each ticker's best stored price model, judged on the days that all of them cover.
+
+    Using the same days keeps a model from winning by skipping hard ones. Ties go by name and
+    version.
+    """
     return forecasts.best_models(*_forecasts_and_closes(spark, data_dir))
 
 
 def forecast_table_cleanup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace the appended forecasts by one row per ticker, day and model, with the model named."""
+    """Replace the appended forecasts by one row per ticker, day and model, with the model named.
+
+    The latest run wins. If its price isn't a finite number the forecast is gone: an older run never
+    stands in.
+    """
     table = Warehouse(spark, out_dir).copy_of(data_dir, "past_forecasts")
     stored = table.replace(forecasts.current_forecasts(table.read()))
     return stored.select(*BAR_KEY, *MODEL_KEY, "predicted_price", "run_id")
 
 
 def model_outputs_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack all stored price forecasts and direction scores into one table for reporting."""
+    """Stack all stored price forecasts and direction scores into one table for reporting.
+
+    Repeats and reruns all stay. Columns that a table lacks are null in its rows.
+    """
     tables = {"price": "past_forecasts", "direction": "direction_scores"}
     outputs = {kind: read_input(spark, data_dir, name) for kind, name in tables.items()}
     details = ["model_version", "model_name", "predicted_price", "prob_up", "run_id"]
@@ -74,7 +91,11 @@ def model_outputs_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signals_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the stored probabilities into buy signals and put them beside the labeled bars."""
+    """Turn the stored probabilities into buy signals and put them beside the labeled bars.
+
+    A signal is a probability of 0.6 or more. Bars that a version skipped between its first and last
+    score appear with nulls.
+    """
     return signals.scores_beside_bars(*_scores_and_labels(spark, data_dir))
 
 
@@ -91,7 +112,11 @@ def target_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per ticker and version how many predicted rises came true."""
+    """Measure per ticker and version how many predicted rises came true.
+
+    Only days whose close and next close are known are judged. Precision is 0 if no rise was
+    predicted.
+    """
     card = signals.scorecard(_judged_signals(spark, data_dir), "ticker", "model_version")
     return card.select("ticker", "model_version", "n", "true_up", "false_up", "up_precision")
 
@@ -104,5 +129,8 @@ def signal_accuracy_goal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each version's signals, precision and recall change with the probability cutoff."""
+    """Show how each version's signals, precision and recall change with the probability cutoff.
+
+    Cutoffs run from 5% to 95%, to put the choice of 60% in perspective.
+    """
     return signals.sweep_cutoffs(_judged_signals(spark, data_dir))

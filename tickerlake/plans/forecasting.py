@@ -70,7 +70,11 @@ def _store_outcomes(outcomes: DataFrame, warehouse: Warehouse) -> DataFrame:
 def linear_forecast_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fit each eligible ticker's trend to nine months of 2023 and store it for the later bars."""
+    """Fit each eligible ticker's trend to nine months of 2023 and store it for the later bars.
+
+    The trend is the least-squares line of close on calendar days: deliberately simple, as the
+    yardstick for other models. Rows go to the table `predicted_prices`.
+    """
     rows = _trend_forecasts(read_history(spark, data_dir), {SECOND_VERSION: TRAINING}, TESTING)
     return Warehouse(spark, out_dir).table("predicted_prices").append(rows)
 
@@ -78,20 +82,29 @@ def linear_forecast_job(
 def linear_forecast_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Forecast each eligible ticker's 2024 from a long and from a short past, and store both."""
+    """Forecast each eligible ticker's 2024 from a long and from a short past, and store both.
+
+    Version 1.1.1 draws its line through 2010 to 2023, and version 1.1.2 through 2023 alone.
+    """
     rows = _trend_forecasts(read_history(spark, data_dir), TREND_VERSIONS, FORECAST_YEAR)
     stored = Warehouse(spark, out_dir).table("predicted_prices").append(rows)
     return stored.select(*BAR_KEY, "model_version", "predicted_price", "model_name")
 
 
 def linear_trend_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every ticker's fitted trend with its out-of-sample error and R squared."""
+    """Give every ticker's fitted trend with its out-of-sample error and R squared.
+
+    R squared is negative where the line does worse than the mean of the test closes.
+    """
     history = read_history(spark, data_dir).where(TRAINING.onward.condition)
     return trends.evaluate_trends(known_closes(ordered_bars(history)))
 
 
 def training_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each eligible ticker whether the long or the short past predicts 2024 better."""
+    """Say for each eligible ticker whether the long or the short past predicts 2024 better.
+
+    The lower mean squared error wins, and a tie goes to the long past.
+    """
     long, short = TREND_VERSIONS[FIRST_VERSION], TREND_VERSIONS[SECOND_VERSION]
     bars = modeling_set(read_history(spark, data_dir), Period(long.start, FORECAST_YEAR.end))
     errors = trends.compare_trends(known_closes(bars), long, short, FORECAST_YEAR)
@@ -122,7 +135,10 @@ def per_ticker_fit_with_failures(
     model: TickerModel = strict_slope,
     schema: str = "slope double",
 ) -> DataFrame:
-    """Run a caller's model on every ticker's training bars, with an error row for each failure."""
+    """Run a caller's model on every ticker's training bars, with an error row for each failure.
+
+    `model` maps one ticker's bars, in date order, to a table with the columns of `schema`.
+    """
     history = read_history(spark, data_dir)
     bars = current_bars(history.where(TRAINING.condition)).select(*BAR_KEY, *PRICES_AND_VOLUME)
     fits = apply_per_ticker(bars, model, schema, tickers=history)
@@ -132,7 +148,12 @@ def per_ticker_fit_with_failures(
 def forest_price_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Regressor = PRICE_FOREST
 ) -> DataFrame:
-    """Fit a forest per eligible ticker to nine months of 2023 and store its later closes."""
+    """Fit a forest per eligible ticker to nine months of 2023 and store its later closes.
+
+    The forest learns the close from the same day's other prices, volume and date, and can't predict
+    outside the range of its training closes. Rows go to the table `predicted_prices`, and tickers
+    that can't be fitted to `failed_fits`.
+    """
     outcomes = _forest_outcomes(read_history(spark, data_dir), model)
     return _store_outcomes(outcomes, Warehouse(spark, out_dir))
 
@@ -172,7 +193,11 @@ def _arima_forecast(bars: pd.DataFrame) -> pd.DataFrame:
 def arima_price_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Forecast each eligible ticker's 2024 from the end of 2023 with ARIMA, with 95% intervals."""
+    """Forecast each eligible ticker's 2024 from the end of 2023 with ARIMA, with 95% intervals.
+
+    Each ticker gets the order that suits its closes since 2012, and no close of 2024 is seen. Rows
+    go to the table `predicted_prices`, and tickers that can't be fitted to `failed_fits`.
+    """
     bars = modeling_set(read_history(spark, data_dir), Period(MODELING.start, FORECAST_YEAR.end))
     schema = (
         "bar_date date, close_price double, predicted_price double, "

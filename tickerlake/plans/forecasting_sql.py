@@ -36,6 +36,11 @@ LEFT JOIN (SELECT * FROM {CLOSES} WHERE bar_date >= '2023-10-01') USING (ticker)
 GROUP BY ticker, train_bars, slope, intercept
 """
 
+ELIGIBLE_TREND_ERRORS = f"""
+SELECT ticker, test_bars AS n, mse, r2 FROM ({LINEAR_TREND_EVALUATION})
+WHERE test_bars > 0 AND ticker IN {ELIGIBLE}
+"""
+
 TRAINING_WINDOW_COMPARISON = f"""
 SELECT ticker, count(*) AS test_bars, {_mse("l")} AS mse_long, {_mse("s")} AS mse_short,
        CASE WHEN mse_short < mse_long THEN '1.1.2' ELSE '1.1.1' END AS better_version

@@ -62,3 +62,11 @@ SELECT ticker, year(bar_date)::INT AS bar_year, count(*) AS row_count,
        max({finite("close_price")}) AS max_close, max(volume) AS max_volume
 FROM price_history GROUP BY ticker, bar_year
 """
+
+# The exact numbers that `approx_active_tickers` estimates.
+EXACT_SIZES_BY_YEAR = """
+SELECT coalesce(y::VARCHAR, 'total') AS load_year, count(*) AS row_count,
+       count(DISTINCT ticker) AS tickers, count(DISTINCT (ticker, bar_date)) AS bars
+FROM (SELECT *, year(bar_date) AS y FROM price_history)
+GROUP BY ROLLUP (y) HAVING count(*) > 0 ORDER BY load_year
+"""

@@ -18,7 +18,11 @@ from tickerlake.sources.warehouse import Warehouse
 def price_fetch_capture(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the provider's latest answer for each listed symbol, and report how each one went."""
+    """Land the provider's latest answer for each listed symbol, and report how each one went.
+
+    Rows with a real date from 1990 on go to the table `landing`. A symbol that was never asked for,
+    or whose latest call failed, is an error and lands nothing; an older answer never stands in.
+    """
     warehouse = Warehouse(spark, out_dir)
     listed = listed_symbols(read_input(spark, data_dir, "symbols"))
     calls = materialize(feed.last_requests(listed, read_input(spark, data_dir, "price_requests")))
@@ -30,7 +34,11 @@ def price_fetch_capture(
 
 
 def feed_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sort the feed into an accepted and a quarantine table, and list the quarantined rows."""
+    """Sort the feed into an accepted and a quarantine table, and list the quarantined rows.
+
+    A row is rejected for its first fault: a bad date, a close that isn't a positive number, a high
+    below the low, or a negative volume. A row that was delivered twice counts once.
+    """
     warehouse = Warehouse(spark, out_dir)
     judged = materialize(feed.with_rejection_reason(read_feed(spark, data_dir)))
     warehouse.table("accepted_feed").replace(judged.where("reason IS NULL"))
@@ -46,7 +54,10 @@ def feed_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history_full_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Create the price table from the feed, load again to confirm it is complete, and return it."""
+    """Create the price table from the feed, load again to confirm it is complete, and return it.
+
+    Where the feed has a day more than once, its newest row wins.
+    """
     table = Warehouse(spark, out_dir).table("price_history")
     loading.load_and_confirm(table, read_feed(spark, data_dir), loading.load_new_bars)
     return table.read().select(*BAR_KEY, *BAR_VALUES)
@@ -55,7 +66,11 @@ def price_history_full_load(
 def price_history_incremental_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append the feed bars after each ticker's latest stored date, and return the rows gained."""
+    """Append the feed bars after each ticker's latest stored date, and return the rows gained.
+
+    Stored rows are never touched, so holes and restatements are left to the backfill and the
+    upsert. The load is run a second time, which must find nothing.
+    """
     table = Warehouse(spark, out_dir).copy_of(data_dir, "price_history")
     before = table.folders()
     loading.load_and_confirm(table, read_feed(spark, data_dir), loading.load_new_bars)
@@ -65,7 +80,11 @@ def price_history_incremental_load(
 def price_history_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fill the history's holes with feed bars of any age, and count each ticker's dates."""
+    """Fill the history's holes with feed bars of any age, and count each ticker's dates.
+
+    A stored day is kept even if its prices are null. Added days count as backfilled if they precede
+    the ticker's formerly latest date, and else as appended.
+    """
     table = Warehouse(spark, out_dir).copy_of(data_dir, "price_history")
     folders, before = table.folders(), count_days(table.read())
     loading.load_and_confirm(table, read_feed(spark, data_dir), loading.load_missing_bars)
@@ -85,7 +104,11 @@ def price_history_backfill(
 def price_history_load_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the feed fetch by fetch, stopping halfway and restarting, and return the rows gained."""
+    """Load the feed fetch by fetch, stopping halfway and restarting, and return the rows gained.
+
+    This rehearses catching up after an outage. Each row names the day of fetching that added it,
+    and the result is that of an unbroken run.
+    """
     warehouse, rows = Warehouse(spark, out_dir), read_feed(spark, data_dir)
     table = warehouse.copy_of(data_dir, "price_history")
     before, days = table.folders(), loading.fetch_dates(rows)
@@ -98,7 +121,11 @@ def price_history_load_restart(
 def price_history_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge new and restated feed bars into a table of bars, and mark what happened to each."""
+    """Merge new and restated feed bars into a table of bars, and mark what happened to each.
+
+    The table `bars` starts out as the history's bars. A feed bar replaces a stored one whole, nulls
+    included. Every bar is returned, as inserted, updated or unchanged.
+    """
     table = Warehouse(spark, out_dir).table("bars", by_year=True)
     if not table.exists():
         table.replace(current_bars(read_history(spark, data_dir)))
@@ -110,7 +137,11 @@ def price_history_upsert(
 def label_refresh_after_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Label the feed's new bars, relabel the bars that were last, and store both in the labels."""
+    """Label the feed's new bars, relabel the bars that were last, and store both in the labels.
+
+    The table `labels` is built from the history once and then only extended, which gives the same
+    rows as labeling everything again. The rows merged are returned.
+    """
     table = Warehouse(spark, out_dir).table("labels", by_year=True)
     if not table.exists():
         table.replace(with_labels(ordered_bars(read_history(spark, data_dir))))

@@ -41,14 +41,22 @@ def index_coefficients(history: DataFrame, tickers: DataFrame) -> DataFrame:
 def index_correlation_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Correlate each eligible ticker's closes with the index and append the coefficients."""
+    """Correlate each eligible ticker's closes with the index and append the coefficients.
+
+    This is the default analysis: Pearson's correlation over the dates since 2012 that both share,
+    null if either side never moves. Rows go to the table `coefficients`.
+    """
     history = read_history(spark, data_dir)
     coefficients = index_coefficients(history, eligible_tickers(history))
     return Warehouse(spark, out_dir).table("coefficients").append(coefficients)
 
 
 def industry_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which industries' eligible tickers correlate highly and significantly with the index."""
+    """Show which industries' eligible tickers correlate highly and significantly with the index.
+
+    A ticker is significant if the t statistic of its correlation exceeds 1.96. Tickers without a
+    known industry form the group N/A.
+    """
     history = read_history(spark, data_dir)
     return industries.correlation_by_industry(
         index_coefficients(history, eligible_tickers(history)),
@@ -62,7 +70,11 @@ def yearly_correlation_significance(spark: SparkSession, data_dir: str) -> DataF
 
 
 def top_sustained_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten eligible tickers whose worst yearly correlation with the index is highest."""
+    """Find the ten eligible tickers whose worst yearly correlation with the index is highest.
+
+    Two rising prices correlate over a decade almost by default, so the worst year is the sterner
+    test. Years with fewer than 20 shared dates don't count.
+    """
     history = read_history(spark, data_dir)
     yearly = index.yearly_correlations(_pairs(history.where(MODELING.condition)))
     return index.most_sustained(keep_tickers(yearly, eligible_tickers(history)))
@@ -75,7 +87,10 @@ def index_aligned_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every ticker's beta and the correlation of its returns with the index's."""
+    """Measure every ticker's beta and the correlation of its returns with the index's.
+
+    Beta is how far the ticker tends to move when the index moves by one. A flat ticker has beta 0.
+    """
     return index.betas(index_aligned_returns(spark, data_dir))
 
 
@@ -85,7 +100,11 @@ def rolling_index_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the eligible tickers from the calmest to the most volatile."""
+    """Rank the eligible tickers from the calmest to the most volatile.
+
+    The rank follows the standard deviation of daily returns, and ties share it. The variation of
+    the close about its mean is given beside it.
+    """
     return stability(positive_closes(modeling_set(read_history(spark, data_dir))))
 
 
@@ -96,18 +115,28 @@ def industry_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the 1% tails of daily returns per industry and year."""
+    """Estimate the median and the 1% tails of daily returns per industry and year.
+
+    Quantiles aren't thrown by the odd bad price, as a standard deviation is.
+    """
     returns = with_returns(positive_closes(ordered_bars(read_history(spark, data_dir))))
     return industries.return_quantiles(returns, read_input(spark, data_dir, "industries"))
 
 
 def industry_peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each ticker the five of its industry whose 2023 returns were most like its own."""
+    """Find for each ticker the five of its industry whose 2023 returns were most like its own.
+
+    Only tickers with a close on every trading day of the year and a known industry take part.
+    """
     vectors = _return_vectors(spark, data_dir)
     classed = industries.with_industry(vectors, read_input(spark, data_dir, "industries"))
     return peers.closest_peers(classed.where(F.col("industry") != UNKNOWN_INDUSTRY), "industry")
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the tickers that moved together in 2023, whatever their industry."""
+    """Group the tickers that moved together in 2023, whatever their industry.
+
+    Two tickers with complete years are linked if their returns correlate by 0.75 or more. A group
+    is all that chains of links connect, and is named after its smallest ticker.
+    """
     return peers.linked_groups(_return_vectors(spark, data_dir))

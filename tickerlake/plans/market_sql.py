@@ -94,6 +94,12 @@ FROM moves m LEFT JOIN {INDUSTRIES} USING (ticker)
 WHERE ticker <> 'QQQ' GROUP BY 1, bar_date
 """
 
+# The returns whose quantiles `approx_return_quantiles` estimates.
+RETURNS_BY_INDUSTRY_AND_YEAR = f"""
+SELECT coalesce(industry, 'N/A') AS industry, year(bar_date) AS y, list(move) AS moves
+FROM {_returns()} LEFT JOIN {INDUSTRIES} USING (ticker) WHERE move IS NOT NULL GROUP BY 1, 2
+"""
+
 _MEMBERS = f"""
 trading AS (
     SELECT bar_date FROM {CLOSES} WHERE ticker = 'QQQ' AND close_price > 0 AND year(bar_date) = 2023

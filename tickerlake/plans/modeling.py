@@ -27,7 +27,11 @@ def ticker_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_set_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the modeling set, the bars of eligible tickers from 2012, and log its size by year."""
+    """Build the modeling set, the bars of eligible tickers from 2012, and log its size by year.
+
+    Bars of 2010 and 2011 count toward eligibility but aren't modeled. The index must qualify like
+    any ticker.
+    """
     history = read_history(spark, data_dir)
     report("modeling set", universe.modeling_bars_by_year(history))
     return universe.modeling_set(history)
@@ -39,7 +43,11 @@ def yearly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_set_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the modeling set with company names as CSV files, and return them as read back."""
+    """Export the modeling set with company names as CSV files, and return them as read back.
+
+    The files go to a new folder under `exports`. Of several names for a ticker, the smallest is
+    used.
+    """
     folder = Warehouse(spark, out_dir).new_folder("exports")
     named = with_security_name(_bars(spark, data_dir), read_input(spark, data_dir, "symbols"))
     write_csv(named.select(*BAR_KEY, "security_name", *PRICES_AND_VOLUME), folder)
@@ -57,36 +65,56 @@ def first_tickers_close_series(spark: SparkSession, data_dir: str, count: int =
 
 
 def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every bar of the modeling set with the next close and whether it is higher."""
+    """Label every bar of the modeling set with the next close and whether it is higher.
+
+    Ties, missing closes and each ticker's last bar get target 0. Models drop the bars whose next
+    close is unknown before they train.
+    """
     return features.with_labels(_bars(spark, data_dir))
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give moving averages of close and volume over 2, 5, 60 and 250 bars, for all tickers."""
+    """Give moving averages of close and volume over 2, 5, 60 and 250 bars, for all tickers.
+
+    A mean is null until there are that many bars, and while any of them lacks the value.
+    """
     bars = ordered_bars(read_history(spark, data_dir)).select(*BAR_KEY, "close_price", "volume")
     return features.with_rolling_means(bars).drop("close_price", "volume")
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the twelve rolling predictors of the labeled modeling set, keeping complete rows."""
+    """Build the twelve rolling predictors of the labeled modeling set, keeping complete rows.
+
+    For each of 2, 5, 60 and 250 bars: close and volume over their means, and the number of rises. A
+    ticker therefore loses its first 250 bars and its last.
+    """
     examples = features.rolling_examples(_bars(spark, data_dir))
     predictors = features.predictor_names()
     return examples.select(*BAR_KEY, "close_price", "next_close", "target", *predictors)
 
 
 def date_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all tickers' bars at the end of the training period and add the date features."""
+    """Split all tickers' bars at the end of the training period and add the date features.
+
+    Training runs from January to September 2023; earlier bars are left out.
+    """
     history = read_history(spark, data_dir).where(TRAINING.onward.condition)
     bars = ordered_bars(history).select(*BAR_KEY, "close_price")
     return splits.with_days_since_start(features.with_calendar_parts(splits.split_by_date(bars)))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark each eligible ticker's last 200 labeled bars as test rows and the rest as training."""
+    """Mark each eligible ticker's last 200 labeled bars as test rows and the rest as training.
+
+    Splitting by date rather than at random keeps the future out of the training rows.
+    """
     examples = features.price_examples(_bars(spark, data_dir))
     return splits.split_holdout(examples.select(*BAR_KEY, "target"))
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each eligible ticker's backtest folds: a growing past and the next 250 bars."""
+    """Lay out each eligible ticker's backtest folds: a growing past and the next 250 bars.
+
+    The first fold trains on 2,500 complete bars, so a ticker with no more than that has no fold.
+    """
     return splits.fold_layout(features.price_examples(_bars(spark, data_dir)))

@@ -17,12 +17,14 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._conf).makeQualified(location).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it doesn't exist."""
-        location = self._path(folder)
-        if not self._system.exists(location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(location))
+        """The sorted names in a folder."""
+        entries = self._system.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""

@@ -8,7 +8,9 @@ when read. Superseded folders are never deleted here. Each table has one writer
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +50,13 @@ class ParquetTable:
 
     def version(self) -> int:
         """The number of writes that have finished."""
-        names = self._files.names(f"{self.path}/_versions")
-        return max((int(name) for name in names if name.isdigit()), default=0)
+
+        def unused(number: int) -> bool:
+            return not self._files.exists(self._list_path(number))
+
+        # Lists are numbered without gaps, so a few probes find the last among thousands.
+        bound = next(2**power for power in count() if unused(2**power))
+        return bisect_left(range(1, bound), True, key=unused)
 
     def exists(self) -> bool:
         """Whether any write has finished, even one without rows."""
@@ -58,8 +65,7 @@ class ParquetTable:
     def folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now."""
         version = self.version()
-        listing = self._files.read_text(f"{self.path}/_versions/{version}") if version else ""
-        return listing.splitlines()
+        return self._files.read_text(self._list_path(version)).splitlines() if version else []
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The current rows, or only those of some years. An absent table has no rows."""
@@ -110,6 +116,9 @@ class ParquetTable:
         merged = self._write(untouched.unionByName(winners))
         self._publish([folder for folder in stored + incoming if folder not in old + new] + merged)
 
+    def _list_path(self, name: int | str) -> str:
+        return f"{self.path}/_versions/{name}"
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -128,9 +137,9 @@ class ParquetTable:
         return [path for path in written if _year(path) is not None]
 
     def _publish(self, folders: list[str]) -> None:
-        draft = f"{self.path}/_versions/draft-{uuid.uuid4().hex}"
+        draft = self._list_path(f"draft-{uuid.uuid4().hex}")
         self._files.write_text(draft, "\n".join(folders))
-        self._files.move(draft, f"{self.path}/_versions/{self.version() + 1}")
+        self._files.move(draft, self._list_path(self.version() + 1))
 
 
 class Warehouse:

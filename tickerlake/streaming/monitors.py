@@ -6,6 +6,7 @@ statistics are kept per calendar period, and a batch recomputes only the periods
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.functions.moments import correlation, moments, pooled
 from tickerlake.operators.bars import newest
@@ -16,7 +17,7 @@ from tickerlake.session import setting, stage
 from tickerlake.settings import INDEX_TICKER
 from tickerlake.sources.warehouse import Warehouse
 from tickerlake.streaming.changelog import Changelog
-from tickerlake.streaming.runner import StreamJob, drain
+from tickerlake.streaming.runner import StreamJob
 
 _TICKER_YEAR = ["ticker", "bar_year"]
 _HOUR = ["request_date", "request_hour"]
@@ -98,7 +99,7 @@ class LiveFetchFailures(StreamJob):
         super().__init__(warehouse, "fetch_failures", source="price_requests")
         self.counts = Changelog(warehouse.table("live_calls"), [*_HOUR, "failed_symbol"])
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def start(self, stream: DataFrame) -> StreamingQuery:
         calls = stream.selectExpr(
             "date(requested_at) AS request_date",
             "hour(requested_at) AS request_hour",
@@ -107,7 +108,7 @@ class LiveFetchFailures(StreamJob):
         # Every partition of state writes files for every batch, so keep one per core.
         spark = stream.sparkSession
         with setting(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism):
-            drain(calls.groupBy(*calls.columns).count(), self.update, self.checkpoint, "update")
+            return super().start(calls.groupBy(*calls.columns).count())
 
     def update(self, batch: DataFrame) -> None:
         self.counts.add(batch)
