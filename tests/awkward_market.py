@@ -9,6 +9,7 @@ import pandas as pd
 from tests.rows import fed, stored
 
 DAYS = [stamp.date() for stamp in pd.bdate_range("2009-12-01", "2024-03-28")]
+FAR_DAYS = [date(1, 1, 1), date(9999, 12, 31)]
 LAST_ACTIVE = DAYS.index(date(2024, 1, 10))
 
 # Codes that differ only in case or padding, look like nulls or numbers, or sort differently in
@@ -112,6 +113,7 @@ def _feed(random: Random) -> tuple[list[tuple], list[tuple]]:
     time = datetime(2024, 4, 3)
     feed.append((-1, 1, "NA", "2024-04-15", 1.0, 1.0, 2.0, 1.5, -1, None, nan, inf, time))
     feed.append((-2, 1, "NA", "2024-04-16", 1.0, nan, 2.0, 1.5, -1, None, None, None, time))
+    feed += [fed(-3 - i, "NA", d, 5.0, time) for i, d in enumerate(FAR_DAYS)]
     return requests, feed + feed[::7]
 
 
@@ -126,6 +128,7 @@ def _model_outputs(random: Random) -> tuple[list[tuple], list[tuple]]:
                 forecasts.append((ticker, d, price, version, name, run_id))
                 chance = random.choice([None, nan, 0.6, 0.35, random.randrange(201) / 200])
                 scores.append((ticker, d, chance, version, run_id))
+    forecasts += [("NA", d, 4.0, "1", None, 0) for d in FAR_DAYS]
     # Two models that always agree, so that the best model is a tie.
     forecasts += [("TWIN1", d, 50.1, "1", name, i) for i, name in enumerate("ba") for d in days]
     return forecasts + forecasts[::9], scores + scores[::9]

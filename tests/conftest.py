@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,11 +13,12 @@ _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePar
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # A zone 14 hours off UTC exposes any date that passes through a time zone.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         # Hundreds of tiny queries never earn back the work of the optimizing compiler.
         "spark.driver.extraJavaOptions": _QUICK_JVM,
@@ -49,3 +51,23 @@ def planted_dir(spark, tmp_path_factory):
 def empty_dir(spark, tmp_path_factory):
     """Every input table, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result for each `job` and `data` of the module's tests that use this fixture.
+
+    They are computed a few at a time, because small jobs leave most cores idle.
+    """
+
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
+
+    cases = [
+        (item.callspec.params["job"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(job, data): pool.submit(run, job, request.getfixturevalue(data)) for job, data in cases}
+    pool.shutdown(cancel_futures=True)

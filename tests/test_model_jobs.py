@@ -219,27 +219,30 @@ def test_strict_slopes_match_sql_and_failures_say_why(spark, request, data):
     assert all(bool(fit["error_text"]) == (fit["status"] == "error") for fit in fits.to_pylist())
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        forecasting.forest_price_forecast,
-        forecasting.forest_index_rolling_forecast,
-        forecasting.price_model_comparison,
-        forecasting.arima_price_forecast,
-        direction.direction_holdout_classifier,
-        direction.direction_confident_classifier,
-        direction.direction_backtest,
-        direction.direction_backtest_rolling,
-        direction.direction_backtest_index_short_steps,
-        direction.next_day_signals,
-        direction.pooled_direction_forest,
-        direction.pooled_direction_logistic,
-    ],
-)
-def test_model_job_gives_complete_rows_on_odd_tables_and_none_on_empty_ones(
-    spark, awkward_dir, empty_dir, job
-):
-    rows, nothing = job(spark, awkward_dir).toPandas(), job(spark, empty_dir).toPandas()
+PRICE = "bar_date close_price predicted_price"
+TAGS = "model_version model_name"
+SIGNAL = "target prob_up prediction"
+COLUMNS = {
+    forecasting.forest_price_forecast: f"ticker {PRICE} {TAGS}",
+    forecasting.forest_index_rolling_forecast: PRICE,
+    forecasting.price_model_comparison: "ticker model_name model_version n mse r2",
+    forecasting.arima_price_forecast: f"ticker {PRICE} lower_95 upper_95 arima_order {TAGS}",
+    direction.direction_holdout_classifier: f"bar_date {SIGNAL}",
+    direction.direction_confident_classifier: f"bar_date {SIGNAL}",
+    direction.direction_backtest: f"ticker bar_date fold {SIGNAL} model_version",
+    direction.direction_backtest_rolling: f"ticker bar_date fold {SIGNAL} model_version",
+    direction.direction_backtest_index_short_steps: f"bar_date fold {SIGNAL}",
+    direction.next_day_signals: "ticker bar_date prob_up prediction",
+    direction.pooled_direction_forest: f"ticker bar_date {SIGNAL}",
+    direction.pooled_direction_logistic: "ticker bar_date target prob_up",
+}
+
+
+@pytest.mark.parametrize("job", COLUMNS)
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+def test_model_job_gives_complete_rows_on_odd_tables_and_none_on_empty_ones(results, job, data):
+    rows = results[job, data].result().to_pandas()
+    assert list(rows) == COLUMNS[job].split()
+    assert rows.empty == (data == "empty_dir")
     # Only R squared may be undefined, as it is for the flat ticker.
-    assert len(rows) > 0 and rows.drop(columns="r2", errors="ignore").notna().all(axis=None)
-    assert nothing.empty and list(nothing) == list(rows)
+    assert rows.drop(columns="r2", errors="ignore").notna().all(axis=None)

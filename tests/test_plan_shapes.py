@@ -10,6 +10,7 @@ from tests.rows import apart
 from tickerlake.operators import features, index
 from tickerlake.operators.bars import current_bars, known_closes
 from tickerlake.plans import direction, evaluation, forecasting, market, modeling
+from tickerlake.plans.history import history_quality_audit
 from tickerlake.session import setting
 from tickerlake.sources.bucketed import save_by_ticker
 from tickerlake.sources.inputs import read_history
@@ -37,6 +38,7 @@ def steps(rows, name: str) -> list:
 @pytest.mark.parametrize(
     "job",
     [
+        history_quality_audit,
         modeling.direction_labels,
         modeling.rolling_features,
         modeling.walk_forward_folds,

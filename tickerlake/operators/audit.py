@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.bars import null_non_finite
+from tickerlake.operators.bars import null_non_finite, reduce_heavy_tickers
 from tickerlake.schemas import BAR_KEY, PRICES_AND_VOLUME
 from tickerlake.session import materialize
 from tickerlake.settings import INDEX_TICKER
@@ -15,21 +15,32 @@ _FLAWS = {
 }
 
 
+def _per_day(rows: DataFrame) -> DataFrame:
+    """Combine findings per ticker and day. The result can be combined again."""
+    return rows.groupBy(*BAR_KEY).agg(
+        F.expr("sum(copies) AS copies"),
+        F.expr("min(lowest_close) AS lowest_close"),
+        F.expr("max(highest_close) AS highest_close"),
+        *(F.expr(f"max_by({name}, load_id) AS {name}") for name in _FLAWS),
+        F.expr("max(load_id) AS load_id"),
+    )
+
+
 def quality_counts(history: DataFrame) -> DataFrame:
     """Per ticker: its rows and bars, its restated days and the bars that models can't use."""
-    days = (
-        null_non_finite(history)
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.expr("count(*) AS copies"),
-            F.expr("min(close_price) < max(close_price) AS restated"),
-            *(F.expr(f"max_by({flaw}, load_id) AS {name}") for name, flaw in _FLAWS.items()),
-        )
+    findings = null_non_finite(history).selectExpr(
+        *BAR_KEY,
+        "1L AS copies",
+        "close_price AS lowest_close",
+        "close_price AS highest_close",
+        *(f"{flaw} AS {name}" for name, flaw in _FLAWS.items()),
+        "load_id",
     )
+    days = _per_day(reduce_heavy_tickers(findings, _per_day).repartition("ticker"))
     return days.groupBy("ticker").agg(
         F.expr("sum(copies) AS stored_rows"),
         F.expr("count(*) AS bar_count"),
-        F.expr("count_if(restated) AS restated_dates"),
+        F.expr("count_if(lowest_close < highest_close) AS restated_dates"),
         *(F.expr(f"count_if({name}) AS {name}") for name in _FLAWS),
     )
 

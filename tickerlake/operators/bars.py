@@ -6,6 +6,8 @@ meet in one task. After that a ticker has at most one row per calendar day, and
 makes windows over a ticker, and a broadcast of the index, safe at any table size.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -44,25 +46,28 @@ def current_bars(history: DataFrame) -> DataFrame:
     return null_non_finite(newest(history, BAR_KEY, "load_id"))
 
 
-def _without_heavy_repeats(history: DataFrame) -> DataFrame:
-    """The history with the heavy tickers, or all if they are too many, cut to one row a day."""
-    counts = history.groupBy("ticker").count().where(f"count > {HEAVY_ROWS}")
+def reduce_heavy_tickers(rows: DataFrame, per_day: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Make rows safe to partition by ticker, by cutting heavy tickers to one row `per_day`.
+
+    The `ticker` column is counted right away. If too many tickers are heavy, all are reduced.
+    """
+    counts = rows.groupBy("ticker").count().where(f"count > {HEAVY_ROWS}")
     heavy = [row.ticker for row in counts.orderBy("ticker").limit(MAX_HEAVY_TICKERS + 1).collect()]
     if len(heavy) > MAX_HEAVY_TICKERS:
-        return newest(history, BAR_KEY, "load_id")
+        return per_day(rows)
     is_heavy = F.col("ticker").isin(heavy)
-    return history.where(~is_heavy).unionByName(newest(history.where(is_heavy), BAR_KEY, "load_id"))
+    return rows.where(~is_heavy).unionByName(per_day(rows.where(is_heavy)))
 
 
 def ordered_bars(history: DataFrame) -> DataFrame:
     """The same bars as `current_bars`, partitioned by ticker and sorted by date.
 
     Windows, joins and aggregates by ticker then need no further shuffle, so a whole job moves its
-    rows once. To find the heavy tickers, the `ticker` column is counted right away. Filter by date
-    before this step, not after, for the filter to reach the scan.
+    rows once. Filter by date before this step, not after, for the filter to reach the scan.
     """
     by_load = Window.partitionBy("ticker").orderBy("bar_date", "load_id")
-    rows = _without_heavy_repeats(history).withColumn("next_date", F.lead("bar_date").over(by_load))
+    rows = reduce_heavy_tickers(history, lambda heavy: newest(heavy, BAR_KEY, "load_id"))
+    rows = rows.withColumn("next_date", F.lead("bar_date").over(by_load))
     return null_non_finite(rows.where("NOT next_date <=> bar_date").drop("next_date", "load_id"))
 
 

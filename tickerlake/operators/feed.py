@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.values import finite, trading_day
 from tickerlake.operators.bars import last_dates, last_rows, newest, null_non_finite
 from tickerlake.operators.features import with_labels
-from tickerlake.operators.joins import join_lookup
+from tickerlake.operators.joins import join_large, join_lookup
 from tickerlake.schemas import BAR_KEY, BAR_VALUES, FEED_TO_STORED
 from tickerlake.settings import FETCH_START, Period
 
@@ -120,7 +120,7 @@ def changed_bars(bars: DataFrame, stored: DataFrame) -> DataFrame:
     values = f"struct({', '.join(BAR_VALUES)})"
     change_type = "if(stored IS NULL, 'inserted', 'updated') AS change_type"
     return (
-        bars.join(stored.selectExpr(*BAR_KEY, f"{values} AS stored").hint("merge"), BAR_KEY, "left")
+        join_large(bars, stored.selectExpr(*BAR_KEY, f"{values} AS stored"), BAR_KEY, "left")
         .where(f"stored IS DISTINCT FROM {values}")
         .selectExpr(*BAR_KEY, *BAR_VALUES, change_type)
     )

@@ -1,14 +1,11 @@
-"""Price forecasts held against the closes that followed.
-
-Forecasts and closes both grow with the data and compress so well that Spark, going by file size,
-would broadcast millions of rows. Joins between them therefore ask for a merge join.
-"""
+"""Price forecasts held against the closes that followed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.moments import moments, r_squared
 from tickerlake.operators.bars import newest, null_non_finite
+from tickerlake.operators.joins import join_large
 from tickerlake.schemas import BAR_KEY, MODEL_KEY
 from tickerlake.settings import ACCURACY_GOAL, LINEAR_MODEL
 
@@ -31,7 +28,7 @@ def current_forecasts(stored: DataFrame) -> DataFrame:
 
 def beside_actuals(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
     """The forecasts that have a close, with that close and the `residual` between them."""
-    return forecasts.join(closes.hint("merge"), BAR_KEY).selectExpr(
+    return join_large(forecasts, closes, BAR_KEY).selectExpr(
         *BAR_KEY,
         *MODEL_KEY,
         "close_price",
@@ -69,13 +66,12 @@ def best_models(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
     """Each ticker's model with the lowest error on the days that all its models predicted."""
     models = forecasts.groupBy("ticker").agg(F.count_distinct(*MODEL_KEY).alias("model_count"))
     days = forecasts.groupBy(*BAR_KEY).agg(F.count("*").alias("model_count"))
-    priced = days.join(closes.hint("merge"), BAR_KEY)
-    common = priced.join(models, ["ticker", "model_count"])
+    common = join_large(days, closes, BAR_KEY).join(models, ["ticker", "model_count"])
     # Adding the errors in sorted order makes models that forecast alike tie exactly. The list
     # has at most one error per calendar day.
     errors = "sort_array(collect_list(pow(close_price - predicted_price, 2)))"
     return (
-        forecasts.join(common.hint("merge"), BAR_KEY)
+        join_large(forecasts, common, BAR_KEY)
         .groupBy("ticker", *MODEL_KEY, "model_count")
         .agg(
             F.expr("count(*) AS n"),

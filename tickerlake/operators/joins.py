@@ -1,4 +1,4 @@
-"""Joins on keys of which one may hold most of the rows."""
+"""Joins for which Spark's own choice of strategy can't be relied on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,3 +19,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     lookup = materialize(lookup)
     small = lookup.count() <= MAX_BROADCAST_ROWS
     return rows.join(F.broadcast(lookup) if small else lookup.hint("merge"), key, how)
+
+
+def join_large(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, on keys that spread evenly.
+
+    Prices compress so well that Spark, going by file size, would broadcast millions of rows.
+    """
+    return left.join(right.hint("merge"), keys, how)

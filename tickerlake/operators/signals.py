@@ -9,6 +9,7 @@ from tickerlake.functions.signals import buy_signal, share
 from tickerlake.operators.days import day_block
 from tickerlake.operators.features import with_predictors
 from tickerlake.operators.forecasts import latest_run
+from tickerlake.operators.joins import join_large
 from tickerlake.schemas import BAR_KEY
 from tickerlake.settings import SIGNAL_CUTOFF
 
@@ -28,7 +29,7 @@ def current_scores(stored: DataFrame, cutoff: float = SIGNAL_CUTOFF) -> DataFram
 def judged_signals(scores: DataFrame, labeled: DataFrame) -> DataFrame:
     """The scores whose outcome is known, with that outcome as `target`."""
     outcomes = labeled.where(_OUTCOME_KNOWN).select(*BAR_KEY, "target")
-    return scores.join(outcomes.hint("merge"), BAR_KEY)
+    return join_large(scores, outcomes, BAR_KEY)
 
 
 def scores_beside_bars(scores: DataFrame, labeled: DataFrame) -> DataFrame:
@@ -38,13 +39,14 @@ def scores_beside_bars(scores: DataFrame, labeled: DataFrame) -> DataFrame:
     )
     # Matching on blocks of days too, a bar meets only the spans near it, not all of its ticker's.
     blocks = F.explode(F.sequence(day_block("first_date"), day_block("last_date")))
-    return (
+    spanned = (
         labeled.withColumn("block", day_block())
         .join(spans.withColumn("block", blocks), ["ticker", "block"])
         .where("bar_date BETWEEN first_date AND last_date")
-        .join(scores.hint("merge"), [*BAR_KEY, "model_version"], "left")
-        .select(*BAR_KEY, "model_version", "target", "prob_up", "prediction")
     )
+    keys = [*BAR_KEY, "model_version"]
+    scored = join_large(spanned, scores, keys, "left")
+    return scored.select(*keys, "target", "prob_up", "prediction")
 
 
 def momentum_signals(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.moments import line_at, line_mse, line_slope, moments, pooled, r_squared
+from tickerlake.operators.joins import join_large
 from tickerlake.settings import LINEAR_MODEL, TESTING, TRAINING, Period
 
 
@@ -32,7 +33,7 @@ def fit_trends(closes: DataFrame, versions: dict[str, Period]) -> DataFrame:
 
 def forecast_trends(fits: DataFrame, bars: DataFrame) -> DataFrame:
     """Each bar beside the price that each of its ticker's fits predicts for it."""
-    return bars.join(fits.hint("merge"), "ticker").select(
+    return join_large(bars, fits, ["ticker"]).select(
         *bars.columns,
         trend_on("bar_date").alias("predicted_price"),
         "model_version",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerlake.operators.bars import newest
-from tickerlake.schemas import STORED
+from tickerlake.schemas import BAR_KEY, STORED
 from tickerlake.session import scratch_folder
 from tickerlake.sources.files import Files
 from tickerlake.sources.table import no_rows
@@ -39,7 +39,7 @@ def _holding(folders: list[str], years: Collection[int]) -> list[str]:
 
 
 class ParquetTable:
-    """A table with a declared schema. With `by_year`, each year of `bar_date` is stored apart."""
+    """A table with a declared schema. One of bars may be stored `by_year`, each year apart."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, by_year: bool = False):
         self.spark = spark
@@ -130,8 +130,9 @@ class ParquetTable:
         if not self.by_year:
             rows.write.parquet(folder)
             return [folder]
-        # Rebalancing gathers a small year into one file and splits a large one over many tasks.
-        dated = rows.withColumn("bar_year", F.year("bar_date")).hint("rebalance", "bar_year")
+        # Sorting gathers a small year into one file and splits a large one by ranges of tickers.
+        # The files compress better, and a scan for one ticker, like the index, skips most of them.
+        dated = rows.withColumn("bar_year", F.year("bar_date")).orderBy("bar_year", *BAR_KEY)
         dated.write.partitionBy("bar_year").parquet(folder)
         written = (f"{folder}/{name}" for name in self._files.names(folder))
         return [path for path in written if _year(path) is not None]

@@ -75,12 +75,12 @@ class LiveForecastErrors(StreamJob):
     def update(self, batch: DataFrame) -> None:
         error = F.expr("pow(close_price - predicted_price, 2)")
         pairs = feed_closes(batch).join(self.forecasts, BAR_KEY).withColumn("squared_error", error)
-        month = F.trunc("bar_date", "month")
+        month = F.expr("year(bar_date) * 100 + month(bar_date)")
         months = [row[0] for row in self.pairs.add(pairs).select(month).distinct().collect()]
         self.errors.add(
-            self.pairs.current(years={start.year for start in months})
+            self.pairs.current(years={number // 100 for number in months})
             .where(month.isin(months))
-            .groupBy(*MODEL_KEY, month.alias("month_start"))
+            .groupBy(*MODEL_KEY, F.trunc("bar_date", "month").alias("month_start"))
             .agg(F.count("squared_error").alias("n"), F.avg("squared_error").alias("mse"))
         )
 
