@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables of some sixty tickers, in which moves persist and high volume precedes rises."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tests.rows import day, frame, stored, values
 from tickerlake.functions.values import trading_day
-from tickerlake.operators import bars, days
-from tickerlake.operators.universe import eligible_tickers
+from tickerlake.operators import bars, days, universe
 from tickerlake.settings import Eligibility
 from tickerlake.sources.inputs import read_history
 
@@ -47,6 +46,15 @@ def test_both_reductions_agree_however_many_tickers_are_heavy(
     assert_same(bars.ordered_bars(history), bars.current_bars(history).drop("load_id"), tolerance=0)
 
 
+def test_the_modeling_set_is_the_same_when_its_tickers_are_too_many_to_broadcast(
+    spark, awkward_dir, monkeypatch
+):
+    history = read_history(spark, awkward_dir)
+    thinned_early = universe.modeling_set(history)
+    monkeypatch.setattr(universe, "MAX_BROADCAST_ROWS", 2)
+    assert_same(universe.modeling_set(history), thinned_early, tolerance=0)
+
+
 def test_day_sets_are_exact_across_blocks_and_before_1970(spark):
     dates = [date(1969, 12, 31), date(1901, 5, 5), date(9999, 12, 31), *map(day, range(0, 200, 3))]
     history = frame(spark, [stored("A", d, 1.0) for d in dates] * 3, "price_history")
@@ -62,7 +70,7 @@ def test_eligibility_bounds_are_inclusive(spark):
     numbers = {"EXACT": [10, 11, 20], "TOO_OLD": [9, 11, 20], "STOPPED": [10, 11, 19]}
     rows = [stored(ticker, day(i), None) for ticker in numbers for i in numbers[ticker]]
     history = frame(spark, rows * 2, "price_history")
-    assert values(eligible_tickers(history, rule)) == [("EXACT", day(20))]
+    assert values(universe.eligible_tickers(history, rule)) == [("EXACT", day(20))]
 
 
 def test_trading_day_ignores_time_and_offset(spark):

@@ -1,7 +1,6 @@
 """Labels, rolling predictors and splits."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests.compare import assert_same
@@ -69,17 +68,12 @@ def test_holdout_takes_all_of_a_short_history(spark):
     assert [name for *_, name in values(split)] == ["train"] + ["test"] * 5
 
 
-def test_walk_forward_tests_each_later_bar_once_and_trains_only_on_its_past(spark):
+def test_walk_forward_tests_each_later_bar_once_and_gives_each_task_only_its_past(spark):
     bars = series(spark, LONG=[1.0] * 12, ONE_MORE=[1.0] * 6, EXACT=[1.0] * 5)
-    split = splits.split_walk_forward(bars, WalkForward(start=5, step=3)).toPandas()
-    split["number"] = (pd.to_datetime(split["bar_date"]) - pd.Timestamp(day(0))).dt.days
-    assert split.groupby(["ticker", "fold", "split_name"])["number"].agg(sorted).to_dict() == {
-        ("LONG", 0, "train"): list(range(5)),
-        ("LONG", 0, "test"): [5, 6, 7],
-        ("LONG", 1, "train"): list(range(8)),
-        ("LONG", 1, "test"): [8, 9, 10],
-        ("LONG", 2, "train"): list(range(11)),
-        ("LONG", 2, "test"): [11],
-        ("ONE_MORE", 0, "train"): list(range(5)),
-        ("ONE_MORE", 0, "test"): [5],
-    }
+    dealt = splits.deal_folds(bars, WalkForward(start=5, step=3), per_task=2)
+    folds = [-1] * 5 + [0, 0, 0, 1, 1, 1, 2]
+    assert values(dealt, "ticker", "task", "bar_date", "test_fold") == [
+        (ticker, task, day(i), folds[i])
+        for ticker, task, size in [("LONG", 0, 11), ("LONG", 1, 12), ("ONE_MORE", 0, 6)]
+        for i in range(size)
+    ]

@@ -13,7 +13,8 @@ from tickerlake.operators.bars import ordered_bars
 from tickerlake.operators.features import with_labels
 from tickerlake.plans import forecasting_sql, ingest, ingest_sql, market_sql
 from tickerlake.plans.refresh import Stages, refresh_and_analyze
-from tickerlake.schemas import STORED
+from tickerlake.schemas import BAR_KEY, STORED
+from tickerlake.sources.changelog import Changelog
 from tickerlake.sources.database import DatabaseTable, database_url
 from tickerlake.sources.files import Files
 from tickerlake.sources.inputs import read_feed
@@ -71,7 +72,7 @@ def test_first_load_creates_the_table_from_a_feed_that_lacks_columns(history, fe
         (loading.load_new_bars, "price_history"),
         (loading.load_missing_bars, "price_history"),
         (loading.load_by_fetch, "price_history"),
-        (loading.upsert_bars, "bars"),
+        (loading.upsert_bars, "price_history"),
         (loading.refresh_labels, "labels"),
     ],
 )
@@ -128,7 +129,7 @@ def test_refreshed_labels_equal_labels_rebuilt_from_the_extended_history(
 ):
     ingest.label_refresh_after_load(spark, awkward_dir, warehouse.root)
     ingest.price_history_incremental_load(spark, awkward_dir, warehouse.root)
-    merged = warehouse.table("labels").read()
+    merged = Changelog(warehouse.table("labels"), BAR_KEY).current()
     rebuilt = with_labels(ordered_bars(warehouse.table("price_history").read()))
     assert_same(merged, rebuilt.select(merged.columns), tolerance=0)
 
@@ -156,7 +157,8 @@ def test_routine_without_its_load_analyzes_what_is_stored(spark, awkward_dir, wa
         "predicted_prices": forecasting_sql.LINEAR_FORECAST_JOB,
     }
     for name, sql in expected.items():
-        assert_same(warehouse.table(name).read(), run_sql(awkward_dir, sql))
+        rows = run_sql(awkward_dir, f"SELECT *, 1::BIGINT AS run_id FROM ({sql})")
+        assert_same(warehouse.table(name).read().select(rows.column_names), rows)
 
 
 def test_command_line_switches_stages_and_exports(spark, awkward_dir, warehouse):

@@ -5,13 +5,25 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward_market import DAYS
 from tests.compare import assert_same, run_sql
-from tests.rows import values
-from tickerlake.plans import direction, direction_sql, forecasting, forecasting_sql, modeling_sql
+from tests.rows import arrow_table, stored, values
+from tickerlake.plans import (
+    common_sql,
+    direction,
+    direction_sql,
+    forecasting,
+    forecasting_sql,
+    modeling_sql,
+    refresh,
+    streams,
+)
+from tickerlake.settings import Study
 from tickerlake.sources.warehouse import Warehouse
 
 KEY = ["ticker", "bar_date"]
@@ -86,7 +98,7 @@ def test_backtest_on_prices(spark, market_dir, price_examples, tmp_path):
     expected = with_folds(price_examples, 2500, 250).assign(model_version="1.1.1")
     assert_same_rows(signals, expected, [*KEY, "fold", "target", "model_version"])
     assert_skill(signals, cutoff=None)
-    assert_same(Warehouse(spark, str(tmp_path)).table("signals").read(), result)
+    assert_same(Warehouse(spark, str(tmp_path)).table("signals").read().drop("run_id"), result)
 
     history = pq.read_table(f"{market_dir}/price_history.parquet")
     shorter = history.filter(pc.field("bar_date") < date(2024, 1, 11)).sort_by("volume")
@@ -121,10 +133,25 @@ def test_next_day_signals_are_those_of_a_forest_fitted_by_hand(spark, market_dir
     forest = replace(direction.FINE_FOREST).fit(past[direction.ROLLING_PREDICTORS], past["target"])
     [chance] = forest.predict(today[direction.ROLLING_PREDICTORS])
     assert values(direction.next_day_signals(spark, str(tmp_path))) == [
-        ("QQQ", last_day, pytest.approx(chance), int(chance >= 0.6))
+        ("QQQ", last_day, pytest.approx(chance), int(chance >= 0.6), "ok", None)
     ]
 
 
+def test_every_eligible_ticker_gets_a_next_day_signal_or_a_reason(spark, awkward_dir, empty_dir):
+    signals = direction.next_day_signals(spark, awkward_dir).toPandas().set_index("ticker")
+    eligible = run_sql(awkward_dir, f"FROM {common_sql.ELIGIBLE}")["ticker"].to_pylist()
+    assert sorted(signals.index) == sorted(eligible)
+    assert signals["reason"].dropna().to_dict() == {
+        "NA": "the latest bar lacks a price or a predictor"
+    }
+    assert (signals["prob_up"].notna() == (signals["status"] == "ok")).all()
+    too_short = direction.next_day_signals(spark, awkward_dir, Study(start=DAYS[-251]))
+    assert values(too_short.where("ticker = 'DOUBLE'"), "status", "reason") == [
+        ("unscored", "no earlier bar is complete")
+    ]
+    assert direction.next_day_signals(spark, empty_dir).isEmpty()
+
+
 def test_pooled_forest_beats_the_base_rate(spark, market_dir, rolling_examples):
     signals = direction.pooled_direction_forest(spark, market_dir).toPandas()
     later = rolling_examples["bar_date"] >= TEST_START
@@ -159,9 +186,9 @@ def test_price_forest(spark, market_dir, tmp_path):
     expected = bars[(bars["bar_date"] >= TEST_START) & bars["ticker"].isin(trained)]
     assert_same_rows(forecasts, expected, [*KEY, "close_price"])
     assert_tracks_closes(forecasts, bars)
-    stored = Warehouse(spark, str(tmp_path)).table("predicted_prices").read()
-    assert_same(stored, result.drop("close_price"))
-    tags = stored.select("model_name", "model_version").distinct()
+    kept = Warehouse(spark, str(tmp_path)).table("predicted_prices").read()
+    assert_same(kept.select(result.drop("close_price").columns), result.drop("close_price"))
+    tags = kept.select("model_name", "model_version").distinct()
     assert values(tags) == [("Random Forest Regressor", "1.1.2")]
 
 
@@ -177,6 +204,9 @@ def test_a_ticker_that_cannot_be_fitted_is_recorded_and_skipped(spark, awkward_d
     failures = Warehouse(spark, str(tmp_path)).table("failed_fits").read()
     assert values(failures, "ticker") == [("FLAT",)]
     assert {"NA", "TWIN1", "FLAT"} - {row.ticker for row in fitted.collect()} == {"FLAT"}
+    compared = forecasting.price_model_comparison(spark, awkward_dir, NeedsMovement())
+    failed = compared.where("error_text LIKE 'ZeroDivision%'")
+    assert values(failed, "ticker", "model_name", "n") == [("FLAT", "Random Forest Regressor", 0)]
 
 
 def test_index_price_forest(spark, market_dir, rolling_examples):
@@ -199,8 +229,30 @@ def test_model_comparison_scores_what_the_two_forecast_jobs_predict(spark, awkwa
     )
 
 
+def restated(data_dir: str, folder, row: tuple) -> str:
+    """A copy of the folder's history with one more row."""
+    history = pq.read_table(f"{data_dir}/price_history.parquet")
+    extended = pa.concat_tables([history, arrow_table([row], "price_history")])
+    pq.write_table(extended, folder / "price_history.parquet")
+    return str(folder)
+
+
+def test_both_models_are_compared_on_the_same_days(spark, planted_dir, tmp_path):
+    no_volume = restated(planted_dir, tmp_path, stored("QQQ", DAYS[-9], 1.0, 9, None))
+    scores = forecasting.price_model_comparison(spark, no_volume).where("ticker = 'QQQ'")
+    assert values(scores, "n") == [(sum(day >= TEST_START for day in DAYS) - 1,)] * 2
+
+
+def test_a_missing_close_shifts_no_arima_forecast(spark, planted_dir, tmp_path):
+    no_close = restated(planted_dir, tmp_path, stored("QQQ", DAYS[-30], None, 9))
+    forecasting.arima_price_forecast(spark, no_close, no_close)
+    expected = forecasting.arima_price_forecast(spark, planted_dir).drop("close_price")
+    kept = Warehouse(spark, no_close).table("predicted_prices").read()
+    assert_same(kept.select(expected.columns), expected, tolerance=0)
+
+
 def test_arima_is_about_as_good_as_a_random_walk_and_knows_its_error(spark, market_dir):
-    forecasts = forecasting.arima_price_forecast(spark, market_dir).toPandas()
+    forecasts = forecasting.arima_price_forecast(spark, market_dir).dropna().toPandas()
     closes = table(market_dir, modeling_sql.MODEL_SET_LOAD).dropna(subset="close_price")
     later = closes["bar_date"] >= date(2024, 1, 1)
     assert_same_rows(forecasts, closes[later], [*KEY, "close_price"])
@@ -225,16 +277,25 @@ SIGNAL = "target prob_up prediction"
 COLUMNS = {
     forecasting.forest_price_forecast: f"ticker {PRICE} {TAGS}",
     forecasting.forest_index_rolling_forecast: PRICE,
-    forecasting.price_model_comparison: "ticker model_name model_version n mse r2",
+    forecasting.price_model_comparison: "ticker model_name model_version n mse r2 error_text",
+    forecasting.forecast_runs_and_accuracy: (
+        "ticker n line_accuracy line_meets_goal forest_accuracy forest_meets_goal"
+    ),
     forecasting.arima_price_forecast: f"ticker {PRICE} lower_95 upper_95 arima_order {TAGS}",
     direction.direction_holdout_classifier: f"bar_date {SIGNAL}",
     direction.direction_confident_classifier: f"bar_date {SIGNAL}",
     direction.direction_backtest: f"ticker bar_date fold {SIGNAL} model_version",
     direction.direction_backtest_rolling: f"ticker bar_date fold {SIGNAL} model_version",
     direction.direction_backtest_index_short_steps: f"bar_date fold {SIGNAL}",
-    direction.next_day_signals: "ticker bar_date prob_up prediction",
     direction.pooled_direction_forest: f"ticker bar_date {SIGNAL}",
     direction.pooled_direction_logistic: "ticker bar_date target prob_up",
+    refresh.refresh_and_backtest: "ticker fold_count n last_date base_rate hit_rate meets_goal",
+    streams.stream_saved_model_signals: "ticker bar_date feed_id train_bars prob_up prediction",
+}
+MAY_BE_NULL = {
+    forecasting.price_model_comparison: ["r2", "error_text"],
+    forecasting.arima_price_forecast: ["close_price"],
+    streams.stream_saved_model_signals: ["prob_up", "prediction"],
 }
 
 
@@ -244,5 +305,4 @@ def test_model_job_gives_complete_rows_on_odd_tables_and_none_on_empty_ones(resu
     rows = results[job, data].result().to_pandas()
     assert list(rows) == COLUMNS[job].split()
     assert rows.empty == (data == "empty_dir")
-    # Only R squared may be undefined, as it is for the flat ticker.
-    assert rows.drop(columns="r2", errors="ignore").notna().all(axis=None)
+    assert rows.drop(columns=MAY_BE_NULL.get(job, [])).notna().all(axis=None)

@@ -34,6 +34,22 @@ def test_a_tree_equals_the_one_that_exhaustive_search_grows(seed, min_split):
     assert forest.predict(features[list(expected)]) == pytest.approx(list(expected.values()))
 
 
+def test_many_trees_grown_together_equal_those_of_exhaustive_search():
+    random = np.random.default_rng(7)
+    features = random.normal(size=(120, 1))
+    labels = 400 + np.sin(3 * features[:, 0]) + random.normal(size=120)
+    total = np.zeros(120)
+    for bootstrap in np.random.default_rng(5).integers(120, size=(60, 120)):
+        leaves = plain_tree(features, labels, bootstrap, 12)
+        # Cuts lie midway between drawn rows, so any other row shares the leaf of the nearest.
+        nearest = np.abs(features - features[list(leaves), 0]).argmin(axis=1)
+        total += np.array(list(leaves.values()))[nearest]
+    forest = RandomForest(trees=60, min_split=12, seed=5).fit(features, labels)
+    assert forest.predict(features) == pytest.approx(total / 60, abs=1e-9)
+    saved = RandomForest.from_bytes(forest.to_bytes())
+    assert (saved.predict(features) == forest.predict(features)).all()
+
+
 def test_forest_finds_an_interaction_on_held_out_rows():
     random = np.random.default_rng(3)
     features = random.normal(size=(3000, 5))
@@ -105,5 +121,8 @@ def test_arima_intervals_cover_what_they_claim():
 
 def test_arima_of_a_flat_or_short_series():
     assert np.array(Arima.fit(np.full(100, 0.1)).forecast(3)) == pytest.approx(0.1)
+    walk = Arima.fit(np.array([1.0, np.e]))
+    assert walk.order == "0,1,0"
+    assert np.log(walk.forecast(4))[:, -1] == pytest.approx([1, 1 - 2 * 1.96, 1 + 2 * 1.96])
     with pytest.raises(ValueError, match="too few"):
-        Arima.fit(np.ones(5))
+        Arima.fit(np.ones(1))

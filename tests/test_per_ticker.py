@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.rows import day, frame, series, values
@@ -44,16 +45,20 @@ def test_each_fold_fits_a_fresh_model_to_exactly_its_past(spark):
 
         def predict_proba(self, features):
             assert self.seen == tuple(range(len(self.seen)))
-            return np.full((len(features), 2), len(self.seen) / 10)
+            return np.full((len(features), 2), len(self.seen) / 20)
 
-    examples = frame(spark, [("A", day(i), float(i), i % 2) for i in range(9)], EXAMPLES)
-    signals = per_ticker.backtest_direction(examples, Witness(), ["x"], WalkForward(4, 2), 0.6)
+    examples = frame(spark, [("A", day(i), float(i), i % 2) for i in range(13)], EXAMPLES)
+    signals = per_ticker.backtest_direction(examples, Witness(), ["x"], WalkForward(4, 2), 0.3)
     assert values(signals, "bar_date", "fold", "prob_up", "prediction") == [
-        (day(4), 0, 0.4, 0),
-        (day(5), 0, 0.4, 0),
-        (day(6), 1, 0.6, 1),
-        (day(7), 1, 0.6, 1),
-        (day(8), 2, 0.8, 1),
+        (day(4), 0, 0.2, 0),
+        (day(5), 0, 0.2, 0),
+        (day(6), 1, 0.3, 1),
+        (day(7), 1, 0.3, 1),
+        (day(8), 2, 0.4, 1),
+        (day(9), 2, 0.4, 1),
+        (day(10), 3, 0.5, 1),
+        (day(11), 3, 0.5, 1),
+        (day(12), 4, 0.6, 1),
     ]
 
 
@@ -76,17 +81,34 @@ def planted(spark):
     return split_holdout(frame(spark, rows, EXAMPLES), 50)
 
 
-@pytest.mark.parametrize("shard_rows", [10_000, 700, 200], ids=["whole", "shards", "branches"])
-def test_sharded_forest_scores_every_row_well_at_any_shard_size(planted, shard_rows):
-    forest = RandomForest(trees=10, min_split=40)
-    scores = pooled.classify_by_sharded_forest(planted, forest, ["x"], shard_rows).toPandas()
+@pytest.mark.parametrize("max_rows", [10_000, 700, 200])
+def test_one_forest_scores_every_row_well_and_equal_rows_alike_at_any_size(planted, max_rows):
+    coarse = planted.withColumn("x", F.round("x", 1))
+    forest = RandomForest(trees=25, min_split=40)
+    scores = pooled.predict_by_forest(coarse, forest, ["x"], max_rows=max_rows)
+    scores = scores.join(coarse.drop("target"), ["ticker", "bar_date"]).toPandas()
     assert len(scores.drop_duplicates(["ticker", "bar_date"])) == len(scores) == 21 * 50
     assert ((scores["prob_up"] > 0.5) == scores["target"]).mean() > 0.86
+    assert scores.groupby("x")["prob_up"].nunique().max() == 1
 
 
-def test_sharded_forest_does_not_depend_on_partitioning(planted):
+@pytest.mark.parametrize("max_rows", [10_000, 30])
+def test_the_forest_has_exactly_its_trees_at_any_size(planted, max_rows):
+    grown = pooled.grow_forest(planted, RandomForest(200, 500), ["x"], "target", max_rows)
+    assert grown.trees == 200
+
+
+def test_several_tasks_grow_the_trees_and_each_bootstraps_from_all_rows(planted):
+    rows = planted.orderBy("ticker", "bar_date").toPandas()
+    x, y = rows[["x"]], rows["target"]
+    by_hand = [RandomForest(10, 40, seed=3 + task).fit(x, y).predict(x) for task in range(3)]
+    grown = pooled.grow_forest(planted, RandomForest(30, 40), ["x"], "target", len(rows))
+    np.testing.assert_allclose(grown.predict(x), np.mean(by_hand, axis=0))
+
+
+def test_the_forest_does_not_depend_on_partitioning(planted):
     first, second = (
-        pooled.classify_by_sharded_forest(rows, RandomForest(6, 40), ["x"], 300)
+        pooled.predict_by_forest(rows, RandomForest(16, 40), ["x"], max_rows=300)
         for rows in (planted, planted.repartition(5))
     )
     assert_same(first, second, tolerance=0)

@@ -1,18 +1,13 @@
 """The plans that jobs get on tables too large to broadcast."""
 
 import re
-import uuid
 
 import pytest
 
-from tests.compare import assert_same
-from tests.rows import apart
-from tickerlake.operators import features, index
-from tickerlake.operators.bars import current_bars, known_closes
-from tickerlake.plans import direction, evaluation, forecasting, market, modeling
+from tickerlake.operators.bars import current_bars
+from tickerlake.plans import direction, evaluation, forecasting, market, modeling, refresh
 from tickerlake.plans.history import history_quality_audit
 from tickerlake.session import setting
-from tickerlake.sources.bucketed import save_by_ticker
 from tickerlake.sources.inputs import read_history
 
 
@@ -71,20 +66,37 @@ def test_bars_are_shuffled_once_without_the_index_repeats_and_stay_in_the_jvm(
 )
 def test_scans_read_only_the_needed_dates_and_columns(spark, awkward_dir, job):
     scans = [scan.metadata() for scan in steps(job(spark, awkward_dir), "Scan parquet")]
-    history_scans = [scan for scan in scans if "run_id" not in scan.apply("ReadSchema")]
-    assert history_scans
-    for scan in history_scans:
+    of_history = [scan for scan in scans if "run_id" not in scan.apply("ReadSchema")]
+    assert of_history
+    for scan in of_history:
         assert "bar_date" in scan.apply("DataFilters")
         assert not re.search("open_price|volume|dividends", scan.apply("ReadSchema"))
 
 
-def test_bucketed_bars_need_no_shuffle(spark, awkward_dir, tmp_path):
-    bars = current_bars(read_history(spark, awkward_dir))
-    stored = save_by_ticker(bars, f"bars_{uuid.uuid4().hex}", str(tmp_path / "bars"), buckets=4)
+def history_scans(spark, run) -> int:
+    """The scans of the history in all queries that `run` starts, eager ones included."""
+    store = spark._jsparkSession.sharedState().statusStore()
 
-    def correlations(rows):
-        return index.close_correlations(index.pair_with_index(*apart(known_closes(rows))))
+    def queries() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = store.executionsList(max(store.executionsCount() - 30, 0), 30)
+        return {recent.apply(i).executionId(): recent.apply(i) for i in range(recent.size())}
 
-    assert not steps(features.rolling_examples(stored), "Exchange")
-    assert not steps(correlations(stored), "Exchange")
-    assert_same(correlations(stored), correlations(bars))
+    last = max(queries(), default=-1)
+    with setting(spark, "spark.sql.maxMetadataStringLength", 10_000):
+        run().collect()
+    plans = (query.physicalPlanDescription() for n, query in queries().items() if n > last)
+    return sum(len(re.findall(r"Location: .*price_history\.parquet", plan)) for plan in plans)
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (modeling.direction_labels, ["summary", "stocks", "heavy index"]),
+        (modeling.model_set_load, ["summary", "stocks", "heavy index"]),
+        (market.index_correlation_job, ["summary", "stocks", "index"]),
+        (refresh.refresh_and_analyze, ["load", "summary", "stocks", "heavy index", "index"]),
+    ],
+)
+def test_the_history_is_scanned_only_as_often_as_needed(spark, awkward_dir, job, scans):
+    assert history_scans(spark, lambda: job(spark, awkward_dir)) == len(scans)

@@ -11,8 +11,8 @@ from tests.compare import assert_same, run_sql
 from tests.rows import arrow_table, day, fed, frame, values, write_tables
 from tickerlake.operators.forecasts import current_forecasts
 from tickerlake.plans import streams_sql
+from tickerlake.sources import changelog
 from tickerlake.sources.warehouse import ParquetTable, Warehouse
-from tickerlake.streaming import changelog
 from tickerlake.streaming.features import LiveFeatures
 from tickerlake.streaming.monitors import (
     LiveFetchFailures,
@@ -89,10 +89,30 @@ def test_stream_survives_a_crash_after_writing_a_batch(spark, tmp_path, start, d
 def test_a_late_bar_rewrites_only_the_features_that_it_can_change(spark, tmp_path):
     job = LiveFeatures(Warehouse(spark, str(tmp_path)))
     job.update(frame(spark, FIRST, "price_feed"))
-    before = job.features.table.folders()
+    before, masks = job.features.table.folders(), job.days.table.folders()
     job.update(frame(spark, [fed(2, "DENSE", day(30), 5.0)], "price_feed"))
     written = job.features.table.added_since(before)
     assert values(written, "ticker", "bar_date") == [("DENSE", day(i)) for i in range(29, 36)]
+    assert values(job.days.table.added_since(masks), "ticker") == [("DENSE",)]
+
+
+def test_an_index_bar_recomputes_only_its_month(spark, tmp_path):
+    job = LiveIndexCorrelation(Warehouse(spark, str(tmp_path)))
+    job.update(frame(spark, FIRST + INDEX, "price_feed"))
+    before = job.summaries.table.folders()
+    job.update(frame(spark, [fed(9000, "QQQ", day(3), 5.0)], "price_feed"))
+    written = job.summaries.table.added_since(before)
+    assert values(written, "ticker", "month_start") == [("DENSE", day(0)), ("SPARSE", day(0))]
+
+
+def test_a_restated_price_writes_one_row_and_rewrites_none(spark, tmp_path):
+    job = LivePrices(Warehouse(spark, str(tmp_path)))
+    job.update(frame(spark, FIRST, "price_feed"))
+    before = job.bars.table.folders()
+    job.update(frame(spark, [fed(9000, "GONE", day(200), 5.0)], "price_feed"))
+    assert job.bars.table.folders()[:-1] == before
+    assert job.bars.table.added_since(before).count() == 1
+    assert values(job.result().where("ticker = 'GONE'"), "close_price") == [(5.0,)]
 
 
 def test_a_changelog_sheds_outdated_rows_and_keeps_current_ones(spark, tmp_path, monkeypatch):

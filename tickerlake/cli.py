@@ -4,7 +4,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, is_dataclass
+from datetime import date
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -36,6 +39,7 @@ _MODULES = (
     evaluation,
     streams,
 )
+_PARSERS = {str: str, int: int, date: date.fromisoformat}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -50,22 +54,40 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _add_option(command: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
+    """Offer a parameter as an option, if it holds plain values or a sequence of them."""
+    if isinstance(kind, UnionType):
+        kind = get_args(kind)[0]
+    several = get_origin(kind) is Sequence
+    flag, shown = f"--{name.replace('_', '-')}", f"default: {default}"
+    if kind is bool:
+        switch = argparse.BooleanOptionalAction
+        command.add_argument(flag, action=switch, default=default, help=shown)
+    elif parse := _PARSERS.get(get_args(kind)[0] if several else kind):
+        nargs = "*" if several else None
+        command.add_argument(flag, type=parse, nargs=nargs, default=default, help=shown)
+
+
+def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerlake", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
-        purpose, parameters = inspect.getdoc(job), inspect.signature(job).parameters
+        purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--csv", metavar="FOLDER", help="export the result to a new folder")
-        if "out_dir" in parameters:
-            command.add_argument("--out-dir", help="where to store tables; by default a new folder")
-        if "stages" in parameters:
-            for stage in fields(refresh.Stages):
-                switch = argparse.BooleanOptionalAction
-                command.add_argument(f"--{stage.name}", action=switch, default=stage.default)
+        for option in _options_of(job):
+            if is_dataclass(option.annotation):
+                for field in fields(option.annotation):
+                    _add_option(command, field.name, field.type, vars(option.default)[field.name])
+            else:
+                _add_option(command, option.name, option.annotation, option.default)
     return parser
 
 
@@ -73,9 +95,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or export its result."""
     options = vars(_parser().parse_args(arguments))
     job, csv = options.pop("job"), options.pop("csv")
-    if "stages" in inspect.signature(job).parameters:
-        switches = {stage.name: options.pop(stage.name) for stage in fields(refresh.Stages)}
-        options["stages"] = refresh.Stages(**switches)
+    for option in _options_of(job):
+        if is_dataclass(option.annotation):
+            chosen = {field.name: options.pop(field.name) for field in fields(option.annotation)}
+            options[option.name] = option.annotation(**chosen)
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     result = job(build_session(), **options)

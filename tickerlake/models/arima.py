@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 _MAX_ORDER = 2
 _LONG_ORDER = 15
-_MIN_CLOSES = 60
+_MIN_CLOSES_FOR_ORDER = 60
 _Z_95 = 1.96
 
 
@@ -44,11 +44,16 @@ class Arima:
 
     @classmethod
     def fit(cls, closes: np.ndarray) -> "Arima":
-        """The best stationary and invertible model of positive closes in date order."""
-        if len(closes) < _MIN_CLOSES:
-            raise ValueError(f"{len(closes)} closes are too few; {_MIN_CLOSES} are needed")
+        """The best stationary and invertible model of positive closes in date order.
+
+        A series too short to choose an order from is taken as a random walk, order 0,1,0.
+        """
+        if len(closes) < 2:
+            raise ValueError(f"{len(closes)} closes are too few to show a single move")
         levels = np.log(closes)
         moves = np.diff(levels)
+        if len(closes) < _MIN_CLOSES_FOR_ORDER:
+            return cls(moves[:0], moves[:0], 0.0, levels[-1], moves, moves)
         centered = moves - moves.mean()
         _, first_shocks = _regress(_lags(centered, _LONG_ORDER), centered)
         orders, models = range(_MAX_ORDER + 1), []
@@ -86,4 +91,4 @@ class Arima:
             terms = [*zip(self.ar, reversed(changes)), *zip(self.ma, reversed(shocks))]
             changes.append(sum(weight * value for weight, value in terms))
             shocks.append(0)
-        return np.array(changes[_MAX_ORDER:], float)
+        return np.array(changes[len(changes) - steps :], float)

@@ -46,27 +46,31 @@ def current_bars(history: DataFrame) -> DataFrame:
     return null_non_finite(newest(history, BAR_KEY, "load_id"))
 
 
-def reduce_heavy_tickers(rows: DataFrame, per_day: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def reduce_heavy_tickers(
+    rows: DataFrame, per_day: Callable[[DataFrame], DataFrame], heavy: list[str] | None = None
+) -> DataFrame:
     """Make rows safe to partition by ticker, by cutting heavy tickers to one row `per_day`.
 
-    The `ticker` column is counted right away. If too many tickers are heavy, all are reduced.
+    Unless the `heavy` tickers are known, the `ticker` column is counted right away. If too many
+    are heavy, all tickers are reduced.
     """
-    counts = rows.groupBy("ticker").count().where(f"count > {HEAVY_ROWS}")
-    heavy = [row.ticker for row in counts.orderBy("ticker").limit(MAX_HEAVY_TICKERS + 1).collect()]
+    if heavy is None:
+        counts = rows.groupBy("ticker").count().where(f"count > {HEAVY_ROWS}").orderBy("ticker")
+        heavy = [row.ticker for row in counts.limit(MAX_HEAVY_TICKERS + 1).collect()]
     if len(heavy) > MAX_HEAVY_TICKERS:
         return per_day(rows)
     is_heavy = F.col("ticker").isin(heavy)
     return rows.where(~is_heavy).unionByName(per_day(rows.where(is_heavy)))
 
 
-def ordered_bars(history: DataFrame) -> DataFrame:
+def ordered_bars(history: DataFrame, heavy: list[str] | None = None) -> DataFrame:
     """The same bars as `current_bars`, partitioned by ticker and sorted by date.
 
     Windows, joins and aggregates by ticker then need no further shuffle, so a whole job moves its
     rows once. Filter by date before this step, not after, for the filter to reach the scan.
     """
     by_load = Window.partitionBy("ticker").orderBy("bar_date", "load_id")
-    rows = reduce_heavy_tickers(history, lambda heavy: newest(heavy, BAR_KEY, "load_id"))
+    rows = reduce_heavy_tickers(history, lambda many: newest(many, BAR_KEY, "load_id"), heavy)
     rows = rows.withColumn("next_date", F.lead("bar_date").over(by_load))
     return null_non_finite(rows.where("NOT next_date <=> bar_date").drop("next_date", "load_id"))
 

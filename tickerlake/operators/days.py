@@ -23,21 +23,35 @@ def block_years(blocks: DataFrame) -> set[int]:
 
 
 def day_masks(rows: DataFrame, *keys: str, counted: str = "true") -> DataFrame:
-    """Per ticker, `keys` and block: the mask of the days of `counted` rows, and the last date."""
+    """Per ticker, `keys` and block: the `mask` of the days of `counted` rows.
+
+    `last_date` and `stored_rows` take in the rows that aren't counted as well.
+    """
     return rows.groupBy("ticker", *keys, day_block().alias("block")).agg(
-        F.expr(f"bit_or(if({counted}, {_BIT}, 0L)) AS mask"), F.expr("max(bar_date) AS last_date")
+        F.expr(f"bit_or(if({counted}, {_BIT}, 0L)) AS mask"),
+        F.expr("max(bar_date) AS last_date"),
+        F.expr("count(*) AS stored_rows"),
     )
 
 
-def count_days(rows: DataFrame, *keys: str, counted: str = "true") -> DataFrame:
-    """Per ticker and `keys`: the distinct dates of `counted` rows, and the last date of any row."""
+def count_days_and_rows(rows: DataFrame, *keys: str, counted: str = "true") -> DataFrame:
+    """`count_days`, with the number of all rows as `stored_rows`."""
     return (
         day_masks(rows, *keys, counted=counted)
         .groupBy("ticker", *keys)
-        .agg(F.expr("sum(bit_count(mask)) AS stored_dates"), F.expr("max(last_date) AS last_date"))
+        .agg(
+            F.expr("sum(bit_count(mask)) AS stored_dates"),
+            F.expr("max(last_date) AS last_date"),
+            F.expr("sum(stored_rows) AS stored_rows"),
+        )
     )
 
 
+def count_days(rows: DataFrame, *keys: str, counted: str = "true") -> DataFrame:
+    """Per ticker and `keys`: the distinct dates of `counted` rows, and the last date of any row."""
+    return count_days_and_rows(rows, *keys, counted=counted).drop("stored_rows")
+
+
 def on_unstored_days(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """The bars whose ticker has no stored row on their date."""
     masks = day_masks(stored).select("ticker", "block", "mask")

@@ -9,7 +9,9 @@ from tickerlake.session import materialize
 MAX_BROADCAST_ROWS = 200_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to a narrow table with one row per key, without gathering a hot key in one task.
 
     A small lookup is broadcast. A large one is shuffled, and adaptive execution splits the hot

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.bars import last_dates
+from tickerlake.operators.bars import current_bars, last_dates, within_dates_of
 from tickerlake.operators.days import on_unstored_days
 from tickerlake.operators.feed import (
     after_last_date,
@@ -18,9 +18,11 @@ from tickerlake.operators.feed import (
     label_updates,
     new_bars_by_fetch,
 )
+from tickerlake.operators.joins import join_lookup
 from tickerlake.reporting import log
 from tickerlake.schemas import BAR_KEY
 from tickerlake.session import materialize, scratch_folder
+from tickerlake.sources.changelog import Changelog
 from tickerlake.sources.table import Table
 from tickerlake.sources.warehouse import ParquetTable, years_of
 
@@ -30,28 +32,32 @@ def next_id(rows: DataFrame, column: str) -> int:
     return rows.selectExpr(f"coalesce(max({column}), 0)").first()[0] + 1
 
 
-def _append_load(table: Table, bars: DataFrame) -> int:
-    """Append the bars as one load and count them. Without bars, an existing table is untouched.
+def _append_load(table: Table, bars: DataFrame, loads: DataFrame) -> int:
+    """Append the bars with a `load_id` above those of `loads`, and count them.
 
-    The bars are fixed before the write begins, since they depend on what the table holds. Each
-    ticker's bars go in one task, so a database that commits by task never holds only some.
+    Without bars, an existing table is untouched. The bars are fixed before the write begins, since
+    they depend on what the table holds. Each ticker's bars go in one task, so a database that
+    commits by task never holds only some.
     """
     bars = materialize(bars.repartition("ticker"))
     count = bars.count()
     if count or not table.exists():
-        table.append(bars.withColumn("load_id", F.lit(next_id(table.read(), "load_id"))))
+        table.append(bars.withColumn("load_id", F.lit(next_id(loads, "load_id"))))
     log.info("bars appended: %d", count)
     return count
 
 
 def load_new_bars(table: Table, feed: DataFrame) -> int:
     """Append the feed bars that follow each ticker's latest stored date, and count them."""
-    return _append_load(table, after_last_date(feed_bars(feed), last_dates(table.read())))
+    latest = F.max("bar_date").alias("last_date"), F.max("load_id").alias("load_id")
+    marks = materialize(table.read().groupBy("ticker").agg(*latest))
+    return _append_load(table, after_last_date(feed_bars(feed), marks.drop("load_id")), marks)
 
 
 def load_missing_bars(table: Table, feed: DataFrame) -> int:
     """Append the feed bars of every day that isn't stored yet, however old, and count them."""
-    return _append_load(table, on_unstored_days(feed_bars(feed), table.read()))
+    stored = table.read()
+    return _append_load(table, on_unstored_days(feed_bars(feed), stored), stored)
 
 
 def load_and_confirm(table: Table, feed: DataFrame, load: Callable[[Table, DataFrame], int]) -> int:
@@ -86,17 +92,24 @@ def load_by_fetch(table: ParquetTable, feed: DataFrame, stop_at: date | None = N
 
 
 def upsert_bars(table: ParquetTable, feed: DataFrame) -> int:
-    """Merge new and restated feed bars into a table of bars; return the `load_id` they carry."""
-    bars, load_id = feed_bars(feed), next_id(table.read(), "load_id")
-    changes = materialize(changed_bars(bars, table.read(years_of(bars))))
+    """Merge new and restated feed bars into the history, and return the `load_id` they carry.
+
+    Only bars that differ from the stored ones are written, as one more load that outranks them.
+    Nothing stored is rewritten, and only stored rows with a key of the feed are compared.
+    """
+    bars, load_id = materialize(feed_bars(feed)), next_id(table.read(), "load_id")
+    nearby = within_dates_of(table.read(years_of(bars)), bars)
+    stored = current_bars(join_lookup(nearby, bars.select(*BAR_KEY), BAR_KEY, "left_semi"))
+    changes = materialize(changed_bars(bars, stored))
     if not changes.isEmpty():
-        table.merge(changes.withColumn("load_id", F.lit(load_id)), BAR_KEY)
+        table.append(changes.withColumn("load_id", F.lit(load_id)))
     return load_id
 
 
 def refresh_labels(table: ParquetTable, feed: DataFrame) -> DataFrame:
-    """Extend a table of labeled bars by the feed's new bars, and return the rows merged."""
-    updates = materialize(label_updates(table.read(), feed_bars(feed)))
+    """Extend a changelog of labeled bars by the feed's new bars, and return the rows added."""
+    # A ticker's last bar is among the few rows without a next close.
+    updates = materialize(label_updates(table.read().where("next_close IS NULL"), feed_bars(feed)))
     if not updates.isEmpty():
-        table.merge(updates, BAR_KEY)
+        Changelog(table, BAR_KEY).add(updates)
     return updates

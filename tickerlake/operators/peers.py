@@ -1,11 +1,12 @@
 """Tickers that moved alike, found exactly and without a row for every pair.
 
 Tickers are hashed into blocks of bounded size, so a huge industry is simply more blocks. Every two
-blocks meet in one task, where a single matrix product gives all their correlations. Only what
-matters leaves the task: a few best peers per ticker, or one link per ticker.
+blocks meet in one task, where matrix products give all their correlations, strip by strip. Only
+what matters leaves the task: a few best peers per ticker, or one link per ticker.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,12 @@ from tickerlake.operators.joins import join_lookup
 from tickerlake.operators.per_ticker import spread_groups
 from tickerlake.session import materialize
 
-# Two blocks of this many tickers make a matrix of about 130 MB.
-BLOCK_SIZE = 4000
+# A year's returns of this many tickers take 80 MB. Each is shuffled once per block of its pool.
+BLOCK_SIZE = 40_000
+# The correlations that a task holds at a time: 64 MB.
+STRIP_VALUES = 8_000_000
+# Smaller pools are still cut into a few blocks, to use several cores. Results are the same.
+_SMALL_BLOCK, _FEW_BLOCKS = 4_000, 4
 
 
 def return_vectors(closes: DataFrame, index_closes: DataFrame) -> DataFrame:
@@ -47,37 +52,43 @@ def _unit_vectors(block: pa.Table) -> np.ndarray:
     """The returns, centered and scaled so that their dot products are correlations."""
     returns = block["returns"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
     centered = returns - returns.mean(axis=1, keepdims=True)
-    return centered / np.linalg.norm(centered, axis=1, keepdims=True)
+    centered /= np.linalg.norm(centered, axis=1, keepdims=True)
+    return centered
 
 
-def _reduce_correlations(
-    vectors: DataFrame,
-    reduce: Callable[[pa.Table, pa.Table, np.ndarray], pa.Table],
-    schema: str,
-    block_size: int,
-) -> DataFrame:
-    """Call `reduce` with every two blocks of a `pool`, in ticker order, and their correlations.
+def _strips(rows: pa.Table, columns: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """The correlations of two blocks, a few rows at a time, each strip with its first row's place.
 
-    A block also meets itself. It is then passed twice, and the diagonal is minus infinity.
+    Where a block meets itself, the diagonal is minus infinity.
     """
+    others, height = _unit_vectors(columns).T, max(1, STRIP_VALUES // len(columns))
+    for start in range(0, len(rows), height):
+        strip = _unit_vectors(rows[start : start + height]) @ others
+        strip.round(TIE_DECIMALS, out=strip)
+        if rows is columns:
+            np.fill_diagonal(strip[:, start:], -np.inf)
+        yield start, strip
+
+
+def _reduce_tiles(
+    vectors: DataFrame, reduce: Callable[[pa.Table, pa.Table], pa.Table], schema: str, size: int
+) -> DataFrame:
+    """Call `reduce` with every two blocks of a `pool`, in ticker order, and with each one twice."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(tile: pa.Table) -> pa.Table:
-        rows = tile.sort_by("ticker")
-        low = rows.filter(pc.field("block") == pc.field("low"))
-        high = rows.filter(pc.field("block") == pc.field("high"))
+        low, high = (
+            tile.filter(pc.field("block") == pc.field(side)).sort_by("ticker")
+            for side in ("low", "high")
+        )
         if not (len(low) and len(high)):
             return layout.empty_table()
-        matrix = _unit_vectors(low) @ _unit_vectors(high).T
-        matrix.round(TIE_DECIMALS, out=matrix)
-        if len(low) < len(rows):
-            return reduce(low, high, matrix)
-        np.fill_diagonal(matrix, -np.inf)
-        return reduce(low, low, matrix)
-
-    pools = vectors.groupBy("pool").agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
+        return reduce(low, high if len(low) < len(tile) else low)
+
+    for_cores = f"least(ceil(count(*) / {_SMALL_BLOCK}), {_FEW_BLOCKS})"
+    blocks = F.expr(f"greatest(ceil(count(*) / {size}), {for_cores}) AS blocks")
     tiles = (
-        join_lookup(vectors, pools, "pool")
+        join_lookup(vectors, vectors.groupBy("pool").agg(blocks), "pool")
         .withColumn("block", F.expr("pmod(xxhash64(ticker), blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -86,17 +97,17 @@ def _reduce_correlations(
     return spread_groups(tiles, "pool", "low", "high").applyInArrow(run, schema)
 
 
-def _best_per_row(rows: pa.Table, peers: pa.Table, matrix: np.ndarray, count: int) -> list:
-    """Tables of each row's best peer, second best and so on. They are struck from the matrix."""
-    everyone, picks = np.arange(len(rows)), []
-    for _ in range(count):
-        peer = matrix.argmax(axis=1)
-        value = matrix[everyone, peer]
-        matrix[everyone, peer] = -np.inf
-        columns = [rows["pool"], rows["ticker"], peers["ticker"].take(peer), value]
-        pick = pa.table(columns, ["pool", "ticker", "peer_ticker", "correlation"])
-        picks.append(pick.filter(np.isfinite(value)))
-    return picks
+def _best_per_row(block: pa.Table, peers: pa.Table, count: int) -> Iterator[pa.Table]:
+    """Tables of the rows' best peer, second best and so on."""
+    for start, strip in _strips(block, peers):
+        rows, everyone = block[start : start + len(strip)], np.arange(len(strip))
+        for _ in range(count):
+            peer = strip.argmax(axis=1)
+            value = strip[everyone, peer]
+            strip[everyone, peer] = -np.inf
+            columns = [rows["pool"], rows["ticker"], peers["ticker"].take(peer), value]
+            pick = pa.table(columns, ["pool", "ticker", "peer_ticker", "correlation"])
+            yield pick.filter(np.isfinite(value))
 
 
 def closest_peers(
@@ -104,51 +115,46 @@ def closest_peers(
 ) -> DataFrame:
     """Each ticker's `count` most correlated peers with the same text in the column `group`."""
 
-    def best(low: pa.Table, high: pa.Table, matrix: np.ndarray) -> pa.Table:
-        picks = [] if low is high else _best_per_row(high, low, matrix.T.copy(), count)
-        return pa.concat_tables(picks + _best_per_row(low, high, matrix, count))
+    def best(low: pa.Table, high: pa.Table) -> pa.Table:
+        back = [] if low is high else _best_per_row(high, low, count)
+        return pa.concat_tables([*_best_per_row(low, high, count), *back])
 
     pooled = materialize(vectors.selectExpr(f"{group} AS pool", "ticker", "returns"))
     schema = "pool string, ticker string, peer_ticker string, correlation double"
     rank = "row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer_ticker)"
     return (
-        _reduce_correlations(pooled, best, schema, block_size)
+        _reduce_tiles(pooled, best, schema, block_size)
         .withColumn("peer_rank", F.expr(rank))
         .where(f"peer_rank <= {count}")
         .selectExpr("ticker", "peer_ticker", f"pool AS {group}", "peer_rank", "correlation")
     )
 
 
-def _first_of_component(linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row that it can reach."""
-    first = np.arange(len(linked))
-    unseen = linked.any(axis=1)
-    for start in np.flatnonzero(unseen):
-        frontier = [start] if unseen[start] else []
-        while len(frontier):
-            first[frontier], unseen[frontier] = start, False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-    return first
+def _stars(low: pa.Table, high: pa.Table, threshold: float) -> pa.Table:
+    """Each ticker's number of links, and one link that keeps it with all that it reaches."""
+    tickers = low["ticker"] if low is high else pa.concat_tables([low, high])["ticker"]
+    columns = slice(len(tickers) - len(high), None)
+    hub, links = np.arange(len(tickers)), np.zeros(len(tickers), np.int64)
+    for start, strip in _strips(low, high):
+        linked = strip >= threshold
+        if low is not high:
+            links[columns] += np.count_nonzero(linked, axis=0)
+        for row in np.flatnonzero(linked.any(axis=1)):
+            hubs = np.append(hub[columns][linked[row]], hub[start + row])
+            links[start + row] += len(hubs) - 1
+            if hubs.min() < hubs.max():
+                hub[np.isin(hub, hubs, kind="table")] = hubs.min()
+    return pa.table({"ticker": tickers, "hub": tickers.take(hub), "links": links}).filter(links > 0)
 
 
 def linked_groups(
     vectors: DataFrame, threshold: float = 0.75, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Group the tickers that reach each other through correlations of at least `threshold`."""
-
-    def stars(low: pa.Table, high: pa.Table, matrix: np.ndarray) -> pa.Table:
-        """Each ticker's number of links, and one link that keeps it with all that it reaches."""
-        tickers, linked = low["ticker"], matrix >= threshold
-        if low is not high:
-            tickers = pa.concat_tables([low, high])["ticker"]
-            no_low, no_high = (np.zeros((size, size), bool) for size in linked.shape)
-            linked = np.block([[no_low, linked], [linked.T, no_high]])
-        links, hub = np.count_nonzero(linked, axis=1), tickers.take(_first_of_component(linked))
-        return pa.table({"ticker": tickers, "hub": hub, "links": links}).filter(links > 0)
-
+    stars = partial(_stars, threshold=threshold)
     members = materialize(vectors.selectExpr("'market' AS pool", "ticker", "returns"))
     schema = "ticker string, hub string, links long"
-    tiles = materialize(_reduce_correlations(members, stars, schema, block_size))
+    tiles = materialize(_reduce_tiles(members, stars, schema, block_size))
     link_counts = tiles.groupBy("ticker").agg(F.sum("links").alias("links"))
     roots = component_roots(tiles.select("ticker", "hub")).toDF("ticker", "group_ticker")
     followers = roots.groupBy("group_ticker").agg(F.count("*").alias("followers"))

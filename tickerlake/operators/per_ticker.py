@@ -4,25 +4,29 @@ Inputs have one row per ticker and day, so no group is larger than the calendar.
 """
 
 import copy
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerlake.models.base import Classifier, Regressor
+from tickerlake.models.forest import RandomForest
 from tickerlake.operators.signals import with_predictions
-from tickerlake.operators.splits import split_walk_forward
+from tickerlake.operators.splits import deal_folds
 from tickerlake.schemas import BAR_KEY
 from tickerlake.settings import WalkForward
 
 TickerModel = Callable[[pd.DataFrame], pd.DataFrame]
 
 _TASKS_PER_CORE = 4
+_FOLDS_PER_TASK = 4
 
 
 def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
@@ -38,7 +42,7 @@ def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
-def matrix_of(rows: pa.Table, columns: list[str]) -> np.ndarray:
+def matrix_of(rows: pa.Table | pa.RecordBatch, columns: list[str]) -> np.ndarray:
     """The columns as a matrix of floats, one row for each row."""
     return np.column_stack([rows[name].to_numpy() for name in columns]).astype(float)
 
@@ -99,37 +103,39 @@ def forecast_closes(split: DataFrame, model: Regressor, features: list[str]) ->
     return apply_per_ticker(split.select(*columns), forecast, schema)
 
 
+def _chances(
+    model: Classifier, past: np.ndarray, targets: np.ndarray, rows: np.ndarray
+) -> pa.Array:
+    """The probability of a rise for the rows, by a copy of the model fitted to the past."""
+    if not len(rows) or targets.min() == targets.max():
+        return pa.array(np.full(len(rows), float(targets.any())))
+    fitted = copy.deepcopy(model)
+    fitted.fit(past, targets)
+    return pa.array(fitted.predict_proba(rows)[:, 1], pa.float64())
+
+
 def classify_direction(
-    split: DataFrame,
-    model: Classifier,
-    predictors: list[str],
-    cutoff: float | None = None,
-    groups: Sequence[str] = ("ticker",),
+    split: DataFrame, model: Classifier, predictors: list[str], cutoff: float | None = None
 ) -> DataFrame:
-    """Fit a copy of the model to each group's training rows and score its test rows.
+    """Fit a copy of the model to each ticker's training rows and score its test rows.
 
-    Returns the test rows' `target`, `prob_up` and `prediction`. A group without training rows
-    gives none. A failing fit fails the job: a backtest that skipped folds would mislead.
+    Returns the test rows' `target`, `prob_up` and `prediction`. A ticker without training rows
+    gives none. If they all have one target, it is predicted as certain and the model isn't called,
+    since many refuse to fit a single class. A failing fit fails the job.
     """
-    kept = [*groups, "bar_date", "target"]
-    schema = StructType(split.select(*kept).schema.fields).add("prob_up", "double")
+    kept = [*BAR_KEY, "target"]
 
     def score(group: pa.Table) -> pa.Table:
         rows = group.sort_by("bar_date")
         training = pc.equal(rows["split_name"], "train").to_numpy()
         testing = ~training & training.any()
-        features = matrix_of(rows, predictors)
-        targets = rows["target"].to_numpy()[training]
-        if testing.any() and targets.min() < targets.max():
-            fitted = copy.deepcopy(model)
-            fitted.fit(features[training], targets)
-            prob_up = fitted.predict_proba(features[testing])[:, 1]
-        else:
-            prob_up = np.full(testing.sum(), float(targets.any()))
-        return rows.select(kept).filter(testing).append_column("prob_up", pa.array(prob_up, "f8"))
+        features, targets = matrix_of(rows, predictors), rows["target"].to_numpy()
+        prob_up = _chances(model, features[training], targets[training], features[testing])
+        return rows.select(kept).filter(testing).append_column("prob_up", prob_up)
 
     columns = dict.fromkeys([*kept, "split_name", *predictors])
-    scored = spread_groups(split.select(*columns), *groups).applyInArrow(score, schema)
+    schema = "ticker string, bar_date date, target int, prob_up double"
+    scored = spread_groups(split.select(*columns), "ticker").applyInArrow(score, schema)
     return with_predictions(scored, cutoff)
 
 
@@ -142,8 +148,53 @@ def backtest_direction(
 ) -> DataFrame:
     """Walk forward through each ticker's labeled bars, refitting the model for every fold.
 
-    Each ticker and fold is a group of its own, so even one ticker's backtest uses the cluster.
+    A few folds of a ticker share a group and one copy of its bars, so even one ticker's backtest
+    uses the cluster. Single classes and failures are treated as by `classify_direction`: a backtest
+    that skipped folds would mislead.
     """
-    split = split_walk_forward(examples, folds)
-    scored = classify_direction(split, model, predictors, cutoff, groups=("ticker", "fold"))
-    return scored.select(*BAR_KEY, "fold", "target", "prob_up", "prediction")
+    kept = [*BAR_KEY, "fold", "target"]
+
+    def score(key: tuple, group: pa.Table) -> pa.Table:
+        rows, first, parts = group.sort_by("bar_date"), key[1].as_py() * _FOLDS_PER_TASK, []
+        features, targets = matrix_of(rows, predictors), rows["target"].to_numpy()
+        bounds = rows["fold"].to_numpy().searchsorted(range(first, first + _FOLDS_PER_TASK + 1))
+        for start, end in pairwise(bounds):
+            prob_up = _chances(model, features[:start], targets[:start], features[start:end])
+            parts.append(rows.select(kept)[start:end].append_column("prob_up", prob_up))
+        return pa.concat_tables(parts)
+
+    dealt = deal_folds(examples, folds, _FOLDS_PER_TASK).withColumnRenamed("test_fold", "fold")
+    columns = dict.fromkeys([*kept, "task", *predictors])
+    schema = "ticker string, bar_date date, fold int, target int, prob_up double"
+    scored = spread_groups(dealt.select(*columns), "ticker", "task").applyInArrow(score, schema)
+    return with_predictions(scored, cutoff)
+
+
+def fit_direction_forests(
+    examples: DataFrame, forest: RandomForest, predictors: list[str]
+) -> DataFrame:
+    """Per ticker: the number of its labeled bars, and the saved `forest` that learned from them."""
+
+    def fit(key: tuple, group: pa.Table) -> pa.Table:
+        rows = group.sort_by("bar_date")
+        grown = copy.copy(forest).fit(matrix_of(rows, predictors), rows["target"].to_numpy())
+        return pa.table([[key[0]], [len(rows)], [grown.to_bytes()]], schema.names)
+
+    schema = StructType.fromDDL("ticker string, train_bars long, forest binary")
+    rows = examples.select(*BAR_KEY, "target", *predictors)
+    return spread_groups(rows, "ticker").applyInArrow(fit, schema)
+
+
+def score_by_saved_forests(bars: DataFrame, forests: DataFrame, predictors: list[str]) -> DataFrame:
+    """Add `prob_up` by each ticker's saved `forest`; null without one or without a predictor."""
+
+    def score(rows: pa.Table, saved: pa.Table) -> pa.Table:
+        features, prob_up = matrix_of(rows, predictors), np.full(len(rows), np.nan)
+        complete = ~np.isnan(features).any(axis=1)
+        for content in saved["forest"].to_pylist():
+            prob_up[complete] = RandomForest.from_bytes(content).predict(features[complete])
+        return rows.append_column("prob_up", pa.array(prob_up, from_pandas=True))
+
+    needed = forests.select("ticker", "forest").join(bars.select("ticker"), "ticker", "left_semi")
+    schema = bars.withColumn("prob_up", F.lit(None).cast("double")).schema
+    return bars.groupBy("ticker").cogroup(needed.groupBy("ticker")).applyInArrow(score, schema)

@@ -1,38 +1,39 @@
-"""One direction model for all tickers together, trained across the cluster."""
+"""Single models, of all tickers together or of the index, trained across the cluster."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from itertools import product
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.models.forest import RandomForest
 from tickerlake.operators.per_ticker import matrix_of, spread_groups
-from tickerlake.reporting import log
 from tickerlake.schemas import BAR_KEY
 from tickerlake.session import stage
 
-# Small inputs are still cut into a few shards, to use several cores, but not into tiny ones.
-_FEW_SHARDS = 8
-_MIN_SHARD_ROWS = 5_000
+# The most training rows that one tree learns from, unless a job says otherwise.
+MAX_TREE_ROWS = 50_000
+_TREES_PER_TASK = 10
 
 _MAX_NEWTON_STEPS = 50
 # In log likelihood per row.
 _NEGLIGIBLE_GAIN = 1e-12
 
 
-def _train_and_test(split: DataFrame, predictors: list[str]) -> tuple[DataFrame, DataFrame]:
+def _train_and_test(
+    split: DataFrame, predictors: list[str], label: str = "target"
+) -> tuple[DataFrame, DataFrame]:
     """Both sides of a split, with their predictors computed only once."""
-    rows = stage(split.select(*BAR_KEY, "target", "split_name", *predictors))
+    rows = stage(split.select(*BAR_KEY, label, "split_name", *predictors))
     return rows.where("split_name = 'train'"), rows.where("split_name = 'test'")
 
 
-def _unscored(test: DataFrame) -> DataFrame:
-    return test.selectExpr(*BAR_KEY, "target", "double(NULL) AS prob_up").limit(0)
+def _unscored(test: DataFrame, label: str = "target", output: str = "prob_up") -> DataFrame:
+    return test.selectExpr(*BAR_KEY, label, f"double(NULL) AS {output}").limit(0)
 
 
 def _logistic(terms: list[str], weights: np.ndarray) -> Column:
@@ -57,10 +58,8 @@ def _fit_logistic(train: DataFrame, terms: list[str]) -> np.ndarray:
         step = np.linalg.lstsq(curvature, gradient, rcond=1e-13)[0]
         weights += step
         if gradient @ step < _NEGLIGIBLE_GAIN:
-            break
-    else:
-        log.warning("the logistic model has not converged in %d steps", _MAX_NEWTON_STEPS)
-    return weights
+            return weights
+    raise ArithmeticError(f"the logistic model has not converged in {_MAX_NEWTON_STEPS} steps")
 
 
 def classify_by_logistic(split: DataFrame, predictors: list[str]) -> DataFrame:
@@ -73,53 +72,50 @@ def classify_by_logistic(split: DataFrame, predictors: list[str]) -> DataFrame:
     return test.select(*BAR_KEY, "target", prob_up.alias("prob_up"))
 
 
-def classify_by_sharded_forest(
-    split: DataFrame, forest: RandomForest, predictors: list[str], shard_rows: int = 50_000
-) -> DataFrame:
-    """Grow one forest on the training rows of all tickers and score the test rows.
+def grow_forest(
+    train: DataFrame, forest: RandomForest, features: list[str], label: str, max_rows: int
+) -> RandomForest | None:
+    """One forest from all training rows, grown a few trees per task; None without any row.
 
-    The rows are dealt into random shards of about `shard_rows`, and each shard grows its share of
-    the trees (Chawla et al., 2004). Unlike MLlib's forest this takes one pass, not one per tree
-    level, and needs no depth limit. Where there would be more shards than trees, all trees first
-    branch on a hash of the bar's key, and each branch is grown in the same way. So every row is
-    trained on, every bar gets a vote from every tree, and no task grows with the table.
+    Up to `max_rows` rows, every tree bootstraps from all of them. Beyond that, each task first
+    draws its own seeded sample of about that many from all rows. So the size of the forest is
+    bounded by its trees and `max_rows`, and it doesn't depend on how the rows are partitioned.
     """
-    train, test = _train_and_test(split, predictors)
-    sizes = dict(train.union(test).groupBy("split_name").count().collect())
-    if len(sizes) < 2:
-        return _unscored(test)
-    branches = ceil(sizes["train"] / (forest.trees * shard_rows))
-    few = min(_FEW_SHARDS, forest.trees, sizes["train"] // _MIN_SHARD_ROWS)
-    shards = max(few, ceil(sizes["train"] / (branches * shard_rows)))
-    chunks = max(few, ceil(sizes["test"] / (branches * shard_rows)))
-
-    def dealt(rows: DataFrame, name: str, piles: int) -> DataFrame:
-        branch = F.pmod(F.hash(*BAR_KEY), F.lit(branches))
-        pile = F.pmod(F.xxhash64(*BAR_KEY), F.lit(piles))
-        return rows.withColumns({"branch": branch, name: pile})
-
-    def grow(group: pa.Table) -> pa.Table:
-        rows = group.sort_by([(name, "ascending") for name in BAR_KEY])
-        shard = rows["shard"][0].as_py()
-        trees = len(range(shard, forest.trees, shards))
-        part = replace(forest, trees=trees, seed=forest.seed * forest.trees + shard)
-        part.fit(matrix_of(rows, predictors), rows["target"].to_numpy())
-        key = rows.select(["branch", "shard"])[:1]
-        return key.append_column("part", [[cloudpickle.dumps(part)]])
-
-    def vote(rows: pa.Table, grown: pa.Table) -> pa.Table:
-        parts = [cloudpickle.loads(part) for part in grown.sort_by("shard")["part"].to_pylist()]
-        features = matrix_of(rows, predictors)
-        votes = [part.predict(features) for part in parts]
-        prob_up = np.average(votes, axis=0, weights=[part.trees for part in parts])
-        return rows.select([*BAR_KEY, "target"]).append_column("prob_up", [prob_up])
-
-    grown = spread_groups(dealt(train, "shard", shards), "branch", "shard").applyInArrow(
-        grow, "branch int, shard long, part binary"
-    )
-    per_chunk = grown.withColumn("chunk", F.expr(f"explode(sequence(0L, {chunks - 1}))"))
-    return (
-        spread_groups(dealt(test, "chunk", chunks), "branch", "chunk")
-        .cogroup(spread_groups(per_chunk, "branch", "chunk"))
-        .applyInArrow(vote, "ticker string, bar_date date, target int, prob_up double")
-    )
+    if not (total := train.count()):
+        return None
+    tasks = ceil(forest.trees / _TREES_PER_TASK)
+
+    def grow(key: tuple, group: pa.Table) -> pa.Table:
+        rows, task = group.sort_by([(name, "ascending") for name in BAR_KEY]), key[0].as_py()
+        trees = len(range(task, forest.trees, tasks))
+        part = replace(forest, trees=trees, seed=forest.seed * tasks + task)
+        part.fit(matrix_of(rows, features), rows[label].to_numpy())
+        return pa.table({"task": [key[0]], "trees": [part.to_bytes()]})
+
+    dealt = train.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    drawn = F.pmod(F.xxhash64(F.lit(forest.seed), "task", *BAR_KEY), F.lit(total)) < max_rows
+    grown = spread_groups(dealt.where(drawn), "task").applyInArrow(grow, "task int, trees binary")
+    return RandomForest.from_bytes(*(row.trees for row in sorted(grown.collect())))
+
+
+def predict_by_forest(
+    split: DataFrame,
+    forest: RandomForest,
+    features: list[str],
+    label: str = "target",
+    output: str = "prob_up",
+    max_rows: int = MAX_TREE_ROWS,
+) -> DataFrame:
+    """Fit `grow_forest` to the training rows, and give the test rows' `label` and its `output`."""
+    train, test = _train_and_test(split, features, label)
+    grown = grow_forest(train, forest, features, label, max_rows)
+    if grown is None:
+        return _unscored(test, label, output)
+    shared = split.sparkSession.sparkContext.broadcast(grown.to_bytes())
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            predicted = RandomForest.from_bytes(shared.value).predict(matrix_of(batch, features))
+            yield batch.select([*BAR_KEY, label]).append_column(output, predicted)
+
+    return test.mapInArrow(score, _unscored(test, label, output).schema)

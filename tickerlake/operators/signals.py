@@ -32,8 +32,8 @@ def judged_signals(scores: DataFrame, labeled: DataFrame) -> DataFrame:
     return join_large(scores, outcomes, BAR_KEY)
 
 
-def scores_beside_bars(scores: DataFrame, labeled: DataFrame) -> DataFrame:
-    """Every bar from a version's first score of its ticker to the last, with its score if any."""
+def scores_beside_bars(scores: DataFrame, labeled: DataFrame, value: str = "target") -> DataFrame:
+    """Each bar's `value` from a version's first score of its ticker to the last, with any score."""
     spans = scores.groupBy("ticker", "model_version").agg(
         F.min("bar_date").alias("first_date"), F.max("bar_date").alias("last_date")
     )
@@ -46,7 +46,7 @@ def scores_beside_bars(scores: DataFrame, labeled: DataFrame) -> DataFrame:
     )
     keys = [*BAR_KEY, "model_version"]
     scored = join_large(spanned, scores, keys, "left")
-    return scored.select(*keys, "target", "prob_up", "prediction")
+    return scored.select(*keys, value, "prob_up", "prediction")
 
 
 def momentum_signals(

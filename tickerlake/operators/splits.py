@@ -36,16 +36,18 @@ def _with_test_fold(bars: DataFrame, folds: WalkForward) -> DataFrame:
     return numbered.withColumn("test_fold", test_fold).drop("position")
 
 
-def split_walk_forward(bars: DataFrame, folds: WalkForward = WalkForward()) -> DataFrame:
-    """One copy of each bar for every `fold` that uses it, so that folds can be fitted apart."""
-    last_fold = F.max("test_fold").over(Window.partitionBy("ticker"))
+def deal_folds(bars: DataFrame, folds: WalkForward, per_task: int) -> DataFrame:
+    """Add each bar's `test_fold`, and copy it to every `task` of `per_task` folds that uses it.
+
+    A fold trains on the bars with a lower test fold. A ticker without any fold gives no rows.
+    """
+    tasks = f"sequence(greatest(test_fold, 0) DIV {per_task}, last_fold DIV {per_task})"
     return (
         _with_test_fold(bars, folds)
-        .withColumn("last_fold", last_fold)
+        .withColumn("last_fold", F.max("test_fold").over(Window.partitionBy("ticker")))
         .where("last_fold >= 0")
-        .withColumn("fold", F.expr("explode(sequence(greatest(test_fold, 0), last_fold))"))
-        .withColumn("split_name", _split_name(F.expr("test_fold < fold")))
-        .drop("test_fold", "last_fold")
+        .withColumn("task", F.explode(F.expr(tasks)))
+        .drop("last_fold")
     )
 
 

@@ -8,7 +8,8 @@ from tickerlake.operators.joins import join_large
 from tickerlake.settings import LINEAR_MODEL, TESTING, TRAINING, Period
 
 
-def _trend(period: Period | None = None) -> Column:
+def trend(period: Period | None = None) -> Column:
+    """Aggregate the closes, or those of a period, into the fit of a line over calendar days."""
     return moments("unix_date(bar_date)", "close_price", period.condition if period else None)
 
 
@@ -20,7 +21,7 @@ def trend_on(day: str) -> Column:
 def fit_trends(closes: DataFrame, versions: dict[str, Period]) -> DataFrame:
     """One `fit` per ticker and `model_version`, if it has closes in that version's period."""
     fits = [
-        F.struct(F.lit(version).alias("model_version"), _trend(period).alias("fit"))
+        F.struct(F.lit(version).alias("model_version"), trend(period).alias("fit"))
         for version, period in versions.items()
     ]
     return (
@@ -31,14 +32,16 @@ def fit_trends(closes: DataFrame, versions: dict[str, Period]) -> DataFrame:
     )
 
 
+def with_trend_forecast(rows: DataFrame) -> DataFrame:
+    """Add to rows with a `fit` the price that it predicts on `bar_date`, and the model's name."""
+    added = {"predicted_price": trend_on("bar_date"), "model_name": F.lit(LINEAR_MODEL)}
+    return rows.withColumns(added)
+
+
 def forecast_trends(fits: DataFrame, bars: DataFrame) -> DataFrame:
     """Each bar beside the price that each of its ticker's fits predicts for it."""
-    return join_large(bars, fits, ["ticker"]).select(
-        *bars.columns,
-        trend_on("bar_date").alias("predicted_price"),
-        "model_version",
-        F.lit(LINEAR_MODEL).alias("model_name"),
-    )
+    forecasts = with_trend_forecast(join_large(bars, fits, ["ticker"]))
+    return forecasts.select(*bars.columns, "predicted_price", "model_version", "model_name")
 
 
 def evaluate_trends(
@@ -48,8 +51,8 @@ def evaluate_trends(
     return (
         closes.groupBy("ticker")
         .agg(
-            _trend(training).alias("fit"),
-            _trend(testing).alias("test"),
+            trend(training).alias("fit"),
+            trend(testing).alias("test"),
             F.expr(f"min(bar_date) FILTER (WHERE {training.condition}) AS first_date"),
         )
         .where("fit.n > 0")
@@ -71,7 +74,7 @@ def compare_trends(closes: DataFrame, long: Period, short: Period, testing: Peri
     periods = {"long_fit": long, "short_fit": short, "test": testing}
     return (
         closes.groupBy("ticker")
-        .agg(*(_trend(period).alias(name) for name, period in periods.items()))
+        .agg(*(trend(period).alias(name) for name, period in periods.items()))
         .where("long_fit.n > 0 AND short_fit.n > 0 AND test.n > 0")
         .select(
             "ticker",
@@ -91,7 +94,7 @@ def backtest_trends(closes: DataFrame) -> DataFrame:
     before = by_year.rowsBetween(Window.unboundedPreceding, -1)
     return (
         closes.groupBy("ticker", F.year("bar_date").alias("test_year"))
-        .agg(_trend().alias("test"))
+        .agg(trend().alias("test"))
         .withColumns(
             {
                 "previous_year": F.lag("test_year").over(by_year),

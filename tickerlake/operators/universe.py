@@ -1,11 +1,14 @@
 """Which tickers may be modeled, and the modeling set that follows from it."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.bars import current_bars, ordered_bars
-from tickerlake.operators.days import count_days
+from tickerlake.operators.bars import HEAVY_ROWS, current_bars, ordered_bars
+from tickerlake.operators.days import count_days, count_days_and_rows
+from tickerlake.operators.joins import MAX_BROADCAST_ROWS
 from tickerlake.schemas import BAR_KEY
+from tickerlake.session import materialize
 from tickerlake.settings import INDEX_TICKER, MODELING, Eligibility, Period
 
 
@@ -38,12 +41,52 @@ def keep_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     return rows.join(tickers.select("ticker").distinct(), "ticker")
 
 
+def _relevant(history: DataFrame, period: Period, rule: Eligibility) -> DataFrame:
+    return history.where(Period(min(period.start, rule.since, rule.active_on)).condition)
+
+
+class Universe:
+    """The eligible `tickers` with their `last_date`, from one scan that also finds the heavy ones.
+
+    A list that proves short enough is broadcast, and thins the history before its shuffle. A longer
+    one is joined after the shuffle by ticker, which it then shares.
+    """
+
+    def __init__(self, summaries: DataFrame):
+        """Take one row per ticker, with `eligible`, `last_date` and `stored_rows`."""
+        eligible = summaries.where("eligible").select("ticker", "last_date", "stored_rows")
+        listed = eligible.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        self._heavy = None
+        if len(listed) <= MAX_BROADCAST_ROWS:
+            heavy = listed.filter(pc.field("stored_rows") > HEAVY_ROWS)
+            self._heavy = heavy["ticker"].to_pylist()
+            eligible = summaries.sparkSession.createDataFrame(listed)
+        else:
+            eligible = materialize(eligible)
+        self.tickers = eligible.drop("stored_rows")
+
+    @classmethod
+    def of(cls, history: DataFrame, period: Period, rule: Eligibility) -> "Universe":
+        """The tickers that meet the rule, ready to give their bars of the period."""
+        counted = Period(rule.since).condition
+        counts = count_days_and_rows(_relevant(history, period, rule), counted=counted)
+        return cls(_apply_rule(counts, rule))
+
+    def bars(self, rows: DataFrame, without: str | None = None) -> DataFrame:
+        """The eligible tickers' `ordered_bars` among stored rows of the period, but for one."""
+        if without is not None:
+            rows = rows.where(F.col("ticker") != without)
+        if self._heavy is None:
+            return keep_tickers(ordered_bars(rows), self.tickers)
+        thinned = rows.join(F.broadcast(self.tickers), "ticker", "left_semi")
+        return ordered_bars(thinned, [ticker for ticker in self._heavy if ticker != without])
+
+
 def modeling_set(
     history: DataFrame, period: Period = MODELING, rule: Eligibility = Eligibility()
 ) -> DataFrame:
     """The bars that eligible tickers have in the period."""
-    bars = ordered_bars(history.where(period.condition))
-    return keep_tickers(bars, eligible_tickers(history, rule))
+    return Universe.of(history, period, rule).bars(history.where(period.condition))
 
 
 def index_bars(
@@ -63,24 +106,45 @@ def date_bounds(history: DataFrame, period: Period = MODELING) -> DataFrame:
     )
 
 
-def modeling_bars_by_year(
-    history: DataFrame, period: Period = MODELING, rule: Eligibility = Eligibility()
-) -> DataFrame:
-    """The size of the modeling set per year, years without bars included, and in total."""
-    relevant = Period(min(period.start, rule.since, rule.active_on))
-    dated = history.where(relevant.condition).selectExpr(
+def _ticker_years(history: DataFrame, period: Period, rule: Eligibility) -> DataFrame:
+    """Per ticker: its eligibility, and as `years` its number of bars in each modeled year."""
+    dated = _relevant(history, period, rule).selectExpr(
         *BAR_KEY,
         f"if({period.condition}, year(bar_date), NULL) AS bar_year",
         f"{Period(rule.since).condition} AS qualifies",
     )
-    ticker_years = count_days(dated, "bar_year", "qualifies").selectExpr(
-        "bar_year",
-        "stored_dates AS bars",
-        "sum(if(qualifies, stored_dates, 0)) OVER (PARTITION BY ticker) AS stored_dates",
-        "max(last_date) OVER (PARTITION BY ticker) AS last_date",
+    counts = (
+        count_days_and_rows(dated, "bar_year", "qualifies")
+        .groupBy("ticker")
+        .agg(
+            F.expr("sum(if(qualifies, stored_dates, 0)) AS stored_dates"),
+            F.expr("max(last_date) AS last_date"),
+            F.expr("sum(stored_rows) AS stored_rows"),
+            F.expr("collect_list(struct(bar_year, stored_dates AS bars)) AS years"),
+        )
     )
+    return _apply_rule(counts, rule)
+
+
+def modeling_bars_by_year(
+    history: DataFrame, period: Period = MODELING, rule: Eligibility = Eligibility()
+) -> DataFrame:
+    """The size of the modeling set per year, years without bars included, and in total."""
+    return _sizes_by_year(_ticker_years(history, period, rule), period)
+
+
+def modeling_set_and_sizes(
+    history: DataFrame, period: Period = MODELING, rule: Eligibility = Eligibility()
+) -> tuple[DataFrame, DataFrame]:
+    """`modeling_set` and `modeling_bars_by_year`, with no more scans than the first alone."""
+    summaries = materialize(_ticker_years(history, period, rule))
+    rows = history.where(period.condition)
+    return Universe(summaries).bars(rows), _sizes_by_year(summaries, period)
+
+
+def _sizes_by_year(ticker_years: DataFrame, period: Period) -> DataFrame:
     years = (
-        _apply_rule(ticker_years, rule)
+        ticker_years.selectExpr("eligible", "inline(years)")
         .where("bar_year IS NOT NULL")
         .groupBy("bar_year")
         .agg(F.expr("sum(if(eligible, bars, 0)) AS bars"))
@@ -90,5 +154,5 @@ def modeling_bars_by_year(
     shares = years.selectExpr("*", f"explode({labels}) AS load_year").selectExpr(
         "load_year", "if(load_year IN (string(bar_year), 'total'), bars, 0) AS bars"
     )
-    with_total = shares.union(history.sparkSession.sql("VALUES ('total', 0L)"))
+    with_total = shares.union(years.sparkSession.sql("VALUES ('total', 0L)"))
     return with_total.groupBy("load_year").agg(F.sum("bars").alias("bar_count"))

@@ -1,4 +1,6 @@
-"""Jobs that score the forecasts and direction probabilities that earlier models stored."""
+"""Jobs that score the forecasts and direction probabilities that models have stored."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,61 +11,91 @@ from tickerlake.operators.bars import (
     from_first_date_of,
     known_closes,
     ordered_bars,
+    positive_closes,
     within_dates_of,
 )
 from tickerlake.operators.features import with_labels
+from tickerlake.operators.trading import trading_returns
 from tickerlake.schemas import BAR_KEY, MODEL_KEY
 from tickerlake.settings import ACCURACY_GOAL
 from tickerlake.sources.inputs import read_history, read_input
 from tickerlake.sources.warehouse import Warehouse
 
 
-def _forecasts_and_closes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class Runs:
+    """What to score: the outputs of earlier models, or the `own` ones that jobs have stored.
+
+    For each ticker, day and model the latest run counts, unless one `run_id` is chosen alone.
+    """
+
+    own: bool = False
+    run_id: int | None = None
+
+    def read(self, spark: SparkSession, data_dir: str, earlier: str, own: str) -> DataFrame:
+        """The chosen rows of the input `earlier`, or of the table `own` in the data folder."""
+        if self.own:
+            rows = Warehouse(spark, data_dir).table(own).read()
+        else:
+            rows = read_input(spark, data_dir, earlier)
+        return rows if self.run_id is None else rows.where(F.col("run_id") == self.run_id)
+
+
+def _forecasts_and_closes(spark: SparkSession, data_dir: str, runs: Runs) -> list[DataFrame]:
     """The current forecasts and the closes of the months that they cover."""
-    stored = read_input(spark, data_dir, "past_forecasts")
+    stored = runs.read(spark, data_dir, "past_forecasts", "predicted_prices")
     history = within_dates_of(read_history(spark, data_dir), stored)
-    return forecasts.current_forecasts(stored), known_closes(current_bars(history))
+    return [forecasts.current_forecasts(stored), known_closes(current_bars(history))]
 
 
-def _scores_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The current scores and the labeled bars from the first scored day on."""
-    stored = read_input(spark, data_dir, "direction_scores")
+def _current_scores(stored: DataFrame) -> DataFrame:
+    """A backtest's signals keep the prediction that they were stored with."""
+    if "prediction" not in stored.columns:
+        return signals.current_scores(stored)
+    current = forecasts.latest_run(stored, ["model_version"], "prob_up")
+    return current.select(*BAR_KEY, "model_version", "prob_up", "prediction")
+
+
+def _scores_and_bars(spark: SparkSession, data_dir: str, runs: Runs) -> list[DataFrame]:
+    """The current scores and the bars from the first scored day on."""
+    stored = runs.read(spark, data_dir, "direction_scores", "signals")
     history = from_first_date_of(read_history(spark, data_dir), stored)
-    return signals.current_scores(stored), with_labels(ordered_bars(history))
+    return [_current_scores(stored), ordered_bars(history)]
 
 
-def _judged_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signals.judged_signals(*_scores_and_labels(spark, data_dir))
+def _judged_signals(spark: SparkSession, data_dir: str, runs: Runs) -> DataFrame:
+    scores, bars = _scores_and_bars(spark, data_dir, runs)
+    return signals.judged_signals(scores, with_labels(bars))
 
 
-def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def actual_vs_forecast(spark: SparkSession, data_dir: str, runs: Runs = Runs()) -> DataFrame:
     """Put each stored forecast beside the actual close, for a chart.
 
     Only each model's latest run for a day counts, and forecasts for days without a close drop out.
     """
-    return forecasts.beside_actuals(*_forecasts_and_closes(spark, data_dir))
+    return forecasts.beside_actuals(*_forecasts_and_closes(spark, data_dir, runs))
 
 
-def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_errors(spark: SparkSession, data_dir: str, runs: Runs = Runs()) -> DataFrame:
     """Give the stored forecasts' mean squared error and R squared per ticker and model."""
-    return forecasts.squared_errors(actual_vs_forecast(spark, data_dir))
+    return forecasts.squared_errors(actual_vs_forecast(spark, data_dir, runs))
 
 
-def forecast_accuracy_goal(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy_goal(spark: SparkSession, data_dir: str, runs: Runs = Runs()) -> DataFrame:
     """Check per ticker and model whether the stored forecasts are 70% accurate.
 
     Accuracy is one minus the mean absolute error relative to the close.
     """
-    return forecasts.accuracies(actual_vs_forecast(spark, data_dir))
+    return forecasts.accuracies(actual_vs_forecast(spark, data_dir, runs))
 
 
-def best_model_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model_per_ticker(spark: SparkSession, data_dir: str, runs: Runs = Runs()) -> DataFrame:
     """Pick each ticker's best stored price model, judged on the days that all of them cover.
 
     Using the same days keeps a model from winning by skipping hard ones. Ties go by name and
     version.
     """
-    return forecasts.best_models(*_forecasts_and_closes(spark, data_dir))
+    return forecasts.best_models(*_forecasts_and_closes(spark, data_dir, runs))
 
 
 def forecast_table_cleanup(
@@ -75,7 +107,8 @@ def forecast_table_cleanup(
     stands in.
     """
     table = Warehouse(spark, out_dir).copy_of(data_dir, "past_forecasts")
-    stored = table.replace(forecasts.current_forecasts(table.read()))
+    version = table.version()
+    stored = table.replace(forecasts.current_forecasts(table.read()), version)
     return stored.select(*BAR_KEY, *MODEL_KEY, "predicted_price", "run_id")
 
 
@@ -90,47 +123,58 @@ def model_outputs_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.stack_outputs(outputs).select("output_kind", *BAR_KEY, *details)
 
 
-def signals_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def signals_from_scores(spark: SparkSession, data_dir: str, runs: Runs = Runs()) -> DataFrame:
     """Turn the stored probabilities into buy signals and put them beside the labeled bars.
 
     A signal is a probability of 0.6 or more. Bars that a version skipped between its first and last
     score appear with nulls.
     """
-    return signals.scores_beside_bars(*_scores_and_labels(spark, data_dir))
+    scores, bars = _scores_and_bars(spark, data_dir, runs)
+    return signals.scores_beside_bars(scores, with_labels(bars))
 
 
-def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_counts(spark: SparkSession, data_dir: str, runs: Runs = Runs()) -> DataFrame:
     """Count per ticker and version how often a rise was predicted and how often not."""
-    scores = signals.current_scores(read_input(spark, data_dir, "direction_scores"))
+    scores = _current_scores(runs.read(spark, data_dir, "direction_scores", "signals"))
     counts = signals.class_counts(scores, "prediction", "ticker", "model_version")
     return counts.drop("prediction_share")
 
 
-def target_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_shares(spark: SparkSession, data_dir: str, runs: Runs = Runs()) -> DataFrame:
     """Give the share of actual rises among each version's scored days: its base rate."""
-    return signals.class_counts(_judged_signals(spark, data_dir), "target", "model_version")
+    return signals.class_counts(_judged_signals(spark, data_dir, runs), "target", "model_version")
 
 
-def signal_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_precision(spark: SparkSession, data_dir: str, runs: Runs = Runs()) -> DataFrame:
     """Measure per ticker and version how many predicted rises came true.
 
     Only days whose close and next close are known are judged. Precision is 0 if no rise was
     predicted.
     """
-    card = signals.scorecard(_judged_signals(spark, data_dir), "ticker", "model_version")
+    card = signals.scorecard(_judged_signals(spark, data_dir, runs), "ticker", "model_version")
     return card.select("ticker", "model_version", "n", "true_up", "false_up", "up_precision")
 
 
-def signal_accuracy_goal(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_accuracy_goal(spark: SparkSession, data_dir: str, runs: Runs = Runs()) -> DataFrame:
     """Check per ticker and version whether 70% of the direction signals were right."""
-    card = signals.scorecard(_judged_signals(spark, data_dir), "ticker", "model_version")
+    card = signals.scorecard(_judged_signals(spark, data_dir, runs), "ticker", "model_version")
     meets_goal = (F.col("hit_rate") >= ACCURACY_GOAL).alias("meets_goal")
     return card.select("ticker", "model_version", "n", "hits", "hit_rate", meets_goal)
 
 
-def signal_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_cutoff_sweep(spark: SparkSession, data_dir: str, runs: Runs = Runs()) -> DataFrame:
     """Show how each version's signals, precision and recall change with the probability cutoff.
 
     Cutoffs run from 5% to 95%, to put the choice of 60% in perspective.
     """
-    return signals.sweep_cutoffs(_judged_signals(spark, data_dir))
+    return signals.sweep_cutoffs(_judged_signals(spark, data_dir, runs))
+
+
+def signal_trading_returns(spark: SparkSession, data_dir: str, runs: Runs = Runs()) -> DataFrame:
+    """Follow each version's buy signals per ticker, and compare that with holding the stock.
+
+    Both get the growth of a stake of 1 and its trough, the lowest ratio to its highest value so
+    far. Bars without a positive close are skipped.
+    """
+    scores, bars = _scores_and_bars(spark, data_dir, runs)
+    return trading_returns(scores, positive_closes(bars))

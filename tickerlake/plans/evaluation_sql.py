@@ -98,3 +98,30 @@ SELECT model_version, pct::INT AS cutoff_pct,
        coalesce(true_up / nullif(sum(target), 0), 0) AS up_recall
 FROM (SELECT *, unnest(range(5, 100, 5)) AS pct FROM {_SIGNALS}) GROUP BY model_version, pct
 """
+
+SIGNAL_TRADING_RETURNS = f"""
+WITH periods AS (
+    SELECT * FROM {labeled(f"{CLOSES} WHERE close_price > 0")} WHERE next_close IS NOT NULL
+), spans AS (
+    SELECT ticker, model_version, min(bar_date) AS first_date, max(bar_date) AS last_date
+    FROM {_SCORES} JOIN periods USING (ticker, bar_date) GROUP BY ALL
+), stakes AS (
+    SELECT ticker, model_version, bar_date, coalesce(prediction, 0) AS held,
+           coalesce(lag(prediction) OVER days, 0) AS held_before,
+           product(if(prediction = 1, next_close / close_price, 1)) OVER days AS signal,
+           product(next_close / close_price) OVER days AS hold
+    FROM periods JOIN spans USING (ticker)
+    LEFT JOIN {_SCORES} USING (ticker, bar_date, model_version)
+    WHERE bar_date BETWEEN first_date AND last_date
+    WINDOW days AS (PARTITION BY ticker, model_version ORDER BY bar_date)
+), falls AS (
+    SELECT *, signal / greatest(max(signal) OVER days, 1) AS signal_fall,
+           hold / greatest(max(hold) OVER days, 1) AS hold_fall
+    FROM stakes WINDOW days AS (PARTITION BY ticker, model_version ORDER BY bar_date)
+)
+SELECT ticker, model_version, count(*) AS n, count(*) FILTER (held = 1) AS held_periods,
+       count(*) FILTER (held > held_before) AS trades,
+       arg_max(signal, bar_date) AS signal_growth, min(signal_fall) AS signal_trough,
+       arg_max(hold, bar_date) AS hold_growth, min(hold_fall) AS hold_trough
+FROM falls GROUP BY ticker, model_version
+"""

@@ -1,5 +1,10 @@
 """Jobs that forecast closing prices: straight lines, random forests and ARIMA."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +16,23 @@ from tickerlake.models.forest import RandomForest
 from tickerlake.operators import features, forecasts, trends
 from tickerlake.operators.bars import current_bars, known_closes, ordered_bars
 from tickerlake.operators.per_ticker import TickerModel, apply_per_ticker, forecast_closes
+from tickerlake.operators.pooled import predict_by_forest
 from tickerlake.operators.splits import split_by_date
 from tickerlake.operators.universe import index_bars, modeling_set
 from tickerlake.reporting import log
 from tickerlake.schemas import BAR_KEY, MODEL_KEY, PRICES_AND_VOLUME
-from tickerlake.session import materialize
+from tickerlake.session import stage
 from tickerlake.settings import (
     ARIMA_MODEL,
     FIRST_VERSION,
-    FORECAST_YEAR,
     FOREST_MODEL,
-    MODELING,
+    LINEAR_MODEL,
     SECOND_VERSION,
     SHORT_PERIODS,
-    TESTING,
-    TRAINING,
-    TREND_VERSIONS,
     Period,
+    Study,
 )
+from tickerlake.sources.files import Files
 from tickerlake.sources.inputs import read_history
 from tickerlake.sources.warehouse import Warehouse
 
@@ -36,9 +40,11 @@ PRICE_FOREST = RandomForest(trees=200, seed=1)
 PRICE_FEATURES = ["open_price", "high_price", "low_price", "volume", *features.CALENDAR_PARTS]
 
 
-def _trend_forecasts(history: DataFrame, versions: dict[str, Period], horizon: Period) -> DataFrame:
+def _trend_forecasts(
+    history: DataFrame, study: Study, versions: dict[str, Period], horizon: Period
+) -> DataFrame:
     span = Period(min(period.start for period in versions.values()), horizon.start)
-    fits = trends.fit_trends(known_closes(modeling_set(history, span)), versions)
+    fits = trends.fit_trends(known_closes(modeling_set(history, span, study.rule)), versions)
     later = known_closes(current_bars(history.where(horizon.condition)))
     return trends.forecast_trends(fits, later)
 
@@ -49,65 +55,92 @@ def _tagged(outcomes: DataFrame, model_name: str) -> DataFrame:
     )
 
 
-def _forest_outcomes(history: DataFrame, model: Regressor) -> DataFrame:
-    bars = modeling_set(history, TRAINING.onward).dropna(subset=PRICES_AND_VOLUME)
-    split = features.with_calendar_parts(split_by_date(bars))
+def _complete_bars(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    """The eligible tickers' bars from the start of training that have all prices and a volume."""
+    bars = modeling_set(read_history(spark, data_dir), study.training.onward, study.rule)
+    return bars.select(*BAR_KEY, *PRICES_AND_VOLUME).dropna()
+
+
+def _forest_outcomes(bars: DataFrame, study: Study, model: Regressor) -> DataFrame:
+    split = features.with_calendar_parts(split_by_date(bars, study.training))
     return _tagged(forecast_closes(split, model, PRICE_FEATURES), FOREST_MODEL)
 
 
+def _line_and_forest_outcomes(bars: DataFrame, study: Study, model: Regressor) -> DataFrame:
+    """Both models, trained on the same bars and predicting the same bars."""
+    closes = known_closes(bars)
+    fits = trends.fit_trends(closes, {SECOND_VERSION: study.training})
+    lines = trends.forecast_trends(fits, closes.where(study.testing.condition))
+    forests = _forest_outcomes(bars, study, model)
+    return forests.unionByName(lines.withColumn("status", F.lit("ok")), allowMissingColumns=True)
+
+
 def _store_outcomes(outcomes: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append a per-ticker model's forecasts and failures to their tables; return the forecasts."""
-    outcomes = materialize(outcomes.repartition("ticker"))
-    failures = outcomes.where("status = 'error'")
-    if failed := failures.count():
-        warehouse.table("failed_fits").append(failures)
-        log.warning("%d tickers could not be fitted; see the table failed_fits", failed)
-    fitted = outcomes.where("status = 'ok'").drop("status", "input_bars", "error_text")
-    warehouse.table("predicted_prices").append(fitted)
-    return fitted
+    """Store a run's forecasts and failures in their tables, in one write; return the forecasts."""
+    spark, folder = warehouse.spark, warehouse.new_folder("fits")
+    table = warehouse.table("predicted_prices")
+    version = table.version()
+    numbered = outcomes.withColumn("run_id", F.lit(version + 1))
+    numbered.hint("rebalance", "status").write.partitionBy("status").parquet(folder)
+    written = Files(spark, folder).names(folder)
+    table.adopt([f"{folder}/status=ok"] if "status=ok" in written else [], version)
+    log.info("stored run %d in %s", version + 1, table.path)
+    if "status=error" in written:
+        warehouse.table("failed_fits").adopt([f"{folder}/status=error"])
+        log.warning("some tickers could not be fitted; see the table failed_fits")
+    stored = spark.read.schema(outcomes.schema).parquet(folder)
+    return stored.where("status = 'ok'").drop("status", "input_bars", "error_text")
 
 
 def linear_forecast_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Fit each eligible ticker's trend to nine months of 2023 and store it for the later bars.
 
     The trend is the least-squares line of close on calendar days: deliberately simple, as the
     yardstick for other models. Rows go to the table `predicted_prices`.
     """
-    rows = _trend_forecasts(read_history(spark, data_dir), {SECOND_VERSION: TRAINING}, TESTING)
-    return Warehouse(spark, out_dir).table("predicted_prices").append(rows)
+    history = read_history(spark, data_dir)
+    rows = _trend_forecasts(history, study, {SECOND_VERSION: study.training}, study.testing)
+    return Warehouse(spark, out_dir).table("predicted_prices").append_run(rows)
 
 
 def linear_forecast_versions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Forecast each eligible ticker's 2024 from a long and from a short past, and store both.
 
     Version 1.1.1 draws its line through 2010 to 2023, and version 1.1.2 through 2023 alone.
     """
-    rows = _trend_forecasts(read_history(spark, data_dir), TREND_VERSIONS, FORECAST_YEAR)
-    stored = Warehouse(spark, out_dir).table("predicted_prices").append(rows)
+    history = read_history(spark, data_dir)
+    rows = _trend_forecasts(history, study, study.trend_versions, study.forecast_year)
+    stored = Warehouse(spark, out_dir).table("predicted_prices").append_run(rows)
     return stored.select(*BAR_KEY, "model_version", "predicted_price", "model_name")
 
 
-def linear_trend_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_trend_evaluation(
+    spark: SparkSession, data_dir: str, study: Study = Study()
+) -> DataFrame:
     """Give every ticker's fitted trend with its out-of-sample error and R squared.
 
     R squared is negative where the line does worse than the mean of the test closes.
     """
-    history = read_history(spark, data_dir).where(TRAINING.onward.condition)
-    return trends.evaluate_trends(known_closes(ordered_bars(history)))
+    history = read_history(spark, data_dir).where(study.training.onward.condition)
+    closes = known_closes(ordered_bars(history))
+    return trends.evaluate_trends(closes, study.training, study.testing)
 
 
-def training_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_window_comparison(
+    spark: SparkSession, data_dir: str, study: Study = Study()
+) -> DataFrame:
     """Say for each eligible ticker whether the long or the short past predicts 2024 better.
 
     The lower mean squared error wins, and a tie goes to the long past.
     """
-    long, short = TREND_VERSIONS[FIRST_VERSION], TREND_VERSIONS[SECOND_VERSION]
-    bars = modeling_set(read_history(spark, data_dir), Period(long.start, FORECAST_YEAR.end))
-    errors = trends.compare_trends(known_closes(bars), long, short, FORECAST_YEAR)
+    long, short = study.trend_versions.values()
+    period = Period(min(long.start, short.start), study.forecast_year.end)
+    bars = modeling_set(read_history(spark, data_dir), period, study.rule)
+    errors = trends.compare_trends(known_closes(bars), long, short, study.forecast_year)
     better = F.when(F.expr("mse_short < mse_long"), SECOND_VERSION).otherwise(FIRST_VERSION)
     return errors.withColumn("better_version", better)
 
@@ -134,19 +167,24 @@ def per_ticker_fit_with_failures(
     data_dir: str,
     model: TickerModel = strict_slope,
     schema: str = "slope double",
+    study: Study = Study(),
 ) -> DataFrame:
     """Run a caller's model on every ticker's training bars, with an error row for each failure.
 
     `model` maps one ticker's bars, in date order, to a table with the columns of `schema`.
     """
     history = read_history(spark, data_dir)
-    bars = current_bars(history.where(TRAINING.condition)).select(*BAR_KEY, *PRICES_AND_VOLUME)
-    fits = apply_per_ticker(bars, model, schema, tickers=history)
+    bars = current_bars(history.where(study.training.condition))
+    fits = apply_per_ticker(bars.select(*BAR_KEY, *PRICES_AND_VOLUME), model, schema, history)
     return fits.withColumnRenamed("input_bars", "train_bars")
 
 
 def forest_price_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Regressor = PRICE_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: Regressor = PRICE_FOREST,
+    study: Study = Study(),
 ) -> DataFrame:
     """Fit a forest per eligible ticker to nine months of 2023 and store its later closes.
 
@@ -154,35 +192,77 @@ def forest_price_forecast(
     outside the range of its training closes. Rows go to the table `predicted_prices`, and tickers
     that can't be fitted to `failed_fits`.
     """
-    outcomes = _forest_outcomes(read_history(spark, data_dir), model)
+    outcomes = _forest_outcomes(_complete_bars(spark, data_dir, study), study, model)
     return _store_outcomes(outcomes, Warehouse(spark, out_dir))
 
 
-def forest_index_rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_index_rolling_forecast(
+    spark: SparkSession, data_dir: str, study: Study = Study()
+) -> DataFrame:
     """Predict the index's close with a forest that also sees the short rolling predictors."""
-    examples = features.rolling_examples(index_bars(read_history(spark, data_dir)), SHORT_PERIODS)
-    split = features.with_calendar_parts(split_by_date(examples))
+    bars = index_bars(read_history(spark, data_dir), study.modeling)
+    examples = features.rolling_examples(bars, SHORT_PERIODS)
+    split = features.with_calendar_parts(split_by_date(examples, study.training))
     inputs = [*PRICE_FEATURES, *features.predictor_names(SHORT_PERIODS)]
-    # There is no other ticker to go on with, so a failed fit fails the job.
-    price = "if(status = 'ok', predicted_price, raise_error(error_text)) AS predicted_price"
-    return forecast_closes(split, PRICE_FOREST, inputs).selectExpr("bar_date", "close_price", price)
+    predicted = predict_by_forest(split, PRICE_FOREST, inputs, "close_price", "predicted_price")
+    return predicted.drop("ticker")
 
 
-def price_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the line and the forest to each eligible ticker's same months, and score both after.
+def price_model_comparison(
+    spark: SparkSession, data_dir: str, model: Regressor = PRICE_FOREST, study: Study = Study()
+) -> DataFrame:
+    """Fit the line and the forest to each eligible ticker's same bars, and score both after.
 
     The forest sees each day's open, high and low, and the line only its date. So the comparison
-    shows what knowing the day's range is worth, not which model looks further ahead.
+    shows what knowing the day's range is worth, not which model looks further ahead. A fit that
+    fails has a row with `n` 0 and its `error_text`.
     """
-    history = read_history(spark, data_dir)
-    columns = [*BAR_KEY, *MODEL_KEY, "close_price", "predicted_price"]
-    lines = _trend_forecasts(history, {SECOND_VERSION: TRAINING}, TESTING)
-    forests = _forest_outcomes(history, PRICE_FOREST).where("status = 'ok'")
-    return forecasts.squared_errors(lines.select(*columns).union(forests.select(*columns)))
+    bars = stage(_complete_bars(spark, data_dir, study))
+    outcomes = stage(_line_and_forest_outcomes(bars, study, model))
+    failed = outcomes.where("status = 'error'")
+    failures = failed.selectExpr("ticker", *MODEL_KEY, "0L AS n", "error_text")
+    scores = forecasts.squared_errors(outcomes.where("status = 'ok'"))
+    return scores.unionByName(failures, allowMissingColumns=True)
+
+
+def forecast_runs_and_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoffs: Sequence[date] | None = None,
+    run_id: int | None = None,
+    model: Regressor = PRICE_FOREST,
+    study: Study = Study(),
+) -> DataFrame:
+    """Run the line and the forest for each cutoff, and hold what is stored against the 70% goal.
+
+    The cutoffs default to the study's own and the start of its forecast year. Each appends a run to
+    `predicted_prices`, and its failures to `failed_fits`. Per ticker, day and model the newest run
+    is scored, or only `run_id`; pass no cutoffs at all to score without running. Only complete bars
+    with a positive close take part.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    bars = stage(_complete_bars(spark, data_dir, study).where("close_price > 0"))
+    for cutoff in (study.cutoff, study.forecast_year.start) if cutoffs is None else cutoffs:
+        run = replace(study, cutoff=cutoff)
+        _store_outcomes(_line_and_forest_outcomes(bars, run, model), warehouse)
+
+    names = {"line": LINEAR_MODEL, "forest": FOREST_MODEL}
+    chosen = (F.col("model_version") == SECOND_VERSION) & F.col("model_name").isin(*names.values())
+    if run_id is not None:
+        chosen &= F.col("run_id") == run_id
+    stored = forecasts.current_forecasts(warehouse.table("predicted_prices").read().where(chosen))
+    per_model = (
+        F.max(F.when(F.col("model_name") == name, F.col(measure))).alias(f"{prefix}_{measure}")
+        for prefix, name in names.items()
+        for measure in ("accuracy", "meets_goal")
+    )
+    scores = forecasts.accuracies(forecasts.beside_actuals(stored, known_closes(bars)))
+    return scores.groupBy("ticker").agg(F.max("n").alias("n"), *per_model)
 
 
-def _arima_forecast(bars: pd.DataFrame) -> pd.DataFrame:
-    later = bars["bar_date"] >= FORECAST_YEAR.start
+def _arima_forecast(bars: pd.DataFrame, start: date) -> pd.DataFrame:
+    later = bars["bar_date"] >= start
     model = Arima.fit(bars["close_price"][~later & (bars["close_price"] > 0)].to_numpy())
     median, low, high = model.forecast(later.sum())
     return bars[later].assign(
@@ -191,17 +271,20 @@ def _arima_forecast(bars: pd.DataFrame) -> pd.DataFrame:
 
 
 def arima_price_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Forecast each eligible ticker's 2024 from the end of 2023 with ARIMA, with 95% intervals.
 
-    Each ticker gets the order that suits its closes since 2012, and no close of 2024 is seen. Rows
-    go to the table `predicted_prices`, and tickers that can't be fitted to `failed_fits`.
+    Each ticker gets the order that suits its closes since 2012, and no close of 2024 is seen. Every
+    bar is a step ahead, whether or not it has a close. Rows go to the table `predicted_prices`, and
+    tickers that can't be fitted to `failed_fits`.
     """
-    bars = modeling_set(read_history(spark, data_dir), Period(MODELING.start, FORECAST_YEAR.end))
+    year = study.forecast_year
+    bars = modeling_set(read_history(spark, data_dir), Period(study.start, year.end), study.rule)
     schema = (
         "bar_date date, close_price double, predicted_price double, "
         "lower_95 double, upper_95 double, arima_order string"
     )
-    outcomes = apply_per_ticker(known_closes(bars), _arima_forecast, schema)
+    model = partial(_arima_forecast, start=year.start)
+    outcomes = apply_per_ticker(bars.select(*BAR_KEY, "close_price"), model, schema)
     return _store_outcomes(_tagged(outcomes, ARIMA_MODEL), Warehouse(spark, out_dir))

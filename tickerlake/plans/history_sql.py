@@ -1,6 +1,6 @@
 """What the history jobs return, in DuckDB SQL."""
 
-from tickerlake.plans.common_sql import BARS, VALUES, finite
+from tickerlake.plans.common_sql import BARS, INDUSTRIES, VALUES, finite
 
 HISTORY_DATE_BOUNDS = """
 SELECT min(bar_date) AS first_date, max(bar_date) AS last_date,
@@ -70,3 +70,20 @@ SELECT coalesce(y::VARCHAR, 'total') AS load_year, count(*) AS row_count,
 FROM (SELECT *, year(bar_date) AS y FROM price_history)
 GROUP BY ROLLUP (y) HAVING count(*) > 0 ORDER BY load_year
 """
+
+MONTHLY_BARS_PUBLISH = f"""
+WITH months AS (
+    SELECT ticker, date_trunc('month', bar_date)::DATE AS month_start, count(*) AS bar_count,
+           first(open_price ORDER BY bar_date) FILTER (open_price IS NOT NULL) AS open_price,
+           max(high_price) AS high_price, min(low_price) AS low_price,
+           last(close_price ORDER BY bar_date) FILTER (close_price IS NOT NULL) AS close_price,
+           try_cast(sum(volume) AS BIGINT) AS volume, sum(dividends) AS dividends
+    FROM {BARS} GROUP BY ticker, month_start
+)
+SELECT m.ticker, m.month_start, coalesce(industry, 'N/A') AS industry,
+       m.* EXCLUDE (ticker, month_start),
+       CASE WHEN m.close_price > 0 AND p.close_price > 0 THEN m.close_price / p.close_price END
+           AS close_growth
+FROM months m LEFT JOIN {INDUSTRIES} i ON i.ticker = m.ticker
+LEFT JOIN months p ON p.ticker = m.ticker AND p.month_start + INTERVAL 1 MONTH = m.month_start
+"""

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import feed, loading
-from tickerlake.operators.bars import current_bars, ordered_bars
+from tickerlake.operators.bars import ordered_bars
 from tickerlake.operators.days import count_days
 from tickerlake.operators.directory import listed_symbols
 from tickerlake.operators.features import with_labels
 from tickerlake.reporting import report
 from tickerlake.schemas import BAR_KEY, BAR_VALUES
 from tickerlake.session import materialize
+from tickerlake.sources.changelog import Changelog
 from tickerlake.sources.inputs import read_feed, read_history, read_input
 from tickerlake.sources.warehouse import Warehouse
 
@@ -121,17 +122,16 @@ def price_history_load_restart(
 def price_history_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge new and restated feed bars into a table of bars, and mark what happened to each.
+    """Merge new and restated feed bars into the history, and mark what happened to each bar.
 
-    The table `bars` starts out as the history's bars. A feed bar replaces a stored one whole, nulls
-    included. Every bar is returned, as inserted, updated or unchanged.
+    A feed bar replaces a stored one whole, nulls included. Only the changes are written, and every
+    job that reads the history sees them; `history_rewrite_by_year` sheds the rows they outrank.
+    Every bar is returned once, as inserted, updated or unchanged.
     """
-    table = Warehouse(spark, out_dir).table("bars", by_year=True)
-    if not table.exists():
-        table.replace(current_bars(read_history(spark, data_dir)))
+    table = Warehouse(spark, out_dir).copy_of(data_dir, "price_history")
     load_id = loading.upsert_bars(table, read_feed(spark, data_dir))
     change_type = f"if(load_id = {load_id}, change_type, 'unchanged') AS change_type"
-    return table.read().selectExpr(*BAR_KEY, *BAR_VALUES, change_type)
+    return ordered_bars(table.read().selectExpr(*BAR_KEY, *BAR_VALUES, change_type, "load_id"))
 
 
 def label_refresh_after_load(
@@ -139,11 +139,11 @@ def label_refresh_after_load(
 ) -> DataFrame:
     """Label the feed's new bars, relabel the bars that were last, and store both in the labels.
 
-    The table `labels` is built from the history once and then only extended, which gives the same
-    rows as labeling everything again. The rows merged are returned.
+    The table `labels` is built from the history once and then only appended to. Its rows with the
+    highest `revision` per key are those of labeling everything again. The rows added are returned.
     """
-    table = Warehouse(spark, out_dir).table("labels", by_year=True)
+    table = Warehouse(spark, out_dir).table("labels")
     if not table.exists():
-        table.replace(with_labels(ordered_bars(read_history(spark, data_dir))))
+        Changelog(table, BAR_KEY).add(with_labels(ordered_bars(read_history(spark, data_dir))))
     updates = loading.refresh_labels(table, read_feed(spark, data_dir))
-    return updates.select(*table.schema.names, "is_new")
+    return updates.select(*BAR_KEY, "close_price", "next_close", "target", "is_new")

@@ -12,8 +12,8 @@ from tickerlake.operators.bars import (
     with_returns,
 )
 from tickerlake.operators.stability import stability
-from tickerlake.operators.universe import eligible_tickers, keep_tickers, modeling_set
-from tickerlake.settings import MODELING, PEER_YEAR, UNKNOWN_INDUSTRY
+from tickerlake.operators.universe import Universe, index_bars, modeling_set
+from tickerlake.settings import INDEX_TICKER, PEER_YEAR, UNKNOWN_INDUSTRY, Study
 from tickerlake.sources.inputs import read_history, read_input
 from tickerlake.sources.warehouse import Warehouse
 
@@ -32,34 +32,34 @@ def _return_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.return_vectors(*_positive_closes(year))
 
 
-def index_coefficients(history: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The tickers' correlation of closes with the index over the modeling period."""
-    pairs = _pairs(history.where(MODELING.condition))
-    return keep_tickers(index.close_correlations(pairs), tickers)
+def _eligible_pairs(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    """The eligible stocks' closes of the modeling period beside the index's."""
+    history = read_history(spark, data_dir)
+    universe = Universe.of(history, study.modeling, study.rule)
+    stocks = universe.bars(history.where(study.modeling.condition), without=INDEX_TICKER)
+    return index.pair_with_index(*map(known_closes, (stocks, index_bars(history, study.modeling))))
 
 
 def index_correlation_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
     """Correlate each eligible ticker's closes with the index and append the coefficients.
 
     This is the default analysis: Pearson's correlation over the dates since 2012 that both share,
     null if either side never moves. Rows go to the table `coefficients`.
     """
-    history = read_history(spark, data_dir)
-    coefficients = index_coefficients(history, eligible_tickers(history))
-    return Warehouse(spark, out_dir).table("coefficients").append(coefficients)
+    coefficients = index.close_correlations(_eligible_pairs(spark, data_dir, study))
+    return Warehouse(spark, out_dir).table("coefficients").append_run(coefficients)
 
 
-def industry_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_correlation(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Show which industries' eligible tickers correlate highly and significantly with the index.
 
     A ticker is significant if the t statistic of its correlation exceeds 1.96. Tickers without a
     known industry form the group N/A.
     """
-    history = read_history(spark, data_dir)
     return industries.correlation_by_industry(
-        index_coefficients(history, eligible_tickers(history)),
+        index.close_correlations(_eligible_pairs(spark, data_dir, study)),
         read_input(spark, data_dir, "industries"),
     )
 
@@ -69,15 +69,15 @@ def yearly_correlation_significance(spark: SparkSession, data_dir: str) -> DataF
     return index.yearly_correlations(_pairs(read_history(spark, data_dir)))
 
 
-def top_sustained_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sustained_correlation(
+    spark: SparkSession, data_dir: str, study: Study = Study()
+) -> DataFrame:
     """Find the ten eligible tickers whose worst yearly correlation with the index is highest.
 
     Two rising prices correlate over a decade almost by default, so the worst year is the sterner
     test. Years with fewer than 20 shared dates don't count.
     """
-    history = read_history(spark, data_dir)
-    yearly = index.yearly_correlations(_pairs(history.where(MODELING.condition)))
-    return index.most_sustained(keep_tickers(yearly, eligible_tickers(history)))
+    return index.most_sustained(index.yearly_correlations(_eligible_pairs(spark, data_dir, study)))
 
 
 def index_aligned_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +99,14 @@ def rolling_index_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.rolling_betas(index_aligned_returns(spark, data_dir))
 
 
-def price_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_stability(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Rank the eligible tickers from the calmest to the most volatile.
 
     The rank follows the standard deviation of daily returns, and ties share it. The variation of
     the close about its mean is given beside it.
     """
-    return stability(positive_closes(modeling_set(read_history(spark, data_dir))))
+    bars = modeling_set(read_history(spark, data_dir), study.modeling, study.rule)
+    return stability(positive_closes(bars))
 
 
 def industry_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,68 +9,74 @@ from tickerlake.operators.directory import with_security_name
 from tickerlake.operators.ranking import top_tickers
 from tickerlake.reporting import report
 from tickerlake.schemas import BAR_KEY, MODEL_SET_EXPORT, PRICES_AND_VOLUME
-from tickerlake.settings import MODELING, TRAINING
+from tickerlake.settings import Study
 from tickerlake.sources.delimited import read_csv, write_csv
 from tickerlake.sources.inputs import read_history, read_input
 from tickerlake.sources.warehouse import Warehouse
 
 
-def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def _bars(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     """The modeling set without the corporate actions, which no model uses."""
-    bars = universe.modeling_set(read_history(spark, data_dir))
+    bars = universe.modeling_set(read_history(spark, data_dir), study.modeling, study.rule)
     return bars.select(*BAR_KEY, *PRICES_AND_VOLUME)
 
 
-def ticker_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_eligibility(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Show for every stored ticker whether it has enough history and still trades."""
-    return universe.eligibility(read_history(spark, data_dir))
+    return universe.eligibility(read_history(spark, data_dir), study.rule)
 
 
-def model_set_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_set_load(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Build the modeling set, the bars of eligible tickers from 2012, and log its size by year.
 
     Bars of 2010 and 2011 count toward eligibility but aren't modeled. The index must qualify like
     any ticker.
     """
     history = read_history(spark, data_dir)
-    report("modeling set", universe.modeling_bars_by_year(history))
-    return universe.modeling_set(history)
+    bars, sizes = universe.modeling_set_and_sizes(history, study.modeling, study.rule)
+    report("modeling set", sizes)
+    return bars
 
 
-def yearly_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_row_counts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Count the modeling set's bars per year and in total, without building it."""
-    return universe.modeling_bars_by_year(read_history(spark, data_dir))
+    return universe.modeling_bars_by_year(read_history(spark, data_dir), study.modeling, study.rule)
 
 
-def model_set_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_set_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
     """Export the modeling set with company names as CSV files, and return them as read back.
 
     The files go to a new folder under `exports`. Of several names for a ticker, the smallest is
     used.
     """
     folder = Warehouse(spark, out_dir).new_folder("exports")
-    named = with_security_name(_bars(spark, data_dir), read_input(spark, data_dir, "symbols"))
+    symbols = read_input(spark, data_dir, "symbols")
+    named = with_security_name(_bars(spark, data_dir, study), symbols)
     write_csv(named.select(*BAR_KEY, "security_name", *PRICES_AND_VOLUME), folder)
     # A ticker is never null, so an empty field there is the empty text.
     return read_csv(spark, folder, MODEL_SET_EXPORT).fillna({"ticker": ""})
 
 
-def first_tickers_close_series(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def first_tickers_close_series(
+    spark: SparkSession, data_dir: str, count: int = 10, study: Study = Study()
+) -> DataFrame:
     """Preview the modeling set by the daily mean closes of its first tickers."""
     history = read_history(spark, data_dir)
-    first = top_tickers(universe.eligible_tickers(history), count)
+    first = top_tickers(universe.eligible_tickers(history, study.rule), count)
     # `first` has at most `count` rows, so it is broadcast and thins the history at the scan.
-    rows = history.where(MODELING.condition).join(F.broadcast(first), "ticker")
+    rows = history.where(study.modeling.condition).join(F.broadcast(first), "ticker")
     return daily_mean_closes(rows, "ticker_rank").drop("row_count")
 
 
-def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def direction_labels(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Label every bar of the modeling set with the next close and whether it is higher.
 
     Ties, missing closes and each ticker's last bar get target 0. Models drop the bars whose next
     close is unknown before they train.
     """
-    return features.with_labels(_bars(spark, data_dir))
+    return features.with_labels(_bars(spark, data_dir, study))
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,39 +88,40 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_rolling_means(bars).drop("close_price", "volume")
 
 
-def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_features(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Build the twelve rolling predictors of the labeled modeling set, keeping complete rows.
 
     For each of 2, 5, 60 and 250 bars: close and volume over their means, and the number of rises. A
     ticker therefore loses its first 250 bars and its last.
     """
-    examples = features.rolling_examples(_bars(spark, data_dir))
+    examples = features.rolling_examples(_bars(spark, data_dir, study))
     predictors = features.predictor_names()
     return examples.select(*BAR_KEY, "close_price", "next_close", "target", *predictors)
 
 
-def date_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_split_features(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Split all tickers' bars at the end of the training period and add the date features.
 
     Training runs from January to September 2023; earlier bars are left out.
     """
-    history = read_history(spark, data_dir).where(TRAINING.onward.condition)
+    history = read_history(spark, data_dir).where(study.training.onward.condition)
     bars = ordered_bars(history).select(*BAR_KEY, "close_price")
-    return splits.with_days_since_start(features.with_calendar_parts(splits.split_by_date(bars)))
+    split = splits.split_by_date(bars, study.training)
+    return splits.with_days_since_start(features.with_calendar_parts(split))
 
 
-def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Mark each eligible ticker's last 200 labeled bars as test rows and the rest as training.
 
     Splitting by date rather than at random keeps the future out of the training rows.
     """
-    examples = features.price_examples(_bars(spark, data_dir))
+    examples = features.price_examples(_bars(spark, data_dir, study))
     return splits.split_holdout(examples.select(*BAR_KEY, "target"))
 
 
-def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_folds(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Lay out each eligible ticker's backtest folds: a growing past and the next 250 bars.
 
     The first fold trains on 2,500 complete bars, so a ticker with no more than that has no fold.
     """
-    return splits.fold_layout(features.price_examples(_bars(spark, data_dir)))
+    return splits.fold_layout(features.price_examples(_bars(spark, data_dir, study)), study.folds)

@@ -1,24 +1,39 @@
-"""The whole routine in one job: update the stored tables, then analyze what they hold."""
+"""The whole routine in one job: update the stored tables, then analyze and backtest them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions.moments import correlation, moments
 from tickerlake.operators import trends
-from tickerlake.operators.bars import current_bars, known_closes, ordered_bars
+from tickerlake.operators.bars import known_closes, stocks_and_index
+from tickerlake.operators.features import with_labels
+from tickerlake.operators.index import pair_with_index
 from tickerlake.operators.loading import load_new_bars
-from tickerlake.operators.universe import eligible_tickers, keep_tickers
+from tickerlake.operators.per_ticker import backtest_direction
+from tickerlake.operators.replay import replay_runs
+from tickerlake.operators.signals import scorecard
+from tickerlake.operators.universe import Universe, index_bars, modeling_set
+from tickerlake.plans.direction import COARSE_FOREST
 from tickerlake.plans.directory import industry_load, symbol_directory_load
 from tickerlake.plans.forecasting import forest_price_forecast
-from tickerlake.plans.market import index_coefficients
 from tickerlake.reporting import report
+from tickerlake.schemas import BAR_KEY, PRICES_AND_VOLUME
 from tickerlake.session import materialize
-from tickerlake.settings import INDEX_TICKER, SECOND_VERSION, TESTING, TRAINING
-from tickerlake.sources.inputs import read_feed
+from tickerlake.settings import (
+    ACCURACY_GOAL,
+    FIRST_VERSION,
+    INDEX_TICKER,
+    SECOND_VERSION,
+    Eligibility,
+    Study,
+)
+from tickerlake.sources.inputs import read_feed, read_history
 from tickerlake.sources.provider import Provider, fetch_prices
-from tickerlake.sources.warehouse import Warehouse
+from tickerlake.sources.warehouse import Warehouse, years_of
 
 
 @dataclass(frozen=True)
@@ -31,24 +46,105 @@ class Stages:
     correlate: bool = True
     forecast: bool = True
     forest: bool = False
-
-
-def _feed(warehouse: Warehouse, data_dir: str, provider: Provider | None) -> DataFrame:
-    if provider is None:
-        return read_feed(warehouse.spark, data_dir)
-    symbols = warehouse.copy_of(data_dir, "symbols").read()
-    requests, feed = fetch_prices(symbols, provider, datetime.now())
-    report("provider calls", requests.selectExpr("count(*) AS made", "count(error_text) AS failed"))
-    return feed
-
-
-def _store_trend_forecasts(history: DataFrame, tickers: DataFrame, out: Warehouse) -> DataFrame:
-    """Append the tickers' straight-line forecasts, and return the lines."""
-    past = known_closes(ordered_bars(history.where(TRAINING.condition)))
-    fits = materialize(keep_tickers(trends.fit_trends(past, {SECOND_VERSION: TRAINING}), tickers))
-    later = known_closes(current_bars(history.where(TESTING.condition)))
-    out.table("predicted_prices").append(trends.forecast_trends(fits, later))
-    return fits
+    label: bool = False
+    backtest: bool = False
+    score: bool = False
+
+
+BACKTEST_STAGES = Stages(correlate=False, forecast=False, label=True, backtest=True, score=True)
+
+
+class Routine:
+    """One run of the stages. Each works on what is stored, so any can be switched off."""
+
+    def __init__(self, warehouse: Warehouse, data_dir: str, study: Study):
+        self.warehouse, self.data_dir, self.study = warehouse, data_dir, study
+        self.history = warehouse.copy_of(data_dir, "price_history")
+        self._folders_before = self.history.folders()
+        self._summaries: DataFrame | None = None
+
+    def run(self, stages: Stages, provider: Provider | None = None) -> None:
+        """Run the chosen stages, with data from the `provider`, or else from the landed tables."""
+        spark, root = self.warehouse.spark, self.warehouse.root
+        if stages.directory:
+            symbol_directory_load(spark, self.data_dir, root)
+        if stages.industries:
+            industry_load(spark, self.data_dir, root, provider)
+        if stages.load:
+            load_new_bars(self.history, self._feed(provider))
+        if stages.correlate:
+            self._correlate()
+        if stages.forecast:
+            self._forecast()
+        if stages.forest:
+            forest_price_forecast(spark, root, root, study=self.study)
+        if stages.label:
+            self._label()
+        if stages.backtest:
+            self._backtest()
+        if stages.score:
+            report(f"backtest {FIRST_VERSION}", scorecard(self.latest_signals()))
+
+    def bars_added(self) -> DataFrame:
+        """The number of bars that this run has loaded, per ticker that gained any."""
+        added = self.history.added_since(self._folders_before)
+        return added.groupBy("ticker").agg(F.count("*").alias("bars_added"))
+
+    def summaries(self) -> DataFrame:
+        """Per eligible ticker: its `pairs` with the index, its trend's `fit` and its `test_dates`.
+
+        All analyses follow from these, so the closes are read and shuffled once.
+        """
+        if self._summaries is None:
+            study, history = self.study, self.history.read()
+            period = study.modeling.covering(study.training)
+            universe = Universe.of(history, period, study.rule)
+            closes = known_closes(universe.bars(history.where(period.condition)))
+            index = known_closes(index_bars(history, study.modeling))
+            tested = F.expr(f"collect_list(bar_date) FILTER (WHERE {study.testing.condition})")
+            found = pair_with_index(closes, index, "left").groupBy("ticker").agg(
+                moments("index_close", "close_price", "index_close IS NOT NULL").alias("pairs"),
+                trends.trend(study.training).alias("fit"),
+                tested.alias("test_dates"),
+            )
+            self._summaries = materialize(universe.tickers.join(found, "ticker", "left"))
+        return self._summaries
+
+    def latest_signals(self) -> DataFrame:
+        """The stored signals of the latest backtest on prices and volume."""
+        signals = self.warehouse.table("signals").read()
+        signals = signals.where(F.col("model_version") == FIRST_VERSION)
+        return signals.where(F.col("run_id") == signals.select(F.max("run_id")).scalar())
+
+    def _feed(self, provider: Provider | None) -> DataFrame:
+        if provider is None:
+            return read_feed(self.warehouse.spark, self.data_dir)
+        symbols = self.warehouse.copy_of(self.data_dir, "symbols").read()
+        requests, feed = fetch_prices(symbols, provider, datetime.now())
+        calls = requests.selectExpr("count(*) AS made", "count(error_text) AS failed")
+        report("provider calls", calls)
+        return feed
+
+    def _correlate(self) -> None:
+        paired = self.summaries().where(F.col("ticker") != INDEX_TICKER).where("pairs.n > 0")
+        rows = paired.select("ticker", "pairs.n", correlation("pairs").alias("correlation"))
+        self.warehouse.table("coefficients").append_run(rows)
+
+    def _forecast(self) -> None:
+        fits = self.summaries().where("fit.n > 0").withColumn("bar_date", F.explode("test_dates"))
+        rows = trends.with_trend_forecast(fits.withColumn("model_version", F.lit(SECOND_VERSION)))
+        self.warehouse.table("predicted_prices").append_run(rows)
+
+    def _label(self) -> None:
+        active = Eligibility(self.study.start, min_days=0, active_on=self.study.active_on)
+        bars = modeling_set(self.history.read(), self.study.modeling, active)
+        self.warehouse.table("labeled_bars").replace(with_labels(bars))
+
+    def _backtest(self) -> None:
+        examples = self.warehouse.table("labeled_bars").read().dropna()
+        signals = backtest_direction(examples, COARSE_FOREST, PRICES_AND_VOLUME, self.study.folds)
+        tagged = signals.withColumn("model_version", F.lit(FIRST_VERSION))
+        self.warehouse.table("signals").append_run(tagged.repartition("ticker"))
 
 
 def refresh_and_analyze(
@@ -57,6 +153,7 @@ def refresh_and_analyze(
     out_dir: str | None = None,
     stages: Stages = Stages(),
     provider: Provider | None = None,
+    study: Study = Study(),
 ) -> DataFrame:
     """Load new bars, then correlate and forecast the eligible tickers, storing each result.
 
@@ -64,35 +161,66 @@ def refresh_and_analyze(
     stored, so any stage can be switched off; its column is then null, or 0 for `bars_added`.
     Bars and profiles come from the `provider` if there is one, and else from the landed tables.
     """
-    warehouse = Warehouse(spark, out_dir)
-    if stages.directory:
-        symbol_directory_load(spark, data_dir, warehouse.root)
-    if stages.industries:
-        industry_load(spark, data_dir, warehouse.root, provider)
-
-    table = warehouse.copy_of(data_dir, "price_history")
-    before = table.folders()
-    if stages.load:
-        load_new_bars(table, _feed(warehouse, data_dir, provider))
-    history = table.read()
-    eligible = materialize(eligible_tickers(history))
-    added = table.added_since(before).groupBy("ticker").agg(F.count("*").alias("bars_added"))
-    summary = eligible.join(added, "ticker", "left").fillna({"bars_added": 0})
-
-    correlation = last_forecast = F.lit(None).cast("double")
-    if stages.correlate:
-        stored = warehouse.table("coefficients").append(index_coefficients(history, eligible))
-        summary, correlation = summary.join(stored, "ticker", "left"), F.col("correlation")
-    if stages.forecast:
-        fits = _store_trend_forecasts(history, eligible, warehouse)
-        summary, last_forecast = summary.join(fits, "ticker", "left"), trends.trend_on("last_date")
-    if stages.forest:
-        forest_price_forecast(spark, warehouse.root, warehouse.root)
-
+    routine = Routine(Warehouse(spark, out_dir), data_dir, study)
+    routine.run(stages, provider)
+    summary = routine.summaries().join(routine.bars_added(), "ticker", "left")
     return summary.where(F.col("ticker") != INDEX_TICKER).select(
         "ticker",
-        "bars_added",
+        F.expr("coalesce(bars_added, 0) AS bars_added"),
         "last_date",
-        correlation.alias("correlation"),
-        last_forecast.alias("last_forecast"),
+        F.when(F.lit(stages.correlate), correlation("pairs")).alias("correlation"),
+        F.when(F.lit(stages.forecast), trends.trend_on("last_date")).alias("last_forecast"),
     )
+
+
+def refresh_and_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stages: Stages = BACKTEST_STAGES,
+    provider: Provider | None = None,
+    study: Study = Study(),
+) -> DataFrame:
+    """Load and label new bars, backtest the direction forest, and hold it against the 70% goal.
+
+    This is the routine of `refresh_and_analyze` with other stages switched on. Every ticker that
+    still trades is labeled, into `labeled_bars`. The backtest appends a run to `signals`, and the
+    latest such run is scored per ticker as read back. Without scoring, no rows are returned.
+    """
+    routine = Routine(Warehouse(spark, out_dir), data_dir, study)
+    routine.run(stages, provider)
+    return (
+        routine.latest_signals()
+        .where(F.lit(stages.score))
+        .groupBy("ticker")
+        .agg(
+            F.expr("max(fold) + 1 AS fold_count"),
+            F.expr("count(*) AS n"),
+            F.expr("max(bar_date) AS last_date"),
+            F.expr("avg(target) AS base_rate"),
+            F.expr("count_if(prediction = target) / count(*) AS hit_rate"),
+        )
+        .withColumn("meets_goal", F.col("hit_rate") >= ACCURACY_GOAL)
+    )
+
+
+def point_in_time_replay(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    years: Sequence[int] = (),
+    study: Study = Study(),
+) -> DataFrame:
+    """Replay the analysis as of each year's end, on the bars and eligible tickers of that time.
+
+    Tickers that were delisted since are included, so the results are free of survivorship bias.
+    Each of the `years`, by default all of the history's, runs the study moved to that year. The
+    rows go to a new folder under `replays`, with a folder for each `run_year` inside.
+    """
+    history = read_history(spark, data_dir).select(*BAR_KEY, "close_price", "load_id")
+    years = years or years_of(history) or [study.active_on.year]
+    bars, index = stocks_and_index(history)
+    rows = replay_runs(bars, known_closes(index), {year: study.moved_to(year) for year in years})
+    folder = Warehouse(spark, out_dir).new_folder("replays")
+    rows.hint("rebalance", "run_year").write.partitionBy("run_year").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)

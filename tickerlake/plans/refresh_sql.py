@@ -29,3 +29,26 @@ SELECT ticker, bars_added, last_date, correlation, {line_value("l", "last_date")
 FROM eligible LEFT JOIN correlations USING (ticker)
 LEFT JOIN {trend_lines(f"closes WHERE {IN_TRAINING}")} l USING (ticker)
 """
+
+POINT_IN_TIME_REPLAY = f"""
+WITH seen AS (
+    SELECT run_year, ticker, bar_date, close_price
+    FROM (SELECT DISTINCT year(bar_date)::INT AS run_year FROM price_history)
+    JOIN {BARS} ON year(bar_date) BETWEEN run_year - 14 AND run_year
+), eligible AS (
+    SELECT run_year, ticker, max(bar_date) AS last_date FROM seen WHERE ticker <> 'QQQ'
+    GROUP BY ALL HAVING count(*) >= 2500 AND last_date >= make_date(run_year, 1, 10)
+), closes AS (
+    SELECT * FROM seen WHERE close_price IS NOT NULL AND year(bar_date) >= run_year - 12
+), correlations AS (
+    SELECT run_year, s.ticker, count(*) AS n,
+           {pearson("s.close_price", "i.close_price")} AS correlation
+    FROM closes s JOIN closes i USING (run_year, bar_date) WHERE i.ticker = 'QQQ' GROUP BY ALL
+), training AS (
+    SELECT * FROM closes WHERE year(bar_date) = run_year - 1 AND month(bar_date) <= 9
+)
+SELECT run_year, ticker, last_date, coalesce(n, 0) AS n, correlation,
+       {line_value("l", "last_date")} AS last_forecast
+FROM eligible LEFT JOIN correlations USING (run_year, ticker)
+LEFT JOIN {trend_lines("training", "run_year, ticker")} l USING (run_year, ticker)
+"""

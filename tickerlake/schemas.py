@@ -68,11 +68,14 @@ STORED = {
     "symbols": INPUTS["symbols"],
     "industries": INPUTS["industries"],
     "past_forecasts": INPUTS["past_forecasts"],
-    # batch_date is set only on rows that a fetch-by-fetch load added.
-    "price_history": f"{_BAR}, load_id long, batch_date date",
-    # change_type is set only on rows that a merge wrote.
-    "bars": f"{_BAR}, load_id long, change_type string",
-    "labels": f"{_KEY}, close_price double, next_close double, target int",
+    # Only a fetch-by-fetch load sets batch_date, and only a merge sets change_type.
+    "price_history": f"{_BAR}, load_id long, batch_date date, change_type string",
+    "labels": f"{_KEY}, close_price double, next_close double, target int, revision long",
+    "labeled_bars": f"{_KEY}, {_QUOTES}, next_close double, target int",
+    "monthly_bars": (
+        f"ticker string, month_start date, industry string, bar_count long, {_QUOTES}, "
+        "dividends double, close_growth double"
+    ),
     "landing": f"{_BAR}, feed_id long, request_id long, fetched_at timestamp_ntz",
     "fetch_report": (
         "symbol string, status string, rows_kept long, rows_dropped long, "
@@ -80,22 +83,29 @@ STORED = {
     ),
     "accepted_feed": f"{INPUTS['price_feed']}, bar_date date",
     "quarantine": f"{INPUTS['price_feed']}, bar_date date, reason string",
-    "coefficients": "ticker string, n long, correlation double",
-    "predicted_prices": f"{_KEY}, predicted_price double, model_version string, model_name string",
-    "failed_fits": "ticker string, model_name string, error_text string",
+    "coefficients": "ticker string, n long, correlation double, run_id long",
+    # Only ARIMA sets the interval and the order.
+    "predicted_prices": (
+        f"{_KEY}, predicted_price double, model_version string, model_name string, "
+        "lower_95 double, upper_95 double, arima_order string, run_id long"
+    ),
+    "failed_fits": "ticker string, model_name string, error_text string, run_id long",
     "signals": (
-        f"{_KEY}, fold int, target int, prob_up double, prediction int, model_version string"
+        f"{_KEY}, fold int, target int, prob_up double, prediction int, model_version string, "
+        "run_id long"
     ),
+    "direction_models": "ticker string, last_date date, train_bars long, forest binary",
+    "live_signals": f"{_KEY}, feed_id long, train_bars long, prob_up double, prediction int",
     "live_prices": f"{_BAR}, feed_id long",
     "live_last_closes": f"{_KEY}, close_price double, feed_id long",
     "live_feature_closes": f"{_KEY}, close_price double, feed_id long",
-    "live_feature_days": "ticker string, block int, mask long, arrived boolean",
+    "live_feature_days": "ticker string, block int, mask long, revision long",
     "live_features": (
         f"{_KEY}, target int, close_ratio_2 double, trend_2 long, "
         "close_ratio_5 double, trend_5 long, revision long"
     ),
     "live_index_closes": f"{_KEY}, close_price double, feed_id long",
-    "live_index_moments": f"ticker string, bar_year int, moments {MOMENTS}, revision long",
+    "live_index_moments": f"ticker string, month_start date, moments {MOMENTS}, revision long",
     "live_forecast_pairs": f"{_KEY}, {_MODEL}, squared_error double, feed_id long",
     "live_errors": f"{_MODEL}, month_start date, n long, mse double, revision long",
     "live_calls": (

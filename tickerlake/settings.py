@@ -1,7 +1,7 @@
 """The market constants and study periods that the operators take as defaults."""
 
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,10 @@ class Period:
         """This period and all days after it."""
         return Period(self.start)
 
+    def covering(self, other: "Period") -> "Period":
+        """All days from the earlier start of the two periods."""
+        return Period(min(self.start, other.start))
+
     @property
     def condition(self) -> str:
         """A predicate on `bar_date`, written as a range so that it reaches the scan."""
@@ -45,15 +49,81 @@ class WalkForward:
     step: int = 250
 
 
+@dataclass(frozen=True)
+class Study:
+    """The dates and folds of a run of the modeling jobs.
+
+    Bars are modeled from `start`. Price models train from `training_start` up to the `cutoff`, and
+    predict from there on. The other fields are those of `Eligibility` and `WalkForward`.
+    """
+
+    start: date = date(2012, 1, 1)
+    training_start: date = date(2023, 1, 1)
+    cutoff: date = date(2023, 10, 1)
+    eligible_since: date = Eligibility.since
+    active_on: date = Eligibility.active_on
+    min_days: int = Eligibility.min_days
+    first_fold: int = WalkForward.start
+    step: int = WalkForward.step
+
+    def moved_to(self, year: int) -> "Study":
+        """The same study with all its dates shifted by whole years, to be active in `year`."""
+
+        def moved(day: date) -> date:
+            target = max(day.year + year - self.active_on.year, date.min.year)
+            return date(target, day.month, 1) + timedelta(day.day - 1)
+
+        dates = {name: moved(day) for name, day in vars(self).items() if isinstance(day, date)}
+        return replace(self, **dates)
+
+    @property
+    def modeling(self) -> Period:
+        """The days whose bars are modeled."""
+        return Period(self.start)
+
+    @property
+    def training(self) -> Period:
+        """The days that the price models learn from."""
+        return Period(self.training_start, self.cutoff)
+
+    @property
+    def testing(self) -> Period:
+        """The days that the price models predict."""
+        return Period(self.cutoff)
+
+    @property
+    def rule(self) -> Eligibility:
+        """Which tickers may be modeled."""
+        return Eligibility(self.eligible_since, self.min_days, self.active_on)
+
+    @property
+    def folds(self) -> WalkForward:
+        """The folds of a backtest."""
+        return WalkForward(self.first_fold, self.step)
+
+    @property
+    def forecast_year(self) -> Period:
+        """The calendar year of `active_on`, which the yearly forecasts predict."""
+        return Period.years(self.active_on.year, self.active_on.year)
+
+    @property
+    def trend_versions(self) -> dict[str, Period]:
+        """What each version of the yearly price trend is trained on: a long and a short past."""
+        end = self.forecast_year.start
+        return {
+            FIRST_VERSION: Period(self.eligible_since, end),
+            SECOND_VERSION: Period(self.training_start, end),
+        }
+
+
 INDEX_TICKER = "QQQ"
 UNKNOWN_INDUSTRY = "N/A"
 
 FETCH_START = date(1990, 1, 1)
-MODELING = Period(date(2012, 1, 1))
-TRAINING = Period(date(2023, 1, 1), date(2023, 10, 1))
-TESTING = Period(TRAINING.end)
-POOLED_TRAINING = Period(MODELING.start, TRAINING.end)
-FORECAST_YEAR = Period.years(2024, 2024)
+MODELING = Study().modeling
+TRAINING = Study().training
+TESTING = Study().testing
+FORECAST_YEAR = Study().forecast_year
 PEER_YEAR = Period.years(2023, 2023)
 
 # Tags that stored forecasts and signals carry.
@@ -63,12 +133,6 @@ LINEAR_MODEL = "Linear Regression"
 FOREST_MODEL = "Random Forest Regressor"
 ARIMA_MODEL = "ARIMA"
 
-# What each version of the yearly price trend is trained on.
-TREND_VERSIONS = {
-    FIRST_VERSION: Period.years(2010, 2023),
-    SECOND_VERSION: Period.years(2023, 2023),
-}
-
 ROLLING_PERIODS = (2, 5, 60, 250)
 SHORT_PERIODS = (2, 5)
 HOLDOUT_BARS = 200

@@ -3,7 +3,8 @@
 Every write goes to a new folder. Only when it has finished is a short list of the table's current
 folders saved, and readers follow the newest list. So a failed job leaves the table as it was, a
 table can be replaced by a query over itself, and a DataFrame keeps showing the table as it was
-when read. Superseded folders are never deleted here. Each table has one writer at a time.
+when read. Superseded folders are never deleted here. Of two writes that overlap, the one that
+finishes second raises `FileExistsError` and leaves the table as the first one made it.
 """
 
 import re
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlake.operators.bars import newest
+from tickerlake.reporting import log
 from tickerlake.schemas import BAR_KEY, STORED
 from tickerlake.session import scratch_folder
 from tickerlake.sources.files import Files
@@ -64,8 +65,7 @@ class ParquetTable:
 
     def folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now."""
-        version = self.version()
-        return self._files.read_text(self._list_path(version)).splitlines() if version else []
+        return self._folders_at(self.version())
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
         """The current rows, or only those of some years. An absent table has no rows."""
@@ -77,44 +77,62 @@ class ParquetTable:
         """The rows appended since `folders()` gave this list."""
         return self._read([folder for folder in self.folders() if folder not in folders])
 
-    def adopt(self, sources: list[str]) -> None:
-        """Take existing Parquet data into the table where it lies. It is only ever read."""
-        self._publish([*self.folders(), *map(self._files.absolute, sources)])
+    def adopt(self, sources: list[str], version: int | None = None) -> None:
+        """Take existing Parquet data into the table where it lies. It is only ever read.
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows, creating the table if it is absent, and return them as stored."""
-        written = self._write(rows)
-        self._publish(self.folders() + written)
+        With a `version`, this fails unless the table still has it.
+        """
+        version = self.version() if version is None else version
+        self._commit(version, [*self._folders_at(version), *map(self._files.absolute, sources)])
+
+    def append(self, rows: DataFrame, numbered_as: str | None = None) -> DataFrame:
+        """Add the rows, creating the table if it is absent, and return them as stored.
+
+        The column `numbered_as` is set to the number of this write, which no other write shares.
+        """
+        version = self.version()
+        numbered = rows.withColumn(numbered_as, F.lit(version + 1)) if numbered_as else rows
+        written = self._write(numbered)
+        self.adopt(written, version)
         return self._read(written)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, and return them as stored."""
+    def append_run(self, rows: DataFrame) -> DataFrame:
+        """Add the rows under a new `run_id`, and return them as stored but without it."""
+        stored = self.append(rows, numbered_as="run_id")
+        log.info("stored run %d in %s", self.version(), self.path)
+        return stored.select(*(name for name in rows.columns if name in stored.columns))
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make the rows the table's whole content, and return them as stored.
+
+        For rows derived from the table itself, pass the `version` it had before they were read.
+        """
+        version = self.version() if version is None else version
         written = self._write(rows)
-        self._publish(written)
+        self._commit(version, written)
         return self._read(written)
 
-    def merge(self, rows: DataFrame, keys: list[str], version: str | None = None) -> None:
-        """Insert rows with unique, non-null keys, in place of stored rows with the same keys.
+    def publish(self, name: str) -> None:
+        """Point the catalog view `name` at the current folders, for tools without this library.
 
-        With a `version` column, a stored row gives way only to a higher version. A table that is
-        stored by year rewrites just the years in which a key occurs on both sides.
+        The view is plain SQL over Parquet paths, and shows the table as it is now.
         """
-        stored, incoming = self.folders(), self._write(rows)
-        old, new = stored, incoming
-        if self.by_year and stored:
-            candidates = self._read(_holding(stored, set(map(_year, incoming))))
-            shared = years_of(candidates.join(self._read(incoming), keys, "left_semi"))
-            old, new = _holding(stored, shared), _holding(incoming, shared)
-        if not (old and new):
-            self._publish(stored + incoming)
-            return
-        old_rows, winners = self._read(old), self._read(new)
-        untouched = old_rows.join(winners, keys, "left_anti")
-        if version:
-            contested = old_rows.join(winners, keys, "left_semi")
-            winners = newest(contested.unionByName(winners), keys, version)
-        merged = self._write(untouched.unionByName(winners))
-        self._publish([folder for folder in stored + incoming if folder not in old + new] + merged)
+
+        def select(folder: str) -> str:
+            present = self.spark.read.parquet(folder).columns if folder else []
+            columns = (
+                f"cast({f.name if f.name in present else 'NULL'} AS {f.dataType.simpleString()})"
+                f" AS {f.name}"
+                for f in self.schema
+            )
+            source = f"FROM parquet.`{folder.replace('`', '``')}`" if folder else "LIMIT 0"
+            return f"SELECT {', '.join(columns)} {source}"
+
+        query = " UNION ALL ".join(map(select, self.folders() or [""]))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+    def _folders_at(self, version: int) -> list[str]:
+        return self._files.read_text(self._list_path(version)).splitlines() if version else []
 
     def _list_path(self, name: int | str) -> str:
         return f"{self.path}/_versions/{name}"
@@ -137,10 +155,11 @@ class ParquetTable:
         written = (f"{folder}/{name}" for name in self._files.names(folder))
         return [path for path in written if _year(path) is not None]
 
-    def _publish(self, folders: list[str]) -> None:
+    def _commit(self, version: int, folders: list[str]) -> None:
+        """Save the list that follows `version`, unless another write has done so meanwhile."""
         draft = self._list_path(f"draft-{uuid.uuid4().hex}")
         self._files.write_text(draft, "\n".join(folders))
-        self._files.move(draft, self._list_path(self.version() + 1))
+        self._files.move(draft, self._list_path(version + 1))
 
 
 class Warehouse:

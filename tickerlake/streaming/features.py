@@ -10,8 +10,8 @@ from tickerlake.operators.feed import feed_closes
 from tickerlake.schemas import BAR_KEY
 from tickerlake.session import materialize
 from tickerlake.settings import SHORT_PERIODS
+from tickerlake.sources.changelog import Changelog
 from tickerlake.sources.warehouse import Warehouse
-from tickerlake.streaming.changelog import Changelog
 from tickerlake.streaming.runner import StreamJob
 
 # A close changes the label of the bar before it and the predictors of this many bars after it.
@@ -45,7 +45,7 @@ class LiveFeatures(StreamJob):
         super().__init__(warehouse, "features")
         closes = warehouse.table("live_feature_closes", by_year=True)
         self.closes = Changelog(closes, BAR_KEY, "feed_id")
-        self.days = warehouse.table("live_feature_days")
+        self.days = Changelog(warehouse.table("live_feature_days"), ["ticker", "block"])
         self.features = Changelog(warehouse.table("live_features"), BAR_KEY)
 
     def update(self, batch: DataFrame) -> None:
@@ -70,9 +70,12 @@ class LiveFeatures(StreamJob):
         return self.features.current()
 
     def _note_days(self, arrived: DataFrame) -> DataFrame:
-        """Add the bars' days to the stored masks, and mark their blocks as `arrived`."""
-        known = self.days.read().drop("arrived")
-        masks = known.unionByName(day_masks(arrived, "arrived"), allowMissingColumns=True)
-        return self.days.replace(
-            masks.groupBy("ticker", "block").agg(F.bit_or("mask").alias("mask"), _any_arrived())
+        """Store the masks that the bars change. Return their tickers' masks, those as `arrived`."""
+        known = self.days.table.read().join(arrived.select("ticker"), "ticker", "left_semi")
+        masks = materialize(
+            known.unionByName(day_masks(arrived, "arrived"), allowMissingColumns=True)
+            .groupBy("ticker", "block")
+            .agg(F.bit_or("mask").alias("mask"), _any_arrived())
         )
+        self.days.add(masks.where("arrived"))
+        return masks

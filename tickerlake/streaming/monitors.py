@@ -4,7 +4,9 @@ A restated close replaces its old value, which running sums can't undo exactly.
 statistics are kept per calendar period, and a batch recomputes only the periods that it touches.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,42 +17,49 @@ from tickerlake.operators.index import pair_with_index
 from tickerlake.schemas import BAR_KEY, MODEL_KEY
 from tickerlake.session import setting, stage
 from tickerlake.settings import INDEX_TICKER
+from tickerlake.sources.changelog import Changelog
 from tickerlake.sources.warehouse import Warehouse
-from tickerlake.streaming.changelog import Changelog
 from tickerlake.streaming.runner import StreamJob
 
-_TICKER_YEAR = ["ticker", "bar_year"]
+_TICKER_MONTH = ["ticker", "month_start"]
 _HOUR = ["request_date", "request_hour"]
 
 
+def _in_months(starts: list[date]) -> Column:
+    """Whether `bar_date` lies in one of the months, with outer bounds that reach the scan."""
+    if not starts:
+        return F.lit(False)
+    days = [f"DATE '{start}'" for start in sorted(starts)]
+    bounded = f"bar_date BETWEEN {days[0]} AND last_day({days[-1]})"
+    return F.expr(f"{bounded} AND trunc(bar_date, 'month') IN ({', '.join(days)})")
+
+
 class LiveIndexCorrelation(StreamJob):
-    """Each ticker's correlation with the index, pooled from one summary per ticker and year."""
+    """Each ticker's correlation with the index, pooled from one summary per ticker and month."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "index_correlation")
         closes = warehouse.table("live_index_closes", by_year=True)
         self.closes = Changelog(closes, BAR_KEY, "feed_id")
-        self.summaries = Changelog(warehouse.table("live_index_moments"), _TICKER_YEAR)
+        self.summaries = Changelog(warehouse.table("live_index_moments"), _TICKER_MONTH)
 
     def update(self, batch: DataFrame) -> None:
-        year, is_index = F.year("bar_date").alias("bar_year"), F.col("ticker") == INDEX_TICKER
-        arrived = self.closes.add(feed_closes(batch)).select("ticker", year)
-        index_moved = dict(arrived.groupBy("bar_year").agg(F.bool_or(is_index)).collect())
-        years = list(index_moved)
-        # A close of the index changes its year for every ticker; any other, only for its own.
-        for_all = F.col("bar_year").isin([y for y in years if index_moved[y]])
-        touched = (
-            self.closes.table.read(years)
-            .select("*", year)
-            .join(arrived.distinct().withColumn("arrived", F.lit(True)), _TICKER_YEAR, "left")
-            .where(~is_index & (F.col("arrived") | for_all))
-        )
-        closes = newest(touched, BAR_KEY, "feed_id")
-        pairs = pair_with_index(closes, self.closes.current(years).where(is_index), "left")
-        # Years without a pair are kept, to outrank a summary whose last pair was just withdrawn.
+        month = F.trunc("bar_date", "month").alias("month_start")
+        is_index = F.col("ticker") == INDEX_TICKER
+        arrived = self.closes.add(feed_closes(batch)).select("ticker", month)
+        index_moved = dict(arrived.groupBy("month_start").agg(F.bool_or(is_index)).collect())
+        stored = self.closes.table.read(years={start.year for start in index_moved})
+        stored = stored.where(_in_months(list(index_moved))).select("*", month)
+        # A close of the index changes its month for every ticker; any other, only for its own.
+        for_all = _in_months([start for start in index_moved if index_moved[start]])
+        marks = arrived.distinct().withColumn("arrived", F.lit(True))
+        touched = stored.join(marks, _TICKER_MONTH, "left").where(F.col("arrived") | for_all)
+        sides = touched.where(~is_index), stored.where(is_index)
+        pairs = pair_with_index(*(newest(rows, BAR_KEY, "feed_id") for rows in sides), "left")
+        # Months without a pair are kept, to outrank a summary whose last pair was just withdrawn.
         both = "close_price IS NOT NULL AND index_close IS NOT NULL"
         summary = moments("index_close", "close_price", where=both).alias("moments")
-        self.summaries.add(pairs.groupBy(*_TICKER_YEAR).agg(summary))
+        self.summaries.add(pairs.groupBy(*_TICKER_MONTH).agg(summary))
 
     def result(self) -> DataFrame:
         return (

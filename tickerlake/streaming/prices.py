@@ -7,6 +7,7 @@ from tickerlake.functions.signals import rose
 from tickerlake.operators.bars import by_date, last_rows, newest
 from tickerlake.operators.feed import feed_bars, feed_closes
 from tickerlake.schemas import BAR_KEY
+from tickerlake.sources.changelog import Changelog
 from tickerlake.sources.warehouse import Warehouse
 from tickerlake.streaming.runner import StreamJob
 
@@ -16,13 +17,13 @@ class LivePrices(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "prices")
-        self.table = warehouse.table("live_prices", by_year=True)
+        self.bars = Changelog(warehouse.table("live_prices"), BAR_KEY, "feed_id")
 
     def update(self, batch: DataFrame) -> None:
-        self.table.merge(feed_bars(batch), BAR_KEY, version="feed_id")
+        self.bars.add(feed_bars(batch))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("feed_id")
+        return self.bars.current()
 
 
 class LiveLatestBars(StreamJob):
