@@ -84,6 +84,8 @@ def test_the_backtest_routine_scores_only_its_own_run_of_the_loaded_bars(spark,
     assert_same(refresh_and_backtest(spark, market, market, only_score), scores)
     stored = Warehouse(spark, market).table("signals").read().groupBy("run_id").count()
     assert values(stored) == [(run, sum(examples - 2900)) for run in (1, 2)]
+    no_folds = Study(first_fold=9999)
+    assert refresh_and_backtest(spark, market, market, only_backtest, study=no_folds).isEmpty()
 
 
 def test_streamed_signals_are_those_of_the_saved_forest(spark, market):

@@ -62,6 +62,7 @@ class Routine:
         self.history = warehouse.copy_of(data_dir, "price_history")
         self._folders_before = self.history.folders()
         self._summaries: DataFrame | None = None
+        self._signals: DataFrame | None = None
 
     def run(self, stages: Stages, provider: Provider | None = None) -> None:
         """Run the chosen stages, with data from the `provider`, or else from the landed tables."""
@@ -111,7 +112,9 @@ class Routine:
         return self._summaries
 
     def latest_signals(self) -> DataFrame:
-        """The stored signals of the latest backtest on prices and volume."""
+        """The stored signals of this run's backtest, or without one, of the latest like it."""
+        if self._signals is not None:
+            return self._signals
         signals = self.warehouse.table("signals").read()
         signals = signals.where(F.col("model_version") == FIRST_VERSION)
         return signals.where(F.col("run_id") == signals.select(F.max("run_id")).scalar())
@@ -144,7 +147,7 @@ class Routine:
         examples = self.warehouse.table("labeled_bars").read().dropna()
         signals = backtest_direction(examples, COARSE_FOREST, PRICES_AND_VOLUME, self.study.folds)
         tagged = signals.withColumn("model_version", F.lit(FIRST_VERSION))
-        self.warehouse.table("signals").append_run(tagged.repartition("ticker"))
+        self._signals = self.warehouse.table("signals").append_run(tagged.repartition("ticker"))
 
 
 def refresh_and_analyze(
@@ -184,8 +187,9 @@ def refresh_and_backtest(
     """Load and label new bars, backtest the direction forest, and hold it against the 70% goal.
 
     This is the routine of `refresh_and_analyze` with other stages switched on. Every ticker that
-    still trades is labeled, into `labeled_bars`. The backtest appends a run to `signals`, and the
-    latest such run is scored per ticker as read back. Without scoring, no rows are returned.
+    still trades is labeled, into `labeled_bars`. The backtest appends a run to `signals`, which is
+    scored per ticker as read back. Without a backtest the latest stored one is scored, and without
+    scoring no rows are returned.
     """
     routine = Routine(Warehouse(spark, out_dir), data_dir, study)
     routine.run(stages, provider)
