@@ -21,6 +21,17 @@ from tickerlake.session import stage
 # A single epoch: drawing documents twice would undo the removal of duplicates.
 PIPELINE_MIXTURE = replace(TRAINING_MIXTURE, share=0.8, max_epochs=1)
 
+_ARROW_BATCH_BYTES = 2 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time.
+
+    Workers outlive their stage and keep the memory of their largest batch, as does the JVM's pool
+    of Arrow buffers. With Spark's default size, that adds up over the stages.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+
 
 def _documents(docs: DataFrame) -> DataFrame:
     return identified(docs, *DOCUMENT_COLUMNS[1:])
@@ -43,12 +54,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows that share an id stay, unless one of them is rejected: then they all go.
     """
+    _use_small_batches(spark)
     rejected = judge_documents(docs).where("NOT kept").select("doc_id").distinct()
     return join_lookup(_documents(docs), rejected, "doc_id", "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the least id in each SimHash group. Texts without words are one group."""
+    _use_small_batches(spark)
     docs = _one_row_per_id(docs)
     groups = near_duplicates(docs, shingle_words=3, radius=2)
     copies = groups.where("doc_id != component_id").select("doc_id")
@@ -57,6 +70,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a marker and correct `n_chars`. All other rows stay as they are."""
+    _use_small_batches(spark)
     return find_secrets(docs, carry=DOCUMENT_COLUMNS[2:]).selectExpr(
         "doc.doc_id",
         "clean_text AS text",
@@ -75,6 +89,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's pieces in training sequences. A null or empty text is one token."""
+    _use_small_batches(spark)
     return packing_plan(docs)
 
 
