@@ -81,7 +81,7 @@ class RobustCovariance:
 
     dimensions: int
     support: float = 0.6
-    task_rows: int = 20_000
+    task_rows: int = 1_500
 
     def fit(self, points: DataFrame) -> DataFrame:
         """For rows of `group`, `point` and `group_rows`: each group's `center` and `whitening`."""
