@@ -94,11 +94,10 @@ def leaf_budgets(sized: DataFrame, mixture: Mixture) -> DataFrame:
     weights = [_looked_up(name, w, 1.0) for name, w in zip(LEVELS, mixture.weights())]
     totals = F.count("*").alias("docs"), F.sum("n_tokens").alias("tokens")
     leaves = stage(sized.groupBy(*LEVELS).agg(*totals))
-    amount = F.lit(mixture.tokens)
-    if mixture.tokens is None:
-        amount = F.round(F.sum("tokens") * mixture.share)
-    budgets = leaves.agg(key_of().alias("node"), amount.cast("long").alias("budget"))
-    wanted = leaves.where(F.least(*weights) > 0)
+    total = mixture.tokens
+    if total is None:
+        total = round(mixture.share * (leaves.agg(F.sum("tokens")).first()[0] or 0))
+    wanted, budgets = leaves.where(F.least(*weights) > 0), None
     for depth, (name, weight) in enumerate(zip(LEVELS, weights)):
         path = LEVELS[: depth + 1]
         children = (
@@ -106,7 +105,10 @@ def leaf_budgets(sized: DataFrame, mixture: Mixture) -> DataFrame:
             .agg((F.sum("tokens") * mixture.max_epochs).alias("capacity"))
             .withColumns({"parent": key_of(*path[:-1]), "weight": weight})
         )
-        children = join_lookup(children, budgets.toDF("parent", "parent_budget"), "parent")
+        if budgets is None:
+            children = children.withColumn("parent_budget", F.lit(total).cast("long"))
+        else:
+            children = join_lookup(children, budgets.toDF("parent", "parent_budget"), "parent")
         budgets = _share_out(children, name).select(key_of(*path).alias("node"), "budget")
     planned = join_lookup(leaves.withColumn("node", key_of(*LEVELS)), budgets, "node", "left")
     return planned.drop("node").fillna(0, "budget")
