@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import SYLLABLES, awkward, documents, frame, listed, prose
 from tickerlake.llm.jobs import predicted_languages
-from tickerlake.llm.kneser_ney import count_grams, fit_models
+from tickerlake.llm.kneser_ney import count_grams, endings, fit_models
 from tickerlake.llm.language_id import train_identifier
 from tickerlake.llm.tables import DOCUMENTS, read_table
 
@@ -45,7 +45,7 @@ def test_probabilities_are_those_of_the_textbook(spark):
     asked = [*counts, *trigrams(prose(3, 40)), *trigrams("жа th ко")]
     model = trigram_model(spark, 10_000)
     expected = [textbook_probability(gram, counts) for gram in asked]
-    np.testing.assert_allclose(model.probabilities(code_points(asked)), expected)
+    np.testing.assert_allclose(model.probabilities(endings(code_points(asked))), expected)
     assert (model.grams[1:] > model.grams[:-1]).all()
 
 
@@ -55,7 +55,7 @@ def test_a_pruned_model_is_still_a_distribution(spark):
     for context in "th", "^^", "zz":
         grams = code_points([context + "?"]).repeat(100_000, axis=0)
         grams[:, 2] = np.arange(100_000)
-        assert model.probabilities(grams).sum() == pytest.approx(1)
+        assert model.probabilities(endings(grams)).sum() == pytest.approx(1)
 
 
 @pytest.fixture(scope="module")

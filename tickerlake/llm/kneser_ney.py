@@ -95,6 +95,24 @@ def count_grams(rows: DataFrame, order: int) -> DataFrame:
     return counts.groupBy("label", "gram").agg(F.sum("count_sum").alias("count"))
 
 
+class Sought:
+    """Rows of code points as distinct sorted hashes, which each model can look up in one sweep."""
+
+    def __init__(self, rows: np.ndarray):
+        self.hashes, self.places = np.unique(chain_hash(rows.T, len(rows)), return_inverse=True)
+
+    def look_up(self, hashes: np.ndarray, values: np.ndarray, absent: float) -> np.ndarray:
+        """Each row's value by an array of sorted hashes."""
+        found = hashes.searchsorted(self.hashes) % len(hashes)
+        return np.where(hashes[found] == self.hashes, values[found], absent)[self.places]
+
+
+def endings(grams: np.ndarray) -> list[tuple[Sought, Sought]]:
+    """For rows of code points: their endings of each length from 1, each with its context."""
+    firsts = reversed(range(grams.shape[1]))
+    return [(Sought(grams[:, first:]), Sought(grams[:, first:-1])) for first in firsts]
+
+
 class CharacterModel(NamedTuple):
     """The discounted share of each n-gram in its context, and the rest that each context leaves."""
 
@@ -103,21 +121,15 @@ class CharacterModel(NamedTuple):
     contexts: np.ndarray
     rests: np.ndarray
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For rows of code points, the probability of the last after those before it."""
-        result = np.full(len(grams), 1 / _ALPHABET)
-        for first in reversed(range(grams.shape[1])):
-            share = _look_up(self.grams, self.shares, grams[:, first:], 0.0)
-            result = share + _look_up(self.contexts, self.rests, grams[:, first:-1], 1.0) * result
+    def probabilities(self, sought: list[tuple[Sought, Sought]]) -> np.ndarray:
+        """For the `endings` of n-grams, the probability of each one's last character."""
+        result = 1 / _ALPHABET
+        for gram, context in sought:
+            share = gram.look_up(self.grams, self.shares, 0.0)
+            result = share + context.look_up(self.contexts, self.rests, 1.0) * result
         return result
 
 
-def _look_up(hashes: np.ndarray, values: np.ndarray, rows: np.ndarray, absent: float) -> np.ndarray:
-    sought = chain_hash(rows.T, len(rows))
-    places = hashes.searchsorted(sought) % len(hashes)
-    return np.where(hashes[places] == sought, values[places], absent)
-
-
 def _as_arrays(entries: pa.Table) -> CharacterModel:
     lengths, parts = pc.utf8_length(entries["gram"]).to_numpy(), []
     for length in np.unique(lengths):
@@ -138,9 +150,9 @@ def fit_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, Chara
     Where a label has more, the rarest give their share to the shorter contexts, so that every
     context's probabilities still add up to 1.
     """
-    endings = F.expr(f"explode(transform(sequence(1, {order - 1}), at -> substr(gram, at)))")
+    suffixes = F.expr(f"explode(transform(sequence(1, {order - 1}), at -> substr(gram, at)))")
     continuations = (
-        counts.select("label", endings.alias("longer"))
+        counts.select("label", suffixes.alias("longer"))
         .distinct()
         .groupBy("label", F.expr("substr(longer, 2)").alias("gram"))
         .count()

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.kneser_ney import CharacterModel, Grams, count_grams, fit_models
+from tickerlake.llm.kneser_ney import CharacterModel, Grams, count_grams, endings, fit_models
 from tickerlake.llm.tables import identified, whole_text
 from tickerlake.llm.texts import map_texts, reduce_runs
 from tickerlake.session import stage
@@ -20,6 +20,8 @@ _ALL, _CALIBRATING, _OTHERS = "a", "c", "o"
 _CALIBRATION_EVERY = 10
 _TEMPERATURES = [2 ** (step / 2) for step in range(17)]
 _MIN_GRAMS = 1_000
+# Each distinct n-gram of a slice is looked up once, so larger slices than usual pay off.
+_SLICE_BYTES = 1 << 21
 
 
 def _entropies(rows: DataFrame, models: list[CharacterModel], order: int) -> DataFrame:
@@ -28,15 +30,15 @@ def _entropies(rows: DataFrame, models: list[CharacterModel], order: int) -> Dat
 
     def measure(texts: pa.Array) -> list:
         grams = Grams(texts, order)
-        letters = np.diff(grams.bounds)
+        letters, sought = np.diff(grams.bounds), endings(grams.distinct)
         bits = np.empty((len(texts), len(shared.value)))
         for column, arrays in enumerate(shared.value):
-            surprise = -np.log2(CharacterModel(*arrays).probabilities(grams.distinct))
+            surprise = -np.log2(CharacterModel(*arrays).probabilities(sought))
             bits[:, column] = reduce_runs(surprise[grams.ids], grams.bounds, float)
         rates = zip((bits / np.maximum(letters, 1)[:, None]).tolist(), grams.has_letter)
         return [letters, [rate if rate and has_letter else None for rate, has_letter in rates]]
 
-    measured = map_texts(rows, measure, "letters long, entropies array<double>")
+    measured = map_texts(rows, measure, "letters long, entropies array<double>", _SLICE_BYTES)
     best = F.expr("int(array_position(entropies, array_min(entropies))) - 1")
     return measured.withColumns({"cross_entropy": F.array_min("entropies"), "best": best})
 

@@ -32,14 +32,19 @@ def text_slices(
             start = stop
 
 
-def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame,
+    compute: Callable[[pa.Array], Sequence],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
     """Replace the `text` column by the columns of `schema`, which `compute` derives from texts."""
     added = StructType.fromDDL(schema)
     kept = rows.drop("text").schema
     types, names = to_arrow_schema(added).types, kept.names + added.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, slice_bytes):
             columns = map(pa.array, compute(batch["text"]), types)
             yield pa.record_batch([*batch.drop_columns("text").columns, *columns], names)
 
