@@ -61,8 +61,10 @@ def test_day_sets_are_exact_across_blocks_and_before_1970(spark):
     assert values(days.count_days(history)) == [("A", len(dates), date(9999, 12, 31))]
 
     asked = [(ticker, day(i)) for ticker in "AB" for i in range(130)]
-    missing = days.on_unstored_days(frame(spark, asked, "ticker string, bar_date date"), history)
+    keys = frame(spark, asked, "ticker string, bar_date date")
+    missing = days.on_unstored_days(keys, history)
     assert values(missing) == [(t, d) for t, d in asked if t == "B" or d not in dates]
+    assert_same(days.on_days_of(keys, history), keys.exceptAll(missing))
 
 
 def test_eligibility_bounds_are_inclusive(spark):

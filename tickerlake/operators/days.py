@@ -7,6 +7,8 @@ one row in 45 of what a `distinct` over ticker and date would.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import join_lookup
+
 _BIT = "shiftleft(1L, unix_date(bar_date) & 63)"
 
 
@@ -52,6 +54,16 @@ def count_days(rows: DataFrame, *keys: str, counted: str = "true") -> DataFrame:
     return count_days_and_rows(rows, *keys, counted=counted).drop("stored_rows")
 
 
+def on_days_of(stored: DataFrame, bars: DataFrame) -> DataFrame:
+    """The stored rows whose ticker has a bar on their date.
+
+    As masks, even millions of bars are few enough rows to thin the table before any shuffle.
+    """
+    masks = day_masks(bars).select("ticker", "block", "mask")
+    marked = join_lookup(stored.withColumn("block", day_block()), masks, ["ticker", "block"])
+    return marked.where(f"(mask & {_BIT}) != 0").select(*stored.columns)
+
+
 def on_unstored_days(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """The bars whose ticker has no stored row on their date."""
     masks = day_masks(stored).select("ticker", "block", "mask")

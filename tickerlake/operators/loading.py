@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.operators.bars import current_bars, last_dates, within_dates_of
-from tickerlake.operators.days import on_unstored_days
+from tickerlake.operators.days import on_days_of, on_unstored_days
 from tickerlake.operators.feed import (
     after_last_date,
     changed_bars,
@@ -18,7 +18,6 @@ from tickerlake.operators.feed import (
     label_updates,
     new_bars_by_fetch,
 )
-from tickerlake.operators.joins import join_lookup
 from tickerlake.reporting import log
 from tickerlake.schemas import BAR_KEY
 from tickerlake.session import materialize, scratch_folder
@@ -99,8 +98,7 @@ def upsert_bars(table: ParquetTable, feed: DataFrame) -> int:
     """
     bars, load_id = materialize(feed_bars(feed)), next_id(table.read(), "load_id")
     nearby = within_dates_of(table.read(years_of(bars)), bars)
-    stored = current_bars(join_lookup(nearby, bars.select(*BAR_KEY), BAR_KEY, "left_semi"))
-    changes = materialize(changed_bars(bars, stored))
+    changes = materialize(changed_bars(bars, current_bars(on_days_of(nearby, bars))))
     if not changes.isEmpty():
         table.append(changes.withColumn("load_id", F.lit(load_id)))
     return load_id
