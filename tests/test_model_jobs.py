@@ -56,6 +56,14 @@ def assert_tracks_closes(forecasts: pd.DataFrame, bars: pd.DataFrame):
     assert errors["predicted_price"] <= errors["mean"] / 2
 
 
+def restated(data_dir: str, folder, row: tuple) -> str:
+    """A copy of the folder's history with one more row."""
+    history = pq.read_table(f"{data_dir}/price_history.parquet")
+    extended = pa.concat_tables([history, arrow_table([row], "price_history")])
+    pq.write_table(extended, folder / "price_history.parquet")
+    return str(folder)
+
+
 def with_folds(examples: pd.DataFrame, start: int, step: int) -> pd.DataFrame:
     fold = (examples.groupby("ticker").cumcount() - start) // step
     return examples.assign(fold=fold)[fold >= 0]
@@ -137,19 +145,24 @@ def test_next_day_signals_are_those_of_a_forest_fitted_by_hand(spark, market_dir
     ]
 
 
-def test_every_eligible_ticker_gets_a_next_day_signal_or_a_reason(spark, awkward_dir, empty_dir):
-    signals = direction.next_day_signals(spark, awkward_dir).toPandas().set_index("ticker")
-    eligible = run_sql(awkward_dir, f"FROM {common_sql.ELIGIBLE}")["ticker"].to_pylist()
-    assert sorted(signals.index) == sorted(eligible)
-    assert signals["reason"].dropna().to_dict() == {
-        "NA": "the latest bar lacks a price or a predictor"
-    }
-    assert (signals["prob_up"].notna() == (signals["status"] == "ok")).all()
-    too_short = direction.next_day_signals(spark, awkward_dir, Study(start=DAYS[-251]))
-    assert values(too_short.where("ticker = 'DOUBLE'"), "status", "reason") == [
-        ("unscored", "no earlier bar is complete")
+def test_every_eligible_ticker_gets_a_next_day_signal_or_a_reason(spark, planted_dir, tmp_path):
+    """The index's latest close is missing, and one of NA's 40 bars earlier."""
+    data_dir = restated(planted_dir, tmp_path, stored("QQQ", DAYS[-1], None, 9))
+    signals = direction.next_day_signals(spark, data_dir)
+    assert values(signals.selectExpr("ticker", "prob_up > 0 AS scored", "status", "reason")) == [
+        ("", True, "ok", None),
+        ("NA", True, "ok", None),
+        ("QQQ", None, "unscored", "the latest bar lacks a price or a predictor"),
     ]
-    assert direction.next_day_signals(spark, empty_dir).isEmpty()
+    too_short = direction.next_day_signals(spark, data_dir, Study(start=DAYS[-251]))
+    assert values(too_short.where("ticker = ''"), "reason") == [("no earlier bar is complete",)]
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_next_day_signals_leave_out_no_eligible_ticker(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    signals = direction.next_day_signals(spark, data_dir).toArrow()
+    assert_same(signals.select(["ticker"]), run_sql(data_dir, f"FROM {common_sql.ELIGIBLE}"))
 
 
 def test_pooled_forest_beats_the_base_rate(spark, market_dir, rolling_examples):
@@ -229,14 +242,6 @@ def test_model_comparison_scores_what_the_two_forecast_jobs_predict(spark, awkwa
     )
 
 
-def restated(data_dir: str, folder, row: tuple) -> str:
-    """A copy of the folder's history with one more row."""
-    history = pq.read_table(f"{data_dir}/price_history.parquet")
-    extended = pa.concat_tables([history, arrow_table([row], "price_history")])
-    pq.write_table(extended, folder / "price_history.parquet")
-    return str(folder)
-
-
 def test_both_models_are_compared_on_the_same_days(spark, planted_dir, tmp_path):
     no_volume = restated(planted_dir, tmp_path, stored("QQQ", DAYS[-9], 1.0, 9, None))
     scores = forecasting.price_model_comparison(spark, no_volume).where("ticker = 'QQQ'")
