@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import SYLLABLES, awkward, documents, frame, listed, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, awkward, documents, frame, listed, prose
 from tickerlake.llm.jobs import predicted_languages
 from tickerlake.llm.kneser_ney import count_grams, endings, fit_models
 from tickerlake.llm.language_id import train_identifier
@@ -31,9 +31,9 @@ def textbook_probability(gram, counts):
     return (max(counts[gram] - 0.75, 0) + 0.75 * len(following) * shorter) / sum(following)
 
 
-def trigram_model(spark, max_grams):
+def trigram_models(spark, max_grams):
     rows = frame(spark, [("x", text) for text in TEXTS], "label string, text string")
-    return fit_models(count_grams(rows.coalesce(2), 3), 3, max_grams)["x"]
+    return fit_models(count_grams(rows.coalesce(2), 3), 3, max_grams)
 
 
 def code_points(grams):
@@ -43,14 +43,14 @@ def code_points(grams):
 def test_probabilities_are_those_of_the_textbook(spark):
     counts = Counter(gram for text in TEXTS for gram in trigrams(text))
     asked = [*counts, *trigrams(prose(3, 40)), *trigrams("жа th ко")]
-    model = trigram_model(spark, 10_000)
+    model = trigram_models(spark, 10_000).held["x"]
     expected = [textbook_probability(gram, counts) for gram in asked]
     np.testing.assert_allclose(model.probabilities(endings(code_points(asked))), expected)
     assert (model.grams[1:] > model.grams[:-1]).all()
 
 
-def test_a_pruned_model_is_still_a_distribution(spark):
-    model = trigram_model(spark, 80)
+def test_the_held_part_of_a_model_is_a_distribution(spark):
+    model = trigram_models(spark, 80).held["x"]
     assert 0 < len(model.grams) <= 80
     for context in "th", "^^", "zz":
         grams = code_points([context + "?"]).repeat(100_000, axis=0)
@@ -58,6 +58,28 @@ def test_a_pruned_model_is_still_a_distribution(spark):
         assert model.probabilities(endings(grams)).sum() == pytest.approx(1)
 
 
+def test_a_model_too_large_to_broadcast_scores_as_the_textbook_does(spark):
+    counts = Counter(gram for text in TEXTS for gram in trigrams(text))
+    asked = [*TEXTS, prose(3, 40), "жа th ко", "A"]
+    models = trigram_models(spark, 80)
+    scored = models.score(documents(spark, asked).select("doc_id", "text"))
+    expected = [-sum(np.log2(textbook_probability(g, counts)) for g in trigrams(t)) for t in asked]
+    assert models.stored.count() > 80
+    assert [bits for _, (bits,) in listed(scored, "doc_id", "bits")] == pytest.approx(expected)
+    with pytest.raises(ValueError, match="single characters"):
+        trigram_models(spark, 3)
+
+
+def test_the_broadcast_bound_changes_no_result(spark):
+    rows = [(n, prose(n, 3 + n, lang), lang, None) for lang in SYLLABLES for n in range(40)]
+    docs = frame(spark, rows, DOCUMENTS)
+    asked = awkward(documents(spark, [*(prose(99, 9, lang) for lang in SYLLABLES), *ODD_TEXTS]))
+    whole, split = train_identifier(docs), train_identifier(docs, max_grams=3000)
+    assert whole.models.stored is None and split.models.stored is not None
+    assert (split.limits, split.temperature) == (pytest.approx(whole.limits), whole.temperature)
+    assert listed(split.identify(asked)) == list(map(pytest.approx, listed(whole.identify(asked))))
+
+
 @pytest.fixture(scope="module")
 def identifier(spark):
     rows = [(n, prose(n, 3 + n, lang), lang, None) for lang in SYLLABLES for n in range(100)]

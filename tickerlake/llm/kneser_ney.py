@@ -5,21 +5,32 @@
 Spark does all the counting. The longest n-grams have their plain counts, and a shorter one counts
 the different characters that precede it. A model is two sorted arrays of hashes, one of n-grams and
 one of contexts, each beside an array of the formula's terms.
+
+No n-gram is pruned. Where the models outgrow a broadcast, the arrays hold the frequent contexts,
+and the characters that follow any other are scored by joins against the stored n-grams.
 """
 
 import unicodedata
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerlake.llm.texts import bounds_of, chain_hash, dense_ids, reduce_runs, text_slices
-from tickerlake.operators.joins import join_lookup
+from tickerlake.llm.texts import (
+    bounds_of,
+    chain_hash,
+    dense_ids,
+    map_texts,
+    reduce_runs,
+    text_slices,
+)
+from tickerlake.operators.joins import join_large, join_lookup
 from tickerlake.session import stage
 
 DISCOUNT = 0.75
@@ -31,6 +42,13 @@ _START = ord("^")
 _SPACE = ord(" ")
 # A task hands on its counts when it holds this many.
 _HELD_COUNTS = 1_000_000
+# Each distinct n-gram of a slice is looked up once, so larger slices than usual pay off.
+_SLICE_BYTES = 1 << 21
+_CONTEXT = "left(gram, length(gram) - 1) AS context"
+_SCORED = (
+    "letters long, has_letter boolean, bits array<double>, "
+    "deferred array<struct<gram: string, count: long>>"
+)
 
 
 def _folded(point: int) -> int:
@@ -69,6 +87,20 @@ class Grams:
         self.ids, places = dense_ids(chain_hash(columns, len(points)))
         self.distinct = np.column_stack([column[places] for column in columns])
 
+    def spelled(self, ids: np.ndarray | slice = slice(None)) -> pa.Array:
+        """Some or all of the distinct n-grams, as strings."""
+        rows = self.distinct[ids]
+        return pa.array(rows.view(f"<U{rows.shape[1]}").ravel(), pa.string())
+
+    def counted(self, chosen: np.ndarray) -> pa.Array:
+        """For each text, a list of its n-grams that a mask over `distinct` picks, with counts."""
+        places, width = np.flatnonzero(chosen[self.ids]), max(len(self.distinct), 1)
+        keys = (self.bounds.searchsorted(places, "right") - 1) * width + self.ids[places]
+        keys, counts = np.unique(keys, return_counts=True)
+        items = pa.StructArray.from_arrays([self.spelled(keys % width), counts], ["gram", "count"])
+        offsets = keys.searchsorted(np.arange(len(self.bounds)) * width)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
+
 
 def count_grams(rows: DataFrame, order: int) -> DataFrame:
     """For rows of `label` and `text`: each label's n-grams as `gram`, with their `count`."""
@@ -83,7 +115,7 @@ def count_grams(rows: DataFrame, order: int) -> DataFrame:
             for label in batch["label"].unique():
                 for part in text_slices([batch.filter(pc.equal(batch["label"], label))]):
                     grams = Grams(part["text"], order)
-                    spelled = pa.array(grams.distinct.view(f"<U{order}").ravel(), pa.string())
+                    spelled = grams.spelled()
                     columns = [pa.repeat(label, len(spelled)), spelled, np.bincount(grams.ids)]
                     held.append(pa.table(columns, ["label", "gram", "count"]))
                     if sum(map(len, held)) > _HELD_COUNTS:
@@ -144,11 +176,114 @@ def _as_arrays(entries: pa.Table) -> CharacterModel:
     return CharacterModel(grams[order], shares[order], contexts, rests)
 
 
-def fit_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """A model for each label of `count_grams`, with at most `max_grams` n-grams of all lengths.
-
-    Where a label has more, the rarest give their share to the shorter contexts, so that every
-    context's probabilities still add up to 1.
+def _by_label(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per key, with a map from each label to its value."""
+    pairs = F.collect_list(F.struct("label", value))
+    return stage(rows.groupBy(key).agg(F.map_from_entries(pairs).alias(value)))
+
+
+def _interpolated(label: Column, lower: Column) -> Column:
+    share, rest = (F.try_element_at(name, label) for name in ("share", "rest"))
+    return F.coalesce(share, F.lit(0.0)) + F.coalesce(rest, F.lit(1.0)) * lower
+
+
+@dataclass(frozen=True)
+class Models:
+    """Each label's arrays, and a table of all n-grams if some contexts aren't `held` in those."""
+
+    order: int
+    held: dict[str, CharacterModel]
+    stored: DataFrame | None
+
+    def under(self, prefix: str) -> "Models":
+        """The models whose labels have a prefix, by the rest of their labels."""
+        labels = [label for label in self.held if label.startswith(prefix)]
+        held = {label.removeprefix(prefix): self.held[label] for label in labels}
+        if self.stored is None or not held:
+            return Models(self.order, held, None)
+        stored = self.stored.where(F.col("label").startswith(prefix))
+        rest = F.substr("label", F.lit(len(prefix) + 1))
+        return Models(self.order, held, stored.withColumn("label", rest))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace `text` by its `letters`, `has_letter` and the `bits` it takes by each model."""
+        order, complete = self.order, self.stored is None
+        shared = rows.sparkSession.sparkContext.broadcast(list(map(tuple, self.held.values())))
+
+        def measure(texts: pa.Array) -> list:
+            grams, models = Grams(texts, order), [CharacterModel(*held) for held in shared.value]
+            sought, deferred = endings(grams.distinct), np.full(len(grams.distinct), not complete)
+            for model in () if complete else models:
+                deferred &= np.isnan(sought[-1][1].look_up(model.contexts, model.rests, np.nan))
+            bits = np.empty((len(texts), len(models)))
+            for column, model in enumerate(models):
+                surprise = np.where(deferred, 0, -np.log2(model.probabilities(sought)))
+                bits[:, column] = reduce_runs(surprise[grams.ids], grams.bounds, float)
+            return [np.diff(grams.bounds), grams.has_letter, bits.tolist(), grams.counted(deferred)]
+
+        scored = map_texts(rows, measure, _SCORED, _SLICE_BYTES)
+        return scored.drop("deferred") if complete else self._add_deferred(scored)
+
+    def _add_deferred(self, scored: DataFrame) -> DataFrame:
+        # Once staged, the rows keep their numbers even if a task is run again.
+        scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
+        deferred = scored.select("row", F.inline("deferred"))
+        known = stage(self._stored_probabilities(stage(deferred.select("gram").distinct())))
+        bits = (-F.col("count") * F.log2(F.get("chances", at)) for at in range(len(self.held)))
+        sums = F.array(*map(F.sum, bits)).alias("more")
+        more = join_large(deferred, known, ["gram"]).groupBy("row").agg(sums)
+        total = F.coalesce(F.zip_with("bits", "more", lambda a, b: a + b), "bits")
+        joined = join_large(scored.drop("deferred"), more, ["row"], "left")
+        return joined.withColumn("bits", total).drop("row", "more")
+
+    def _stored_probabilities(self, grams: DataFrame) -> DataFrame:
+        """Each `gram` with its last character's `chances` by every model.
+
+        The formula is applied to the distinct endings of one length at a time, so no key of a
+        join has more rows than the alphabet has letters.
+        """
+        rest = (1 - F.sum("share")).alias("rest")
+        rests = _by_label(self.stored.groupBy("label", "context").agg(rest), "context", "rest")
+        shares = _by_label(self.stored, "gram", "share")
+        chances = F.zip_with(F.lit(list(self.held)), "lower", _interpolated).alias("chances")
+        known = None
+        for length in range(1, self.order + 1):
+            level = grams.selectExpr(f"right(gram, {length}) AS gram").distinct()
+            level = level.selectExpr("gram", _CONTEXT, "substr(gram, 2) AS shorter")
+            level = join_large(level, shares.where(F.length("gram") == length), ["gram"], "left")
+            contexts = rests.where(F.length("context") == length - 1)
+            level = join_large(level, contexts, ["context"], "left")
+            if known is None:
+                level = level.withColumn("lower", F.lit([1 / _ALPHABET] * len(self.held)))
+            else:
+                level = join_large(level, known.toDF("shorter", "lower"), ["shorter"])
+            known = level.select("gram", chances)
+        return known
+
+
+def _of_frequent_contexts(entries: DataFrame, counts: DataFrame, max_grams: int) -> DataFrame:
+    """All entries of the most frequent contexts, `max_grams` at most.
+
+    A context occurs at least as often as any that ends with it, so each comes with all that it
+    falls back on.
+    """
+    contexts = "transform(sequence(1, length(gram)), at -> substr(gram, at, length(gram) - at))"
+    uses = counts.selectExpr(f"explode({contexts}) AS context", "count").groupBy("context")
+    weighed = stage(join_lookup(entries, uses.agg(F.sum("count").alias("uses")), "context"))
+    # Different counts are few: their number grows with the root of the corpus's characters.
+    as_frequent = F.sum("count").over(Window.orderBy(F.desc("uses")))
+    ranks = weighed.groupBy("uses").count().withColumn("fits", as_frequent <= max_grams)
+    floor = ranks.where("fits").agg(F.min("uses")).first()[0]
+    if floor is None:
+        raise ValueError(f"{max_grams} n-grams don't even hold the models' single characters")
+    return weighed.where(F.col("uses") >= floor)
+
+
+def fit_models(counts: DataFrame, order: int, max_grams: int) -> Models:
+    """A model for each label of `count_grams`.
+
+    At most `max_grams` n-grams, of all labels and lengths, are held in arrays. That bound decides
+    how much is broadcast and how much is joined, but changes no score.
     """
     suffixes = F.expr(f"explode(transform(sequence(1, {order - 1}), at -> substr(gram, at)))")
     continuations = (
@@ -157,21 +292,14 @@ def fit_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, Chara
         .groupBy("label", F.expr("substr(longer, 2)").alias("gram"))
         .count()
     )
-    context = F.expr("struct(label, left(gram, length(gram) - 1) AS characters)")
-    entries = stage(counts.union(continuations)).withColumn("context", context)
-
-    # There are few different counts: at most the root of twice a label's characters.
-    as_frequent = F.sum("grams").over(Window.partitionBy("label").orderBy(F.desc("count")))
-    floors = (
-        entries.groupBy("label", "count")
-        .agg(F.count("*").alias("grams"))
-        .withColumn("fits", as_frequent <= max_grams)
-        .groupBy("label")
-        .agg(F.expr("min(count) FILTER (WHERE fits) AS floor"))
-    )
-    kept = join_lookup(entries, floors, "label").where("count >= floor")
-    totals = entries.groupBy("context").agg(F.sum("count").alias("total"))
-    share = ((F.col("count") - DISCOUNT) / F.col("total")).alias("share")
-    table = join_lookup(kept, totals, "context").select("label", "gram", share).toArrow()
+    # A context has at most one n-gram for each letter of the alphabet.
+    total = F.sum("count").over(Window.partitionBy("label", "context"))
+    share = ((F.col("count") - DISCOUNT) / total).alias("share")
+    grams = counts.union(continuations).selectExpr("*", _CONTEXT)
+    entries = stage(grams.select("label", "gram", "context", share))
+    complete = entries.count() <= max_grams
+    held = entries if complete else _of_frequent_contexts(entries, counts, max_grams)
+    table = held.select("label", "gram", "share").toArrow()
     labels = sorted(table["label"].unique().to_pylist())
-    return {label: _as_arrays(table.filter(pc.field("label") == label)) for label in labels}
+    arrays = {label: _as_arrays(table.filter(pc.field("label") == label)) for label in labels}
+    return Models(order, arrays, None if complete else entries)

@@ -3,13 +3,11 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.kneser_ney import CharacterModel, Grams, count_grams, endings, fit_models
+from tickerlake.llm.kneser_ney import Models, count_grams, fit_models
 from tickerlake.llm.tables import identified, whole_text
-from tickerlake.llm.texts import map_texts, reduce_runs
 from tickerlake.session import stage
 
 UNDETERMINED = "und"
@@ -19,26 +17,12 @@ UNDETERMINED = "und"
 _ALL, _CALIBRATING, _OTHERS = "a", "c", "o"
 _CALIBRATION_EVERY = 10
 _TEMPERATURES = [2 ** (step / 2) for step in range(17)]
-_MIN_GRAMS = 1_000
-# Each distinct n-gram of a slice is looked up once, so larger slices than usual pay off.
-_SLICE_BYTES = 1 << 21
 
 
-def _entropies(rows: DataFrame, models: list[CharacterModel], order: int) -> DataFrame:
+def _entropies(rows: DataFrame, models: Models) -> DataFrame:
     """Replace `text` by its `letters` and, unless there is none, its bits per letter by model."""
-    shared = rows.sparkSession.sparkContext.broadcast([tuple(model) for model in models])
-
-    def measure(texts: pa.Array) -> list:
-        grams = Grams(texts, order)
-        letters, sought = np.diff(grams.bounds), endings(grams.distinct)
-        bits = np.empty((len(texts), len(shared.value)))
-        for column, arrays in enumerate(shared.value):
-            surprise = -np.log2(CharacterModel(*arrays).probabilities(sought))
-            bits[:, column] = reduce_runs(surprise[grams.ids], grams.bounds, float)
-        rates = zip((bits / np.maximum(letters, 1)[:, None]).tolist(), grams.has_letter)
-        return [letters, [rate if rate and has_letter else None for rate, has_letter in rates]]
-
-    measured = map_texts(rows, measure, "letters long, entropies array<double>", _SLICE_BYTES)
+    rates = "if(has_letter AND size(bits) > 0, transform(bits, total -> total / letters), NULL)"
+    measured = models.score(rows).withColumn("entropies", F.expr(rates))
     best = F.expr("int(array_position(entropies, array_min(entropies))) - 1")
     return measured.withColumns({"cross_entropy": F.array_min("entropies"), "best": best})
 
@@ -57,8 +41,7 @@ def _probability(model: Column, temperature: float) -> Column:
 class LanguageIdentifier:
     """A model for each language, with the cross-entropy above which it rejects a text."""
 
-    order: int
-    models: dict[str, CharacterModel]
+    models: Models
     limits: dict[str, float]
     temperature: float
 
@@ -70,9 +53,9 @@ class LanguageIdentifier:
         a letter, or any text if no language was learned, is 'und', scores 0 and is rejected.
         Repeated rows each get their result.
         """
-        rows = _entropies(identified(docs, whole_text()), list(self.models.values()), self.order)
-        names = F.lit(list(self.models)).cast("array<string>")
-        limits = F.lit([self.limits.get(name, np.inf) for name in self.models])
+        rows = _entropies(identified(docs, whole_text()), self.models)
+        names = F.lit(list(self.models.held)).cast("array<string>")
+        limits = F.lit([self.limits.get(name, np.inf) for name in self.models.held])
         beyond = F.col("cross_entropy") > F.get(limits.cast("array<double>"), "best")
         return rows.select(
             "doc_id",
@@ -84,11 +67,12 @@ class LanguageIdentifier:
 
 
 def _calibrate(
-    texts: DataFrame, models: dict[str, CharacterModel], order: int, rate: float, margin: float
+    texts: DataFrame, models: Models, rate: float, margin: float
 ) -> tuple[dict[str, float], float]:
     """Each language's limit, and the temperature with the least log loss, on unseen texts."""
-    truth = F.array_position(F.lit(list(models)).cast("array<string>"), F.col("lang")).cast("int")
-    rows = _entropies(texts, list(models.values()), order).withColumn("truth", truth - 1)
+    names = F.lit(list(models.held)).cast("array<string>")
+    truth = F.array_position(names, F.col("lang")).cast("int")
+    rows = _entropies(texts, models).withColumn("truth", truth - 1)
     own = F.percentile_approx(F.get("entropies", "truth"), [0.5, 1 - rate])
     losses = (F.sum(-F.log(_probability(F.col("truth"), t) + 1e-9)) for t in _TEMPERATURES)
     measurable = rows.where("truth >= 0 AND entropies IS NOT NULL")
@@ -103,14 +87,15 @@ def train_identifier(
     order: int = 4,
     rejection_rate: float = 0.002,
     min_margin: float = 0.5,
-    max_grams: int = 2_000_000,
+    max_grams: int = 4_000_000,
 ) -> LanguageIdentifier:
     """Learn from the whole `text` of every row that has a `lang`. Repeated rows count each time.
 
-    The models hold `max_grams` n-grams in all, of 32 bytes each at most, in equal parts for the
-    languages. A tenth of the texts, scored by models of the other nine, sets the temperature and
-    the limits: each rejects the share `rejection_rate` of its own language, but nothing within the
-    share `min_margin` above the median. A language with no text in that tenth never rejects.
+    The models keep every n-gram. At most `max_grams`, of up to 32 bytes each, are broadcast, and
+    the rest are joined. A tenth of the texts, scored by models of the other nine, sets the
+    temperature and the limits: each rejects the share `rejection_rate` of its own language, but
+    nothing within the share `min_margin` above the median. A language with no text in that tenth
+    never rejects.
     """
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs n-grams of at least two characters")
@@ -120,16 +105,9 @@ def train_identifier(
     label = F.concat(F.when(calibrating, _CALIBRATING).otherwise(_OTHERS), "lang").alias("label")
     counts = stage(count_grams(labeled.select(label, "text"), order))
 
-    languages = counts.selectExpr("substr(label, 2)").distinct().count()
-    if languages * _MIN_GRAMS > max_grams:
-        raise ValueError(f"{max_grams} n-grams are too few for {languages} languages")
     merged = counts.groupBy(F.overlay("label", F.lit(_ALL), 1).alias("label"), "gram")
     both = counts.where(F.col("label").startswith(_OTHERS)).union(merged.agg(F.sum("count")))
-    fitted = fit_models(both, order, max_grams // max(languages, 1))
-    full, partial = (
-        {label[1:]: model for label, model in fitted.items() if label[0] == part}
-        for part in (_ALL, _OTHERS)
-    )
+    models = fit_models(both, order, max_grams)
     unseen = labeled.where(calibrating).select("lang", "text")
-    calibration = _calibrate(unseen, partial, order, rejection_rate, min_margin)
-    return LanguageIdentifier(order, full, *calibration)
+    calibration = _calibrate(unseen, models.under(_OTHERS), rejection_rate, min_margin)
+    return LanguageIdentifier(models.under(_ALL), *calibration)
