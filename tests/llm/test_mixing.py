@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import awkward, documents, frame, listed, prose
-from tickerlake.llm.mixing import Mixture, leaf_budgets, mix_sources
+from tickerlake.llm.mixing import Mixture, drawn_documents, leaf_budgets, mix_sources
 from tickerlake.llm.tables import DOCUMENTS
 
 SIZED = "domain string, lang string, source string, n_tokens long"
@@ -94,6 +94,8 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark):
     drawn = mix_sources(docs.repartition(5), mixture, F.col("n_chars"))
     assert listed(drawn, *columns) == sorted(expected)
     assert {row[1] for row in expected} == {0, 1, 2}
+    whole = drawn_documents(docs, mixture, F.col("n_chars"))
+    assert listed(whole, "doc_id", "epoch") == sorted(row[:2] for row in expected)
 
 
 def test_odd_rows(spark):

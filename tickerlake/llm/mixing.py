@@ -10,13 +10,15 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.llm.tables import identified, key_of
+from tickerlake.llm.tables import DOCUMENT_COLUMNS, identified, key_of
 from tickerlake.operators.joins import join_lookup
 from tickerlake.session import stage
 
 LEVELS = ["domain", "lang", "source"]
 OTHER_DOMAIN = "other"
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -49,7 +51,7 @@ class Mixture:
 
 def word_count() -> Column:
     """The number of words in `text`, the measure of tokens unless a caller has a better one."""
-    return F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    return F.regexp_count("text", F.lit(_WORD))
 
 
 def _looked_up(name: str, values: Mapping, default: str | float) -> Column:
@@ -59,6 +61,16 @@ def _looked_up(name: str, values: Mapping, default: str | float) -> Column:
     return F.coalesce(F.try_element_at(table, F.col(name)), F.lit(default))
 
 
+def _domain(mixture: Mixture) -> Column:
+    return _looked_up("source", mixture.domains, OTHER_DOMAIN).alias("domain")
+
+
+def _draw(mixture: Mixture) -> Column:
+    """A number from 0 to below 1 that gives a document its place in the order of an `epoch`."""
+    bits = F.expr(f"shiftrightunsigned(xxhash64({mixture.seed}L, epoch, doc_id), 11)")
+    return (bits / 2.0**53).alias("draw")
+
+
 def _share_out(children: DataFrame, name: str) -> DataFrame:
     """Split each `parent_budget` by `weight` into whole budgets of at most `capacity`.
 
@@ -125,19 +137,17 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     A document without tokens, such as a null or empty text, is never drawn. Repeated rows count
     as separate documents that follow each other.
     """
-    domain = _looked_up("source", mixture.domains, OTHER_DOMAIN).alias("domain")
     size = (word_count() if tokens is None else tokens).cast("long").alias("n_tokens")
-    sized = stage(identified(docs, domain, "lang", "source", size)).where("n_tokens > 0")
+    sized = stage(identified(docs, _domain(mixture), "lang", "source", size)).where("n_tokens > 0")
     leaf = key_of(*LEVELS).alias("leaf")
     plan = leaf_budgets(sized, mixture).where("budget > 0").select(leaf, "docs", "tokens", "budget")
 
     # An epoch is cut into ranges of its random order, as many as the root of its documents. Both
     # the running total over the ranges and the one inside each then stay small for any leaf.
-    draw = f"shiftrightunsigned(xxhash64({mixture.seed}L, epoch, doc_id), 11) / pow(2, 53)"
     stream = (
         join_lookup(sized.select("*", leaf), plan, "leaf")
         .withColumn("epoch", F.expr("explode(sequence(0, int((budget - 1) DIV tokens)))"))
-        .withColumn("draw", F.expr(draw))
+        .withColumn("draw", _draw(mixture))
         .withColumn("span", F.expr("struct(leaf, epoch, floor(draw * sqrt(docs)) AS number)"))
     )
     earlier = Window.partitionBy("span.leaf").orderBy("span.epoch", "span.number")
@@ -156,3 +166,23 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
         .where("position < budget")
         .selectExpr("doc_id", *LEVELS, "epoch", "position", "n_tokens", taken, "budget")
     )
+
+
+def drawn_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
+    """The `DOCUMENT_COLUMNS` of what `mix_sources` draws, whole, once for each `epoch`.
+
+    A prefix is known by its last document. So each row is compared with the end of its leaf's
+    prefix where it is read, and no text is shuffled to meet a list of ids. Rows of one leaf that
+    share an id are drawn together.
+    """
+    place = F.struct("epoch", _draw(mixture), "doc_id")
+    leaf = key_of(*LEVELS).alias("leaf")
+    ends = mix_sources(docs, mixture, tokens).groupBy(leaf).agg(F.max(place).alias("last"))
+    has_tokens = F.col("text").rlike(_WORD) if tokens is None else tokens.cast("long") > 0
+    rows = identified(docs.where(has_tokens), *DOCUMENT_COLUMNS[1:], _domain(mixture))
+    return (
+        join_lookup(rows.select("*", leaf), ends, "leaf")
+        .withColumn("epoch", F.expr("explode(sequence(0, last.epoch))"))
+        .where(place <= F.col("last"))
+        .select(*DOCUMENT_COLUMNS, "epoch")
+    )

@@ -1,6 +1,7 @@
 """Reject documents that are too short, too repetitive, or unlike the others of their origin."""
 
 import string
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.mcd import RobustCovariance, chi_square_quantile, squared_distance
-from tickerlake.llm.tables import identified, key_of, whole_text
+from tickerlake.llm.tables import DOCUMENT_COLUMNS, identified, key_of, whole_text
 from tickerlake.llm.texts import Words, byte_counts, chain_hash, dense_ids, map_texts, reduce_runs
 from tickerlake.operators.joins import join_lookup
 from tickerlake.session import stage
@@ -40,6 +41,7 @@ FEATURES = {
 
 _REPEAT_WINDOW = 3
 _FAMILY_WINDOW = 8
+_COUNTED = ", ".join(f"{name} long" for name in COUNTS)
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -61,13 +63,9 @@ def _repeated_words(words: Words, ids: np.ndarray) -> np.ndarray:
     return reduce_runs(covered, words.bounds)
 
 
-def _measure(texts: pa.Array) -> list:
-    words = Words(texts)
-    numbers, hashes = words.vocabulary()
-    ids, distinct = dense_ids(words.text * len(hashes) + numbers)
-    starts, window_bounds = words.window_starts(_FAMILY_WINDOW)
-    hashes = hashes[numbers]
-    windows = chain_hash((hashes[starts + shift] for shift in range(_FAMILY_WINDOW)), len(starts))
+def _counts(texts: pa.Array, words: Words, numbers: np.ndarray) -> list:
+    """The `COUNTS` of texts, given each word's number among the distinct words."""
+    ids, distinct = dense_ids(words.text * len(numbers) + numbers)
     histogram = byte_counts(texts)
     continuation_bytes = histogram[:, 0x80:0xC0].sum(axis=1)
 
@@ -83,10 +81,24 @@ def _measure(texts: pa.Array) -> list:
         np.bincount(words.text[distinct], minlength=len(texts)),
         count(string.ascii_uppercase),
         count(string.digits),
-        reduce_runs(windows, window_bounds, np.uint64, np.minimum).view(np.int64),
     ]
 
 
+def _counts_and_families(texts: pa.Array) -> list:
+    words = Words(texts)
+    numbers, hashes = words.vocabulary()
+    starts, window_bounds = words.window_starts(_FAMILY_WINDOW)
+    hashes = hashes[numbers]
+    windows = chain_hash((hashes[starts + shift] for shift in range(_FAMILY_WINDOW)), len(starts))
+    families = reduce_runs(windows, window_bounds, np.uint64, np.minimum).view(np.int64)
+    return [*_counts(texts, words, numbers), families]
+
+
+def _counts_and_texts(texts: pa.Array) -> list:
+    words = Words(texts)
+    return [*_counts(texts, words, words.encoded().indices.to_numpy()), texts]
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Each row's `doc_id`, `lang`, `source`, the `COUNTS` of its text, and its `family`.
 
@@ -95,8 +107,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     words inside three-word windows that occur more than once. `family` is the least hash of the
     eight-word windows, which copies and most near copies share.
     """
-    schema = ", ".join(f"{name} long" for name in [*COUNTS, "family"])
-    return map_texts(identified(docs, "lang", "source", whole_text()), _measure, schema)
+    rows = identified(docs, "lang", "source", whole_text())
+    return map_texts(rows, _counts_and_families, f"{_COUNTED}, family long")
 
 
 def _point() -> Column:
@@ -126,15 +138,9 @@ def _estimates(passed: DataFrame, estimator: RobustCovariance, min_group: int) -
     return join_lookup(chosen.drop("group_rows"), estimator.fit(points), "group").drop("group")
 
 
-def judge_documents(
-    docs: DataFrame,
-    min_words: int = 50,
-    max_repeat_percent: int = 50,
-    false_alarms: float = 1e-6,
-    min_group: int = 40,
-    estimator: RobustCovariance = RobustCovariance(len(FEATURES)),
-) -> DataFrame:
-    """Give each row its `COUNTS`, `base_failed`, `kept` and squared Mahalanobis `distance`.
+@dataclass(frozen=True)
+class QualityRules:
+    """What a document must pass.
 
     A text fails the base rules with fewer than `min_words` words, as null and empty ones do, or
     with more than `max_repeat_percent` of them in repeated windows. The others are compared with
@@ -143,21 +149,56 @@ def judge_documents(
 
     An origin with fewer than `min_group` different texts is judged by its whole language, or else
     by the whole corpus. If that is too small as well, `distance` is null and the base rules decide.
-    Repeated rows each get their verdict, but weigh in the estimates only once.
     """
-    few = F.col("n_words") < max(min_words, 1)
-    repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    measured = stage(text_statistics(docs).withColumn("base_failed", few | repetitive))
-    estimates = _estimates(measured.where("NOT base_failed"), estimator, min_group)
-
-    limit = chi_square_quantile(1 - false_alarms, len(FEATURES))
-    passed = ~F.col("base_failed")
-    located = measured.withColumns(
-        {"origin": key_of("lang", "source"), "point": F.when(passed, _point())}
-    )
-    kept = passed & F.coalesce(F.col("distance") <= limit, F.lit(True))
-    return (
-        join_lookup(located, estimates, "origin", "left")
-        .withColumn("distance", squared_distance(len(FEATURES)))
-        .select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance")
-    )
+
+    min_words: int = 50
+    max_repeat_percent: int = 50
+    false_alarms: float = 1e-6
+    min_group: int = 40
+    estimator: RobustCovariance = RobustCovariance(len(FEATURES))
+
+    def _passes_base(self) -> Column:
+        enough = F.col("n_words") >= max(self.min_words, 1)
+        varied = 100 * F.col("n_repeat_words") <= self.max_repeat_percent * F.col("n_words")
+        return enough & varied
+
+    def estimate(self, measured: DataFrame) -> DataFrame:
+        """What is normal for each origin, from the `text_statistics` of a corpus."""
+        return _estimates(measured.where(self._passes_base()), self.estimator, self.min_group)
+
+    def judge(self, measured: DataFrame, estimates: DataFrame) -> DataFrame:
+        """Add `base_failed`, `distance` and `kept` to rows of `lang`, `source` and the `COUNTS`."""
+        limit = chi_square_quantile(1 - self.false_alarms, len(FEATURES))
+        passed = self._passes_base()
+        located = measured.withColumns(
+            {"origin": key_of("lang", "source"), "point": F.when(passed, _point())}
+        )
+        kept = passed & F.coalesce(F.col("distance") <= limit, F.lit(True))
+        return (
+            join_lookup(located, estimates, "origin", "left")
+            .select(*measured.columns, squared_distance(len(FEATURES)).alias("distance"))
+            .withColumns({"base_failed": ~passed, "kept": kept})
+        )
+
+
+def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Give each row its `COUNTS`, `base_failed`, `kept` and squared Mahalanobis `distance`.
+
+    Null and empty texts fail the base rules. Repeated rows each get their verdict, but weigh in
+    the estimates only once.
+    """
+    measured = stage(text_statistics(docs))
+    judged = rules.judge(measured, rules.estimate(measured))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "distance")
+
+
+def kept_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The `DOCUMENT_COLUMNS` of the rows that `judge_documents` keeps, with broken UTF-8 mended.
+
+    The texts are measured a second time where they are read, because joining them to their
+    verdicts would shuffle the whole corpus.
+    """
+    estimates = rules.estimate(stage(text_statistics(docs)))
+    rows = identified(docs, *DOCUMENT_COLUMNS[2:], whole_text())
+    measured = map_texts(rows, _counts_and_texts, f"{_COUNTED}, text string")
+    return rules.judge(measured, estimates).where("kept").select(*DOCUMENT_COLUMNS)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.operators.joins import join_lookup
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -32,3 +34,16 @@ def whole_text() -> Column:
 def key_of(*columns: str) -> Column:
     """One string for the values of several columns, in which null differs from every value."""
     return F.to_json(F.array(*columns).cast("array<string>"))
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `DOCUMENT_COLUMNS` of the documents whose `doc_id` isn't in `ids`.
+
+    Every 64 neighboring ids share one bit mask. Where documents are numbered in a row, a far longer
+    list thus stays small enough to broadcast, and the texts aren't shuffled.
+    """
+    block, bit = F.expr("shiftright(doc_id, 6) AS block"), "shiftleft(1L, int(doc_id & 63))"
+    masks = identified(ids).groupBy(block).agg(F.expr(f"bit_or({bit}) AS mask"))
+    rows = identified(docs, *DOCUMENT_COLUMNS[1:]).select("*", block)
+    marked = join_lookup(rows, masks, "block", "left")
+    return marked.where(f"coalesce(mask, 0) & {bit} = 0").select(*DOCUMENT_COLUMNS)

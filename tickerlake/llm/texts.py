@@ -128,9 +128,13 @@ class Words:
         self.counts = np.diff(self.bounds)
         self.text = np.arange(len(texts)).repeat(self.counts)
 
+    def encoded(self) -> pa.DictionaryArray:
+        """The words as numbers into a list of the distinct ones."""
+        return pc.dictionary_encode(binary_runs(self.bytes, self.byte_bounds))
+
     def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number among the distinct words, and a hash of each distinct word."""
-        encoded = pc.dictionary_encode(binary_runs(self.bytes, self.byte_bounds))
+        encoded = self.encoded()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         return encoded.indices.to_numpy().astype(np.int64), hashes
