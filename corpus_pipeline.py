@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.jobs import TRAINING_MIXTURE, packing_plan
-from tickerlake.llm.mixing import mix_sources
-from tickerlake.llm.quality_rules import judge_documents
+from tickerlake.llm.mixing import drawn_documents
+from tickerlake.llm.quality_rules import kept_documents
 from tickerlake.llm.secret_scan import find_secrets
 from tickerlake.llm.simhash import near_duplicates
-from tickerlake.llm.tables import DOCUMENT_COLUMNS, identified, read_table
+from tickerlake.llm.tables import DOCUMENT_COLUMNS, identified, read_table, without_ids
 from tickerlake.operators.joins import join_lookup
 from tickerlake.session import stage
 
@@ -50,13 +50,9 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what the quality rules reject, null and empty texts included.
-
-    Rows that share an id stay, unless one of them is rejected: then they all go.
-    """
+    """Remove each row that the quality rules reject, null and empty texts included."""
     _use_small_batches(spark)
-    rejected = judge_documents(docs).where("NOT kept").select("doc_id").distinct()
-    return join_lookup(_documents(docs), rejected, "doc_id", "left_anti")
+    return kept_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     _use_small_batches(spark)
     docs = _one_row_per_id(docs)
     groups = near_duplicates(docs, shingle_words=3, radius=2)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return join_lookup(docs, copies, "doc_id", "left_anti")
+    return without_ids(docs, groups.where("doc_id != component_id"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,9 +77,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the mixture draws, whole and once. Texts without words go."""
-    docs = _one_row_per_id(docs)
-    drawn = mix_sources(docs, PIPELINE_MIXTURE).select("doc_id")
-    return join_lookup(docs, drawn, "doc_id", "left_semi")
+    return drawn_documents(_one_row_per_id(docs), PIPELINE_MIXTURE).drop("epoch")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
