@@ -81,7 +81,7 @@ def test_a_group_larger_than_a_task_gets_the_same_estimate(spark):
     truth = np.array([[400.0, 300.0], [300.0, 400.0]])
     cloud = draw.multivariate_normal([5, -5], truth, 3000)
     points = np.vstack([cloud, draw.normal([80, -80], 5, (1200, 2))])
-    whole, spread = fitted(spark, points), fitted(spark, points, task_rows=200)
+    whole, spread = (fitted(spark, points, task_rows=rows) for rows in (len(points), 200))
     for center, covariance in (whole, spread):
         np.testing.assert_allclose(center, [5, -5], atol=2)
         np.testing.assert_allclose(covariance[0, 1] / covariance[0, 0], 0.75, atol=0.06)
