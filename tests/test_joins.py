@@ -1,4 +1,4 @@
-"""A hot key is spread over tasks whether or not its lookup can be broadcast."""
+"""A lookup is broadcast only if it is small, and a hot key is spread over tasks either way."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,3 +20,13 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, monkeypatch, max_rows):
         result = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert result["size"].value_counts().to_dict() == {60_001: 60_001, 1: 29_999}
     assert result["task"].value_counts().max() < 30_000
+
+
+@pytest.mark.parametrize("value", ["x", "binary(x)", "array(struct(x), NULL)", "map(1, x)"])
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5000)
+    for letters, strategy in (10, "BroadcastHashJoin"), (1500, "SortMergeJoin"):
+        texts = spark.range(3).selectExpr("id", f"if(id = 0, NULL, repeat('é', {letters})) AS x")
+        joined = joins.join_lookup(spark.range(10), texts.selectExpr("id", f"{value} AS v"), "id")
+        assert strategy in joined._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row.id for row in joined.collect()) == [0, 1, 2]

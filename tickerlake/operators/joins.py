@@ -1,12 +1,41 @@
 """Joins for which Spark's own choice of strategy can't be relied on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tickerlake.session import materialize
 
 # A few megabytes, for a lookup of two or three short columns.
 MAX_BROADCAST_ROWS = 200_000
+# Few rows can still be large, since keys come from the data and may be of any length.
+MAX_BROADCAST_BYTES = 32 << 20
+
+_SLOT_BYTES = 8
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a row: its slot, and whatever it holds beyond that."""
+    nothing = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            held = F.octet_length(value)
+        case StructType():
+            held = sum((_bytes_of(value[field.name], field.dataType) for field in kind), nothing)
+        case ArrayType(elementType=element):
+            held = F.aggregate(value, nothing, lambda size, item: size + _bytes_of(item, element))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _bytes_of(F.map_entries(value), ArrayType(entry))
+        case _:
+            return F.lit(_SLOT_BYTES)
+    return _SLOT_BYTES + F.coalesce(held, nothing)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is within both bounds, measured in one pass over all its rows."""
+    count, size = rows.select(F.count("*"), F.sum(_bytes_of(F.struct("*"), rows.schema))).first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def join_lookup(
@@ -19,8 +48,7 @@ def join_lookup(
     key, which is one more reason to materialize the lookup first.
     """
     lookup = materialize(lookup)
-    small = lookup.count() <= MAX_BROADCAST_ROWS
-    return rows.join(F.broadcast(lookup) if small else lookup.hint("merge"), key, how)
+    return rows.join(lookup.hint("broadcast" if fits_broadcast(lookup) else "merge"), key, how)
 
 
 def join_large(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
