@@ -1,5 +1,6 @@
 """Texts inside a task: Arrow batches of bounded size, with their bytes and words as arrays."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -16,6 +17,8 @@ SLICE_BYTES = 1 << 19
 _ROW_BYTES = 128
 # Odd, so that multiplying by it loses no bit of a hash.
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+_CHARACTER_START = re.compile(rb"[^\x80-\xBF]")
 
 
 def text_slices(
@@ -59,12 +62,32 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_parts(texts: pa.Array, cut_before: re.Pattern = _CHARACTER_START) -> Iterator[pa.Array]:
+    """A slice as it is or, if it is one long text, in consecutive parts of about a slice's size.
+
+    Arrays with a number for each byte are many times as large as their text. Made for one part at
+    a time, they stay small however long the text is.
+    """
+    data, _ = flat_bytes(texts)
+    if len(texts) != 1 or len(data) <= SLICE_BYTES:
+        yield texts
+        return
+    start = 0
+    while start < len(data):
+        cut = cut_before.search(data.data, start + SLICE_BYTES)
+        stop = cut.start() if cut else len(data)
+        yield pa.array([data[start:stop].tobytes()]).cast(texts.type)
+        start = stop
+
+
 def byte_counts(texts: pa.Array) -> np.ndarray:
     """A row for each text, with how often each of the 256 bytes occurs in it."""
-    data, bounds = flat_bytes(texts)
-    slots = np.arange(0, 256 * len(texts), 256).repeat(np.diff(bounds))
-    slots += data
-    return np.bincount(slots, minlength=256 * len(texts)).reshape(-1, 256)
+    counts = np.zeros(256 * len(texts), np.int64)
+    for data, bounds in map(flat_bytes, text_parts(texts)):
+        slots = np.arange(0, len(counts), 256).repeat(np.diff(bounds))
+        slots += data
+        counts += np.bincount(slots, minlength=len(counts))
+    return counts.reshape(-1, 256)
 
 
 def binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -143,3 +166,23 @@ class Words:
         """The first word of every run of `size` words within a text, and the texts' bounds."""
         counts = np.maximum(self.counts - size + 1, 0)
         return self.bounds[:-1].repeat(counts) + places_in_runs(counts), bounds_of(counts)
+
+
+def word_parts(texts: pa.Array, window: int) -> Iterator[Words]:
+    """The words of a slice, in parts that overlap so that each run of `window` words is in one.
+
+    Every part but the first starts with the last `window` - 1 words of the one before. A part has
+    fewer than `window` words only if it is the whole text.
+    """
+    if len(texts) != 1:
+        yield Words(texts)
+        return
+    carried, short = [], True
+    for part in text_parts(texts.cast(pa.large_binary()), _WHITE_SPACE):
+        joined = b" ".join([*carried, part[0].as_py()])
+        carried = joined.rsplit(maxsplit=window - 1)
+        if len(carried) == window:
+            yield Words(pa.array([joined]))
+            carried, short = carried[1:], False
+    if short:
+        yield Words(pa.array([b" ".join(carried)]))
