@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.bitslice import close_pairs
 from tickerlake.llm.tables import identified, whole_text
-from tickerlake.llm.texts import Words, map_texts, places_in_runs
+from tickerlake.llm.texts import Words, map_texts, places_in_runs, word_parts
 from tickerlake.operators.components import component_roots
 from tickerlake.operators.joins import join_lookup
 from tickerlake.session import stage
@@ -26,8 +26,8 @@ from tickerlake.session import stage
 SEED = 42
 
 
-def _simhashes(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    words = Words(pc.ascii_lower(texts))
+def _votes(words: Words, shingle_words: int) -> np.ndarray:
+    """For each text and bit: the shingles whose hash has it set, less those whose hash doesn't."""
     spaced = np.insert(words.bytes, words.byte_bounds[1:], ord(" ")).tobytes()
     starts = words.byte_bounds + np.arange(len(words.byte_bounds))
     shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
@@ -39,12 +39,17 @@ def _simhashes(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
     # Counting the values of each byte takes eight passes, where counting each bit takes 64.
     bits_of_byte = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
-    slots = np.arange(0, 256 * len(texts), 256).repeat(shingles)
-    votes = [
-        np.bincount(slots + byte, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of_byte
+    slots = np.arange(0, 256 * len(shingles), 256).repeat(shingles)
+    ones = [
+        np.bincount(slots + byte, minlength=256 * len(shingles)).reshape(-1, 256) @ bits_of_byte
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    majority = 2 * np.hstack(votes) > shingles[:, None]
+    return 2 * np.hstack(ones) - shingles[:, None]
+
+
+def _simhashes(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    parts = word_parts(pc.ascii_lower(texts), shingle_words)
+    majority = sum(_votes(words, shingle_words) for words in parts) > 0
     return [np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()]
 
 
