@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickerlake.llm.texts import flat_bytes, text_slices
+from tickerlake.llm.texts import SLICE_BYTES, flat_bytes, text_slices
 
 # A part of a regex with more spellings than this counts as unknown, which only widens the query.
 _MAX_SPELLINGS = 16
@@ -112,13 +112,15 @@ def trigram_query(pattern: str) -> Query:
 def _postings(texts: pa.Array, wanted: np.ndarray) -> pa.Array:
     """One map from each wanted trigram to the places of the texts that hold it."""
     data, bounds = flat_bytes(pc.ascii_lower(texts.fill_null("")))
-    wide = data.astype(np.int32)
-    trigrams = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
-    starts = np.flatnonzero(wanted[trigrams])
-    places = bounds.searchsorted(starts, "right") - 1
-    entries = (trigrams[starts].astype(np.int64) << 32 | places)[starts + 3 <= bounds[places + 1]]
-    entries.sort()
-    entries = entries[np.diff(entries, prepend=-1) > 0]
+    entries = np.empty(0, np.int64)
+    for first in range(0, len(data), SLICE_BYTES):
+        wide, ends = data[first : first + SLICE_BYTES + 2].astype(np.int32), bounds[1:] - first
+        trigrams = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
+        starts = np.flatnonzero(wanted[trigrams])
+        places = ends.searchsorted(starts, "right")
+        found = (trigrams[starts].astype(np.int64) << 32 | places)[starts + 3 <= ends[places]]
+        entries = np.sort(np.concatenate([entries, found]))
+        entries = entries[np.diff(entries, prepend=-1) > 0]
     keys, firsts = np.unique(entries >> 32, return_index=True)
     lists = pa.ListArray.from_arrays(np.append(firsts, len(entries)), entries.astype(np.int32))
     return pa.MapArray.from_arrays([0, len(keys)], pa.array(keys, pa.int32()), lists)
