@@ -84,14 +84,17 @@ def _counts(texts: pa.Array, words: Words, numbers: np.ndarray) -> list:
     ]
 
 
+def _families(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """The `family` of texts, given each word's hash."""
+    starts, window_bounds = words.window_starts(_FAMILY_WINDOW)
+    windows = chain_hash((hashes[starts + shift] for shift in range(_FAMILY_WINDOW)), len(starts))
+    return reduce_runs(windows, window_bounds, np.uint64, np.minimum).view(np.int64)
+
+
 def _counts_and_families(texts: pa.Array) -> list:
     words = Words(texts)
     numbers, hashes = words.vocabulary()
-    starts, window_bounds = words.window_starts(_FAMILY_WINDOW)
-    hashes = hashes[numbers]
-    windows = chain_hash((hashes[starts + shift] for shift in range(_FAMILY_WINDOW)), len(starts))
-    families = reduce_runs(windows, window_bounds, np.uint64, np.minimum).view(np.int64)
-    return [*_counts(texts, words, numbers), families]
+    return [*_counts(texts, words, numbers), _families(words, hashes[numbers])]
 
 
 def _counts_and_texts(texts: pa.Array) -> list:
