@@ -18,9 +18,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.logistic import Calibration, SparseRows, encode_features, fit_logistic
+from tickerlake.llm.logistic import (
+    Calibration,
+    SparseRows,
+    encode_features,
+    encode_parts,
+    fit_logistic,
+)
 from tickerlake.llm.tables import identified, whole_text
-from tickerlake.llm.texts import Words, byte_counts, chain_hash, text_slices
+from tickerlake.llm.texts import Words, byte_counts, chain_hash, text_slices, word_parts
 from tickerlake.session import stage
 
 VIEWS = ("content", "metadata")
@@ -32,16 +38,20 @@ _STEPS = np.arange(0.5, 10, 0.5)
 _CALIBRATION_EVERY = 4
 
 
-def _content_view(texts: pa.Array) -> pa.Array:
-    """Every word; its last two bytes, for words never seen; and whether it repeats the last."""
-    words = Words(texts)
+def _word_features(words: Words, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each feature of the words from number `first` on."""
     numbers, hashes = words.vocabulary()
-    last = words.byte_bounds[1:] - 1
-    ending = [words.bytes[np.maximum(last - 1, words.byte_bounds[:-1])], words.bytes[last]]
+    text, last = words.text[first:], words.byte_bounds[first + 1 :] - 1
+    ending = [words.bytes[np.maximum(last - 1, words.byte_bounds[first:-1])], words.bytes[last]]
     echoes = words.text[1:][(numbers[1:] == numbers[:-1]) & (words.text[1:] == words.text[:-1])]
-    features = [hashes[numbers], chain_hash(ending, len(last)), chain_hash([], len(echoes))]
-    rows = np.concatenate([words.text, words.text, echoes])
-    return encode_features(rows, np.concatenate(features), len(texts))
+    features = [hashes[numbers[first:]], chain_hash(ending, len(last)), chain_hash([], len(echoes))]
+    return np.concatenate([text, text, echoes]), np.concatenate(features)
+
+
+def _content_view(texts: pa.Array) -> pa.Array:
+    """Every word; its last two bytes, for words never seen; and whether it repeats the last."""
+    parts = enumerate(word_parts(texts, window=2))
+    return encode_parts((_word_features(words, min(n, 1)) for n, words in parts), len(texts))
 
 
 def _metadata_view(batch: pa.RecordBatch) -> pa.Array:

@@ -1,5 +1,6 @@
 """Logistic regression on hashed features, for the bounded training sets of a classifier."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,10 +27,19 @@ def encode_features(rows: np.ndarray, hashes: np.ndarray, size: int) -> pa.Array
 
     A bucket's value is the root of its share, so neither long texts nor frequent words dominate.
     """
-    keys, counts = np.unique(rows * BUCKETS + (hashes >> 48).astype(np.int64), return_counts=True)
+    return encode_parts([(rows, hashes)], size)
+
+
+def encode_parts(parts: Iterable[tuple[np.ndarray, np.ndarray]], size: int) -> pa.Array:
+    """The same for rows and hashes in one or more parts, of which only the counts are held."""
+    cells = (rows * BUCKETS + (hashes >> 48).astype(np.int64) for rows, hashes in parts)
+    keys, counts = np.unique(next(cells), return_counts=True)
+    for more in cells:
+        keys, places = np.unique(np.append(keys, more), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, np.ones(len(more))))
     entries = np.empty(len(keys), _ENTRY)
-    entries["bucket"] = keys % BUCKETS
-    entries["value"] = np.sqrt(counts / np.bincount(rows, minlength=size)[keys // BUCKETS])
+    rows, entries["bucket"] = np.divmod(keys, BUCKETS)
+    entries["value"] = np.sqrt(counts / np.bincount(rows, counts)[rows])
     return binary_runs(entries.view("<u4"), keys.searchsorted(BUCKETS * np.arange(size + 1)))
 
 
