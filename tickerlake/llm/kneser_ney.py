@@ -11,7 +11,7 @@ and the characters that follow any other are scored by joins against the stored
 """
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,6 +28,7 @@ from tickerlake.llm.texts import (
     dense_ids,
     map_texts,
     reduce_runs,
+    text_parts,
     text_slices,
 )
 from tickerlake.operators.joins import join_large, join_lookup
@@ -61,10 +62,11 @@ class Grams:
 
     Texts are reduced to their letters and marks in lower case, with one space for whatever lies
     between. `distinct` has a row of code points for each different n-gram, `ids` names that row for
-    every character, and `bounds` separates the texts.
+    every character, and `bounds` separates the texts. Each text follows the n - 1 code points of
+    `context`, and a single one leaves those of `next_context` for whatever continues it.
     """
 
-    def __init__(self, texts: pa.Array, order: int):
+    def __init__(self, texts: pa.Array, context: Sequence[int]):
         strings = texts.to_pylist()
         points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
         bounds = bounds_of(np.array([len(text) for text in strings], np.int64))
@@ -76,14 +78,15 @@ class Grams:
 
         points = fold[points]
         after_space = np.concatenate([[True], points == _SPACE])
-        after_space[bounds] = True
+        after_space[bounds] = context[-1] in (_START, _SPACE)
         dropped = np.flatnonzero((points == _SPACE) & after_space[:-1])
         points, self.bounds = np.delete(points, dropped), bounds - dropped.searchsorted(bounds)
 
         columns, firsts = [points], self.bounds[self.bounds < len(points)]
-        for _ in range(order - 1):
+        for earlier in reversed(context):
             columns.insert(0, np.roll(columns[0], 1))
-            columns[0][firsts] = _START
+            columns[0][firsts] = earlier
+        self.next_context = [*context, *points[-len(context) :]][-len(context) :]
         self.ids, places = dense_ids(chain_hash(columns, len(points)))
         self.distinct = np.column_stack([column[places] for column in columns])
 
@@ -102,6 +105,15 @@ class Grams:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), items)
 
 
+def _gram_parts(texts: pa.Array, order: int) -> Iterator[Grams]:
+    """The n-grams of a slice; those of one long text part by part."""
+    context = [_START] * (order - 1)
+    for part in text_parts(texts):
+        grams = Grams(part, context)
+        context = grams.next_context
+        yield grams
+
+
 def count_grams(rows: DataFrame, order: int) -> DataFrame:
     """For rows of `label` and `text`: each label's n-grams as `gram`, with their `count`."""
 
@@ -113,8 +125,8 @@ def count_grams(rows: DataFrame, order: int) -> DataFrame:
         held = []
         for batch in batches:
             for label in batch["label"].unique():
-                for part in text_slices([batch.filter(pc.equal(batch["label"], label))]):
-                    grams = Grams(part["text"], order)
+                slices = text_slices([batch.filter(pc.equal(batch["label"], label))])
+                for grams in (part for rows in slices for part in _gram_parts(rows["text"], order)):
                     spelled = grams.spelled()
                     columns = [pa.repeat(label, len(spelled)), spelled, np.bincount(grams.ids)]
                     held.append(pa.table(columns, ["label", "gram", "count"]))
@@ -176,6 +188,18 @@ def _as_arrays(entries: pa.Table) -> CharacterModel:
     return CharacterModel(grams[order], shares[order], contexts, rests)
 
 
+def _measure(grams: Grams, models: list[CharacterModel], complete: bool) -> tuple:
+    """The columns of `_SCORED`. If the models aren't `complete`, unknown contexts are deferred."""
+    sought, deferred = endings(grams.distinct), np.full(len(grams.distinct), not complete)
+    for model in () if complete else models:
+        deferred &= np.isnan(sought[-1][1].look_up(model.contexts, model.rests, np.nan))
+    bits = np.empty((len(grams.has_letter), len(models)))
+    for column, model in enumerate(models):
+        surprise = np.where(deferred, 0, -np.log2(model.probabilities(sought)))
+        bits[:, column] = reduce_runs(surprise[grams.ids], grams.bounds, float)
+    return np.diff(grams.bounds), grams.has_letter, bits, grams.counted(deferred)
+
+
 def _by_label(rows: DataFrame, key: str, value: str) -> DataFrame:
     """One row per key, with a map from each label to its value."""
     pairs = F.collect_list(F.struct("label", value))
@@ -211,15 +235,12 @@ class Models:
         shared = rows.sparkSession.sparkContext.broadcast(list(map(tuple, self.held.values())))
 
         def measure(texts: pa.Array) -> list:
-            grams, models = Grams(texts, order), [CharacterModel(*held) for held in shared.value]
-            sought, deferred = endings(grams.distinct), np.full(len(grams.distinct), not complete)
-            for model in () if complete else models:
-                deferred &= np.isnan(sought[-1][1].look_up(model.contexts, model.rests, np.nan))
-            bits = np.empty((len(texts), len(models)))
-            for column, model in enumerate(models):
-                surprise = np.where(deferred, 0, -np.log2(model.probabilities(sought)))
-                bits[:, column] = reduce_runs(surprise[grams.ids], grams.bounds, float)
-            return [np.diff(grams.bounds), grams.has_letter, bits.tolist(), grams.counted(deferred)]
+            models = [CharacterModel(*held) for held in shared.value]
+            parts = (_measure(grams, models, complete) for grams in _gram_parts(texts, order))
+            letters, has_letter, bits, lists = zip(*parts)
+            offsets = sum(part.offsets.to_numpy() for part in lists)
+            deferred = pa.ListArray.from_arrays(offsets, pa.concat_arrays(lists).flatten())
+            return [sum(letters), np.any(has_letter, axis=0), sum(bits).tolist(), deferred]
 
         scored = map_texts(rows, measure, _SCORED, _SLICE_BYTES)
         return scored.drop("deferred") if complete else self._add_deferred(scored)
