@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -22,6 +23,8 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # tiktoken slows down, or runs out of stack, on far longer stretches without the start of a word.
 _LONG_STRETCH = 2048
+# No piece of that split goes on from a word into a space, so a text can be encoded in such parts.
+_PART = re.compile(r".{1,4096}.*?(?:(?<=\S)(?= )|\Z)", re.DOTALL)
 
 
 def default_tokenizer() -> str:
@@ -36,6 +39,7 @@ def _ranked_merges(spec: dict) -> tiktoken.Encoding | None:
         *(spec[name] for name in ("normalizer", "truncation", "padding")),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(token[name] for token in added for name in ("single_word", "lstrip", "rstrip")),
+        any(" " in token["content"] for token in added),
         split.get("add_prefix_space") or not split.get("use_regex"),
     ]
     if (model["type"], split.get("type")) != ("BPE", "ByteLevel") or any(extras):
@@ -80,16 +84,22 @@ class DocumentEncoder:
         quick = _ranked_merges(json.loads(tokenizer.to_str()))
         self._engines = spark.sparkContext.broadcast((tokenizer, quick))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and how many belong to each."""
+    def _ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's ids. `tokenizers` needs far more memory, so it gets only what it must."""
         tokenizer, quick = self._engines.value
-        awkward, end, parts = _with_long_stretch(texts), np.array([self.end_id], "<u4"), []
+        awkward = _with_long_stretch(texts)
         for place, text in enumerate(texts.to_pylist()):
             if quick and place not in awkward:
-                ids = quick.encode_to_numpy(text, allowed_special="all")
+                yield quick.encode_to_numpy(text, allowed_special="all")
+            elif quick and len(parts := _PART.findall(text)) > 1:
+                yield np.concatenate(list(self._ids(pa.array(parts))))
             else:
-                ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            parts += [ids, end]
+                yield np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many belong to each."""
+        end = np.array([self.end_id], "<u4")
+        parts = [part for ids in self._ids(texts) for part in (ids, end)]
         return np.concatenate(parts, dtype="<u4"), np.array([len(ids) + 1 for ids in parts[::2]])
 
     def pieces(self, batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
