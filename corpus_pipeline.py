@@ -16,11 +16,12 @@ from tickerlake.llm.secret_scan import find_secrets
 from tickerlake.llm.simhash import near_duplicates
 from tickerlake.llm.tables import DOCUMENT_COLUMNS, identified, read_table, without_ids
 from tickerlake.operators.joins import join_lookup
-from tickerlake.session import stage
+from tickerlake.session import setting, stage
 
 # A single epoch: drawing documents twice would undo the removal of duplicates.
 PIPELINE_MIXTURE = replace(TRAINING_MIXTURE, share=0.8, max_epochs=1)
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 2 << 20
 
 
@@ -30,7 +31,7 @@ def _use_small_batches(spark: SparkSession) -> None:
     Workers outlive their stage and keep the memory of their largest batch, as does the JVM's pool
     of Arrow buffers. With Spark's default size, that adds up over the stages.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+    spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -96,8 +97,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, each reading what the one before it wrote as Parquet."""
+    """Apply the stages to `documents`, each reading what the one before it wrote as Parquet.
+
+    The session's batch size, which the stages lower, is put back afterward.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    with setting(spark, _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES):
+        for _, apply in STAGES:
+            docs = stage(apply(spark, docs, sf_dir))
     return docs
