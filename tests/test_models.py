@@ -50,6 +50,31 @@ def test_many_trees_grown_together_equal_those_of_exhaustive_search():
     assert (saved.predict(features) == forest.predict(features)).all()
 
 
+@pytest.mark.parametrize("rows", [255, 256, 20_000, 40_000])
+def test_a_full_tree_separates_tied_values_at_any_width_of_its_sort_keys(rows):
+    random = np.random.default_rng(rows)
+    steps = random.integers(100, size=rows)
+    drawn = np.random.default_rng(1).integers(rows, size=rows)
+    for labels in (random.integers(2, size=rows), random.normal(size=rows)):
+        means = np.bincount(steps[drawn], labels[drawn]) / np.maximum(np.bincount(steps[drawn]), 1)
+        forest = RandomForest(trees=1).fit(steps[:, None], labels)
+        assert forest.predict(steps[drawn, None]) == pytest.approx(means[steps[drawn]])
+
+
+def test_trying_a_cut_takes_few_scattered_reads(monkeypatch):
+    reads = []
+
+    def counted(values, places):
+        reads.append(places.size)
+        return values.take(places)
+
+    monkeypatch.setattr("tickerlake.models.forest._pick", counted)
+    features = np.random.default_rng(2).normal(size=(1000, 6))
+    RandomForest(trees=1).fit(features, features[:, 0] > 0)
+    cuts = 6 * len(set(np.random.default_rng(1).integers(1000, size=1000)))
+    assert cuts < sum(reads) < 3 * cuts
+
+
 def test_forest_finds_an_interaction_on_held_out_rows():
     random = np.random.default_rng(3)
     features = random.normal(size=(3000, 5))
