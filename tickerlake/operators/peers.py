@@ -5,7 +5,9 @@ blocks meet in one task, where matrix products give all their correlations, stri
 what matters leaves the task: a few best peers per ticker, or one link per ticker.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -13,8 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tickerlake.functions.moments import TIE_DECIMALS
 from tickerlake.operators.components import component_roots
@@ -25,8 +25,10 @@ from tickerlake.session import materialize
 
 # A year's returns of this many tickers take 80 MB. Each is shuffled once per block of its pool.
 BLOCK_SIZE = 40_000
-# The correlations that a task holds at a time: 64 MB.
+# The most correlations that a task holds at a time: 64 MB.
 STRIP_VALUES = 8_000_000
+# Tickers multiplied, and tickers scaled, at a time.
+_STRIP_ROWS, _PART_ROWS = 128, 1_000
 # Smaller pools are still cut into a few blocks, to use several cores. Results are the same.
 _SMALL_BLOCK, _FEW_BLOCKS = 4_000, 4
 
@@ -48,22 +50,58 @@ def return_vectors(closes: DataFrame, index_closes: DataFrame) -> DataFrame:
     )
 
 
-def _unit_vectors(block: pa.Table) -> np.ndarray:
-    """The returns, centered and scaled so that their dot products are correlations."""
-    returns = block["returns"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-    centered = returns - returns.mean(axis=1, keepdims=True)
+@dataclass
+class _Block:
+    """The `pool` and `ticker` of some tickers in ticker order, and a unit vector for each."""
+
+    names: pa.Table
+    vectors: np.ndarray
+
+    @classmethod
+    def gather(cls, parts: list[tuple[pa.RecordBatch, np.ndarray]]) -> "_Block":
+        """Put parts in order. The list is emptied on the way, which frees their vectors."""
+        names = pa.Table.from_batches([part[0] for part in parts])
+        order = pc.sort_indices(names["ticker"]).to_numpy()
+        vectors, places = np.empty((len(names), parts[0][1].shape[1])), order.argsort()
+        while parts:
+            part = parts.pop()[1]
+            vectors[places[-len(part) :]], places = part, places[: -len(part)]
+        return cls(names.take(order), vectors)
+
+
+def _unit_vectors(batch: pa.RecordBatch, chosen: np.ndarray) -> np.ndarray:
+    """The chosen rows' returns, centered and scaled so that their dot products are correlations."""
+    returns = batch["returns"].flatten().to_numpy(zero_copy_only=False)
+    centered = returns.reshape(len(batch), -1)[chosen]
+    centered -= centered.mean(axis=1, keepdims=True)
     centered /= np.linalg.norm(centered, axis=1, keepdims=True)
     return centered
 
 
-def _strips(rows: pa.Table, columns: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> dict[int, _Block]:
+    """The blocks of a tile by number. Only the unit vectors are kept of each batch."""
+    parts = defaultdict(list)
+    for batch in batches:
+        for start in range(0, len(batch), _PART_ROWS):
+            part = batch.slice(start, _PART_ROWS)
+            numbers, names = part["block"].to_numpy(), part.select(["pool", "ticker"])
+            for number in np.unique(numbers).tolist():
+                chosen = numbers == number
+                parts[number].append((names.filter(chosen), _unit_vectors(part, chosen)))
+    return {number: _Block.gather(found) for number, found in parts.items()}
+
+
+def _strips(rows: _Block, columns: _Block) -> Iterator[tuple[int, np.ndarray]]:
     """The correlations of two blocks, a few rows at a time, each strip with its first row's place.
 
-    Where a block meets itself, the diagonal is minus infinity.
+    Where a block meets itself, the diagonal is minus infinity. Each strip overwrites the last.
     """
-    others, height = _unit_vectors(columns).T, max(1, STRIP_VALUES // len(columns))
-    for start in range(0, len(rows), height):
-        strip = _unit_vectors(rows[start : start + height]) @ others
+    others = columns.vectors
+    height = min(max(1, STRIP_VALUES // len(others)), _STRIP_ROWS)
+    space = np.empty((height, len(others)))
+    for start in range(0, len(rows.vectors), height):
+        some = rows.vectors[start : start + height]
+        strip = np.matmul(some, others.T, out=space[: len(some)])
         strip.round(TIE_DECIMALS, out=strip)
         if rows is columns:
             np.fill_diagonal(strip[:, start:], -np.inf)
@@ -71,19 +109,16 @@ def _strips(rows: pa.Table, columns: pa.Table) -> Iterator[tuple[int, np.ndarray
 
 
 def _reduce_tiles(
-    vectors: DataFrame, reduce: Callable[[pa.Table, pa.Table], pa.Table], schema: str, size: int
+    vectors: DataFrame, reduce: Callable[[_Block, _Block], pa.Table], schema: str, size: int
 ) -> DataFrame:
     """Call `reduce` with every two blocks of a `pool`, in ticker order, and with each one twice."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(tile: pa.Table) -> pa.Table:
-        low, high = (
-            tile.filter(pc.field("block") == pc.field(side)).sort_by("ticker")
-            for side in ("low", "high")
-        )
-        if not (len(low) and len(high)):
-            return layout.empty_table()
-        return reduce(low, high if len(low) < len(tile) else low)
+    def run(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        blocks, low, high = _blocks(batches), key[1].as_py(), key[2].as_py()
+        if low in blocks and high in blocks:
+            yield from reduce(blocks[low], blocks[high]).combine_chunks().to_batches()
 
     for_cores = f"least(ceil(count(*) / {_SMALL_BLOCK}), {_FEW_BLOCKS})"
     blocks = F.expr(f"greatest(ceil(count(*) / {size}), {for_cores}) AS blocks")
@@ -97,15 +132,15 @@ def _reduce_tiles(
     return spread_groups(tiles, "pool", "low", "high").applyInArrow(run, schema)
 
 
-def _best_per_row(block: pa.Table, peers: pa.Table, count: int) -> Iterator[pa.Table]:
+def _best_per_row(block: _Block, peers: _Block, count: int) -> Iterator[pa.Table]:
     """Tables of the rows' best peer, second best and so on."""
     for start, strip in _strips(block, peers):
-        rows, everyone = block[start : start + len(strip)], np.arange(len(strip))
+        rows, everyone = block.names[start : start + len(strip)], np.arange(len(strip))
         for _ in range(count):
             peer = strip.argmax(axis=1)
             value = strip[everyone, peer]
             strip[everyone, peer] = -np.inf
-            columns = [rows["pool"], rows["ticker"], peers["ticker"].take(peer), value]
+            columns = [rows["pool"], rows["ticker"], peers.names["ticker"].take(peer), value]
             pick = pa.table(columns, ["pool", "ticker", "peer_ticker", "correlation"])
             yield pick.filter(np.isfinite(value))
 
@@ -115,7 +150,7 @@ def closest_peers(
 ) -> DataFrame:
     """Each ticker's `count` most correlated peers with the same text in the column `group`."""
 
-    def best(low: pa.Table, high: pa.Table) -> pa.Table:
+    def best(low: _Block, high: _Block) -> pa.Table:
         back = [] if low is high else _best_per_row(high, low, count)
         return pa.concat_tables([*_best_per_row(low, high, count), *back])
 
@@ -130,10 +165,10 @@ def closest_peers(
     )
 
 
-def _stars(low: pa.Table, high: pa.Table, threshold: float) -> pa.Table:
+def _stars(low: _Block, high: _Block, threshold: float) -> pa.Table:
     """Each ticker's number of links, and one link that keeps it with all that it reaches."""
-    tickers = low["ticker"] if low is high else pa.concat_tables([low, high])["ticker"]
-    columns = slice(len(tickers) - len(high), None)
+    tickers = (low.names if low is high else pa.concat_tables([low.names, high.names]))["ticker"]
+    columns = slice(len(tickers) - len(high.names), None)
     hub, links = np.arange(len(tickers)), np.zeros(len(tickers), np.int64)
     for start, strip in _strips(low, high):
         linked = strip >= threshold
