@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators.bars import null_non_finite, reduce_heavy_tickers
 from tickerlake.schemas import BAR_KEY, PRICES_AND_VOLUME
-from tickerlake.session import materialize
+from tickerlake.session import materialize, tasks_for
 from tickerlake.settings import INDEX_TICKER
 
+# A task keeps an entry in memory for each of its tickers' days.
+ROWS_PER_TASK = 250_000
+
 _FLAWS = {
     "incomplete_bars": " OR ".join(f"{name} IS NULL" for name in PRICES_AND_VOLUME),
     "nonpositive_closes": "close_price <= 0",
@@ -36,7 +39,8 @@ def quality_counts(history: DataFrame) -> DataFrame:
         *(f"{flaw} AS {name}" for name, flaw in _FLAWS.items()),
         "load_id",
     )
-    days = _per_day(reduce_heavy_tickers(findings, _per_day).repartition("ticker"))
+    tasks = tasks_for(history, ROWS_PER_TASK)
+    days = _per_day(reduce_heavy_tickers(findings, _per_day).repartition(tasks, "ticker"))
     return days.groupBy("ticker").agg(
         F.expr("sum(copies) AS stored_rows"),
         F.expr("count(*) AS bar_count"),

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MAX_SHARE_GROWTH = 16
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -39,13 +41,16 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
 
 
 def tasks_for(rows: DataFrame, per_task: int) -> int:
-    """Enough shuffle partitions for `per_task` rows each, on average. It counts the rows now.
+    """Enough shuffle partitions for about `per_task` rows each. It counts the rows now.
 
     Adaptive execution merges the session's partitions but doesn't split them for a grouping, so
-    without this a task's share grows with the table.
+    without this a task's share grows with the table. Beyond the bypass threshold, though, every
+    sending task buffers and sorts its whole output, so shares may grow some way to stay within it.
     """
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(usual, ceil(rows.count() / per_task))
+    conf, wanted = rows.sparkSession.conf, ceil(rows.count() / per_task)
+    usual = int(conf.get("spark.sql.shuffle.partitions"))
+    unbuffered = int(conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(usual, min(wanted, unbuffered), ceil(wanted / _MAX_SHARE_GROWTH))
 
 
 def is_local(spark: SparkSession) -> bool:
