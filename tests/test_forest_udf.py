@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import day, frame, values
+from tests.rows import day, frame, stored, values, write_tables
 from tickerlake.models.forest import RandomForest
 from tickerlake.models.forest_udf import forest_predictions
 from tickerlake.operators import per_ticker
-from tickerlake.settings import WalkForward
+from tickerlake.plans import refresh
+from tickerlake.settings import Study, WalkForward
 
 FOREST = RandomForest(trees=10, min_split=5, sample_features=True)
 FEATURES = ["x", "y"]
@@ -93,3 +94,11 @@ def test_a_backtest_fits_its_forests_in_the_jvm(examples):
     assert runs_python(expected) and not runs_python(signals)
     assert signals.dtypes == expected.dtypes
     assert values(signals) == values(expected) != []
+
+
+def test_the_routine_backtests_without_python_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInArrow", None)
+    history = [stored("A", day(i), 10.0 + i % 2) for i in range(401)]
+    data_dir = write_tables(tmp_path, {"price_history": history})
+    scores = refresh.refresh_and_backtest(spark, data_dir, study=Study(first_fold=300, step=20))
+    assert values(scores) == [("A", 5, 100, day(399), 0.5, 1.0, True)]
