@@ -10,6 +10,7 @@ from tests.rows import day, frame, stored, values, write_tables
 from tickerlake.models.forest import RandomForest
 from tickerlake.models.forest_udf import forest_predictions
 from tickerlake.operators import per_ticker
+from tickerlake.operators.splits import split_holdout
 from tickerlake.plans import refresh
 from tickerlake.settings import Study, WalkForward
 
@@ -102,3 +103,13 @@ def test_the_routine_backtests_without_python_tasks(spark, tmp_path, monkeypatch
     data_dir = write_tables(tmp_path, {"price_history": history})
     scores = refresh.refresh_and_backtest(spark, data_dir, study=Study(first_fold=300, step=20))
     assert values(scores) == [("A", 5, 100, day(399), 0.5, 1.0, True)]
+
+
+def test_held_out_bars_are_classified_in_the_jvm(examples):
+    signals, expected = (
+        per_ticker.classify_direction(split_holdout(examples, 15), model, FEATURES, 0.6)
+        for model in (FOREST, InNumPy(*astuple(FOREST)))
+    )
+    assert runs_python(expected) and not runs_python(signals)
+    assert signals.dtypes == expected.dtypes
+    assert values(signals) == values(expected) != []

@@ -167,8 +167,17 @@ def classify_direction(
         return rows.select(kept).filter(testing).append_column("prob_up", prob_up)
 
     columns = dict.fromkeys([*kept, "split_name", *predictors])
-    schema = "ticker string, bar_date date, target int, prob_up double"
-    scored = spread_groups(split.select(*columns), "ticker").applyInArrow(score, schema)
+    groups = spread_groups(split.select(*columns), "ticker")
+    if not _fits_in_jvm(model):
+        schema = "ticker string, bar_date date, target int, prob_up double"
+        return with_predictions(groups.applyInArrow(score, schema), cutoff)
+    fits = groups.agg(
+        _listed_bars(F.col("split_name") != "train", "target", predictors),
+        F.expr("int(count_if(split_name = 'train' AND bar_date IS NOT NULL)) AS train_bars"),
+    ).where("train_bars > 0 AND train_bars < size(bars)")
+    scored = _predict_later_bars(fits, model, predictors).selectExpr(
+        "ticker", "bar.bar_date", "bar.label AS target", "predicted AS prob_up"
+    )
     return with_predictions(scored, cutoff)
 
 
