@@ -113,3 +113,27 @@ def test_held_out_bars_are_classified_in_the_jvm(examples):
     assert runs_python(expected) and not runs_python(signals)
     assert signals.dtypes == expected.dtypes
     assert values(signals) == values(expected) != []
+
+
+def test_closes_are_forecast_in_the_jvm_and_a_failing_fit_stops_no_other(spark):
+    closes = {
+        "GOOD": [3.0, 1.0, 4.0, 1.5, 9.0, 2.0, 6.0, None],
+        "GAP": [3.0, None, 4.0, 1.5, 9.0, 2.0, 6.0, 5.0],
+        "HUGE": [1e308, 1.1e308, 1.2e308, 1.3e308, 1.4e308, 1.5e308, 1.0, 1.0],
+        "UNTESTED": [1.0, 2.0],
+    }
+    rows = [
+        (ticker, day(i), "train" if i < 6 else "test", close, i)
+        for ticker in closes
+        for i, close in enumerate(closes[ticker])
+    ]
+    rows += [("UNTRAINED", day(7), "test", 1.0, 7), ("GOOD", None, "train", 8.0, 3)]
+    schema = "ticker string, bar_date date, split_name string, close_price double, x int"
+    forecasts, expected = (
+        per_ticker.forecast_closes(frame(spark, rows, schema), model, ["x"])
+        for model in (RandomForest(10), InNumPy(10))
+    )
+    assert runs_python(expected) and not runs_python(forecasts)
+    assert forecasts.dtypes == expected.dtypes
+    assert values(forecasts.drop("error_text")) == values(expected.drop("error_text"))
+    assert values(forecasts.dropna(subset="error_text"), "ticker", "status") == [("HUGE", "error")]

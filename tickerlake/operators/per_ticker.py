@@ -132,10 +132,32 @@ def forecast_closes(split: DataFrame, model: Regressor, features: list[str]) ->
         return test.assign(predicted_price=fitted.predict(test[features].to_numpy(float)))
 
     columns = dict.fromkeys([*BAR_KEY, "split_name", "close_price", *features])
+    if _fits_in_jvm(model):
+        return _forecast_in_jvm(split.select(*columns), model, features)
     schema = "bar_date date, close_price double, predicted_price double"
     return apply_per_ticker(split.select(*columns), forecast, schema)
 
 
+def _forecast_in_jvm(split: DataFrame, forest: RandomForest, features: list[str]) -> DataFrame:
+    """The forest's forecasts and failures, in the columns of `apply_per_ticker`."""
+    part = F.expr("CASE split_name WHEN 'train' THEN 0 WHEN 'test' THEN 1 END")
+    tickers = spread_groups(split, "ticker").agg(
+        _listed_bars(part, "close_price", features),
+        F.expr("int(count_if(split_name = 'train' AND bar_date IS NOT NULL)) AS train_bars"),
+        F.expr("count(bar_date) AS input_bars"),
+    )
+    fits = tickers.where("train_bars > 0 AND train_bars < size(bars)")
+    return _predict_later_bars(fits, forest, features).selectExpr(
+        "ticker",
+        "if(bar IS NULL, 'error', 'ok') AS status",
+        "input_bars",
+        "bar.bar_date",
+        "nanvl(double(bar.label), NULL) AS close_price",
+        "nanvl(predicted, NULL) AS predicted_price",
+        "if(bar IS NULL, 'the training closes are too large to be added up', NULL) AS error_text",
+    )
+
+
 def _chances(
     model: Classifier, past: np.ndarray, targets: np.ndarray, rows: np.ndarray
 ) -> pa.Array:
