@@ -3,6 +3,7 @@
 from dataclasses import astuple
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,53 @@ def test_the_jvm_predicts_bit_for_bit_what_numpy_does(spark, forest, count, most
     }
 
 
+@pytest.mark.parametrize("forest", [RandomForest(9, 2, False), RandomForest(40, 30, True)])
+def test_two_classes_match_numpy_at_any_fill_of_the_last_64_rows(spark, forest):
+    random, tables = np.random.default_rng(4), []
+    for n in (1, 2, 63, 64, 65, 127, 128, 129, 640, 2750):
+        walk = random.normal(size=n + 20).cumsum().round(1)
+        signs = random.choice([-1e308, -1.0, -0.0, 0.0, 5e-324, np.inf], n + 20)
+        x = np.column_stack([np.ones(n + 20), walk, -walk, signs, np.arange(n + 20.0)])
+        classes = (random.integers(2, size=n), np.arange(n) % 2, np.arange(n) == n - 1, np.ones(n))
+        tables += [(x, y.astype(float)) for y in classes]
+    rows = [(i, y.tolist(), x.T.tolist()) for i, (x, y) in enumerate(tables)]
+    fits = frame(spark, rows, "id int, labels array<double>, features array<array<double>>")
+    columns = [F.col("features")[i] for i in range(5)]
+    predicted = forest_predictions(spark, forest, F.col("labels"), columns)
+    assert dict(fits.repartition(4).select("id", predicted).collect()) == {
+        i: forest.fit(x[: len(y)], y).predict(x[len(y) :]).tolist()
+        for i, (x, y) in enumerate(tables)
+    }
+
+
+def allocated_bytes(spark) -> int:
+    """All that the JVM has allocated so far in the thread that serves this one."""
+    beans = spark._jvm.java.lang.management.ManagementFactory
+    interface = spark._jvm.java.lang.Class.forName("com.sun.management.ThreadMXBean")
+    counter = interface.getMethod("getCurrentThreadAllocatedBytes", None)
+    return counter.invoke(beans.getThreadMXBean(), None)
+
+
+def test_two_classes_are_cut_without_copying_each_nodes_rows(spark):
+    random = np.random.default_rng(5)
+    rises, features = random.integers(2, size=2500), random.normal(size=(2, 2750))
+
+    def fit(rise: float) -> tuple[list[float], int]:
+        arrays = [[rises * rise], *([column] for column in features)]
+        # Spark evaluates a projection of a local table in the thread that asks for its rows.
+        table = spark.createDataFrame(pa.table(arrays, ["labels", *FEATURES]))
+        forest, columns = RandomForest(500, 100, True), [F.col(name) for name in FEATURES]
+        predicted = table.select(forest_predictions(spark, forest, F.col("labels"), columns))
+        before = allocated_bytes(spark)
+        [[means]] = predicted.collect()
+        return [mean / rise for mean in means], allocated_bytes(spark) - before
+
+    fit(2.0)
+    (expected, as_numbers), (chances, as_classes) = fit(2.0), fit(1.0)
+    assert chances == expected
+    assert as_classes < as_numbers / 2
+
+
 def test_every_session_gets_the_function(spark):
     ones = F.array(F.lit(1.0), F.lit(1.0))
     for session in (spark, spark.newSession()):
