@@ -77,3 +77,21 @@ def test_walk_forward_tests_each_later_bar_once_and_gives_each_task_only_its_pas
         for ticker, task, size in [("LONG", 0, 11), ("LONG", 1, 12), ("ONE_MORE", 0, 6)]
         for i in range(size)
     ]
+
+
+@pytest.mark.parametrize(("step", "per_task"), [(3, 2), (1, 4), (7, 1), (10**9, 4)])
+def test_a_task_gets_the_same_bars_and_folds_as_series_as_it_does_as_rows(spark, step, per_task):
+    closes = [float(i * 7 % 13) for i in range(12)]
+    bars = series(spark, LONG=closes, ONE_MORE=[None, *closes[:5]], EXACT=closes[:5])
+    scattered, folds = bars.repartition(3, "close_price"), WalkForward(5, step)
+    rows = splits.deal_folds(scattered, folds, per_task)
+    listed = splits.deal_fold_series(scattered, folds, per_task)
+    unlisted = [
+        (ticker, task, *bar)
+        for ticker, task, *arrays in values(listed, "ticker", "task", "bar_date", "close_price")
+        for bar in zip(*arrays, strict=True)
+    ]
+    assert unlisted == values(rows, "ticker", "task", "bar_date", "close_price") != []
+    tested = rows.where(f"test_fold >= task * {per_task}").select("ticker", "task", "test_fold")
+    own_folds = listed.selectExpr("ticker", "task", "explode(folds)")
+    assert values(own_folds) == values(tested.distinct())

@@ -14,6 +14,7 @@ from tickerlake.operators import per_ticker
 from tickerlake.operators.splits import split_holdout
 from tickerlake.plans import refresh
 from tickerlake.settings import Study, WalkForward
+from tickerlake.sources.warehouse import ParquetTable
 
 FOREST = RandomForest(trees=10, min_split=5, sample_features=True)
 FEATURES = ["x", "y"]
@@ -153,6 +154,21 @@ def test_the_routine_backtests_without_python_tasks(spark, tmp_path, monkeypatch
     assert values(scores) == [("A", 5, 100, day(399), 0.5, 1.0, True)]
 
 
+def test_the_routine_scans_small_splits_only_while_it_backtests(spark, tmp_path, monkeypatch):
+    name, append_run, seen = "spark.sql.files.maxPartitionBytes", ParquetTable.append_run, []
+
+    def watched(table, rows):
+        seen.append(spark.conf.get(name))
+        return append_run(table, rows)
+
+    monkeypatch.setattr(ParquetTable, "append_run", watched)
+    data_dir = write_tables(tmp_path, {"price_history": [stored("A", day(400), 10.0)]})
+    before = spark.conf.get(name)
+    refresh.refresh_and_backtest(spark, data_dir)
+    assert seen == [str(32 << 20)]
+    assert spark.conf.get(name) == before
+
+
 def test_held_out_bars_are_classified_in_the_jvm(examples):
     signals, expected = (
         per_ticker.classify_direction(split_holdout(examples, 15), model, FEATURES, 0.6)

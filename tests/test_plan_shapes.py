@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from tests.rows import series
+from tickerlake.models.forest import RandomForest
 from tickerlake.operators.bars import current_bars
+from tickerlake.operators.per_ticker import backtest_direction
 from tickerlake.plans import direction, evaluation, forecasting, market, modeling, refresh
 from tickerlake.plans.history import history_quality_audit
 from tickerlake.session import setting
+from tickerlake.settings import WalkForward
 from tickerlake.sources.inputs import read_history
 
 
@@ -56,6 +60,18 @@ def test_bars_are_shuffled_once_without_the_index_repeats_and_stay_in_the_jvm(
     assert not steps(result, ".*(Python|Arrow|Pandas|Cartesian|NestedLoop)")
 
 
+def test_a_forest_backtest_shuffles_whole_series_instead_of_single_bars(spark):
+    closes = [float(i % 7) for i in range(400)]
+    bars = series(spark, A=closes, B=closes, SHORT=closes[:300]).coalesce(2)
+    examples = bars.selectExpr("*", "int(close_price < 6) AS target")
+    signals = backtest_direction(examples, RandomForest(3), ["close_price"], WalkForward(300, 20))
+    assert [row.prediction == row.target for row in signals.collect()] == [True] * 200
+    moved = [s.metrics().apply("shuffleRecordsWritten").value() for s in steps(signals, "Exchange")]
+    # Three tickers from two partitions, then two long tickers to the two tasks of their five folds.
+    assert 0 < sum(moved) <= 3 * 2 + 2 * 2
+    assert not steps(signals, "Window")
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -22,7 +22,7 @@ from tickerlake.models.forest import RandomForest
 from tickerlake.models.forest_udf import forest_predictions
 from tickerlake.operators.joins import join_lookup
 from tickerlake.operators.signals import with_predictions
-from tickerlake.operators.splits import deal_folds
+from tickerlake.operators.splits import deal_fold_series, deal_folds
 from tickerlake.schemas import BAR_KEY
 from tickerlake.session import tasks_for
 from tickerlake.settings import WalkForward
@@ -35,8 +35,8 @@ _FOLDS_PER_TASK = 4
 _FORESTS_PER_TASK = 500
 
 
-def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group rows for work that is heavy for its size in bytes.
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows for work that is heavy for its size in bytes.
 
     The number of tasks is fixed, because adaptive execution would merge them by size alone.
     """
@@ -45,7 +45,12 @@ def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
     )
-    return rows.repartition(tasks, *keys).groupBy(*keys)
+    return rows.repartition(tasks, *keys)
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows, over a fixed number of tasks, for work that is heavy for its size in bytes."""
+    return _spread(rows, *keys).groupBy(*keys)
 
 
 def matrix_of(rows: pa.Table | pa.RecordBatch, columns: list[str]) -> np.ndarray:
@@ -58,9 +63,14 @@ def _fits_in_jvm(model: Classifier | Regressor) -> bool:
     return type(model) is RandomForest
 
 
+def _numbered(features: list[str]) -> list[Column]:
+    """The features as doubles named `x0`, `x1` and so on, which clash with no other column."""
+    return [F.col(name).cast("double").alias(f"x{i}") for i, name in enumerate(features)]
+
+
 def _listed_bars(part: Column, label: str, features: list[str]) -> Column:
     """The aggregate `bars`: a group's rows that have a `part` and a date, ordered by those."""
-    numbers = (F.col(name).cast("double").alias(f"x{i}") for i, name in enumerate(features))
+    numbers = _numbered(features)
     bar = F.struct(part.alias("part"), "bar_date", F.col(label).alias("label"), *numbers)
     placed = part.isNotNull() & F.isnotnull("bar_date")
     return F.sort_array(F.collect_list(F.when(placed, bar))).alias("bars")
@@ -216,6 +226,8 @@ def backtest_direction(
     uses the cluster. Single classes and failures are treated as by `classify_direction`: a backtest
     that skipped folds would mislead.
     """
+    if _fits_in_jvm(model):
+        return with_predictions(_backtest_in_jvm(examples, model, predictors, folds), cutoff)
     kept = [*BAR_KEY, "fold", "target"]
 
     def score(key: tuple, group: pa.Table) -> pa.Table:
@@ -230,20 +242,27 @@ def backtest_direction(
     dealt = deal_folds(examples, folds, _FOLDS_PER_TASK).withColumnRenamed("test_fold", "fold")
     columns = dict.fromkeys([*kept, "task", *predictors])
     groups = spread_groups(dealt.select(*columns), "ticker", "task")
-    if not _fits_in_jvm(model):
-        schema = "ticker string, bar_date date, fold int, target int, prob_up double"
-        return with_predictions(groups.applyInArrow(score, schema), cutoff)
-    own_folds = F.expr(f"sequence(int(task * {_FOLDS_PER_TASK}), max(fold)) AS folds")
+    schema = "ticker string, bar_date date, fold int, target int, prob_up double"
+    return with_predictions(groups.applyInArrow(score, schema), cutoff)
+
+
+def _backtest_in_jvm(
+    examples: DataFrame, forest: RandomForest, predictors: list[str], folds: WalkForward
+) -> DataFrame:
+    """Each tested bar's `fold`, `target` and `prob_up`. A fitting task holds a series at a time."""
+    dated = examples.where("bar_date IS NOT NULL")
+    bars = dated.select(*BAR_KEY, F.col("target").alias("label"), *_numbered(predictors))
+    length = F.col("train_bars") + folds.step
+    used = (F.slice(name, 1, length).alias(name) for name in bars.columns if name != "ticker")
     fits = (
-        groups.agg(_listed_bars(F.col("fold"), "target", predictors), own_folds)
+        _spread(deal_fold_series(bars, folds, _FOLDS_PER_TASK), "ticker", "task")
         .withColumn("fold", F.explode("folds"))
         .withColumn("train_bars", folds.start + F.col("fold") * folds.step)
-        .withColumn("bars", F.slice("bars", 1, F.col("train_bars") + folds.step))
+        .select("ticker", "fold", "train_bars", F.arrays_zip(*used).alias("bars"))
     )
-    scored = _predict_later_bars(fits, model, predictors).selectExpr(
+    return _predict_later_bars(fits, forest, predictors).selectExpr(
         "ticker", "bar.bar_date", "fold", "bar.label AS target", "predicted AS prob_up"
     )
-    return with_predictions(scored, cutoff)
 
 
 def fit_direction_forests(

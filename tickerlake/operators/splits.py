@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.bars import by_date
+from tickerlake.schemas import BAR_KEY
 from tickerlake.settings import HOLDOUT_BARS, TRAINING, Period, WalkForward
 
 
@@ -51,6 +52,28 @@ def deal_folds(bars: DataFrame, folds: WalkForward, per_task: int) -> DataFrame:
     )
 
 
+def deal_fold_series(bars: DataFrame, folds: WalkForward, per_task: int) -> DataFrame:
+    """The bars of `deal_folds` as one row per ticker and `task`, which lists its own `folds`.
+
+    Every other column becomes an array in date order. Bars are gathered before any shuffle, so one
+    moves a few rows per ticker, and their places in the arrays stand in for numbering them.
+    """
+    names = ["bar_date", *(name for name in bars.columns if name not in BAR_KEY)]
+    listed = F.sort_array(F.collect_list(F.struct(*names))).alias("bars")
+    last_fold = f"int((size(bars) - {folds.start + 1}) DIV {folds.step})"
+    own_folds = f"first -> sequence(first, least(first + {per_task - 1}, {last_fold}))"
+    tasks = F.expr(f"transform(sequence(0, {last_fold}, {per_task}), {own_folds})")
+    length = folds.start + (F.array_max("folds") + 1) * folds.step
+    series = (F.slice(F.col("bars")[name], 1, length).alias(name) for name in names)
+    return (
+        bars.groupBy("ticker")
+        .agg(listed)
+        .where(F.size("bars") > folds.start)
+        .select("*", F.posexplode(tasks).alias("task", "folds"))
+        .select("ticker", "task", "folds", *series)
+    )
+
+
 def fold_layout(bars: DataFrame, folds: WalkForward = WalkForward()) -> DataFrame:
     """One row per ticker and fold, with the size and dates of its training and test rows."""
     stretches = (

@@ -22,7 +22,7 @@ from tickerlake.plans.directory import industry_load, symbol_directory_load
 from tickerlake.plans.forecasting import forest_price_forecast
 from tickerlake.reporting import report
 from tickerlake.schemas import BAR_KEY, PRICES_AND_VOLUME
-from tickerlake.session import materialize
+from tickerlake.session import materialize, setting
 from tickerlake.settings import (
     ACCURACY_GOAL,
     FIRST_VERSION,
@@ -35,6 +35,9 @@ from tickerlake.sources.inputs import read_feed, read_history
 from tickerlake.sources.provider import Provider, fetch_prices
 from tickerlake.sources.warehouse import Warehouse, years_of
 
+# A task sorts the labeled bars that it scans, which take several times their stored size in memory.
+_LABELED_BYTES_PER_TASK = 32 << 20
+
 
 @dataclass(frozen=True)
 class Stages:
@@ -147,7 +150,9 @@ class Routine:
         examples = self.warehouse.table("labeled_bars").read().dropna()
         signals = backtest_direction(examples, COARSE_FOREST, PRICES_AND_VOLUME, self.study.folds)
         tagged = signals.withColumn("model_version", F.lit(FIRST_VERSION))
-        self._signals = self.warehouse.table("signals").append_run(tagged.repartition("ticker"))
+        spark = self.warehouse.spark
+        with setting(spark, "spark.sql.files.maxPartitionBytes", _LABELED_BYTES_PER_TASK):
+            self._signals = self.warehouse.table("signals").append_run(tagged.repartition("ticker"))
 
 
 def refresh_and_analyze(
