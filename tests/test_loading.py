@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same, run_sql
-from tests.rows import day, fed, frame, stored, values
+from tests.rows import day, fed, frame, stored, values, write_tables
+from tests.work import work_of
 from tickerlake import cli
-from tickerlake.operators import loading
+from tickerlake.operators import bars, loading
 from tickerlake.operators.bars import ordered_bars
 from tickerlake.operators.features import with_labels
 from tickerlake.plans import forecasting_sql, ingest, ingest_sql, market_sql
@@ -84,6 +85,53 @@ def test_a_second_run_writes_nothing(warehouse, feed, load, name):
     assert warehouse.table(name).read().count() == 5
 
 
+@pytest.mark.parametrize(
+    ("heavy_rows", "max_heavy", "scans"),
+    [
+        (10_000, 1, ["sizes", "comparison", "bars"]),
+        (1000, 1, ["sizes", "comparison", "light bars", "heavy bars"]),
+        (10, 1, ["sizes", "comparison", "bars"]),
+    ],
+    ids=["none heavy", "one heavy", "too many to name"],
+)
+def test_an_upsert_finds_its_load_id_and_the_heavy_tickers_in_one_scan(
+    spark, tmp_path, monkeypatch, heavy_rows, max_heavy, scans
+):
+    monkeypatch.setattr(bars, "HEAVY_ROWS", heavy_rows)
+    monkeypatch.setattr(bars, "MAX_HEAVY_TICKERS", max_heavy)
+    rows = [stored("M", day(i), float(load), load) for load in range(30) for i in range(100)]
+    rows += [stored("A", day(i), 29.0) for i in range(100)]
+    tables = {"price_history": rows, "price_feed": [fed(1, "M", day(5), 1.0)]}
+    data, merged = write_tables(tmp_path, tables), []
+    work = work_of(spark, lambda: merged.extend(ingest.price_history_upsert(spark, data).collect()))
+    outcomes = sorted((row.close_price, row.change_type) for row in merged)
+    assert outcomes == [(1.0, "updated")] + [(29.0, "unchanged")] * 199
+    assert work["scanned"] // len(rows) == len(scans)
+
+
+def test_an_upsert_takes_repeats_and_nulls_and_outranks_every_stored_load(spark, tmp_path):
+    rows = [stored(None, day(0), 1.0, 7), stored("A", None, 2.0), stored("A", day(0), 3.0, None)]
+    feed = [fed(1, "A", day(0), 4.0), fed(2, None, day(0), 5.0), fed(3, "", day(0), 6.0)]
+    feed += [fed(4, "A", None, 7.0)]
+    data = write_tables(tmp_path, {"price_history": rows * 2, "price_feed": feed * 2})
+    merged = ingest.price_history_upsert(spark, data, data)
+    assert values(merged, *BAR_KEY, "close_price", "change_type") == [
+        (None, day(0), 5.0, "inserted"),
+        ("", day(0), 6.0, "inserted"),
+        ("A", None, 2.0, "unchanged"),
+        ("A", day(0), 4.0, "updated"),
+    ]
+    table = Warehouse(spark, data).table("price_history")
+    assert values(table.read().where("change_type IS NOT NULL"), "load_id") == [(8,)] * 3
+
+
+def test_an_upsert_fills_an_empty_history_and_then_changes_nothing(spark, tmp_path):
+    data = write_tables(tmp_path, {"price_feed": [fed(1, "A", day(0), 1.0)]})
+    for change_type in ("inserted", "unchanged"):
+        merged = ingest.price_history_upsert(spark, data, data)
+        assert values(merged, "close_price", "change_type") == [(1.0, change_type)]
+
+
 def test_a_load_that_did_not_take_is_an_error(warehouse, feed, monkeypatch):
     table = warehouse.table("price_history")
     monkeypatch.setattr(table, "append", lambda rows: None)

@@ -49,6 +49,20 @@ def current_bars(history: DataFrame, *derived: str) -> DataFrame:
     return null_non_finite(newest(history, [*derived, *BAR_KEY], "load_id"))
 
 
+def ticker_sizes(history: DataFrame) -> DataFrame:
+    """Each ticker's number of `stored_rows` and its highest `load_id`."""
+    return history.groupBy("ticker").agg(
+        F.count("*").alias("stored_rows"), F.max("load_id").alias("load_id")
+    )
+
+
+def heavy_tickers(sizes: DataFrame) -> list[str]:
+    """The `heavy` list for `ordered_bars`, from the `ticker_sizes` of all parts of a history."""
+    totals = sizes.groupBy("ticker").agg(F.sum("stored_rows").alias("stored_rows"))
+    heavy = totals.where(f"stored_rows > {HEAVY_ROWS}").orderBy("ticker")
+    return [row.ticker for row in heavy.limit(MAX_HEAVY_TICKERS + 1).collect()]
+
+
 def reduce_heavy_tickers(
     rows: DataFrame, per_day: Callable[[DataFrame], DataFrame], heavy: list[str] | None = None
 ) -> DataFrame:

@@ -90,13 +90,15 @@ def load_by_fetch(table: ParquetTable, feed: DataFrame, stop_at: date | None = N
         log.info("appended the batch of %s", day)
 
 
-def upsert_bars(table: ParquetTable, feed: DataFrame) -> int:
+def upsert_bars(table: ParquetTable, feed: DataFrame, loads: DataFrame | None = None) -> int:
     """Merge new and restated feed bars into the history, and return the `load_id` they carry.
 
     Only bars that differ from the stored ones are written, as one more load that outranks them.
     Nothing stored is rewritten, and only stored rows with a key of the feed are compared.
+    A summary that holds the table's highest `load_id`, passed as `loads`, saves a scan for it.
     """
-    bars, load_id = materialize(feed_bars(feed)), next_id(table.read(), "load_id")
+    loads = table.read() if loads is None else loads
+    bars, load_id = materialize(feed_bars(feed)), next_id(loads, "load_id")
     nearby = within_dates_of(table.read(years_of(bars)), bars)
     changes = materialize(changed_bars(bars, current_bars(on_days_of(nearby, bars))))
     if not changes.isEmpty():

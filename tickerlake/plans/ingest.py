@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import feed, loading
-from tickerlake.operators.bars import ordered_bars
+from tickerlake.operators.bars import heavy_tickers, ordered_bars, ticker_sizes
 from tickerlake.operators.days import count_days
 from tickerlake.operators.directory import listed_symbols
 from tickerlake.operators.features import with_labels
@@ -129,9 +129,12 @@ def price_history_upsert(
     Every bar is returned once, as inserted, updated or unchanged.
     """
     table = Warehouse(spark, out_dir).copy_of(data_dir, "price_history")
-    load_id = loading.upsert_bars(table, read_feed(spark, data_dir))
+    before, sizes = table.folders(), materialize(ticker_sizes(table.read()))
+    load_id = loading.upsert_bars(table, read_feed(spark, data_dir), sizes)
+    heavy = heavy_tickers(sizes.union(ticker_sizes(table.added_since(before))))
     change_type = f"if(load_id = {load_id}, change_type, 'unchanged') AS change_type"
-    return ordered_bars(table.read().selectExpr(*BAR_KEY, *BAR_VALUES, change_type, "load_id"))
+    merged = table.read().selectExpr(*BAR_KEY, *BAR_VALUES, change_type, "load_id")
+    return ordered_bars(merged, heavy)
 
 
 def label_refresh_after_load(
