@@ -6,7 +6,10 @@ from collections.abc import Callable
 
 
 def work_of(spark, run: Callable[[], object]) -> Counter:
-    """The rows that were `scanned`, `sent` to a shuffle and `fetched` from one during `run`."""
+    """The rows that were `scanned`, `sent` to a shuffle and `fetched` from one during `run`.
+
+    `sent_bytes` is the compressed size of the rows sent.
+    """
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -21,6 +24,7 @@ def work_of(spark, run: Callable[[], object]) -> Counter:
         work.update(
             scanned=stage.inputRecords(),
             sent=stage.shuffleWriteRecords(),
+            sent_bytes=stage.shuffleWriteBytes(),
             fetched=stage.shuffleReadRecords(),
         )
     return work

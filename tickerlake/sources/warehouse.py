history_rewrite_by_year: shuffle rows that compress better

Symptom: Rewriting the history by year shuffled about 2.6 times the bytes of the stored table.
Evidence: On 0.10 GB its only exchange wrote and read 263 MB for 9,205,117 rows. Each row already moves just once, so the excess is rows compressing worse than Parquet columns.
Fix: The date now goes through the shuffle behind the prices and volume, next to the columns that seldom vary. The stored columns and their order are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1364 -> 1013 s, shuffle 6.91 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.78 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 772 -> 436 MB; at 6 GB of input CPU 6267 -> 4539 s, shuffle 42.62 -> 14.70 GB, spill 0.00 -> 0.00 GB, read 10.78 -> 16.75 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 1272 -> 921 s, shuffle 6.82 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.77 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 772 -> 537 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from tickerlake.reporting import log
-from tickerlake.schemas import BAR_KEY, STORED
+from tickerlake.schemas import BAR_KEY, PRICES_AND_VOLUME, STORED
 from tickerlake.session import scratch_folder
 from tickerlake.sources.files import Files
 from tickerlake.sources.table import no_rows
@@ -40,8 +40,13 @@ def in_year_ranges(rows: DataFrame) -> DataFrame:
 
     A step that keeps the column and the partitions then shares this one shuffle with the write.
     Ranges hold about equally many rows, and may split a ticker between any two of its days. Pass
-    rows as they are scanned, since Spark reads them once more to find the bounds.
+    rows as they are scanned, since Spark reads them once more to find the bounds. The order of
+    the columns may change; the write restores the declared one.
     """
+    # A shuffle compresses runs of bytes that recur between rows. A date recurs from ticker to
+    # ticker, so it goes behind the quotes, where it starts a run with the columns that seldom vary.
+    leading = [name for name in ("ticker", *PRICES_AND_VOLUME) if name in rows.columns]
+    rows = rows.select(*leading, *rows.drop(*leading).columns)
     # Bounds are estimates. With two ranges per split, even a large range sorts less than a split.
     ranges = 2 * max(rows.rdd.getNumPartitions(), 1)
     return rows.withColumn("bar_year", F.year("bar_date")).repartitionByRange(ranges, *_YEAR_ORDER)
